@@ -7,6 +7,7 @@ from decimal import Decimal
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 from pyspark.sql import DataFrame
 
 from tillbook import schema
@@ -72,3 +73,9 @@ def assert_matches_sql(result: DataFrame, data_dir: str, name: str) -> None:
     columns, rows = ask_duckdb(data_dir, statement(name))
     assert result.columns == columns
     assert_rows(result, rows)
+
+
+def sql_frame(data_dir: str, name: str) -> pd.DataFrame:
+    """One of the library's DuckDB statements as a pandas frame, with decimals as floats."""
+    columns, rows = ask_duckdb(data_dir, statement(name))
+    return pd.DataFrame.from_records(rows, columns=columns, coerce_float=True)

@@ -22,15 +22,9 @@ def likely_duplicates(customers: DataFrame) -> DataFrame:
         F.lower("customer_name").alias("name"),
     )
     people = checkpoint(people.where(F.col("local_number").isNotNull() & (F.col("name") != "")))
-    namesakes = (
-        people.groupBy("local_number", F.col("name").alias("text_a"))
-        .count()
-        .where(F.col("count") > 1)
-        .select("local_number", "text_a", F.col("text_a").alias("text_b"), F.lit(0).alias("edits"))
-    )
-    names = close_text_pairs(people, "local_number", "name").unionByName(namesakes)
     return (
-        names.join(people.toDF("a", "local_number", "text_a"), ["local_number", "text_a"])
+        close_text_pairs(people, "local_number", "name")
+        .join(people.toDF("a", "local_number", "text_a"), ["local_number", "text_a"])
         .join(people.toDF("b", "local_number", "text_b"), ["local_number", "text_b"])
         .where((F.col("edits") > 0) | (F.col("a") < F.col("b")))
         .select(

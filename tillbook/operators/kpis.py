@@ -31,6 +31,15 @@ class Kpis(NamedTuple):
     regional_revenue: DataFrame
     top_customers_30d: DataFrame
 
+    def in_order(self) -> "Kpis":
+        """The tables in the order in which they are shown, which storing them does not keep."""
+        return Kpis(
+            self.repeat_customers.orderBy(F.desc("number_of_orders"), "customer_name"),
+            self.monthly_trends.orderBy("month"),
+            self.regional_revenue.orderBy(F.desc("regional_revenue"), "region"),
+            by_spend(self.top_customers_30d),
+        )
+
 
 def all_kpis(lines: DataFrame, customers: DataFrame) -> Kpis:
     """The four KPIs over the same lines, which should be stored, as each reads them."""
@@ -89,14 +98,16 @@ def recent_lines(lines: DataFrame, days: int = RECENT_DAYS, end: Column | None =
     return lines.where(F.col("order_date_time") >= shifted(end, -timedelta(days=days)))
 
 
+def spend_per_number(lines: DataFrame, customers: DataFrame) -> DataFrame:
+    """The `recent_spend` of each mobile number in the given recent lines."""
+    per_number = silver_totals(lines, customers, "mobile_number")
+    return per_number.select("mobile_number", F.col("revenue").alias("recent_spend"))
+
+
 def top_numbers(lines: DataFrame, customers: DataFrame, count: int = TOP_COUNT) -> DataFrame:
-    """The mobile numbers with the highest `recent_spend` in the lines; ties go to the lower."""
-    return (
-        silver_totals(lines, customers, "mobile_number")
-        .select("mobile_number", F.col("revenue").alias("recent_spend"))
-        .orderBy(F.desc("recent_spend"), "mobile_number")
-        .limit(count)
-    )
+    """The mobile numbers with the highest `recent_spend`; ties go to the lower number."""
+    spend = spend_per_number(lines, customers)
+    return spend.orderBy(F.desc("recent_spend"), "mobile_number").limit(count)
 
 
 def by_spend(leaders: DataFrame) -> DataFrame:

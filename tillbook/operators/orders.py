@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+ORDER_COLUMNS = ("order_id", "mobile_number", "order_date_time", "order_amount")
+
 
 def order_headers(lines: DataFrame) -> DataFrame:
     """One row per non-empty order id of the cleaned lines.
@@ -29,5 +31,4 @@ def order_headers(lines: DataFrame) -> DataFrame:
 
 def buyer_orders(lines: DataFrame) -> DataFrame:
     """Id, number, time and amount of the orders that name their buyer."""
-    identified = order_headers(lines).where(F.col("mobile_number") != "")
-    return identified.select("order_id", "mobile_number", "order_date_time", "order_amount")
+    return order_headers(lines).where(F.col("mobile_number") != "").select(*ORDER_COLUMNS)

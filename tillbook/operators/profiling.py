@@ -1,5 +1,7 @@
 """Describing what tables and delivered files actually contain."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
@@ -7,6 +9,7 @@ from pyspark.sql.types import StringType, StructField
 from tillbook.functions.numbers import or_zero
 from tillbook.functions.text import named, strip
 from tillbook.operators.columns import drop_metadata, normalized_name
+from tillbook.scaling.joins import union_all
 from tillbook.sources.deliveries import EXTRA_FIELDS, Feed
 
 
@@ -42,7 +45,7 @@ def value_profile(raw: DataFrame) -> DataFrame:
     )
 
 
-def column_totals(table: DataFrame) -> DataFrame:
+def column_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rows, nulls and total text length per column, to show that a copy lost and cut nothing."""
 
     def measure(field: StructField) -> Column:
@@ -56,8 +59,22 @@ def column_totals(table: DataFrame) -> DataFrame:
             length.alias("total_length"),
         )
 
-    measures = F.array(*map(measure, table.schema))
-    return table.agg(measures.alias("measures")).select(F.inline("measures"))
+    return union_all(
+        table.agg(F.array(*map(measure, table.schema)).alias("measures")).select(
+            F.lit(name).alias("table_name"), F.inline("measures")
+        )
+        for name, table in tables.items()
+    )
+
+
+def column_spellings(parsed: DataFrame, feed: Feed) -> DataFrame:
+    """Each column name in a feed's accepted files, its normalized name, and how many have it."""
+    return (
+        parsed.select(F.lit(feed.dataset).alias("dataset"), F.explode("columns").alias("spelling"))
+        .groupBy("dataset", "spelling")
+        .agg(F.count("*").alias("file_count"))
+        .withColumn("column_name", normalized_name(F.col("spelling")))
+    )
 
 
 def schema_drift(parsed: DataFrame, feed: Feed) -> DataFrame:

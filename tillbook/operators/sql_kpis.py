@@ -63,6 +63,16 @@ ORDER BY recent_spend DESC, customer_id
 LIMIT :top_count
 """
 
+CUSTOMER_SALES = """
+WITH buyers AS (
+    SELECT mobile_number, count(*) AS line_count, sum(total_amount) AS spend
+    FROM silver_orders
+    GROUP BY mobile_number
+)
+SELECT customer_id, customer_name, line_count, spend
+FROM buyers JOIN silver_customers ON buyers.mobile_number <=> silver_customers.mobile_number
+"""
+
 REGION_SALES = """
 SELECT count(*) AS line_count,
        count(DISTINCT order_id) AS total_orders,

@@ -19,24 +19,29 @@ from tillbook.operators.totals import (
 )
 from tillbook.storage.scratch import checkpoint
 
+SEASONS = ("month", "day_of_week", "hour_of_day")
 USUAL_WEEKS = 8
 ANOMALY_FACTOR = 2
 
 
-def seasonal_trends(lines: DataFrame, customers: DataFrame) -> DataFrame:
-    """Lines and revenue by month of the year, weekday and hour, all years pooled, in one scan."""
+def season_totals(lines: DataFrame, customers: DataFrame, *dimensions: str) -> DataFrame:
+    """Lines and revenue by any of the `SEASONS`, all years pooled."""
     time = F.col("order_date_time")
-    seasons = {
-        "month": F.month(dates.utc_date(time)),
-        "day_of_week": dates.weekday_name(dates.utc_date(time)),
-        "hour_of_day": dates.utc_hour(time),
-    }
+    date = dates.utc_date(time)
+    seasons = dict(zip(SEASONS, (F.month(date), dates.weekday_name(date), dates.utc_hour(time))))
+    totals = silver_totals(lines.withColumns(seasons), customers, *dimensions)
+    return totals.select(*dimensions, "line_count", F.col("revenue").alias("total_amount"))
+
+
+def seasonal_trends(lines: DataFrame, customers: DataFrame) -> DataFrame:
+    """Lines and revenue per `dimension` and `bucket` of all three seasons, from one scan."""
+    measures = ["line_count", "total_amount"]
     return (
-        silver_totals(lines.withColumns(seasons), customers, *seasons)
-        .withColumns({name: F.col(name).cast("string") for name in seasons})
-        .unpivot(["line_count", "revenue"], list(seasons), "dimension", "bucket")
+        season_totals(lines, customers, *SEASONS)
+        .withColumns({name: F.col(name).cast("string") for name in SEASONS})
+        .unpivot(measures, list(SEASONS), "dimension", "bucket")
         .groupBy("dimension", "bucket")
-        .agg(F.sum("line_count").alias("line_count"), F.sum("revenue").alias("total_amount"))
+        .agg(*(F.sum(name).alias(name) for name in measures))
     )
 
 

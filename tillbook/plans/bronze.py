@@ -1,19 +1,46 @@
 """The bronze layer: source records as untouched text with lineage."""
 
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.scaling.joins import union_all
 from tillbook.session import run_together
-from tillbook.sources import deliveries
+from tillbook.sources import deliveries, exports
 from tillbook.sources.deliveries import CUSTOMER_FEED, ORDER_FEED, Feed
 from tillbook.storage.snapshots import Snapshot, SnapshotDraft, SnapshotStore
 
 LAYER = "bronze"
 
 
+class Deliveries(NamedTuple):
+    """Many files that are each judged on their own: a path, or a table with one row per file."""
+
+    customers: DataFrame | str
+    orders: DataFrame | str
+
+
+class BulkExports(NamedTuple):
+    """The paths of a CSV and an XML export of any size; see `sources.exports`."""
+
+    customers: str
+    orders: str
+    multi_line: bool = True
+
+
+Sources = Deliveries | BulkExports
+
+
+def _delivered(spark: SparkSession, source: DataFrame | str | None) -> DataFrame:
+    if isinstance(source, DataFrame):
+        return source
+    if not source:
+        raise ValueError("The bronze layer needs both the customer and the order source")
+    return deliveries.read_deliveries(spark, source)
+
+
 def ingest_feed(draft: SnapshotDraft, delivered: DataFrame, feed: Feed) -> DataFrame:
     """Store a feed's records and the verdict on each of its files; return the stored records.
 
@@ -28,12 +55,17 @@ def ingest_feed(draft: SnapshotDraft, delivered: DataFrame, feed: Feed) -> DataF
     return stored
 
 
-def run_bronze(
-    store: SnapshotStore, customer_files: DataFrame, order_files: DataFrame, run_time: datetime
-) -> Snapshot:
-    """Ingest the delivered files of both feeds into a new bronze snapshot."""
-    if customer_files is None or order_files is None:
-        raise ValueError("The bronze layer needs both the customer and the order source")
+def run_bronze(store: SnapshotStore, sources: Sources, run_time: datetime) -> Snapshot:
+    """Ingest both sources into a new bronze snapshot. Raises if a whole source is absent."""
+    if isinstance(sources, BulkExports):
+        spark = store.spark
+        customers = exports.load_customer_export(
+            spark, sources.customers, run_time, sources.multi_line
+        )
+        lines = exports.load_order_export(spark, sources.orders, run_time)
+        return store_bronze(store, customers, lines, run_time)
+
+    customer_files, order_files = (_delivered(store.spark, source) for source in sources)
     draft = store.begin(LAYER, run_time)
     run_together(
         store.spark,

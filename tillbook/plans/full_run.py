@@ -1,11 +1,11 @@
 """The whole run: delivered files to bronze, silver, gold, reports and the SQL cross-check."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.operators import reconciliation, sql_kpis
@@ -70,39 +70,33 @@ class RunResult:
 
 
 def run_all(
-    customer_files: DataFrame,
-    order_files: DataFrame,
+    spark: SparkSession,
+    sources: bronze.Sources,
     output_folder: str,
     run_time: datetime,
     further_metrics: bool = True,
     sql_target: SqlTarget = CatalogTarget(),
     on_table_written: TableListener | None = None,
 ) -> RunResult:
-    """Run every layer over the delivered files, or finish a run that stopped partway.
+    """Run every layer over the sources, or finish a run that stopped partway.
 
-    A run is known by its output folder and run time. Its layers are kept for as long as they are
-    complete, so the sources are not read again once bronze is stored, and starting a finished run
-    changes nothing. A layer that fails ends the run with `LayerFailed`.
+    A run is known by its output folder and run time. Its complete layers are kept, so the sources
+    are not read again once bronze is stored, and starting a finished run changes nothing. A layer
+    that fails ends the run with `LayerFailed`.
     """
-    store = SnapshotStore(order_files.sparkSession, output_folder, on_table_written)
+    store = SnapshotStore(spark, output_folder, on_table_written)
     run_id = run_id_of(run_time)
     builders: dict[str, Callable[[], Snapshot]] = {
-        bronze.LAYER: lambda: bronze.run_bronze(store, customer_files, order_files, run_time),
+        bronze.LAYER: lambda: bronze.run_bronze(store, sources, run_time),
         silver.LAYER: lambda: silver.run_silver(store, run_time),
         gold.LAYER: lambda: gold.run_gold(store, run_time, further_metrics),
         CROSS_CHECK: lambda: run_cross_check(store, run_time, sql_target),
     }
-    layers: dict[str, Snapshot] = {}
-    for layer in builders:
-        snapshot = store.find(layer, run_id)
-        if snapshot is None:
-            break
-        log.info("Run %s: reusing the %s layer", run_id, layer)
-        layers[layer] = snapshot
+    layers = _reusable_layers(store, run_id, builders, further_metrics)
     reused = frozenset(layers)
     for layer, build in builders.items():
+        log.info("Run %s: %s %s", run_id, "reusing" if layer in reused else "building", layer)
         if layer not in reused:
-            log.info("Run %s: building the %s layer", run_id, layer)
             try:
                 layers[layer] = build()
             except RunStopped:
@@ -112,6 +106,22 @@ def run_all(
     return RunResult(layers, reused)
 
 
+def _reusable_layers(
+    store: SnapshotStore, run_id: str, order: Iterable[str], further_metrics: bool
+) -> dict[str, Snapshot]:
+    """The stored layers up to the first that is missing, lacks tables or predates its input."""
+    layers: dict[str, Snapshot] = {}
+    input_completed = ""
+    for layer in order:
+        snapshot = store.find(layer, run_id)
+        if snapshot is None or snapshot.manifest["completed_at"] < input_completed:
+            break
+        if layer == gold.LAYER and further_metrics and not snapshot.manifest["further_metrics"]:
+            break
+        layers[layer], input_completed = snapshot, snapshot.manifest["completed_at"]
+    return layers
+
+
 def run_cross_check(
     store: SnapshotStore, run_time: datetime, sql_target: SqlTarget = CatalogTarget()
 ) -> Snapshot:

@@ -64,6 +64,7 @@ def run_gold(
         metric_jobs.append(partial(_write_seasons, draft, lines, customers))
     run_together(store.spark, partial(_write_kpis, draft, lines, customers), *metric_jobs)
     return draft.commit(
+        further_metrics=further_metrics,
         kpis_calculated=len(Kpis._fields),
         additional_metrics_calculated=len(metric_jobs),
         reports_generated=len(REPORT_WRITERS),

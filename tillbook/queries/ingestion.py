@@ -1,5 +1,7 @@
 """Loading delivered CSV and XML files."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators import profiling
@@ -11,6 +13,7 @@ from tillbook.sources.deliveries import (
     EXTRA_FIELDS,
     ORDER_FEED,
     Feed,
+    file_verdicts,
     parse_deliveries,
 )
 
@@ -34,14 +37,33 @@ def bronze_orders_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_layer_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the bronze layer and account for every delivered file."""
     shop = Shop(spark, data_dir)
-    snapshot = bronze.run_bronze(shop.new_store(), *shop.deliveries, RUN_TIME)
+    snapshot = bronze.run_bronze(shop.new_store(), shop.deliveries, RUN_TIME)
     report = bronze.delivery_report(snapshot)
     return report.select("dataset", "file_name", "status", "missing_columns", "records_ingested")
 
 
+def _inspect_feeds(shop: Shop, inspect: Callable[[DataFrame, Feed], DataFrame]) -> DataFrame:
+    feeds = zip(shop.deliveries, (CUSTOMER_FEED, ORDER_FEED))
+    return union_all(inspect(parse_deliveries(files, feed), feed) for files, feed in feeds)
+
+
+def required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of ingestion: which files would be refused and why. Nothing is written."""
+    return _inspect_feeds(Shop(spark, data_dir), file_verdicts)
+
+
 def source_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which columns the delivered files have, in how many spellings, and from when to when."""
-    feeds = zip(Shop(spark, data_dir).deliveries, (CUSTOMER_FEED, ORDER_FEED))
-    return union_all(
-        profiling.schema_drift(parse_deliveries(delivered, feed), feed) for delivered, feed in feeds
-    )
+    return _inspect_feeds(Shop(spark, data_dir), profiling.schema_drift)
+
+
+def normalize_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every spelling of a column in the delivered files, with the name that it is read as."""
+    return _inspect_feeds(Shop(spark, data_dir), profiling.column_spellings)
+
+
+def parquet_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the raw tables as a run's bronze snapshot, and measure every column as read back."""
+    shop = Shop(spark, data_dir)
+    snapshot = bronze.store_bronze(shop.new_store(), shop.raw_customers, shop.raw_lines, RUN_TIME)
+    return profiling.column_totals({name: snapshot.table(name) for name in snapshot.table_names})

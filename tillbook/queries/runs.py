@@ -13,7 +13,6 @@ from tillbook.operators import cleaning, kpis, profiling, reports
 from tillbook.operators.kpis import Kpis
 from tillbook.plans import full_run, gold, incremental, run_history, silver
 from tillbook.queries.shop import RUN_TIME, Shop
-from tillbook.scaling.joins import union_all
 from tillbook.session import run_together
 from tillbook.storage.batch_tables import BATCH, BatchTable
 from tillbook.storage.scratch import checkpoint, materialize, new_folder
@@ -32,10 +31,7 @@ def silver_layer_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_table_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish silver as SQL tables and measure every column as read back."""
     published = silver.publish_silver(Shop(spark, data_dir).store_silver())
-    return union_all(
-        profiling.column_totals(table).select(F.lit(name).alias("table_name"), "*")
-        for name, table in published._asdict().items()
-    )
+    return profiling.column_totals(published._asdict())
 
 
 def gold_layer_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +44,8 @@ def gold_layer_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def files_to_gold_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run everything from the delivered files to the reports and the SQL cross-check."""
-    run = full_run.run_all(*Shop(spark, data_dir).deliveries, new_folder(spark, "runs"), RUN_TIME)
+    sources = Shop(spark, data_dir).deliveries
+    run = full_run.run_all(spark, sources, new_folder(spark, "runs"), RUN_TIME)
     return as_doubles(run.summary())
 
 
@@ -59,8 +56,8 @@ def resume_stopped_run(spark: SparkSession, data_dir: str) -> DataFrame:
         if (layer, table) == (silver.LAYER, "customers"):
             raise full_run.RunStopped
 
-    deliveries = Shop(spark, data_dir).deliveries
-    start_run = partial(full_run.run_all, *deliveries, new_folder(spark, "runs"), RUN_TIME)
+    sources = Shop(spark, data_dir).deliveries
+    start_run = partial(full_run.run_all, spark, sources, new_folder(spark, "runs"), RUN_TIME)
     with suppress(full_run.RunStopped):
         start_run(on_table_written=stop_in_silver)
     return start_run().table_sizes()

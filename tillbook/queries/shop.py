@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.operators import cleaning, enrichment, history, kpis, orders
 from tillbook.operators.sql_kpis import SilverTables
 from tillbook.plans import silver
+from tillbook.plans.bronze import Deliveries
 from tillbook.session import run_together
 from tillbook.sources.tables import read_table
 from tillbook.storage.scratch import materialize, new_folder
@@ -40,9 +41,9 @@ class Shop:
         return self.table("raw_order_lines")
 
     @cached_property
-    def deliveries(self) -> tuple[DataFrame, DataFrame]:
+    def deliveries(self) -> Deliveries:
         """The delivered customer files and order files."""
-        return self.table("customer_csv_files"), self.table("order_xml_files")
+        return Deliveries(self.table("customer_csv_files"), self.table("order_xml_files"))
 
     @cached_property
     def customers(self) -> DataFrame:
@@ -93,4 +94,5 @@ class Shop:
     def store_silver(self, store: SnapshotStore | None = None) -> Snapshot:
         """Write the two silver tables, without the quality checks."""
         store = store or self.new_store()
-        return silver.build_silver(store, self.raw_customers, self.raw_lines, RUN_TIME, False)
+        raw = self.raw_customers, self.raw_lines
+        return silver.build_silver(store, *raw, RUN_TIME, validate=False)

@@ -5,7 +5,4 @@ SELECT 'monthly_revenue', month, total_revenue, NULL FROM monthly_trends
 UNION ALL
 SELECT 'regional_revenue', region, regional_revenue, NULL FROM regional_revenue
 UNION ALL
-(SELECT 'top_customers', customer_name, recent_spend, NULL
- FROM top_customers_30d
- ORDER BY recent_spend DESC, customer_name NULLS LAST
- LIMIT 5)
+SELECT 'top_customers', customer_name, recent_spend, NULL FROM head_n

@@ -1,10 +1,2 @@
-WITH leaders AS (
-    SELECT mobile_number, sum(total_amount) AS spend
-    FROM silver_orders
-    WHERE order_date_time >= (SELECT max(order_date_time) FROM silver_orders) - INTERVAL 30 DAY
-    GROUP BY mobile_number
-    ORDER BY spend DESC, mobile_number
-    LIMIT 10
-)
-SELECT customer_name, region, spend::DOUBLE AS recent_spend
-FROM leaders LEFT JOIN silver_customers USING (mobile_number)
+SELECT customer_name, region, recent_spend
+FROM top_k LEFT JOIN silver_customers USING (mobile_number)

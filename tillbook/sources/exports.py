@@ -18,6 +18,7 @@ from tillbook.sources.deliveries import CUSTOMER_FEED, ORDER_FEED, Feed
 from tillbook.storage.scratch import materialize
 
 _XML_OPTIONS = {
+    "rowTag": "order",
     "inferSchema": "false",
     "ignoreSurroundingSpaces": "false",
     "excludeAttribute": "true",
@@ -46,13 +47,16 @@ def scan_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFra
     return rows.select(*(F.coalesce(named(name), F.lit("")).alias(name) for name in rows.columns))
 
 
-def scan_xml(spark: SparkSession, path: str, record_tag: str = "order") -> DataFrame:
-    """XML files as one row per record. All tags are text, and empty or absent ones are null."""
-    options = {**_XML_OPTIONS, "rowTag": record_tag}
+def scan_xml(spark: SparkSession, path: str, tags: Sequence[str] | None = None) -> DataFrame:
+    """XML files as one row per `order`. All tags are text, and empty or absent ones are null.
+
+    Naming the tags saves the extra pass over the files that discovers them.
+    """
+    if tags is None:
+        tags = spark.read.options(**_XML_OPTIONS).xml(path).drop("_VALUE").columns
     # Discovery makes an array of a repeated tag; under a text schema its last value wins.
-    tags = spark.read.options(**options).xml(path).columns
-    schema = StructType([StructField(tag, StringType()) for tag in tags if tag != "_VALUE"])
-    return spark.read.options(**options).schema(schema).xml(path)
+    schema = StructType([StructField(tag, StringType()) for tag in tags])
+    return spark.read.options(**_XML_OPTIONS).schema(schema).xml(path)
 
 
 def with_lineage(scanned: DataFrame, index_column: str, run_time: datetime) -> DataFrame:

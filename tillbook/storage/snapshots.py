@@ -11,7 +11,7 @@ import logging
 import time
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import UTC, datetime
 from functools import partial
 from typing import Any
 
@@ -82,6 +82,7 @@ class SnapshotDraft:
         """Mark the layer complete, recording `details` in its manifest."""
         manifest = {
             "run_time": self.run_time.isoformat(),
+            "completed_at": datetime.now(UTC).isoformat(timespec="microseconds"),
             "duration_seconds": time.monotonic() - self._started,
             **details,
             "tables": self._schemas,
