@@ -83,7 +83,7 @@ def test_readable_times(spark):
 
 def test_unreadable_times(spark):
     values = [None, "", "pending", "2021", "2021-3-4", "12:30:00", "04/03/2021 10:00"]
-    impossible = ["2021-02-30", "0000-01-01", "2021-03-04T24:00", "2021-03-04T10:00:60"]
+    impossible = ["2021-02-30", "0000-01-01", "2021-03-04T24:00:00", "2021-03-04T10:00:60"]
     misshapen = ["2021-03-04Z", "2021-03-04T10", "2021-03-04  10:00", "2021-03-04T10:00+0530"]
     check(spark, parsing.parse_timestamp, dict.fromkeys(values + impossible + misshapen))
 

@@ -59,14 +59,14 @@ def test_value_ranks(spark):
 
 
 def test_components_of_a_chain_a_star_and_a_ring(spark):
-    chain = [(n, n + 1) for n in range(150)]
+    chain = [(-n, -n - 1) for n in range(20_000)]
     star = [(1000, n) for n in range(1001, 1100)]
     ring = [(2000, 2001), (2001, 2002), (2002, 2000), (2001, 2000)]
     edges = spark.createDataFrame([*chain, *star, *ring, (3000, 3000)], "a int, b int")
     members = defaultdict(set)
     for node, component in rows_of(components.connected_components(edges)):
         members[component].add(node)
-    expected = [set(range(151)), set(range(1000, 1100)), {2000, 2001, 2002}]
+    expected = [set(range(-20_000, 1)), set(range(1000, 1100)), {2000, 2001, 2002}]
     assert sorted(members.values(), key=min) == expected
 
 

@@ -17,6 +17,8 @@ _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _CLOCK = r"(?:[01]\d|2[0-3]):[0-5]\d"
 # Group 1 is the wall time; what follows it is the zone, which a bare date may not have.
 _ISO_TIME = rf"^({_DATE}(?:\z|[T ]{_CLOCK}(?::[0-5]\d(?:\.\d+)?)?))(?:Z|[+-]{_CLOCK})?\z"
+# The form that nearly all times have, which needs neither padding nor an offset.
+_PLAIN_TIME = rf"^{_DATE}[T ]\d\d:\d\d:\d\d\z"
 _MIDNIGHT = "0000-00-00T00:00:00"
 
 
@@ -36,6 +38,11 @@ def parse_timestamp(text: Column) -> Column:
 
     A plain cast would also accept "2024" or "12:30", and apply the session's time zone.
     """
+    plain = F.concat(text, F.lit("Z")).try_cast("timestamp")
+    return F.when(text.rlike(_PLAIN_TIME), plain).otherwise(_parse_any_form(text))
+
+
+def _parse_any_form(text: Column) -> Column:
     wall_time = F.regexp_extract(text, _ISO_TIME, 1)
     left_out = F.substr(F.lit(_MIDNIGHT), F.length(wall_time) + 1)
     as_if_utc = F.concat(wall_time, left_out, F.lit("Z")).try_cast("timestamp")

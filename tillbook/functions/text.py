@@ -20,8 +20,14 @@ def named(name: str) -> Column:
 
 
 def strip(text: Column) -> Column:
-    """Remove surrounding white space of any kind; plain `trim` only removes U+0020."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    """Remove surrounding white space of any kind; plain `trim` only removes U+0020.
+
+    Trimming a set of characters is slow, so text with visible ASCII at both ends is let through.
+    """
+    text = text.cast("string")
+    last_byte = F.substring(text.cast("binary"), -1, 1)
+    is_bare = text.between("!", "~") & last_byte.between(F.lit(b"!"), F.lit(b"~"))
+    return F.when(is_bare, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def title_case(text: Column) -> Column:
@@ -35,7 +41,8 @@ def title_case(text: Column) -> Column:
 
 def digits_only(text: Column) -> Column:
     """Keep the decimal digits of any script, without converting them."""
-    return F.regexp_replace(text, r"\P{Nd}+", "")
+    text = text.cast("string")
+    return F.when(text.rlike(r"^\d*+\z"), text).otherwise(F.regexp_replace(text, r"\P{Nd}+", ""))
 
 
 def word_count(text: Column) -> Column:

@@ -12,6 +12,7 @@ from tillbook.functions.text import digits_only, named, strip, title_case
 from tillbook.operators.columns import drop_metadata, normalize_column_names
 from tillbook.scaling.joins import skew_join
 from tillbook.schema import CUSTOMER_FIELDS
+from tillbook.session import built_once
 
 # The sales regions, and the name for any other value.
 REGIONS = ("North", "South", "East", "West")
@@ -22,6 +23,12 @@ CUSTOMER_DETAILS = ("customer_name", "mobile_number", "region")
 LINE_KEYS = ("order_id", "mobile_number", "order_date_time")
 REJECTION_REASONS = ("missing_key", "bad_count", "bad_amount", "bad_time", "future_time")
 
+_READERS = {
+    "order_date_time": parse_timestamp,
+    "sku_count": parse_decimal,
+    "total_amount": parse_decimal,
+}
+
 
 def drop_missing_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Drop the rows in which a key is null. Empty text is a value and stays."""
@@ -47,6 +54,7 @@ def standard_region(text: Column) -> Column:
     return F.when(region.isin(*REGIONS), region).otherwise(UNKNOWN_REGION)
 
 
+@built_once
 def standard_customer_fields() -> dict[str, Column]:
     """The cleaned form of each raw customer field."""
     return {
@@ -117,33 +125,37 @@ def rejected_customers(raw: DataFrame) -> DataFrame:
     return duplicates.unionByName(keyless, allowMissingColumns=True)
 
 
-def _with_line_values(raw: DataFrame) -> DataFrame:
-    """Add `_values`, a struct with the time, count and amount as read from their text."""
-    readers = {
-        "order_date_time": parse_timestamp,
-        "sku_count": parse_decimal,
-        "total_amount": parse_decimal,
-    }
-    parsed = raw.withColumns({f"_{name}": strip(F.col(name)) for name in readers}).withColumns(
-        {f"_{name}": read(F.col(f"_{name}")) for name, read in readers.items()}
-    )
-    values = F.struct(*(F.col(f"_{name}").alias(name) for name in readers))
+@built_once
+def _stripped_values() -> dict[str, Column]:
+    return {f"_{name}": strip(F.col(name)) for name in _READERS}
+
+
+@built_once
+def _parsed_values() -> dict[str, Column]:
+    values = (read(F.col(f"_{name}")).alias(name) for name, read in _READERS.items())
     # Spark would copy the parsing into every filter on these values. It does not move filters
     # below a generator, so exploding a one-element array has each value parsed just once.
-    once = parsed.withColumn("_values", F.explode(F.array(values)))
-    return once.drop(*(f"_{name}" for name in readers))
+    return {"_values": F.explode(F.array(F.struct(*values)))}
 
 
-def _standardize_lines(valued: DataFrame) -> DataFrame:
-    fields = {
+@built_once
+def _standard_line_fields() -> dict[str, Column]:
+    return {
         "order_id": strip(F.col("order_id")),
         "mobile_number": digits_only(F.col("mobile_number")),
-        "order_date_time": F.col("_values.order_date_time"),
         "sku_id": strip(F.col("sku_id")),
-        "sku_count": F.col("_values.sku_count"),
-        "total_amount": F.col("_values.total_amount"),
+        **{name: F.col("_values")[name] for name in _READERS},
     }
-    return valued.withColumns(fields).drop("_values")
+
+
+def _with_line_values(raw: DataFrame) -> DataFrame:
+    """Add `_values`, a struct with the time, count and amount as read from their text."""
+    stripped = _stripped_values()
+    return raw.withColumns(stripped).withColumns(_parsed_values()).drop(*stripped)
+
+
+def _standardize_lines(valued: DataFrame) -> DataFrame:
+    return valued.withColumns(_standard_line_fields()).drop("_values")
 
 
 def typed_lines(raw: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from tillbook.functions.dates import instant, utc_date, utc_hour, weekday_name
 from tillbook.functions.numbers import bucket, ratio
 from tillbook.functions.text import named, word_count
 from tillbook.scaling.joins import skew_join
+from tillbook.session import built_once
 
 ENRICHMENT_VERSION = "1.0"
 
@@ -32,6 +33,7 @@ def region_group(region: Column) -> Column:
     return F.coalesce(*(F.when(region == name, group) for name, group in REGION_GROUPS.items()))
 
 
+@built_once
 def customer_features() -> dict[str, Column]:
     """The columns that silver derives from a cleaned customer."""
     return {
@@ -41,6 +43,7 @@ def customer_features() -> dict[str, Column]:
     }
 
 
+@built_once
 def calendar_features() -> dict[str, Column]:
     """The calendar parts of a line's time in UTC. Weeks are ISO weeks, years calendar years."""
     time = F.col("order_date_time")
@@ -57,6 +60,7 @@ def calendar_features() -> dict[str, Column]:
     }
 
 
+@built_once
 def line_features() -> dict[str, Column]:
     """The columns that silver derives from a cleaned line."""
     calendar = calendar_features()

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.scaling.joins import skew_join
-from tillbook.storage.scratch import checkpoint
+from tillbook.storage.scratch import checkpoint, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -35,8 +35,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
+    """The distinct edges without loops, as a written table.
+
+    A checkpoint would keep Spark's size estimate, which every pass cubes. After a dozen passes
+    that number is so long that planning takes minutes.
+    """
     ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return checkpoint(ordered.where(F.col("a") != F.col("b")).distinct())
+    return materialize(ordered.where(F.col("a") != F.col("b")).distinct(), "edges")
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:

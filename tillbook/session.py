@@ -3,10 +3,11 @@
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import lru_cache, wraps
 from typing import Any
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark import SparkContext, inheritable_thread_target
+from pyspark.sql import Column, SparkSession
 
 # No result depends on these settings; they only make the jobs faster or tidier.
 RECOMMENDED_SETTINGS = {
@@ -50,6 +51,16 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
+def built_once(build: Callable[[], dict[str, Column]]) -> Callable[[], dict[str, Column]]:
+    """Keep a fixed set of expressions for as long as the Spark context lives.
+
+    Building them takes hundreds of calls into the JVM, which every plan and every batch of a
+    stream would otherwise repeat.
+    """
+    for_context = lru_cache(maxsize=1)(lambda context: build())
+    return wraps(build)(lambda: dict(for_context(SparkContext.getOrCreate())))
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once, so that one's last tasks leave no cores idle.
 

@@ -27,7 +27,7 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute the rows now and cut their lineage. For aggregates and for loops."""
+    """Compute the rows now and cut their lineage. For aggregates that several plans read."""
     context = rows.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(rows.sparkSession))
