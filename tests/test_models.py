@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -111,10 +112,17 @@ def test_nothing_after_the_cutoff_shapes_a_forecast(spark, small_shop, cutoff, f
     assert seen and seen == pytest.approx(unseen)
 
 
-@pytest.mark.parametrize("direct_limit", [0, prices.MAX_DIRECT_PRODUCTS])
-@pytest.mark.parametrize("shop_name", ["medium_shop", "awkward_shop"])
-def test_prices_come_close_to_the_lowest_loss(spark, request, monkeypatch, shop_name, direct_limit):
-    monkeypatch.setattr(prices, "MAX_DIRECT_PRODUCTS", direct_limit)
+@pytest.fixture
+def catch_all_shop(medium_shop, tmp_path):
+    """The medium shop with a third of its lines booked on a single order."""
+    rows = pq.read_table(f"{medium_shop}/raw_order_lines.parquet").to_pylist()
+    for row in rows[::3]:
+        row["order_id"] = "catch-all"
+    return write_shop(tmp_path, raw_order_lines=rows)
+
+
+@pytest.mark.parametrize("shop_name", ["medium_shop", "awkward_shop", "catch_all_shop"])
+def test_prices_come_close_to_the_lowest_loss(spark, request, shop_name):
     shop = request.getfixturevalue(shop_name)
     lines = sql_frame(shop, "distinct_lines").dropna().query("order_id != '' and sku_id != ''")
     units = lines.groupby(["order_id", "sku_id"]).sku_count.sum().unstack(fill_value=0)

@@ -256,10 +256,10 @@ def unpacked_shop(small_shop, tmp_path_factory):
     def unpack(table, feed):
         for file in pq.read_table(f"{small_shop}/{table}.parquet").sort_by("file_name").to_pylist():
             try:
-                columns, found = feed.split(file["file_text"])
+                found = list(feed.split(file["file_text"].encode())[1])
             except records.MalformedFile:
                 continue
-            if set(feed.required) <= set(columns):
+            if set(feed.required) <= set().union(*found):
                 yield from found
 
     return write_shop(

@@ -19,6 +19,11 @@ HEADER = "customer_id,customer_name,mobile_number,region"
 INGESTED = RUN_TIME.replace(tzinfo=None)
 
 
+def split(splitter, text):
+    declared, found = splitter(text.encode())
+    return sorted(set(declared)), list(found)
+
+
 @pytest.mark.parametrize(
     ("text", "expected"),
     [
@@ -32,18 +37,18 @@ INGESTED = RUN_TIME.replace(tzinfo=None)
     ],
 )
 def test_csv_records(text, expected):
-    assert records.split_csv(text) == (["a", "b"], expected)
+    assert split(records.split_csv, text) == (["a", "b"], expected)
 
 
 def test_csv_fields_may_be_of_any_length():
     note = "n" * 500_000
-    assert records.split_csv(f'a\n"{note}"')[1] == [{"a": note}]
+    assert split(records.split_csv, f'a\n"{note}"')[1] == [{"a": note}]
 
 
 @pytest.mark.parametrize("text", ["", "\N{BOM}\n\n", 'a,b\n1,"2', 'a,b\n1,"2\n', "a,b\n1,2,"])
 def test_malformed_csv(text):
     with pytest.raises(records.MalformedFile):
-        records.split_csv(text)
+        split(records.split_csv, text)
 
 
 @settings(database=None)
@@ -51,17 +56,19 @@ def test_malformed_csv(text):
 def test_csv_round_trip(rows):
     text = io.StringIO()
     csv.writer(text).writerows([("a", "b"), *rows])
-    assert records.split_csv(text.getvalue())[1] == [{"a": a, "b": b} for a, b in rows]
+    assert split(records.split_csv, text.getvalue())[1] == [{"a": a, "b": b} for a, b in rows]
 
 
-def test_xml_records():
+@pytest.mark.parametrize("step", [1, 7, records.XML_BYTES_PER_STEP])
+def test_xml_records_however_the_bytes_are_fed(monkeypatch, step):
+    monkeypatch.setattr(records, "XML_BYTES_PER_STEP", step)
     text = """<?xml version="1.0" encoding="ISO-8859-1"?>
     <orders>
       <order id="7"><a> é &amp; <![CDATA[<x>]]><!-- note -->y </a><b/></order>
       <group><order><c>not a record</c></order></group>
       <order><a>first</a><a>last<i>inner</i>tail</a></order>
     </orders>"""
-    assert records.split_xml(text) == (["a", "b"], [{"a": " é & <x>y ", "b": None}, {"a": "last"}])
+    assert split(records.split_xml, text)[1] == [{"a": " é & <x>y ", "b": None}, {"a": "last"}]
 
 
 @pytest.mark.parametrize(
@@ -76,7 +83,7 @@ def test_xml_records():
 )
 def test_malformed_xml(text):
     with pytest.raises(records.MalformedFile):
-        records.split_xml(text)
+        split(records.split_xml, text)
 
 
 @pytest.fixture(scope="module")

@@ -1,14 +1,10 @@
 """Unit prices learned from order totals, since the feed has no price per line."""
 
-import math
-
 import pyarrow as pa
-from pyspark.ml.linalg import VectorUDT
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from tillbook.models.ridge import fit_ridge
 from tillbook.operators.orders import order_headers
 from tillbook.scaling.joins import skew_join
 from tillbook.scaling.windows import over_slices, running_sum, slice_groups
@@ -16,8 +12,6 @@ from tillbook.schema import ORDER_FIELDS
 from tillbook.storage.scratch import checkpoint, materialize
 
 PRICE_PENALTY = 0.01
-# Up to here the normal equations are solved outright, in a single pass over the orders.
-MAX_DIRECT_PRODUCTS = 1000
 
 
 def order_contents(lines: DataFrame) -> DataFrame:
@@ -48,37 +42,18 @@ def fit_prices(contents: DataFrame, headers: DataFrame, penalty: float = PRICE_P
     if product_count == 0:
         return products.drop("slot").withColumn("unit_price", F.lit(0.0))
 
-    entry = F.struct("slot", F.col("units").cast("double").alias("units"))
-    orders = (
+    entries = F.collect_list(F.struct("slot", F.col("units").cast("double").alias("units")))
+    examples = (
         skew_join(contents, products.select("sku_id", "slot"), "sku_id")
         .groupBy("order_id")
-        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+        .agg(entries.alias("entries"))
         .join(headers, "order_id")
-        .select("entries", F.col("order_amount").cast("double").alias("label"))
-    )
-    # One free order of sqrt(penalty) units per product adds exactly penalty * price^2 to the loss,
-    # whereas `regParam` would be rescaled by the spread of the amounts.
-    penalties = products.withColumn("units", F.lit(math.sqrt(penalty))).select(
-        F.array(entry).alias("entries"), F.lit(0.0).alias("label")
+        .select(
+            F.col("entries.slot").alias("slots"),
+            F.col("entries.units").alias("values"),
+            F.col("order_amount").cast("double").alias("label"),
+        )
     )
-    examples = orders.unionByName(penalties).select(
-        _sparse_vector(F.col("entries"), product_count).alias("features"), "label"
-    )
-    solver = "normal" if product_count <= MAX_DIRECT_PRODUCTS else "l-bfgs"
-    regression = LinearRegression(fitIntercept=False, solver=solver, maxIter=1000, tol=1e-7)
-    model = regression.fit(checkpoint(examples))
-
-    prices = pa.table({"slot": range(product_count), "unit_price": model.coefficients.toArray()})
+    fitted = fit_ridge(materialize(examples, "priced_orders"), product_count, penalty)
+    prices = pa.table({"slot": range(product_count), "unit_price": fitted})
     return products.join(contents.sparkSession.createDataFrame(prices), "slot").drop("slot")
-
-
-def _sparse_vector(entries: Column, size: int) -> Column:
-    """Spark SQL has no constructor for sparse vectors, but it reads their stored form from JSON."""
-    stored = F.struct(
-        F.lit(0).alias("type"),
-        F.lit(size).alias("size"),
-        entries["slot"].alias("indices"),
-        entries["units"].alias("values"),
-    )
-    document = F.to_json(F.struct(stored.alias("vector")))
-    return F.from_json(document, StructType().add("vector", VectorUDT()))["vector"]

@@ -1,13 +1,14 @@
-"""Splitting the text of delivered files into records. This module runs inside Spark tasks.
+"""Splitting delivered files into records. This module runs inside Spark tasks.
 
 Spark's own readers apply one header to all files and judge records one by one. Deliveries each
-have their own header and are accepted or refused as a whole, which takes a per-file parse.
+have their own header and are accepted or refused as a whole, which takes a per-file parse. Files
+are read incrementally, so a task needs little more memory than the file's own size.
 """
 
 import csv
 import io
 from collections.abc import Callable, Iterator, Sequence
-from itertools import batched, zip_longest
+from itertools import batched, chain, zip_longest
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -15,79 +16,108 @@ import pyarrow as pa
 LOADED = "loaded"
 MALFORMED = "malformed"
 MISSING_COLUMNS = "missing_columns"
-ROWS_PER_BATCH = 10_000
+RECORDS_PER_BATCH = 10_000
+XML_BYTES_PER_STEP = 2**16
 
 Record = dict[str, str | None]
-Splitter = Callable[[str], tuple[list[str], list[Record]]]
+# From a file's UTF-8 content to the columns that it declares in advance, and its records.
+Splitter = Callable[[bytes], tuple[list[str], Iterator[Record]]]
 
 
 class MalformedFile(ValueError):
-    """The text is not a file of the expected format."""
-
-
-def split_csv(text: str) -> tuple[list[str], list[Record]]:
-    """The column names and records of a CSV file. Of repeated names the first counts."""
-    csv.field_size_limit(max(csv.field_size_limit(), len(text) + 2))
-    # The added empty line comes back as an empty row, unless an open quote swallows it.
-    lines = [*io.StringIO(text.removeprefix("\ufeff"), newline=""), "\n"]
-    reader = csv.reader(lines)
-    rows = []
-    for row in reader:
-        if lines[reader.line_num - 1].strip(" \t\r\n"):
-            rows.append(row)
-        elif row and reader.line_num == len(lines):
-            raise MalformedFile("a quoted field is not closed")
-    if not rows:
+    """The content is not a file of the expected format."""
+
+
+def split_csv(content: bytes) -> tuple[list[str], Iterator[Record]]:
+    """The header and records of a CSV file. Of repeated names the first counts."""
+    rows = _csv_rows(content)
+    header = next(rows, None)
+    if header is None:
         raise MalformedFile("there is no header")
-    header, *body = rows
-    records = []
-    for row in body:
+
+    def as_record(row: list[str]) -> Record:
         if len(row) > len(header):
-            raise MalformedFile(f"record {len(records)} has more fields than the header")
+            raise MalformedFile("a record has more fields than the header")
         record: Record = {}
         for name, value in zip_longest(header, row, fillvalue=""):
             record.setdefault(name, value)
-        records.append(record)
-    return list(dict.fromkeys(header)), records
+        return record
+
+    return header, map(as_record, rows)
+
+
+def _csv_rows(content: bytes) -> Iterator[list[str]]:
+    """The rows other than blank lines."""
+    last_line = ""
+
+    def lines() -> Iterator[str]:
+        nonlocal last_line
+        # The added empty line comes back as an empty row, unless an open quote swallows it.
+        for last_line in chain(io.TextIOWrapper(io.BytesIO(content), "utf-8-sig", newline=""), [""]):
+            yield last_line
+
+    csv.field_size_limit(max(csv.field_size_limit(), len(content)))
+    for row in csv.reader(lines()):
+        if last_line.strip(" \t\r\n"):
+            yield row
+        elif row and not last_line:
+            raise MalformedFile("a quoted field is not closed")
 
 
-def split_xml(text: str) -> tuple[list[str], list[Record]]:
-    """The field tags and `order` records of an XML file. Of repeated tags the last counts."""
+def split_xml(content: bytes) -> tuple[list[str], Iterator[Record]]:
+    """The `order` records directly under the root. Of repeated tags the last counts."""
+    orders = (element for element in _children_of_root(content) if element.tag == "order")
+    return [], ({field.tag: field.text for field in order} for order in orders)
+
+
+def _children_of_root(content: bytes) -> Iterator[ElementTree.Element]:
+    builder = ElementTree.TreeBuilder()
+    document = builder.start("document", {})
+    parser = ElementTree.XMLParser(target=builder, encoding="utf-8")
     try:
-        root = ElementTree.fromstring(text)
+        for start in range(0, len(content), XML_BYTES_PER_STEP):
+            parser.feed(content[start : start + XML_BYTES_PER_STEP])
+            for root in document:
+                # The last child may not be complete yet.
+                yield from root[:-1]
+                del root[:-1]
+        parser.close()
     except ElementTree.ParseError as error:
         raise MalformedFile(str(error)) from error
-    records = [{field.tag: field.text for field in order} for order in root.iterfind("order")]
-    return list(dict.fromkeys(tag for record in records for tag in record)), records
+    yield from document[0]
 
 
 def parse_batches(
     batches: Iterator[pa.RecordBatch], split: Splitter, required: Sequence[str], schema: pa.Schema
 ) -> Iterator[pa.RecordBatch]:
-    """Turn batches of delivered files into batches of their verdicts and records."""
-    rows = (
-        row
-        for batch in batches
-        for delivery in zip(*batch.columns)
-        for row in _file_rows(*(cell.as_py() for cell in delivery), split, required)
-    )
-    for chunk in batched(rows, ROWS_PER_BATCH):
-        yield pa.RecordBatch.from_pylist(chunk, schema)
-
-
-def _file_rows(
-    name: str, delivered_micros: int, content: bytes, split: Splitter, required: Sequence[str]
-) -> Iterator[dict]:
-    origin = {"file_name": name, "delivered_micros": delivered_micros}
+    """Turn batches of (name, delivery time, content) into each file's verdict and records."""
+    for batch in batches:
+        for name, delivered, content in zip(*batch.columns):
+            origin = {"file_name": name.as_py(), "delivered_micros": delivered.as_py()}
+            yield from _parse_file(content.as_py(), origin, split, required, schema)
+
+
+def _parse_file(
+    content: bytes, origin: dict, split: Splitter, required: Sequence[str], schema: pa.Schema
+) -> list[pa.RecordBatch]:
+    def packed(rows: Sequence[dict]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(schema)))
+
+    def verdict(status: str, **details: object) -> pa.RecordBatch:
+        return packed([{**origin, "status": status, **details}])
+
+    def as_row(index: int, record: Record) -> dict:
+        columns.update(record)
+        fields = {field: record.pop(field, None) for field in required}
+        return {**origin, "record_index": index, **fields, "extra": list(record.items())}
+
     try:
-        columns, records = split(content.decode())
+        declared, records = split(content)
+        columns = set(declared)
+        rows = (as_row(index, record) for index, record in enumerate(records))
+        batches = [packed(chunk) for chunk in batched(rows, RECORDS_PER_BATCH)]
     except (MalformedFile, UnicodeDecodeError) as error:
-        yield {**origin, "status": MALFORMED, "problem": str(error)}
-        return
-    if missing := sorted(set(required).difference(columns)):
-        yield {**origin, "status": MISSING_COLUMNS, "missing_columns": ",".join(missing)}
-        return
-    yield {**origin, "status": LOADED, "columns": columns}
-    for index, record in enumerate(records):
-        fields = {field: record.pop(field, None) for field in required}
-        yield {**origin, "record_index": index, **fields, "extra": list(record.items())}
+        return [verdict(MALFORMED, problem=str(error))]
+    if missing := sorted(set(required) - columns):
+        return [verdict(MISSING_COLUMNS, missing_columns=",".join(missing))]
+    return [verdict(LOADED, columns=sorted(columns)), *batches]

@@ -11,9 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.functions.dates import instant
+from tillbook.operators.cleaning import clean_orders
 from tillbook.session import session_settings
 from tillbook.storage.batch_tables import BatchTable, KeyedTable
 
+# Added to every arriving row: when its batch began. A repeated batch gets the same time again.
+BATCH_TIME = "_batch_time"
+
 _STATE_STORE = "spark.sql.streaming.stateStore"
 
 # Lines can be months late and must still count, so no job has a watermark. State that grows with
@@ -27,6 +31,14 @@ DISK_STATE = {
 }
 
 
+def first_seen_now() -> Column:
+    """A streaming aggregate: whether all rows of the group so far came in the current batch.
+
+    Unlike `dropDuplicates`, an aggregate merges a flood of copies before they are shuffled.
+    """
+    return F.min(BATCH_TIME) == F.max(BATCH_TIME)
+
+
 @dataclass
 class StreamJob(ABC):
     """A stream and the stored table that it maintains, both kept under one folder.
@@ -60,8 +72,12 @@ class StreamJob(ABC):
 
     @property
     def now(self) -> Column:
-        """The run time for use in `prepare`; a repeated batch sees the same one again."""
-        return instant(self.run_time) if self.run_time else F.current_timestamp()
+        """The time after which a line lies in the future."""
+        return instant(self.run_time or F.col(BATCH_TIME))
+
+    def clean_lines(self, raw: DataFrame) -> DataFrame:
+        """The cleaned lines of a stream or batch, with their load and batch times."""
+        return clean_orders(raw, self.now, keep=["_ingestion_timestamp", BATCH_TIME])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The part of the job that runs as a stream, including anything stateful."""
@@ -84,7 +100,8 @@ class StreamJob(ABC):
         }
         unset = {key: value for key, value in defaults.items() if not self.spark.conf.get(key, None)}
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.prepare(stream).writeStream.outputMode("update").trigger(**trigger)
+        prepared = self.prepare(stream.withColumn(BATCH_TIME, F.current_timestamp()))
+        writer = prepared.writeStream.outputMode("update").trigger(**trigger)
         # A query takes a copy of the session's settings when it starts.
         with session_settings(self.spark, unset):
             return writer.foreachBatch(self._on_batch).start(
@@ -95,7 +112,9 @@ class StreamJob(ABC):
         if self.table.is_loaded(batch_id):
             # The state of a repeated batch is only saved if the batch is computed in full.
             batch.write.format("noop").mode("append").save()
-        else:
+            return
+        # Streams turn adaptive execution off, but the batch's joins need it to split hot keys.
+        with session_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
             self.write_batch(batch, batch_id)
 
 

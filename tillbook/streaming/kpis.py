@@ -14,20 +14,11 @@ from tillbook.functions.numbers import TOTAL, or_zero, ratio
 from tillbook.operators import cleaning, kpis, quality, segments, totals
 from tillbook.storage.batch_tables import COMPACT_AFTER, KeyedTable
 from tillbook.storage.scratch import checkpoint
-from tillbook.streaming.job import DISK_STATE, SalesJob, StreamJob
+from tillbook.streaming.job import DISK_STATE, SalesJob, StreamJob, first_seen_now
 
 LATE_AFTER = timedelta(hours=72)
 
 
-def _with_new_orders(lines: DataFrame, scope: str) -> DataFrame:
-    """The lines, plus one row with `new_orders` = 1 when an order first appears in its scope.
-
-    Summing that column counts distinct orders exactly across all batches.
-    """
-    first_seen = lines.select(scope, "order_id").dropDuplicates().withColumn("new_orders", F.lit(1))
-    return first_seen.unionByName(lines.withColumn("new_orders", F.lit(0)), allowMissingColumns=True)
-
-
 def _add_to(table: KeyedTable, batch_id: int, increments: DataFrame) -> None:
     """Add a batch's sums to those that the table holds for the same keys."""
     if table.exists():
@@ -45,16 +36,17 @@ class MonthlyTrends(SalesJob):
     settings = DISK_STATE
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """Clean the lines and note the orders that are new to their month."""
+        """The amounts of the cleaned lines, and a row for each order that is new to its month."""
         month = utc_month(F.col("order_date_time")).alias("month")
-        lines = cleaning.clean_orders(stream, self.now)
-        narrow = lines.select(month, "order_id", "mobile_number", "total_amount")
-        return _with_new_orders(narrow, "month")
+        lines = self.clean_lines(stream)
+        orders = lines.groupBy(month, "order_id").agg(first_seen_now().alias("is_new_order"))
+        amounts = lines.select(month, "mobile_number", "total_amount")
+        return orders.where("is_new_order").unionByName(amounts, allowMissingColumns=True)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Add the batch's new orders and revenue to their months."""
         per_number = batch.groupBy("month", "mobile_number").agg(
-            F.sum("new_orders").alias("orders"), F.sum("total_amount").alias("revenue")
+            F.count("is_new_order").alias("orders"), F.sum("total_amount").alias("revenue")
         )
         increments = (
             totals.times_copies(per_number, self.customers, ["revenue"])
@@ -77,8 +69,7 @@ class DailyRegionalRevenue(SalesJob):
         """Clean the lines and mark the late ones."""
         time = F.col("order_date_time")
         is_late = F.col("_ingestion_timestamp") > shifted(time, LATE_AFTER)
-        lines = cleaning.clean_orders(stream, self.now, keep=["_ingestion_timestamp"])
-        return lines.select(
+        return self.clean_lines(stream).select(
             "mobile_number",
             "order_date_time",
             "total_amount",
@@ -113,8 +104,7 @@ class TopCustomers(SalesJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """Clean the lines."""
-        lines = cleaning.clean_orders(stream, self.now)
-        return lines.select("mobile_number", "order_date_time", "total_amount")
+        return self.clean_lines(stream).select("mobile_number", "order_date_time", "total_amount")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Move the window, keep the batch's lines that fall into it, and replace the list."""
@@ -152,19 +142,16 @@ class RepeatCustomers(StreamJob):
     settings = DISK_STATE
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """Clean the lines and note the orders that are new to their buyer."""
-        lines = cleaning.clean_orders(stream, self.now)
-        narrow = lines.select("mobile_number", "order_id", F.col("order_date_time").alias("time"))
-        return _with_new_orders(narrow, "mobile_number")
+        """Keep each order's earliest time; a batch holds the orders that it has lines of."""
+        orders = self.clean_lines(stream).groupBy("mobile_number", "order_id")
+        is_new = first_seen_now().cast("long")
+        return orders.agg(F.min("order_date_time").alias("time"), is_new.alias("new_orders"))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Upsert the buyers who have lines in the batch."""
-        orders = checkpoint(self._per_order(batch))
+        orders = checkpoint(batch)
         if self.table.exists():
-            known = self.table.lookup(orders).select("*", F.posexplode("earliest"))
-            counted_so_far = F.when(F.col("pos") == 0, F.col("number_of_orders")).otherwise(0)
-            known = known.select("mobile_number", "col.*", counted_so_far.alias("new_orders"))
-            orders = checkpoint(self._per_order(orders.unionByName(known)))
+            orders = checkpoint(self._with_stored_orders(orders))
         in_turn = Window.partitionBy("mobile_number").orderBy("time", "order_id")
         earliest = (
             orders.withColumn("order_no", F.row_number().over(in_turn))
@@ -175,11 +162,13 @@ class RepeatCustomers(StreamJob):
         counts = orders.groupBy("mobile_number").agg(F.sum("new_orders").alias("number_of_orders"))
         self.table.upsert(batch_id, counts.join(earliest, "mobile_number"))
 
-    @staticmethod
-    def _per_order(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("mobile_number", "order_id").agg(
-            F.min("time").alias("time"), F.sum("new_orders").alias("new_orders")
-        )
+    def _with_stored_orders(self, orders: DataFrame) -> DataFrame:
+        """Add these buyers' stored earliest orders, the first of which carries the count so far."""
+        stored = self.table.lookup(orders).select("*", F.posexplode("earliest").alias("turn", "order"))
+        counted = F.when(F.col("turn") == 0, F.col("number_of_orders")).otherwise(0)
+        known = stored.select("mobile_number", "order.*", counted.alias("new_orders"))
+        merged = orders.unionByName(known).groupBy("mobile_number", "order_id")
+        return merged.agg(F.min("time").alias("time"), F.sum("new_orders").alias("new_orders"))
 
     def result(self) -> DataFrame:
         """The repeat buyers, with the times of their first and second order."""
@@ -201,7 +190,7 @@ class CustomerLifetime(SalesJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """Keep running totals per number; a batch holds those that changed."""
-        return totals.sum_lines(cleaning.clean_orders(stream, self.now), self.keys)
+        return totals.sum_lines(self.clean_lines(stream), self.keys)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Upsert the changed buyers."""

@@ -12,7 +12,7 @@ from tillbook.schema import ORDER_FIELDS
 from tillbook.sources import deliveries
 from tillbook.sources.deliveries import ORDER_FEED, Feed
 from tillbook.storage.batch_tables import BatchTable
-from tillbook.streaming.job import DISK_STATE, SalesJob, StreamJob
+from tillbook.streaming.job import BATCH_TIME, DISK_STATE, SalesJob, StreamJob, first_seen_now
 
 
 @dataclass
@@ -48,17 +48,11 @@ class SilverOrders(SalesJob):
         """The dropped lines as they arrived, with their reason."""
         return self.side_table("quarantine")
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        """Fix the batch's time, so that both tables agree on which lines lie in the future."""
-        return stream.withColumn("_judged_at", self.now)
-
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Append each raw line to one of the two tables."""
-        now = F.col("_judged_at")
-        lines = cleaning.clean_orders(batch, now, keep=["_judged_at"])
-        enriched = enrichment.enrich_orders(lines, self.customers, now).drop("_judged_at")
-        self.quarantine.append(batch_id, cleaning.rejected_order_lines(batch, now))
-        self.table.append(batch_id, enriched)
+        enriched = enrichment.enrich_orders(self.clean_lines(batch), self.customers, self.now)
+        self.quarantine.append(batch_id, cleaning.rejected_order_lines(batch, self.now))
+        self.table.append(batch_id, enriched.drop("_ingestion_timestamp", BATCH_TIME))
 
 
 class DistinctLines(StreamJob):
@@ -69,7 +63,8 @@ class DistinctLines(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """Clean the lines and drop those seen before."""
-        return cleaning.clean_orders(stream, self.now).select(*ORDER_FIELDS).dropDuplicates()
+        copies = self.clean_lines(stream).groupBy(*ORDER_FIELDS)
+        return copies.agg(first_seen_now().alias("is_new")).where("is_new").drop("is_new")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Append the new lines."""
