@@ -28,7 +28,7 @@ def spark(tmp_path_factory) -> SparkSession:
 
 @pytest.fixture
 def many_partitions(spark) -> Iterator[None]:
-    """Plan as for large tables: no small shuffle is merged, and no table is small enough to copy."""
+    """Plan as for large tables: no shuffle is merged, and no table is small enough to copy."""
     settings = {
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",

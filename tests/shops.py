@@ -101,11 +101,11 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
     lines = []
     for order_no in range(400):
         placed = moment(pick([0, 700]), pick([95, 95, 400]))
-        text = placed.strftime(pick(["%Y-%m-%dT%H:%M:%S", "%Y-%m-%d %H:%M", "%Y-%m-%dT%H:%M+05:30"]))
+        layout = pick(["%Y-%m-%dT%H:%M:%S", "%Y-%m-%d %H:%M", "%Y-%m-%dT%H:%M+05:30"])
         head = line(
             f"O{order_no}",
             pick([plain_numbers[0], pick(numbers), pick(numbers)]),
-            text,
+            placed.strftime(layout),
             amount=pick(["0.01", "99.99", "100", "500", "1000", "1234.5", "20000.01"]),
         )
         for _ in range(pick([1, 2, 3, 5])):

@@ -55,7 +55,8 @@ def test_heavy_keys(spark, shop):
     found = estimates.approx_heavy_keys(spark, shop).toPandas()
     assert set(found.total_lines) == {len(lines)}
     for dimension in ("mobile_number", "sku_id"):
-        listed = found[found.dimension == dimension].set_index("key_value").approx_lines / len(lines)
+        counts = found[found.dimension == dimension].set_index("key_value").approx_lines
+        listed = counts / len(lines)
         shares = lines[dimension].value_counts() / len(lines)
         assert set(shares.index[shares >= 0.005]) <= set(listed.index)
         assert (shares[listed.index] >= 0.004).all()
@@ -83,7 +84,7 @@ def test_the_sample_is_a_fair_tenth_and_keeps_buyers_whole(spark, shop):
         assert abs(len(group & chosen) - len(group) / 10) <= 1.5 * math.sqrt(len(group)) + 1
     amounts = lines.groupby("mobile_number").total_amount
     facts = (people.mobile_number.value_counts(), amounts.size(), amounts.sum())
-    assert_rows(result, [(number, *(fact.get(number, 0) + 0.0 for fact in facts)) for number in chosen])
+    assert_rows(result, [(key, *(float(fact.get(key, 0)) for fact in facts)) for key in chosen])
 
 
 def test_samples_are_nested_and_follow_their_seed(spark, medium_shop):

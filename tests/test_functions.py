@@ -32,7 +32,13 @@ def test_text_rules_agree_with_python(spark, values):
 
 
 def test_title_case_starts_a_word_after_any_uncased_character(spark):
-    cases = {"d'avo kel-RIN 2nd": "D'Avo Kel-Rin 2Nd", "中a": "中A", "a  b": "A  B", "": "", None: None}
+    cases = {
+        "d'avo kel-RIN 2nd": "D'Avo Kel-Rin 2Nd",
+        "中a": "中A",
+        "a  b": "A  B",
+        "": "",
+        None: None,
+    }
     check(spark, text.title_case, cases)
 
 
@@ -90,14 +96,16 @@ def test_unreadable_times(spark):
 
 def test_calendar_parts_are_those_of_utc(spark):
     rng = random.Random(1)
-    times = [datetime(1960, 1, 1) + timedelta(minutes=rng.randrange(40_000_000)) for _ in range(300)]
+    minutes = rng.sample(range(40_000_000), 300)
+    times = [datetime(1960, 1, 1) + timedelta(minutes=minute) for minute in minutes]
     times += [datetime(2025, 1, 1), datetime(9999, 12, 31, 23, 59, 59, 999999)]
 
     def parts(value):
         time = parsing.parse_timestamp(value)
         day = dates.utc_date(time)
         first = dates.month_start(dates.month_number(day))
-        return F.struct(day, dates.utc_hour(time), dates.month_key(day), dates.weekday_name(day), first)
+        names = dates.month_key(day), dates.weekday_name(day)
+        return F.struct(day, dates.utc_hour(time), *names, first)
 
     assert apply(spark, parts, [time.isoformat() for time in times]) == [
         (t.date(), t.hour, f"{t:%Y-%m}", f"{t:%A}", date(t.year, t.month, 1)) for t in times

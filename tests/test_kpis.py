@@ -54,7 +54,8 @@ def test_lines_without_a_customer(spark):
 def test_the_window_is_exactly_720_hours_even_across_a_clock_change(spark):
     times = {"2025-03-31T12:00": "1", "2025-03-01T12:00": "10", "2025-03-01T11:59:59.999999": "100"}
     lines = cleaned_lines(spark, [line(time=time, amount=amount) for time, amount in times.items()])
-    assert_rows(kpis.top_customers(lines, cleaned_customers(spark, [customer()])), [("Ana Vel", 11)])
+    customers = cleaned_customers(spark, [customer()])
+    assert_rows(kpis.top_customers(lines, customers), [("Ana Vel", 11)])
 
 
 def test_ties_for_the_top_ten_go_to_the_lower_number_as_text(spark):
@@ -74,7 +75,8 @@ def test_ties_for_the_top_ten_go_to_the_lower_number_as_text(spark):
 )
 def test_segments_at_their_boundaries(spark, spends, expected):
     rows = [line(mobile=str(number), amount=str(spend)) for number, spend in enumerate(spends)]
-    result = segments.customer_segmentation(cleaned_lines(spark, rows), cleaned_customers(spark, []))
+    nobody = cleaned_customers(spark, [])
+    result = segments.customer_segmentation(cleaned_lines(spark, rows), nobody)
     assert [row.segment for row in result.orderBy("mobile_number").collect()] == expected.split()
 
 

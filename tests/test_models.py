@@ -72,7 +72,10 @@ def test_value_forecast_has_the_right_size_and_order(spark, medium_shop, orders)
         "recent_spend": "'2025-01-01' <= order_date_time < '2025-07-01'",
         "actual_spend": "'2025-07-01' <= order_date_time < '2026-01-01'",
     }
-    sums = {k: orders.query(v).groupby("mobile_number").order_amount.sum() for k, v in periods.items()}
+    sums = {
+        name: orders.query(period).groupby("mobile_number").order_amount.sum()
+        for name, period in periods.items()
+    }
     expected = pd.DataFrame(sums).dropna(subset="past_spend").fillna(0)
     pd.testing.assert_frame_equal(found[list(periods)], expected)
 
@@ -101,7 +104,9 @@ def test_revenue_forecast_beats_last_months_mean(spark, medium_shop):
         (MID_YEAR, lambda s: buyers.value_forecast(s.orders, YEAR_START, MID_YEAR, YEAR_END)),
         (
             YEAR_START.replace(month=12),
-            lambda s: revenue_forecast.regional_revenue_forecast(s.lines, s.customers, *FORECAST_DAYS),
+            lambda s: revenue_forecast.regional_revenue_forecast(
+                s.lines, s.customers, *FORECAST_DAYS
+            ),
         ),
     ],
 )
@@ -215,18 +220,20 @@ def test_planted_anomalies_score_highest(spark):
     for n in range(1500):
         units = {sku: rng.randint(1, 3) for sku in rng.sample(list(price_list), 2)}
         total = str(sum(price_list[sku] * count for sku, count in units.items()))
-        rows += [line(f"O{n}", str(n % 50), sku=s, count=str(c), amount=total) for s, c in units.items()]
+        for sku, count in units.items():
+            rows.append(line(f"O{n}", str(n % 50), sku=sku, count=str(count), amount=total))
     rows.append(line("mispriced", "1", sku="A", count="4", amount="120"))
     rows.append(line("bulk", "2", sku="A", count="900", amount="9000"))
     rows.append(line("no product", "3", sku=None, amount="120"))
-    scores = anomalies.order_anomaly_scores(cleaned_lines(spark, rows), cleaned_customers(spark, []))
+    nobody = cleaned_customers(spark, [])
+    scores = anomalies.order_anomaly_scores(cleaned_lines(spark, rows), nobody)
     flagged = scores.where("is_anomaly").select("order_id", "reason")
     assert dict(rows_of(flagged)) == {"mispriced": "price", "bulk": "units"}
     assert scores.where("score >= 0").count() == 1503
 
 
 @pytest.mark.parametrize("query", MODELS)
-def test_models_cope_with_hardly_any_or_awkward_data(spark, empty_shop, awkward_shop, tmp_path, query):
+def test_models_cope_with_scant_or_awkward_data(spark, empty_shop, awkward_shop, tmp_path, query):
     single = write_shop(tmp_path, raw_customers=[customer()], raw_order_lines=[line()])
     assert rows_of(query(spark, empty_shop)) == []
     for shop in (single, awkward_shop):

@@ -186,11 +186,13 @@ def test_a_run_that_fails_while_writing_resumes_without_its_sources(
     spark, sources, run, tmp_path, monkeypatch
 ):
     def enrich_until_october(lines, customers, run_time):
-        return lines.withColumn("fault", F.when(F.month("order_date_time") > 10, F.raise_error("x")))
+        fault = F.when(F.month("order_date_time") > 10, F.raise_error("made-up fault"))
+        return lines.withColumn("fault", fault.cast("string"))
 
     with monkeypatch.context() as patch, pytest.raises(full_run.LayerFailed, match="silver"):
         patch.setattr(enrichment, "enrich_orders", enrich_until_october)
         full_run.run_all(spark, sources, str(tmp_path), RUN_TIME)
+    assert list(tmp_path.glob("silver/*/attempt-0001/orders"))
     assert SnapshotStore(spark, str(tmp_path)).run_ids("silver") == []
 
     left_behind = files_in(tmp_path)

@@ -73,10 +73,10 @@ def test_components_of_a_chain_a_star_and_a_ring(spark):
 def test_lowest_over_time_with_many_overlaps(spark):
     rng = random.Random(3)
     starts = [(rng.choice("hhhhab"), rng.randrange(200)) for _ in range(150)]
-    spans = [(k, start, start + rng.choice([1, 2, 5, 60]), n) for n, (k, start) in enumerate(starts)]
+    spans = [(key, at, at + rng.choice([1, 2, 5, 60]), n) for n, (key, at) in enumerate(starts)]
     table = spark.createDataFrame(spans, "key string, start long, end long, value int")
     expected = [
-        (key, t, min((v for k, start, end, v in spans if k == key and start <= t < end), default=None))
+        (key, t, min((v for k, a, b, v in spans if k == key and a <= t < b), default=None))
         for key, t in {(span[0], t) for span in spans for t in span[1:3]}
     ]
     assert_rows(intervals.lowest_over_time(table, "key"), expected)

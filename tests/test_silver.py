@@ -34,7 +34,11 @@ def test_a_duplicate_conflicts_only_if_it_differs_after_cleaning(spark):
     rejected = cleaning.rejected_customers(raw_table(spark, "raw_customers", rows))
     assert_rows(
         rejected.select("_row_order", "reason", "kept_row_order", "conflicts"),
-        [(1, "duplicate_id", 0, False), (2, "duplicate_id", 0, True), (3, "missing_key", None, None)],
+        [
+            (1, "duplicate_id", 0, False),
+            (2, "duplicate_id", 0, True),
+            (3, "missing_key", None, None),
+        ],
     )
 
 

@@ -88,7 +88,8 @@ def test_malformed_xml(text):
 
 @pytest.fixture(scope="module")
 def mixed_deliveries(tmp_path_factory):
-    good_csv = "region,customer_id,customer_name,mobile_number,Tier, tier ,_batch\nwest, C1,,5,a,b,1"
+    header = "region,customer_id,customer_name,mobile_number,Tier, tier ,_batch"
+    good_csv = f"{header}\nwest, C1,,5,a,b,1"
     good_xml = order_xml([line(channel="app"), {"order_id": "O2", "sku_id": ""}])
     customer_files = [
         delivery("a.csv", good_csv, datetime(2025, 1, 1, tzinfo=UTC)),
@@ -185,7 +186,8 @@ def test_positions_run_on_across_the_splits_of_a_file(spark, tmp_path):
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
         assert exports.scan_csv(spark, str(tmp_path), multi_line=False).rdd.getNumPartitions() > 9
         bronze = exports.load_customer_export(spark, str(tmp_path), RUN_TIME, multi_line=False)
-    assert_rows(bronze.select("customer_id", "_record_index"), [(str(n), n) for n in range(500)] * 2)
+    expected = [(str(n), n) for n in range(500)] * 2
+    assert_rows(bronze.select("customer_id", "_record_index"), expected)
 
 
 def test_xml_export_reads_tags_as_text(spark, tmp_path):

@@ -32,17 +32,20 @@ def test_a_cluster_must_name_a_shared_folder(master):
 
 
 def test_runs_are_named_by_their_time_in_utc():
-    assert run_id_of(datetime(2026, 1, 5, 1, tzinfo=timezone(timedelta(hours=2)))) == "20260104_230000"
+    two_hours_ahead = timezone(timedelta(hours=2))
+    assert run_id_of(datetime(2026, 1, 5, 1, tzinfo=two_hours_ahead)) == "20260104_230000"
 
 
 def test_only_committed_snapshots_are_read_and_earlier_runs_stay(spark, tmp_path):
     store = SnapshotStore(spark, str(tmp_path))
-    for day, size, finish in [(1, 1, True), (2, 2, True), (2, 3, True), (2, 4, False), (3, 5, False)]:
+    attempts = [(1, 1, True), (2, 2, True), (2, 3, True), (2, 4, False), (3, 5, False)]
+    for day, size, finish in attempts:
         draft = store.begin("silver", datetime(2026, 1, day, tzinfo=UTC))
         draft.write("orders", spark.range(size))
         if finish:
             draft.commit()
-    sizes = {run: store.load("silver", run).table("orders").count() for run in store.run_ids("silver")}
+    finished = store.run_ids("silver")
+    sizes = {run: store.load("silver", run).table("orders").count() for run in finished}
     assert sizes == {"20260101_000000": 1, "20260102_000000": 3}
     with pytest.raises(FileNotFoundError):
         store.load("silver", "20260103_000000")
@@ -98,8 +101,8 @@ def test_merging_old_or_known_updates_changes_nothing(spark, tmp_path):
         assert_rows(table.read(), [tuple(newer.values())])
 
 
-def test_publishing_replaces_catalog_tables_and_keeps_the_snapshots(spark, small_shop, awkward_shop):
-    earlier, later = Shop(spark, small_shop).store_silver(), Shop(spark, awkward_shop).store_silver()
+def test_publishing_replaces_tables_and_keeps_the_snapshots(spark, small_shop, awkward_shop):
+    earlier, later = (Shop(spark, shop).store_silver() for shop in (small_shop, awkward_shop))
     for snapshot in (earlier, later, later):
         silver.publish_silver(snapshot, CatalogTarget("sales"))
     assert_rows(spark.sql("SELECT * FROM sales.silver_orders"), later.table("orders"))

@@ -1,4 +1,4 @@
-"""Streams fed out of order and stopped at the worst moments must still end with the batch result."""
+"""Streams that are fed out of order and stopped at the worst moments must still end right."""
 
 import random
 from datetime import UTC, datetime, timedelta
@@ -85,7 +85,8 @@ class Feeder:
 def test_line_jobs_survive_disorder_and_crashes(
     spark, awkward_shop, tmp_path, monkeypatch, job_type, expected
 ):
-    customers = [Shop(spark, awkward_shop).silver_customers] if issubclass(job_type, SalesJob) else []
+    needs_customers = issubclass(job_type, SalesJob)
+    customers = [Shop(spark, awkward_shop).silver_customers] if needs_customers else []
     job = job_type(spark, str(tmp_path), *customers, run_time=RUN_TIME)
     Feeder(job, tmp_path).feed_roughly(awkward_shop, monkeypatch)
     assert_matches_sql(as_doubles(job.result(), keep=schema.ORDER_FIELDS), awkward_shop, expected)

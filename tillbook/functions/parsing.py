@@ -11,7 +11,7 @@ _MANTISSA = r"^[+-]?(?:\d++\.?\d*+|\.\d++)"
 _NUMBER = _MANTISSA + r"(?:[eE][+-]?0*\d{1,4})?\z"
 # Zero with any exponent, or an exponent so low that nothing is left. A cast refuses the first
 # and spends minutes on the second.
-_VANISHING_NUMBER = r"^[+-]?(?:0++\.?0*+|\.0++)[eE][+-]?\d+\z|" + _MANTISSA + r"[eE]-0*[1-9]\d{4,}\z"
+_VANISHING_NUMBER = r"^[+-]?(?:0++\.?0*|\.0+)[eE][+-]?\d+\z|" + _MANTISSA + r"[eE]-0*[1-9]\d{4,}\z"
 
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _CLOCK = r"(?:[01]\d|2[0-3]):[0-5]\d"
@@ -52,5 +52,6 @@ def _parse_any_form(text: Column) -> Column:
 def _offset_minutes(text: Column) -> Column:
     """The value of a closing +HH:mm or -HH:mm, else 0."""
     sign = F.substring(text, -6, 1)
-    size = F.substring(text, -5, 2).try_cast("long") * 60 + F.substring(text, -2, 2).try_cast("long")
+    hours, minutes = (F.substring(text, start, 2).try_cast("long") for start in (-5, -2))
+    size = hours * 60 + minutes
     return F.when(sign == "+", size).when((sign == "-") & text.contains(":"), -size).otherwise(0)

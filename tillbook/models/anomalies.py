@@ -36,7 +36,8 @@ def order_anomaly_scores(lines: DataFrame, customers: DataFrame, limit: float =
         lambda: materialize(order_headers(lines).select(*ORDER_COLUMNS), "orders"),
     )
     orders = headers.join(_basket_worth(contents, headers), "order_id", "left")
-    orders = checkpoint(orders.withColumns({name: F.log(source) for name, source in _HABITS.items()}))
+    habits = {name: F.log(source) for name, source in _HABITS.items()}
+    orders = checkpoint(orders.withColumns(habits))
     deviations = {
         "price": F.col("spend") - F.log("expected_amount"),
         **{name: F.col(name) - _usual(name) for name in _HABITS},
@@ -100,7 +101,8 @@ def _usual(habit: str) -> Column:
 
 def _robust_z_scores(rows: DataFrame, columns: list[str]) -> dict[str, Column]:
     """Standardize by median and quartiles, which the outliers being looked for cannot move."""
-    quartiles = rows.agg(*(F.percentile_approx(name, [0.25, 0.5, 0.75]) for name in columns)).first()
+    sketches = (F.percentile_approx(name, [0.25, 0.5, 0.75]) for name in columns)
+    quartiles = rows.agg(*sketches).first()
     scores = {}
     for name, found in zip(columns, quartiles):
         lower, median, upper = found or (0.0, 0.0, 0.0)

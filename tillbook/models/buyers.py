@@ -109,4 +109,5 @@ def _predict(buyers: DataFrame, outcome: Column, family: str) -> DataFrame:
         return buyers.withColumn("prediction", F.lit(((total or 0) + 1) / (size + 2)))
     # The penalty weighs as much as one example: it steadies tiny inputs and leaves large ones be.
     regression = GeneralizedLinearRegression(family=family, regParam=1 / size, tol=1e-4)
-    return regression.fit(examples).transform(buyers.withColumn("features", _features(F.col("now"))))
+    model = regression.fit(examples)
+    return model.transform(buyers.withColumn("features", _features(F.col("now"))))

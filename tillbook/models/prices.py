@@ -26,7 +26,9 @@ def price_estimates(lines: DataFrame, penalty: float = PRICE_PENALTY) -> DataFra
     return fit_prices(materialize(order_contents(lines), "contents"), order_headers(lines), penalty)
 
 
-def fit_prices(contents: DataFrame, headers: DataFrame, penalty: float = PRICE_PENALTY) -> DataFrame:
+def fit_prices(
+    contents: DataFrame, headers: DataFrame, penalty: float = PRICE_PENALTY
+) -> DataFrame:
     """The prices under which units times price best adds up to the order amounts.
 
     This is ridge regression on one sparse row per order. The orders stay spread over the cluster;

@@ -64,7 +64,7 @@ def regional_revenue_forecast(
 def _daily_series(
     lines: DataFrame, customers: DataFrame, first_day: date, last_day: date
 ) -> DataFrame:
-    """Revenue on every day from a region's first sale, if before the period, to the period's end."""
+    """Each day's revenue from a region's first sale, if before the period, to the period's end."""
     dated = lines.withColumn("order_date", utc_date(F.col("order_date_time")))
     totals = silver_totals(dated, customers, "region", "order_date").dropna(subset=["region"])
     sales = checkpoint(totals.select("region", "order_date", "revenue"))

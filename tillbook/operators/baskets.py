@@ -102,7 +102,9 @@ def _count_pairs(baskets: _Baskets, tile_size: int) -> DataFrame:
     )
 
 
-def pair_affinity(lines: DataFrame, min_orders: int = 5, wide_basket: int = WIDE_BASKET) -> DataFrame:
+def pair_affinity(
+    lines: DataFrame, min_orders: int = 5, wide_basket: int = WIDE_BASKET
+) -> DataFrame:
     """The product pairs that share at least `min_orders` orders, with confidence and lift."""
     items, basket_count = _basket_items(lines)
     baskets = _prepare(items, min_orders, min_orders - 1, wide_basket)

@@ -1,6 +1,6 @@
 """The data behind the dashboard, ready for any charting tool."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.numbers import ratio
@@ -23,10 +23,9 @@ def leading_customers(leaders: DataFrame, count: int = TOP_BARS) -> DataFrame:
 
 def region_shares(customers: DataFrame) -> DataFrame:
     """How many of the given customers each of the five regions has, and what percentage."""
-    counts = customers.dropna(subset=["region"]).groupBy("region").agg(
-        F.count("*").alias("customers")
-    )
-    everyone = F.sum("customers").over(Window.partitionBy())
+    regions = customers.where(F.col("region").isNotNull()).groupBy("region")
+    counts = checkpoint(regions.agg(F.count("*").alias("customers")))
+    everyone = counts.agg(F.sum("customers")).scalar()
     return counts.withColumn("share_pct", ratio(F.col("customers") * 100, everyone))
 
 

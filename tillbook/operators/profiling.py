@@ -20,7 +20,8 @@ def value_profile(raw: DataFrame) -> DataFrame:
     """
     fields = drop_metadata(raw)
     value, rows = F.col("value"), F.col("count")
-    counts = fields.unpivot([], None, "column_name", "value").groupBy("column_name", "value").count()
+    cells = fields.unpivot([], None, "column_name", "value")
+    counts = cells.groupBy("column_name", "value").count()
     # Every column gets a row, even in an empty table.
     names = raw.sparkSession.range(1).select(F.explode(F.lit(fields.columns)).alias("column_name"))
 

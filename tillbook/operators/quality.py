@@ -5,13 +5,14 @@ from dataclasses import dataclass
 from datetime import datetime
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import instant
 from tillbook.functions.text import MOBILE_DIGITS
 from tillbook.operators.cleaning import REGIONS, UNKNOWN_REGION
 from tillbook.schema import CUSTOMER_FIELDS
+from tillbook.storage.scratch import checkpoint
 
 PASS, WARN, FAIL = "PASS", "WARN", "FAIL"
 
@@ -121,7 +122,7 @@ def summarize_checks(results: DataFrame) -> DataFrame:
     """One row per dataset of `check_datasets`, with its status and that of all datasets.
 
     A warning is no pass, but does not fail the dataset. Issues are the failed completeness and
-    uniqueness checks. The results have one row per check, so one task can take them.
+    uniqueness checks.
     """
     failed = F.col("status") == FAIL
     is_issue = failed & F.col("check_name").rlike("_(completeness|uniqueness)$")
@@ -132,5 +133,6 @@ def summarize_checks(results: DataFrame) -> DataFrame:
         F.count_if(is_issue).alias("issues_count"),
         F.when(F.bool_or(failed), FAIL).otherwise(PASS).alias("status"),
     )
-    any_failed = F.bool_or(failed).over(Window.partitionBy())
+    per_dataset = checkpoint(per_dataset)
+    any_failed = per_dataset.agg(F.bool_or(failed)).scalar()
     return per_dataset.withColumn("overall_status", F.when(any_failed, FAIL).otherwise(PASS))

@@ -15,7 +15,7 @@ from tillbook.functions.dates import as_utc
 from tillbook.functions.numbers import TOTAL, as_doubles, money_text
 from tillbook.operators.kpis import RECENT_DAYS, Kpis, executive_summary, row_count
 from tillbook.scaling.joins import union_all
-from tillbook.scaling.windows import ROW, SLICE, over_slices, running_sum, slice_groups
+from tillbook.scaling.windows import over_slices, running_sum, slice_groups
 from tillbook.storage.snapshots import run_id_of
 
 # The rules that frame the text report and underline its section titles.
@@ -110,7 +110,7 @@ def write_text_report(kpis: Kpis, folder: str, run_time: datetime) -> DataFrame:
     """
     lines = _unsorted_lines(kpis, run_time).withColumn("copy", F.monotonically_increasing_id())
     # `copy` lets a flood of identical lines, such as those of nameless buyers, span slices.
-    ordered = slice_groups(lines, [], ["place", "rank", "line", "copy"]).select(SLICE, ROW, "line")
+    ordered = slice_groups(lines, [], ["place", "rank", "line", "copy"])
     ordered.select("line").write.text(report_path(folder, run_time, "txt"))
     numbered = over_slices(ordered, [], line_no=running_sum(F.lit(1)))
     return numbered.select("line_no", "line").orderBy("line_no")

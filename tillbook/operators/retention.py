@@ -124,10 +124,11 @@ def dormant_customers(
         F.max("order_date_time").alias("last_order"),
         F.count_distinct("order_id").alias("number_of_orders"),
     )
+    active_since = dates.as_utc(run_time) - after
     never_ordered = F.col("last_order").isNull()
     return (
         skew_join(customers, activity, "mobile_number", "left")
-        .where(never_ordered | (F.col("last_order") < dates.instant(dates.as_utc(run_time) - after)))
+        .where(never_ordered | (F.col("last_order") < dates.instant(active_since)))
         .select(
             *CUSTOMER_FIELDS,
             F.when(never_ordered, "never_ordered").otherwise("lapsed").alias("status"),

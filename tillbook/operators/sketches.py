@@ -67,7 +67,8 @@ def heavy_keys(
         lines.agg(F.count("*").alias("total_lines"), *sketches)
         .unpivot("total_lines", list(columns), "dimension", "top")
         .select("dimension", F.inline("top").alias("key_value", "approx_lines"), "total_lines")
-        .where(F.col("key_value").isNotNull() & (F.col("approx_lines") >= F.col("total_lines") * bar))
+        .where(F.col("key_value").isNotNull())
+        .where(F.col("approx_lines") >= F.col("total_lines") * bar)
     )
 
 

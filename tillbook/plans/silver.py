@@ -65,7 +65,7 @@ def _write_enriched(draft: SnapshotDraft, customers: DataFrame, lines: DataFrame
 
 
 def _sizes(dataset: str, raw: DataFrame, cleaned: DataFrame, stored: DataFrame) -> DataFrame:
-    """Rows are counted in the tables, since metrics observed in flight count retried tasks twice."""
+    """Rows are counted in the tables, as metrics observed in flight can count a task twice."""
     return raw.agg(F.count("*").alias("initial_records")).withColumns(
         {
             "dataset": F.lit(dataset),

@@ -62,5 +62,4 @@ def unmatched_mobiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_arrival_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each month's revenue changed after it closed, through lines loaded late."""
     shop = Shop(spark, data_dir)
-    lines = cleaning.clean_orders(shop.raw_lines, RUN_TIME, keep=["_ingestion_timestamp"])
-    return as_doubles(audits.late_arrival_restatement(lines, shop.customers))
+    return as_doubles(audits.late_arrival_restatement(shop.lines_with_load_time, shop.customers))

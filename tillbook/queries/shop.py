@@ -55,6 +55,11 @@ class Shop:
         """The cleaned order lines."""
         return cleaning.clean_orders(self.raw_lines, RUN_TIME)
 
+    @cached_property
+    def lines_with_load_time(self) -> DataFrame:
+        """The cleaned order lines, each still with its `_ingestion_timestamp`."""
+        return cleaning.clean_orders(self.raw_lines, RUN_TIME, keep=["_ingestion_timestamp"])
+
     @cached_property
     def orders(self) -> DataFrame:
         """One row per order that names its buyer."""

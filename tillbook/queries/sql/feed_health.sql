@@ -5,7 +5,8 @@ SELECT loaded_at::DATE AS load_date, count(*) AS received, count(*) - count(reas
        count(*) FILTER (reason = 'bad_time') AS bad_time,
        count(*) FILTER (reason = 'future_time') AS future_time,
        count(*) FILTER (reason IS NULL AND total_amount NOT BETWEEN
-           sku_count::DECIMAL(30, 4) * 0.01 AND sku_count::DECIMAL(30, 4) * 10000) AS price_warnings,
+           sku_count::DECIMAL(30, 4) * 0.01 AND sku_count::DECIMAL(30, 4) * 10000)
+           AS price_warnings,
        count(reason) / count(*) AS reject_share
 FROM judged_lines
 GROUP BY load_date

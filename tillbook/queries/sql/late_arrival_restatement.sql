@@ -1,5 +1,6 @@
 WITH lines AS (
-    SELECT *, loaded_at >= date_trunc('month', order_date_time) + INTERVAL '1 month 1 day' AS is_late
+    SELECT *,
+           loaded_at >= date_trunc('month', order_date_time) + INTERVAL '1 month 1 day' AS is_late
     FROM loaded_silver_lines
 )
 SELECT month, count(*) AS line_count, count(*) FILTER (is_late) AS late_lines,

@@ -5,7 +5,8 @@ WITH people AS (
     WHERE customer_name <> '' AND length(mobile_number) >= 10
 ), pairs AS (
     SELECT a.customer_id AS customer_id_a, b.customer_id AS customer_id_b, a.local_number,
-           array_to_string(list_distinct(regexp_extract_all(a.name || b.name, '(?s).')), '') AS used,
+           array_to_string(list_distinct(regexp_extract_all(a.name || b.name, '(?s).')), '')
+               AS used,
            array_to_string(list_transform(range(1, 128), lambda code: chr(code::INT)), '') AS bytes,
            levenshtein(translate(a.name, used, bytes), translate(b.name, used, bytes))::INT
                AS name_distance

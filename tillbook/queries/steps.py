@@ -1,4 +1,4 @@
-"""Single steps of the layers, to see what a rule does to the data before trusting or changing it."""
+"""Single steps of the layers, to see what a rule does to the data before relying on it."""
 
 from collections.abc import Callable
 
@@ -150,7 +150,7 @@ def time_of_day_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def elapsed_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines were loaded each number of complete days after they were ordered."""
-    lines = cleaning.clean_orders(Shop(spark, data_dir).raw_lines, RUN_TIME, ["_ingestion_timestamp"])
+    lines = Shop(spark, data_dir).lines_with_load_time
     delay = dates.elapsed_days(F.col("order_date_time"), F.col("_ingestion_timestamp"))
     return _spread(lines, {"days_until_loaded": delay})
 

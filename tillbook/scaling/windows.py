@@ -19,6 +19,8 @@ from tillbook.storage.scratch import checkpoint
 
 SLICE = "_slice"
 ROW = "_row"
+# The one group of all rows, where the caller names no others.
+_WHOLE = "_whole"
 
 
 @dataclass(frozen=True)
@@ -36,7 +38,9 @@ class SlicedFunction:
     combine: Callable[[Column, Column], Column]
 
 
-def slice_groups(rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+def slice_groups(
+    rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str]
+) -> DataFrame:
     """Cut the rows into slices along `groups` and `order`, adding `_slice` and `_row`.
 
     Rows that tie in all those columns share a slice, so `order` should be close to unique. The
@@ -44,15 +48,18 @@ def slice_groups(rows: DataFrame, groups: Sequence[str], order: Sequence[Column
     """
     ranged = rows.repartitionByRange(*groups, *order).sortWithinPartitions(*groups, *order)
     places = {SLICE: F.spark_partition_id(), ROW: F.monotonically_increasing_id()}
+    if not groups:
+        places[_WHOLE] = F.lit(True)
     return checkpoint(ranged.withColumns(places))
 
 
 def over_slices(sliced: DataFrame, groups: Sequence[str], **functions: SlicedFunction) -> DataFrame:
-    """Add one column per function to the result of `slice_groups`, or to any subset of it.
+    """Add one column per function to the result of `slice_groups`, or to some of its rows.
 
     Only the first and last group of a slice can continue in another slice. The broadcast table
     of carries thus has at most two rows per slice, however many rows and groups there are.
     """
+    groups = groups or [_WHOLE]
     carry_names = {name: f"_carry_{name}" for name in functions}
     place = F.struct(*groups, SLICE).alias("_place")
     whole_group = Window.partitionBy(*groups)

@@ -48,12 +48,13 @@ def split_csv(content: bytes) -> tuple[list[str], Iterator[Record]]:
 
 def _csv_rows(content: bytes) -> Iterator[list[str]]:
     """The rows other than blank lines."""
+    text = io.TextIOWrapper(io.BytesIO(content), "utf-8-sig", newline="")
     last_line = ""
 
     def lines() -> Iterator[str]:
         nonlocal last_line
         # The added empty line comes back as an empty row, unless an open quote swallows it.
-        for last_line in chain(io.TextIOWrapper(io.BytesIO(content), "utf-8-sig", newline=""), [""]):
+        for last_line in chain(text, [""]):
             yield last_line
 
     csv.field_size_limit(max(csv.field_size_limit(), len(content)))

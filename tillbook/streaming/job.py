@@ -98,7 +98,7 @@ class StreamJob(ABC):
             "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
             **self.settings,
         }
-        unset = {key: value for key, value in defaults.items() if not self.spark.conf.get(key, None)}
+        unset = {key: defaults[key] for key in defaults if not self.spark.conf.get(key, None)}
         trigger = {"processingTime": every} if every else {"availableNow": True}
         prepared = self.prepare(stream.withColumn(BATCH_TIME, F.current_timestamp()))
         writer = prepared.writeStream.outputMode("update").trigger(**trigger)

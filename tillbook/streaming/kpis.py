@@ -24,7 +24,8 @@ def _add_to(table: KeyedTable, batch_id: int, increments: DataFrame) -> None:
     if table.exists():
         increments = checkpoint(increments)
         sums = (F.sum(name).alias(name) for name in increments.columns if name not in table.keys)
-        increments = increments.unionByName(table.lookup(increments)).groupBy(*table.keys).agg(*sums)
+        with_stored = increments.unionByName(table.lookup(increments))
+        increments = with_stored.groupBy(*table.keys).agg(*sums)
     table.upsert(batch_id, increments)
 
 
@@ -164,7 +165,8 @@ class RepeatCustomers(StreamJob):
 
     def _with_stored_orders(self, orders: DataFrame) -> DataFrame:
         """Add these buyers' stored earliest orders, the first of which carries the count so far."""
-        stored = self.table.lookup(orders).select("*", F.posexplode("earliest").alias("turn", "order"))
+        earliest = F.posexplode("earliest").alias("turn", "order")
+        stored = self.table.lookup(orders).select("*", earliest)
         counted = F.when(F.col("turn") == 0, F.col("number_of_orders")).otherwise(0)
         known = stored.select("mobile_number", "order.*", counted.alias("new_orders"))
         merged = orders.unionByName(known).groupBy("mobile_number", "order_id")

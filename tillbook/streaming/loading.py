@@ -4,7 +4,6 @@ from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillbook.operators import cleaning, enrichment
 from tillbook.plans.incremental import CustomerTable
