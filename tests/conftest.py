@@ -12,6 +12,7 @@ from tillbook.session import create_session, session_settings
 def spark(tmp_path_factory) -> SparkSession:
     """A session in a zone with an odd offset and daylight saving, which no result may notice."""
     folder = tmp_path_factory.mktemp("spark")
+    java_options = f"-XX:ReservedCodeCacheSize=512m -Dderby.system.home={folder}"
     return create_session(
         "local[*]",
         {
@@ -19,7 +20,7 @@ def spark(tmp_path_factory) -> SparkSession:
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={folder}",
+            "spark.driver.extraJavaOptions": java_options,
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "ERROR",
         },
@@ -28,12 +29,7 @@ def spark(tmp_path_factory) -> SparkSession:
 
 @pytest.fixture
 def many_partitions(spark) -> Iterator[None]:
-    """Plan as for large tables: no shuffle is merged, and no table is small enough to copy."""
-    settings = {
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    with session_settings(spark, settings):
+    with session_settings(spark, shops.PLAN_AS_IF_LARGE):
         yield
 
 

@@ -15,6 +15,12 @@ from tillbook.queries.shop import RUN_TIME
 
 LOADED = datetime(2025, 6, 2, tzinfo=UTC)
 
+# No shuffle partitions are merged, and no table is small enough to be broadcast.
+PLAN_AS_IF_LARGE = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 _ARROW_TYPES = {"string": pa.string(), "bigint": pa.int64(), "timestamp": pa.timestamp("us", "UTC")}
 _POSITIONS = ("_row_order", "_xml_order_index", "update_no")
 

@@ -1,10 +1,14 @@
 """Every query whose result SQL can state, against that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.comparison import assert_matches_sql, assert_rows, sql_rows
+from tests.shops import PLAN_AS_IF_LARGE
 from tillbook.cli import named_queries
 from tillbook.queries import sql
+from tillbook.session import session_settings
 
 QUERIES = named_queries()
 
@@ -23,25 +27,33 @@ SAME_RESULT = {
 }
 STATED = [name for name in QUERIES if SAME_RESULT.get(name, name) in sql.names()]
 JOBS = [name for name in STATED if not QUERIES[name].__module__.endswith(".steps")]
+CASES = {"small_shop": JOBS, "awkward_shop": STATED, "empty_shop": JOBS}
 
 
-def check(spark, name, shop):
-    assert_matches_sql(QUERIES[name](spark, shop), shop, SAME_RESULT.get(name, name))
-
-
-@pytest.mark.parametrize("name", JOBS)
-def test_on_realistic_data(spark, small_shop, name):
-    check(spark, name, small_shop)
+@pytest.fixture(scope="module")
+def outcomes(request, spark):
+    """Run the selected comparisons side by side, as tiny jobs leave most cores idle."""
+    chosen = [item for item in request.session.items if "outcomes" in item.fixturenames]
+    cases = [item.callspec.params for item in chosen]
 
+    def compare(name, shop):
+        assert_matches_sql(QUERIES[name](spark, shop), shop, SAME_RESULT.get(name, name))
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_awkward_data_in_many_partitions(spark, awkward_shop, many_partitions, name):
-    check(spark, name, awkward_shop)
+    futures = {}
+    for shop_name in CASES:
+        shop = request.getfixturevalue(shop_name)
+        settings = PLAN_AS_IF_LARGE if shop_name == "awkward_shop" else {}
+        with session_settings(spark, settings), ThreadPoolExecutor(4) as pool:
+            for name in (case["name"] for case in cases if case["shop_name"] == shop_name):
+                futures[shop_name, name] = pool.submit(compare, name, shop)
+    return futures
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_on_empty_tables(spark, empty_shop, name):
-    check(spark, name, empty_shop)
+@pytest.mark.parametrize(
+    ("shop_name", "name"), [(shop, name) for shop, names in CASES.items() for name in names]
+)
+def test_query_matches_its_statement(outcomes, shop_name, name):
+    outcomes[shop_name, name].result()
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name.startswith("check_")])

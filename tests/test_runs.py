@@ -9,13 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_rows, rows_of, sql_rows
-from tests.shops import line, order_xml, write_shop
+from tests.shops import customer, line, order_xml, write_shop
+from tests.unpacking import delivered_customers, delivered_lines
 from tillbook import cli
 from tillbook.operators import enrichment, reports
 from tillbook.plans import bronze, full_run, gold, silver
 from tillbook.queries import ingestion, runs
-from tillbook.sources import records
-from tillbook.sources.deliveries import CUSTOMER_FEED, ORDER_FEED
 from tillbook.storage.snapshots import SnapshotStore
 
 RUN_TIME = datetime(2025, 11, 7, 8, 48, 14, tzinfo=UTC)
@@ -185,9 +184,11 @@ def test_starting_a_finished_run_changes_nothing(spark, sources, output, run):
 def test_a_run_that_fails_while_writing_resumes_without_its_sources(
     spark, sources, run, tmp_path, monkeypatch
 ):
-    def enrich_until_october(lines, customers, run_time):
+    enrich_orders = enrichment.enrich_orders
+
+    def enrich_until_october(*arguments):
         fault = F.when(F.month("order_date_time") > 10, F.raise_error("made-up fault"))
-        return lines.withColumn("fault", fault.cast("string"))
+        return enrich_orders(*arguments).withColumn("fault", fault.cast("string"))
 
     with monkeypatch.context() as patch, pytest.raises(full_run.LayerFailed, match="silver"):
         patch.setattr(enrichment, "enrich_orders", enrich_until_october)
@@ -254,20 +255,10 @@ def test_command_line_reports_that_the_kpi_forms_disagree_on_old_data(
 @pytest.fixture(scope="module")
 def unpacked_shop(small_shop, tmp_path_factory):
     """A shop whose raw tables hold what the small shop's files deliver, unpacked without Spark."""
-
-    def unpack(table, feed):
-        for file in pq.read_table(f"{small_shop}/{table}.parquet").sort_by("file_name").to_pylist():
-            try:
-                found = list(feed.split(file["file_text"].encode())[1])
-            except records.MalformedFile:
-                continue
-            if set(feed.required) <= set().union(*found):
-                yield from found
-
     return write_shop(
         tmp_path_factory.mktemp("unpacked"),
-        raw_customers=unpack("customer_csv_files", CUSTOMER_FEED),
-        raw_order_lines=unpack("order_xml_files", ORDER_FEED),
+        raw_customers=[customer(*row[2:]) for row in delivered_customers(small_shop)],
+        raw_order_lines=[line(*row[2:]) for row in delivered_lines(small_shop)],
     )
 
 

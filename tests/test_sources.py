@@ -11,6 +11,7 @@ from pyspark.errors import AnalysisException
 
 from tests.comparison import assert_rows
 from tests.shops import RUN_TIME, delivery, line, order_xml, write_shop
+from tests.unpacking import delivered_customers, delivered_lines
 from tillbook.queries import ingestion
 from tillbook.session import session_settings
 from tillbook.sources import deliveries, exports, records
@@ -135,6 +136,17 @@ def test_bronze_keeps_text_untouched(spark, mixed_deliveries):
     )
 
 
+@pytest.mark.parametrize(
+    ("ingest", "unpack"),
+    [
+        (ingestion.bronze_customers_ingest, delivered_customers),
+        (ingestion.bronze_orders_ingest, delivered_lines),
+    ],
+)
+def test_realistic_files_against_a_plain_reading(spark, medium_shop, ingest, unpack):
+    assert_rows(ingest(spark, medium_shop), [(*row, INGESTED) for row in unpack(medium_shop)])
+
+
 def test_schema_drift_merges_spellings(spark, mixed_deliveries):
     drift = ingestion.source_schema_drift(spark, mixed_deliveries)
     span = (datetime(2025, 1, 1), datetime(2025, 3, 1))

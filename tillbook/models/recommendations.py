@@ -23,7 +23,9 @@ def recommend_products(
 ) -> DataFrame:
     """Up to `count` new products for each buyer in the cleaned lines, best first."""
     identified = lines.where((F.col("mobile_number") != "") & (F.col("sku_id") != ""))
-    purchases = materialize(identified.select("mobile_number", "sku_id").distinct(), "purchases")
+    purchases = identified.select("mobile_number", "sku_id").distinct()
+    # With a buyer's purchases stored together, each pass sums them before it shuffles.
+    purchases = materialize(purchases.hint("rebalance", "mobile_number"), "purchases")
 
     # Buyers start out by a min-hash of their products, so similar buyers tend to start together.
     first_guess = F.pmod(F.min(F.xxhash64("sku_id")), F.lit(groups))

@@ -7,75 +7,84 @@ each candidate. The counts stay exact.
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
+from typing import Self
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.numbers import ratio
+from tillbook.functions.numbers import or_zero, ratio
 from tillbook.scaling.joins import skew_join
 from tillbook.storage.scratch import checkpoint, materialize
 
 WIDE_BASKET = 128
 MAX_SET_ASIDE = 1000
 
+# Finds in basket items the sorted sets of `skus` that reach an `order_count`.
+_Search = Callable[[DataFrame, int], DataFrame]
+
 
 @dataclass(frozen=True)
 class _Baskets:
-    """Rows of (order_id, sku_id) for the products that are frequent enough to matter."""
+    """All baskets as distinct (order_id, sku_id), their number, and the `size` of the wide ones."""
 
     items: DataFrame
-    product_orders: DataFrame
-    wide_sizes: DataFrame
-    set_aside: list[str]
-
-    @property
-    def searched(self) -> DataFrame:
-        return self.items.where(~F.col("order_id").isin(self.set_aside))
-
-    def add_set_aside(self, candidates: DataFrame) -> DataFrame:
-        """Complete the `order_count` of each set of `skus` with the baskets set aside."""
-        if not self.set_aside:
-            return candidates
-        candidates = checkpoint(candidates)
-        wide_items = self.items.where(F.col("order_id").isin(self.set_aside))
+    count: int
+    wide: DataFrame
+
+    @classmethod
+    def of(cls, lines: DataFrame, wide_basket: int) -> Self:
+        identified = lines.where((F.col("order_id") != "") & (F.col("sku_id") != ""))
+        items = materialize(identified.select("order_id", "sku_id").distinct(), "baskets")
+        # All ordinary baskets fall into the row with a null id.
+        wide_id = F.when(F.col("count") > wide_basket, F.col("order_id")).alias("order_id")
+        sizes = items.groupBy("order_id").count().groupBy(wide_id)
+        sizes = checkpoint(sizes.agg(F.max("count").alias("size"), F.count("*").alias("baskets")))
+        count = sizes.agg(or_zero(F.sum("baskets"))).first()[0]
+        return cls(items, count, sizes.dropna(subset=["order_id"]).drop("baskets"))
+
+    def products_in(self, min_orders: int) -> DataFrame:
+        """The products that are in at least so many baskets, with that number as `orders`."""
+        products = self.items.groupBy("sku_id").agg(F.count("*").alias("orders"))
+        return checkpoint(products.where(F.col("orders") >= min_orders))
+
+    def frequent_sets(
+        self, products: DataFrame, search: _Search, min_orders: int, spare: int
+    ) -> DataFrame:
+        """Search the products' sets with up to `spare` < `min_orders` wide baskets set aside."""
+        items = skew_join(self.items, products.select("sku_id"), "sku_id")
+        widest = self.wide.orderBy(F.desc("size"), "order_id").take(min(spare, MAX_SET_ASIDE))
+        if not widest:
+            return search(items, min_orders)
+        is_aside = F.col("order_id").isin([row.order_id for row in widest])
+        candidates = checkpoint(search(items.where(~is_aside), min_orders - len(widest)))
         members = candidates.select("skus", F.explode("skus").alias("sku_id"))
-        containing = (
-            skew_join(members, wide_items, "sku_id")
+        found_aside = (
+            skew_join(members, items.where(is_aside), "sku_id")
             .groupBy("skus", "order_id")
             .count()
             .where(F.col("count") == F.size("skus"))
             .select("skus", F.lit(1).alias("order_count"))
         )
-        both = candidates.unionByName(containing)
-        return both.groupBy("skus").agg(F.sum("order_count").alias("order_count"))
-
-
-def _basket_items(lines: DataFrame) -> tuple[DataFrame, int]:
-    """The distinct products of each order, and the number of orders that have any."""
-    identified = lines.where((F.col("order_id") != "") & (F.col("sku_id") != ""))
-    items = materialize(identified.select("order_id", "sku_id").distinct(), "baskets")
-    return items, items.select("order_id").distinct().count()
-
-
-def _prepare(items: DataFrame, min_orders: int, spare: int, wide_basket: int) -> _Baskets:
-    """Drop the products that are too rare, and set up to `spare` wide baskets aside."""
-    product_orders = items.groupBy("sku_id").agg(F.count("*").alias("orders"))
-    product_orders = checkpoint(product_orders.where(F.col("orders") >= min_orders))
-    frequent = skew_join(items, product_orders.select("sku_id"), "sku_id")
-    sizes = frequent.groupBy("order_id").agg(F.count("*").alias("size"))
-    wide_sizes = checkpoint(sizes.where(F.col("size") > wide_basket))
-    widest = wide_sizes.orderBy(F.desc("size"), "order_id").take(min(spare, MAX_SET_ASIDE))
-    return _Baskets(frequent, product_orders, wide_sizes, [row.order_id for row in widest])
+        return (
+            candidates.unionByName(found_aside)
+            .groupBy("skus")
+            .agg(F.sum("order_count").alias("order_count"))
+            .where(F.col("order_count") >= min_orders)
+        )
 
 
-def _count_pairs(baskets: _Baskets, tile_size: int) -> DataFrame:
-    """Count the pairs in the searched baskets. Wide ones are cut into tiles that pair up apart."""
+def _frequent_pairs(
+    items: DataFrame, min_orders: int, wide: DataFrame, tile_size: int
+) -> DataFrame:
+    """Search for pairs. A wide basket is cut into tiles, and every two tiles meet on their own."""
     tile_count = F.coalesce(F.ceil(F.col("size") / tile_size), F.lit(1))
     tiles = (
-        skew_join(baskets.searched, baskets.wide_sizes, "order_id", "left")
+        skew_join(items, wide, "order_id", "left")
         .withColumns({"tiles": tile_count, "tile": F.pmod(F.xxhash64("sku_id"), tile_count)})
         .groupBy("order_id", "tiles", "tile")
         .agg(F.collect_list("sku_id").alias("members"))
@@ -98,6 +107,7 @@ def _count_pairs(baskets: _Baskets, tile_size: int) -> DataFrame:
         within.unionByName(across)
         .groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         .agg(F.count("*").alias("order_count"))
+        .where(F.col("order_count") >= min_orders)
         .select(F.array("a", "b").alias("skus"), "order_count")
     )
 
@@ -106,17 +116,16 @@ def pair_affinity(
     lines: DataFrame, min_orders: int = 5, wide_basket: int = WIDE_BASKET
 ) -> DataFrame:
     """The product pairs that share at least `min_orders` orders, with confidence and lift."""
-    items, basket_count = _basket_items(lines)
-    baskets = _prepare(items, min_orders, min_orders - 1, wide_basket)
-    together = F.col("order_count")
-    candidates = _count_pairs(baskets, wide_basket)
+    baskets = _Baskets.of(lines, wide_basket)
+    products = baskets.products_in(min_orders)
+    search = partial(_frequent_pairs, wide=baskets.wide, tile_size=wide_basket)
     pairs = (
-        baskets.add_set_aside(candidates.where(together >= min_orders - len(baskets.set_aside)))
-        .where(together >= min_orders)
+        baskets.frequent_sets(products, search, min_orders, spare=min_orders - 1)
         .withColumns({"sku_a": F.col("skus")[0], "sku_b": F.col("skus")[1]})
-        .transform(skew_join, baskets.product_orders.toDF("sku_a", "orders_a"), "sku_a")
-        .transform(skew_join, baskets.product_orders.toDF("sku_b", "orders_b"), "sku_b")
+        .transform(skew_join, products.toDF("sku_a", "orders_a"), "sku_a")
+        .transform(skew_join, products.toDF("sku_b", "orders_b"), "sku_b")
     )
+    together = F.col("order_count")
     a_to_b = ratio(together, F.col("orders_a"))
     return pairs.select(
         "sku_a",
@@ -126,7 +135,7 @@ def pair_affinity(
         "orders_b",
         a_to_b.alias("confidence_a_to_b"),
         ratio(together, F.col("orders_b")).alias("confidence_b_to_a"),
-        ratio(a_to_b * basket_count, F.col("orders_b")).alias("lift"),
+        ratio(a_to_b * baskets.count, F.col("orders_b")).alias("lift"),
     )
 
 
@@ -141,25 +150,19 @@ def frequent_bundles(
     Baskets are gathered only after rare products are gone. At most (mean basket size) /
     `min_support` products are left then, which bounds every basket whatever the data's size.
     """
-    items, basket_count = _basket_items(lines)
-    needed = max(min_orders, math.ceil(min_support * basket_count))
-    baskets = _prepare(items, needed, needed // 2, wide_basket)
-    candidates = _frequent_sets(baskets.searched, needed - len(baskets.set_aside))
-    count = F.col("order_count")
-    return (
-        baskets.add_set_aside(candidates)
-        .where(count >= needed)
-        .select(
-            "skus",
-            F.size("skus").alias("bundle_size"),
-            count,
-            ratio(count, F.lit(basket_count)).alias("support"),
-        )
+    baskets = _Baskets.of(lines, wide_basket)
+    needed = max(min_orders, math.ceil(min_support * baskets.count))
+    bundles = baskets.frequent_sets(baskets.products_in(needed), _fp_growth, needed, needed // 2)
+    return bundles.select(
+        "skus",
+        F.size("skus").alias("bundle_size"),
+        "order_count",
+        ratio(F.col("order_count"), F.lit(baskets.count)).alias("support"),
     )
 
 
-def _frequent_sets(items: DataFrame, min_orders: int) -> DataFrame:
-    """The sorted sets of two or more products in at least `min_orders` baskets, by FP-growth."""
+def _fp_growth(items: DataFrame, min_orders: int) -> DataFrame:
+    """Search for sets of two or more products."""
     gathered = items.groupBy("order_id").agg(F.collect_list("sku_id").alias("items"))
     gathered = materialize(gathered.where(F.size("items") > 1).select("items"), "bundles")
     total = gathered.count()

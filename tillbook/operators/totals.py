@@ -80,6 +80,12 @@ def times_copies(
     )
 
 
+def sharing_customers(customers: DataFrame) -> DataFrame:
+    """The few customers who share a number, and so alone affect totals that have no region."""
+    shared = _copies_per_number(customers, by_region=False).drop(COPIES)
+    return skew_join(customers.select("mobile_number"), shared, "mobile_number")
+
+
 def _copies_per_number(customers: DataFrame, by_region: bool) -> DataFrame:
     """Customers per number. Without regions, only the few shared numbers need to be listed."""
     copies = F.count("*").alias(COPIES)

@@ -8,8 +8,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.functions.numbers import as_doubles
 from tillbook.operators import reconciliation, sql_kpis
-from tillbook.operators.kpis import row_count
+from tillbook.operators.kpis import Kpis, row_count
 from tillbook.plans import bronze, gold, silver
 from tillbook.scaling.joins import union_all
 from tillbook.storage.snapshots import Snapshot, SnapshotStore, TableListener, run_id_of
@@ -130,6 +131,8 @@ def run_cross_check(
     draft = store.begin(CROSS_CHECK, run_time)
     published = silver.publish_silver(store.load(silver.LAYER, run_id), sql_target)
     in_gold = gold.stored_kpis(store.load(gold.LAYER, run_id))
-    in_sql = sql_kpis.all_kpis(published, run_time)
+    suite = reconciliation.stack_kpis(sql_kpis.all_kpis(published, run_time))
+    stored = draft.write("sql_kpis", as_doubles(suite))
+    in_sql = Kpis(*(stored.where(F.col("kpi") == kpi) for kpi in Kpis._fields))
     draft.write("row_counts", reconciliation.compare_row_counts(in_gold, in_sql))
     return draft.commit()

@@ -1,5 +1,6 @@
 """The silver layer: cleaned, validated and enriched customers and order lines."""
 
+import threading
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -17,6 +18,9 @@ from tillbook.storage.sql_tables import CatalogTarget, SqlTarget
 LAYER = "silver"
 DATASETS = ("customers", "orders")
 
+# Runs in other threads must not replace the tables before a run has read its own back.
+_publishing = threading.Lock()
+
 
 def run_silver(store: SnapshotStore, run_time: datetime) -> Snapshot:
     """Build a run's silver snapshot from its stored bronze snapshot."""
@@ -60,8 +64,10 @@ def build_silver(
 
 def _write_enriched(draft: SnapshotDraft, customers: DataFrame, lines: DataFrame) -> SilverTables:
     stored = draft.write("customers", enrichment.enrich_customers(customers, draft.run_time))
-    orders = draft.write("orders", enrichment.enrich_orders(lines, stored, draft.run_time))
-    return SilverTables(stored, orders)
+    # Files in time order let a filter on a period skip most of their pages. Folders per month
+    # would take another shuffle of all lines, or leave dozens of small files behind every task.
+    orders = enrichment.enrich_orders(lines, stored, draft.run_time)
+    return SilverTables(stored, draft.write("orders", orders.sortWithinPartitions("order_date")))
 
 
 def _sizes(dataset: str, raw: DataFrame, cleaned: DataFrame, stored: DataFrame) -> DataFrame:
@@ -95,6 +101,7 @@ def _statistics(sizes: DataFrame, checks: DataFrame) -> DataFrame:
 
 def publish_silver(silver: Snapshot, target: SqlTarget = CatalogTarget()) -> SilverTables:
     """Replace the SQL tables `silver_customers` and `silver_orders`; return them as read back."""
-    for dataset in DATASETS:
-        target.replace(silver.spark, f"{LAYER}_{dataset}", silver.path(dataset))
-    return SilverTables(*(target.read(silver.spark, name) for name in SilverTables._fields))
+    with _publishing:
+        for dataset in DATASETS:
+            target.replace(silver.spark, f"{LAYER}_{dataset}", silver.path(dataset))
+        return SilverTables(*(target.read(silver.spark, name) for name in SilverTables._fields))

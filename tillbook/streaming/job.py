@@ -1,5 +1,6 @@
 """What all streaming jobs share: starting, restarting, and writing each batch exactly once."""
 
+import threading
 from abc import ABC, abstractmethod
 from dataclasses import dataclass, field
 from datetime import datetime
@@ -12,8 +13,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.functions.dates import instant
 from tillbook.operators.cleaning import clean_orders
+from tillbook.operators.totals import sharing_customers
 from tillbook.session import session_settings
 from tillbook.storage.batch_tables import BatchTable, KeyedTable
+from tillbook.storage.scratch import materialize
 
 # Added to every arriving row: when its batch began. A repeated batch gets the same time again.
 BATCH_TIME = "_batch_time"
@@ -30,6 +33,8 @@ DISK_STATE = {
     f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_starting = threading.Lock()
+
 
 def first_seen_now() -> Column:
     """A streaming aggregate: whether all rows of the group so far came in the current batch.
@@ -93,20 +98,25 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Process what has arrived and stop, or go on at an interval such as "5 minutes"."""
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        writer = (
+            self.prepare(stream.withColumn(BATCH_TIME, F.current_timestamp()))
+            .writeStream.outputMode("update")
+            .trigger(**trigger)
+            .option("checkpointLocation", f"{self.folder}/checkpoint")
+        )
+        # A query takes a copy of the session's settings when it starts.
+        with _starting, session_settings(self.spark, self._default_settings()):
+            return writer.foreachBatch(self._on_batch).start()
+
+    def _default_settings(self) -> dict[str, str]:
+        """The job's settings, except those for which the session has a value of its own."""
         defaults = {
             "spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism),
             "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
             **self.settings,
         }
-        unset = {key: defaults[key] for key in defaults if not self.spark.conf.get(key, None)}
-        trigger = {"processingTime": every} if every else {"availableNow": True}
-        prepared = self.prepare(stream.withColumn(BATCH_TIME, F.current_timestamp()))
-        writer = prepared.writeStream.outputMode("update").trigger(**trigger)
-        # A query takes a copy of the session's settings when it starts.
-        with session_settings(self.spark, unset):
-            return writer.foreachBatch(self._on_batch).start(
-                checkpointLocation=f"{self.folder}/checkpoint"
-            )
+        return {key: defaults[key] for key in defaults if not self.spark.conf.get(key, None)}
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         if self.table.is_loaded(batch_id):
@@ -123,3 +133,8 @@ class SalesJob(StreamJob):
     """A job that matches lines to the silver `customers`. Each batch reads them, so store them."""
 
     customers: DataFrame
+
+    @cached_property
+    def sharing_customers(self) -> DataFrame:
+        """All that a batch needs of the customers if it needs neither names nor regions."""
+        return materialize(sharing_customers(self.customers), "sharing_customers")

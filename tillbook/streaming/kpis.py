@@ -50,7 +50,7 @@ class MonthlyTrends(SalesJob):
             F.count("is_new_order").alias("orders"), F.sum("total_amount").alias("revenue")
         )
         increments = (
-            totals.times_copies(per_number, self.customers, ["revenue"])
+            totals.times_copies(per_number, self.sharing_customers, ["revenue"])
             .groupBy("month")
             .agg(
                 F.sum("orders").alias("total_orders"),
@@ -196,7 +196,7 @@ class CustomerLifetime(SalesJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Upsert the changed buyers."""
-        as_in_silver = totals.times_copies(batch, self.customers, totals.ADDITIVE)
+        as_in_silver = totals.times_copies(batch, self.sharing_customers, totals.ADDITIVE)
         self.table.upsert(batch_id, segments.lifetime_columns(as_in_silver))
 
 
