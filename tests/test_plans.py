@@ -61,8 +61,9 @@ def test_no_cross_joins_or_python(spark, small_shop, query):
 )
 def test_lines_are_aggregated_before_their_first_shuffle(spark, small_shop, many_partitions, query):
     plan = executed_plan(query(spark, small_shop))
-    first_stages = [stage for stage in plan.split("Exchange ") if "Generate explode" in stage]
-    assert first_stages and all("Aggregate" in stage.split("Generate")[0] for stage in first_stages)
+    parsing = "Generate explode(array(struct(order_date_time"
+    first_stages = [stage for stage in plan.split("Exchange ") if parsing in stage]
+    assert first_stages and all("Aggregate" in stage.split(parsing)[0] for stage in first_stages)
 
 
 @pytest.fixture
@@ -115,6 +116,7 @@ def test_a_number_with_a_third_of_the_lines_is_split(spark, tiny_skew_limits, op
 
 
 def test_a_number_with_a_third_of_the_customers_is_split(spark, tiny_skew_limits):
-    per_number = numbered(spark, 3000, hot=False).groupBy("mobile_number").count()
-    named = kpis.name_numbers(per_number, as_customers(numbered(spark, 30_000, hot=True)))
-    assert "skew=true" in executed_plan(named)
+    lines, people = numbered(spark, 1, hot=False), as_customers(numbered(spark, 300_000, hot=True))
+    joined = enrichment.add_customer_context(lines, people)
+    per_task = [row[1] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 100_000 and max(per_task) < 35_000

@@ -13,11 +13,23 @@ from pyspark.sql import functions as F
 from tests.comparison import assert_rows, rows_of
 from tests.shops import cleaned_customers, cleaned_lines, line
 from tillbook.operators import baskets, leaderboard
-from tillbook.scaling import components, intervals, ranks, similarity, windows
+from tillbook.scaling import components, intervals, joins, ranks, similarity, windows
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
 
+@pytest.mark.parametrize("crowded_keys", [2, 100])
+def test_attach_all_equals_a_left_join_even_with_empty_shards(spark, monkeypatch, crowded_keys):
+    monkeypatch.setattr(joins, "MAX_CROWDED_KEYS", crowded_keys)
+    rows = spark.createDataFrame(enumerate("aaabcdez"), "n int, key string")
+    details = spark.createDataFrame(
+        [(n, key, n % 2 or None) for n, key in enumerate("a" * 20 + "bbbcccdddey")],
+        "id int, key string, detail int",
+    )
+    expected = rows.join(details, "key", "left").select("n", "key", "detail")
+    assert_rows(joins.attach_all(rows, details, "key", "id", shard_rows=1), expected)
+
+
 def test_sliced_functions_equal_plain_windows(spark):
     rng = random.Random(1)
     groups = ["hot"] * 12 + [None] * 4 + list("abcdxyz")

@@ -64,7 +64,7 @@ def order_anomaly_scores(lines: DataFrame, customers: DataFrame, limit: float =
 
 def _basket_worth(contents: DataFrame, headers: DataFrame) -> DataFrame:
     """Per order, its units and what they come to at the learned prices."""
-    prices = fit_prices(contents, headers).select("sku_id", "unit_price")
+    prices = materialize(fit_prices(contents, headers).select("sku_id", "unit_price"), "prices")
     price = F.greatest("unit_price", F.lit(float(MIN_UNIT_PRICE)))
     return (
         skew_join(contents, prices, "sku_id")

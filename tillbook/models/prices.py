@@ -9,7 +9,7 @@ from tillbook.operators.orders import order_headers
 from tillbook.scaling.joins import skew_join
 from tillbook.scaling.windows import over_slices, running_sum, slice_groups
 from tillbook.schema import ORDER_FIELDS
-from tillbook.storage.scratch import checkpoint, materialize
+from tillbook.storage.scratch import materialize
 
 PRICE_PENALTY = 0.01
 
@@ -39,7 +39,7 @@ def fit_prices(
     )
     numbered = over_slices(slice_groups(totals, [], ["sku_id"]), [], rank=running_sum(F.lit(1)))
     slot = (F.col("rank") - 1).cast("int").alias("slot")
-    products = checkpoint(numbered.select(*totals.columns, slot))
+    products = materialize(numbered.select(*totals.columns, slot), "products")
     product_count = products.count()
     if product_count == 0:
         return products.drop("slot").withColumn("unit_price", F.lit(0.0))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillbook.scaling.joins import skew_join
 from tillbook.scaling.windows import over_slices, running_sum, slice_groups
-from tillbook.storage.scratch import checkpoint, materialize
+from tillbook.storage.scratch import materialize
 
 TASTE_GROUPS = 24
 PASSES = 4
@@ -39,11 +39,9 @@ def recommend_products(
 def _product_shares(purchases: DataFrame, members: DataFrame, groups: int) -> DataFrame:
     """Per product, `log_shares`: the logarithm of its share of each group's purchases."""
     in_each_group = F.array(*(F.count_if(F.col("taste") == taste) for taste in range(groups)))
-    counts = checkpoint(
-        purchases.join(members, "mobile_number")
-        .groupBy("sku_id")
-        .agg(in_each_group.alias("buyers"), F.count("*").alias("all_buyers"))
-    )
+    products = purchases.join(members, "mobile_number").groupBy("sku_id")
+    counts = products.agg(in_each_group.alias("buyers"), F.count("*").alias("all_buyers"))
+    counts = materialize(counts, "taste_counts")
     sums = counts.agg(*(F.sum(F.col("buyers")[taste]) for taste in range(groups))).first()
     sizes = [size or 0 for size in sums]
     prior = F.col("all_buyers") * (PRIOR_PURCHASES / max(sum(sizes), 1))
@@ -79,7 +77,7 @@ def _unowned_favourites(
     wanted = members.withColumn("rank", ranks).select("mobile_number", "rank", place)
     position = F.row_number().over(Window.partitionBy("mobile_number").orderBy("rank"))
     return (
-        skew_join(wanted, charts, "place")
+        skew_join(wanted, materialize(charts, "favourites"), "place")
         .join(purchases, ["mobile_number", "sku_id"], "left_anti")
         .select("mobile_number", position.alias("position"), "sku_id")
         .where(F.col("position") <= count)

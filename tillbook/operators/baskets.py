@@ -42,15 +42,16 @@ class _Baskets:
         items = materialize(identified.select("order_id", "sku_id").distinct(), "baskets")
         # All ordinary baskets fall into the row with a null id.
         wide_id = F.when(F.col("count") > wide_basket, F.col("order_id")).alias("order_id")
-        sizes = items.groupBy("order_id").count().groupBy(wide_id)
-        sizes = checkpoint(sizes.agg(F.max("count").alias("size"), F.count("*").alias("baskets")))
+        grouped = items.groupBy("order_id").count().groupBy(wide_id)
+        sizes = grouped.agg(F.max("count").alias("size"), F.count("*").alias("baskets"))
+        sizes = materialize(sizes, "basket_sizes")
         count = sizes.agg(or_zero(F.sum("baskets"))).first()[0]
         return cls(items, count, sizes.dropna(subset=["order_id"]).drop("baskets"))
 
     def products_in(self, min_orders: int) -> DataFrame:
         """The products that are in at least so many baskets, with that number as `orders`."""
         products = self.items.groupBy("sku_id").agg(F.count("*").alias("orders"))
-        return checkpoint(products.where(F.col("orders") >= min_orders))
+        return materialize(products.where(F.col("orders") >= min_orders), "products")
 
     def frequent_sets(
         self, products: DataFrame, search: _Search, min_orders: int, spare: int

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.dates import instant, utc_date, utc_hour, weekday_name
 from tillbook.functions.numbers import bucket, ratio
 from tillbook.functions.text import named, word_count
-from tillbook.scaling.joins import skew_join
+from tillbook.scaling.joins import attach_all
 from tillbook.session import built_once
 
 ENRICHMENT_VERSION = "1.0"
@@ -90,7 +90,8 @@ def add_customer_context(lines: DataFrame, customers: DataFrame) -> DataFrame:
         for name in CUSTOMER_CONTEXT
         if name in customers.columns
     ]
-    return skew_join(lines, customers.select("mobile_number", *context), "mobile_number", "left")
+    people = customers.select("customer_id", "mobile_number", *context)
+    return attach_all(lines, people, "mobile_number", "customer_id")
 
 
 def enrich_customers(customers: DataFrame, run_time: datetime) -> DataFrame:

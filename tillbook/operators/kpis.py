@@ -14,6 +14,7 @@ from tillbook.functions.dates import shifted, utc_month
 from tillbook.functions.numbers import TOTAL, or_zero
 from tillbook.operators.totals import silver_totals, weighted_lines, weighted_sum
 from tillbook.scaling.joins import attach_all
+from tillbook.schema import CUSTOMER_FIELDS
 
 # The top-spender list: length of its window, and how many it names.
 RECENT_DAYS = 30
@@ -53,8 +54,8 @@ def all_kpis(lines: DataFrame, customers: DataFrame) -> Kpis:
 
 def name_numbers(per_number: DataFrame, customers: DataFrame) -> DataFrame:
     """Add `customer_name` and `region`: one row per customer of a number, nulls if it has none."""
-    names = customers.select("mobile_number", "customer_name", "region")
-    return attach_all(per_number, names, "mobile_number")
+    people = customers.select(*CUSTOMER_FIELDS)
+    return attach_all(per_number, people, "mobile_number", "customer_id")
 
 
 def repeat_customers(lines: DataFrame, customers: DataFrame) -> DataFrame:

@@ -6,6 +6,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+SHARD_ROWS = 10_000
+MAX_CROWDED_KEYS = 10_000
+
 
 def skew_join(rows: DataFrame, other: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """An equi-join whose oversized partitions adaptive execution is always free to split.
@@ -29,10 +32,38 @@ def without_match(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
     return rows.join(known, key, "left").where(F.col("_matches").isNull()).drop("_matches")
 
 
-def attach_all(rows: DataFrame, details: DataFrame, key: str) -> DataFrame:
-    """A left join for when the hot key is on the right, where Spark cannot split a left join."""
-    unmatched = without_match(rows, details, key)
-    return skew_join(rows, details, key).unionByName(unmatched, allowMissingColumns=True)
+def attach_all(
+    rows: DataFrame, details: DataFrame, key: str, detail_id: str, shard_rows: int = SHARD_ROWS
+) -> DataFrame:
+    """A left join in which a key may be hot on either side. `detail_id` is not passed on.
+
+    Spark cannot split the right side of a left join. So the details of a crowded key are dealt
+    into shards by their id, and the key's rows are sent to every shard. The broadcast lists the
+    `MAX_CROWDED_KEYS` largest such keys; any other holds too small a share to need splitting.
+    """
+    shards = F.col("_shards")
+    crowded = F.broadcast(
+        details.groupBy(key)
+        .agg(F.ceil(F.count("*") / shard_rows).alias("_shards"))
+        .where(shards > 1)
+        .orderBy(shards.desc(), key)
+        .limit(MAX_CROWDED_KEYS)
+    )
+    dealt = (
+        details.join(crowded, key, "left")
+        .withColumn("_other_shard", F.pmod(F.xxhash64(detail_id), F.coalesce(shards, F.lit(1))))
+        .withColumnRenamed(key, "_other_key")
+        .drop("_shards", detail_id)
+    )
+    every_shard = F.explode(F.sequence(F.lit(0), F.coalesce(shards, F.lit(1)) - 1))
+    same_shard = F.col("_shard") == F.col("_other_shard")
+    return (
+        skew_join(rows, crowded, key, "left")
+        .withColumn("_shard", every_shard)
+        .join(dealt, F.col(key).eqNullSafe(F.col("_other_key")) & same_shard, "left")
+        .where(shards.isNull() | same_shard)
+        .drop("_shards", "_shard", "_other_shard", "_other_key")
+    )
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

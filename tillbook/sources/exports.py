@@ -82,7 +82,7 @@ def with_lineage(scanned: DataFrame, index_column: str, run_time: datetime) -> D
         index_column: F.col("_scan_id") + F.col("_shift"),
         "_ingestion_timestamp": instant(run_time),
     }
-    positioned = skew_join(tagged, shifts, "_split").withColumns(lineage)
+    positioned = skew_join(tagged, materialize(shifts, "splits"), "_split").withColumns(lineage)
     return positioned.drop("_split", "_scan_id", "_shift")
 
 

@@ -41,5 +41,9 @@ def write_table(rows: DataFrame, folder: str) -> DataFrame:
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Store large rows that several plans read, so that each scans only the columns it needs."""
+    """Compute the rows now and store them as a table.
+
+    Unlike a checkpoint, a table can be read column by column, and Spark knows its true size. If it
+    turns out small, Spark broadcasts it without first shuffling the other side of a join.
+    """
     return write_table(rows, new_folder(rows.sparkSession, purpose))
