@@ -12,9 +12,10 @@ from tests.comparison import rows_of, sql_frame
 from tests.shops import cleaned_customers, cleaned_lines, customer, line, raw_table, write_shop
 from tillbook.cli import named_queries
 from tillbook.models import anomalies, buyers, linkage, prices, recommendations, revenue_forecast
+from tillbook.operators import cleaning
 from tillbook.queries import predictions
 from tillbook.queries.predictions import FORECAST_DAYS, LAST_QUARTER, MID_YEAR, YEAR_END, YEAR_START
-from tillbook.queries.shop import Shop
+from tillbook.queries.shop import RUN_TIME, Shop
 
 MODELS = [query for query in named_queries().values() if query.__module__ == predictions.__name__]
 
@@ -225,11 +226,12 @@ def test_planted_anomalies_score_highest(spark):
     rows.append(line("mispriced", "1", sku="A", count="4", amount="120"))
     rows.append(line("bulk", "2", sku="A", count="900", amount="9000"))
     rows.append(line("no product", "3", sku=None, amount="120"))
-    nobody = cleaned_customers(spark, [])
-    scores = anomalies.order_anomaly_scores(cleaned_lines(spark, rows), nobody)
+    rows += [line("lost a line", "4", sku="A", count=count, amount="120") for count in ("1", "x")]
+    screened = cleaning.screen_lines(raw_table(spark, "raw_order_lines", rows), RUN_TIME)
+    scores = anomalies.order_anomaly_scores(screened, cleaned_customers(spark, []))
     flagged = scores.where("is_anomaly").select("order_id", "reason")
     assert dict(rows_of(flagged)) == {"mispriced": "price", "bulk": "units"}
-    assert scores.where("score >= 0").count() == 1503
+    assert scores.where("score >= 0").count() == 1504
 
 
 @pytest.mark.parametrize("query", MODELS)

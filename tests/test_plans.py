@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillbook.operators import enrichment, kpis, products, sql_kpis
 from tillbook.queries import customers, quality, sales, silver
 from tillbook.queries import kpis as kpi_queries
-from tillbook.queries.shop import RUN_TIME
+from tillbook.queries.shop import RUN_TIME, Shop
 from tillbook.session import session_settings
 
 
@@ -29,6 +29,13 @@ def test_scans_read_only_the_columns_in_use(spark, small_shop):
     assert not re.search("sku_id|customer_name|_source_file", plan)
 
 
+def test_the_recent_window_reaches_the_scan_of_stored_lines(spark, small_shop):
+    lines, _ = Shop(spark, small_shop).stored_sales()
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = executed_plan(kpis.recent_lines(lines))
+    assert re.search(r"PushedFilters: \[[^]]*GreaterThanOrEqual\(order_date_time", plan)
+
+
 @pytest.mark.parametrize(
     "query",
     [

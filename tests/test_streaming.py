@@ -118,7 +118,7 @@ def test_the_top_list_follows_its_window_batch_by_batch(spark, tmp_path, monkeyp
         assert_rows(feeder.job.result(), expected)
 
 
-def test_a_running_job_judges_each_batch_by_its_own_time(spark, tmp_path):
+def test_a_running_job_screens_each_batch_by_its_own_time(spark, tmp_path):
     job = loading.SilverOrders(spark, str(tmp_path), cleaned_customers(spark, []))
     feeder = Feeder(job, tmp_path)
     query = job.start(feeder.stream(), every="1 second")

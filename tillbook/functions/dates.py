@@ -30,7 +30,7 @@ def shifted(time: Column, by: timedelta) -> Column:
 
 
 def _whole_days(micros: Column) -> Column:
-    """Floor division in integers; doubles would round the last microsecond of a day up."""
+    """Floor division in integers; with doubles, a day's last microsecond can end up a day late."""
     return F.call_function("div", micros - F.pmod(micros, MICROS_PER_DAY), F.lit(MICROS_PER_DAY))
 
 

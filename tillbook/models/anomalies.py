@@ -8,12 +8,15 @@ from tillbook.models.prices import fit_prices, order_contents
 from tillbook.operators.orders import ORDER_COLUMNS, order_headers
 from tillbook.operators.quality import MIN_UNIT_PRICE
 from tillbook.operators.totals import UNMATCHED
-from tillbook.scaling.joins import skew_join
+from tillbook.scaling.joins import skew_join, without_match
 from tillbook.session import run_together
 from tillbook.storage.scratch import checkpoint, materialize
 
 # A buyer's own habit counts as much as their region's once it rests on this many orders.
 TRUSTED_ORDERS = 3
+# Added to both sides of the price ratio, as a share of the median order. Learned prices are off by
+# similar sums for cheap and dear products, which would otherwise make every cheap basket stand out.
+PRICE_CUSHION = 0.25
 # The distance between the quartiles of a normal distribution, in standard deviations.
 _NORMAL_QUARTILE_RANGE = 1.349
 # Differences of under 5% never stand out, however regular the other orders are.
@@ -22,24 +25,19 @@ _MIN_SPREAD = 0.05
 _HABITS = {"spend": "order_amount", "units": "basket_units"}
 
 
-def order_anomaly_scores(lines: DataFrame, customers: DataFrame, limit: float = 5.0) -> DataFrame:
-    """One row per order of the cleaned lines, with three signs of being unusual and their `score`.
+def order_anomaly_scores(screened: DataFrame, customers: DataFrame, limit: float = 5) -> DataFrame:
+    """One row per order in `cleaning.screen_lines`, with three signs of being unusual.
 
     `price_z` sets the amount against the basket's worth at learned prices. `spend_z` and `units_z`
     set the amount and the number of units against the buyer's other orders. Each is a log ratio in
-    robust standard deviations, null where it cannot be known. The score is their Euclidean length;
-    above `limit`, `reason` names the strongest.
+    robust standard deviations. The two that need the basket are null if one of its lines was
+    rejected or names no product. `score` is their Euclidean length; above `limit`, `reason` names
+    the strongest.
     """
-    contents, headers = run_together(
-        lines.sparkSession,
-        lambda: materialize(order_contents(lines), "contents"),
-        lambda: materialize(order_headers(lines).select(*ORDER_COLUMNS), "orders"),
-    )
-    orders = headers.join(_basket_worth(contents, headers), "order_id", "left")
-    habits = {name: F.log(source) for name, source in _HABITS.items()}
-    orders = checkpoint(orders.withColumns(habits))
+    orders = _orders_with_baskets(screened)
+    cushion = orders.agg(F.percentile_approx("order_amount", 0.5) * PRICE_CUSHION).scalar()
     deviations = {
-        "price": F.col("spend") - F.log("expected_amount"),
+        "price": F.log((F.col("order_amount") + cushion) / (F.col("expected_amount") + cushion)),
         **{name: F.col(name) - _usual(name) for name in _HABITS},
     }
     compared = checkpoint(
@@ -62,6 +60,21 @@ def order_anomaly_scores(lines: DataFrame, customers: DataFrame, limit: float =
     )
 
 
+def _orders_with_baskets(screened: DataFrame) -> DataFrame:
+    """The orders, with their habit measures and what their basket is worth if it is whole."""
+    is_kept = F.col("reason").isNull()
+    lines = screened.where(is_kept)
+    gaps = screened.where(~is_kept | (F.coalesce("sku_id", F.lit("")) == ""))
+    whole_baskets = without_match(order_contents(lines), gaps, "order_id")
+    contents, headers = run_together(
+        screened.sparkSession,
+        lambda: materialize(whole_baskets, "contents"),
+        lambda: materialize(order_headers(lines).select(*ORDER_COLUMNS), "orders"),
+    )
+    orders = headers.join(_basket_worth(contents, headers), "order_id", "left")
+    return checkpoint(orders.withColumns({name: F.log(column) for name, column in _HABITS.items()}))
+
+
 def _basket_worth(contents: DataFrame, headers: DataFrame) -> DataFrame:
     """Per order, its units and what they come to at the learned prices."""
     prices = materialize(fit_prices(contents, headers).select("sku_id", "unit_price"), "prices")

@@ -2,7 +2,7 @@
 
 Both models learn from a rehearsal. The cutoff is moved back by the length of the forecast, and
 the buyers as they looked then are set against what they did up to the real cutoff. Later orders
-are only reported beside the predictions, so that these can be judged.
+are only reported beside the predictions, so that these can be screened.
 """
 
 from datetime import datetime

@@ -169,7 +169,7 @@ def _fp_growth(items: DataFrame, min_orders: int) -> DataFrame:
     total = gathered.count()
     if total < min_orders:
         return items.sparkSession.createDataFrame([], "skus array<string>, order_count bigint")
-    # The miner rounds support times total up; half an order less makes that exactly `min_orders`.
+    # The miner takes the ceiling of support times total, which half an order less makes exact.
     found = FPGrowth(minSupport=(min_orders - 0.5) / total).fit(gathered).freqItemsets
     return found.where(F.size("items") > 1).select(
         F.sort_array("items").alias("skus"), F.col("freq").alias("order_count")

@@ -208,12 +208,12 @@ def _with_rejection_reason(raw: DataFrame, run_time: datetime | Column) -> DataF
     return _with_line_values(raw).withColumn("reason", F.coalesce(*failures))
 
 
-def judge_lines(raw: DataFrame, run_time: datetime | Column) -> DataFrame:
+def screen_lines(raw: DataFrame, run_time: datetime | Column) -> DataFrame:
     """All lines, typed, with the first `reason` for which cleaning drops them; null if kept."""
     return _standardize_lines(_with_rejection_reason(raw, run_time))
 
 
 def rejected_order_lines(raw: DataFrame, run_time: datetime | Column) -> DataFrame:
     """The raw lines that `clean_orders` drops, as stored, with the first `reason` that applies."""
-    judged = _with_rejection_reason(raw, run_time)
-    return judged.where(F.col("reason").isNotNull()).drop("_values")
+    screened = _with_rejection_reason(raw, run_time)
+    return screened.where(F.col("reason").isNotNull()).drop("_values")

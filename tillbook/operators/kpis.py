@@ -94,9 +94,13 @@ def regional_revenue(lines: DataFrame, customers: DataFrame) -> DataFrame:
 
 def recent_lines(lines: DataFrame, days: int = RECENT_DAYS, end: Column | None = None) -> DataFrame:
     """The lines from exactly `days` before `end` on. By default the end is the latest order."""
+    back = -timedelta(days=days)
     if end is None:
-        end = lines.agg(F.max("order_date_time")).scalar()
-    return lines.where(F.col("order_date_time") >= shifted(end, -timedelta(days=days)))
+        # The shift is part of the subquery, as only a bare subquery is pushed into the scan.
+        start = lines.agg(shifted(F.max("order_date_time"), back)).scalar()
+    else:
+        start = shifted(end, back)
+    return lines.where(F.col("order_date_time") >= start)
 
 
 def spend_per_number(lines: DataFrame, customers: DataFrame) -> DataFrame:

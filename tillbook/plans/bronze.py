@@ -16,7 +16,7 @@ LAYER = "bronze"
 
 
 class Deliveries(NamedTuple):
-    """Many files that are each judged on their own: a path, or a table with one row per file."""
+    """Many files that are accepted or refused singly: a path, or a table with one row per file."""
 
     customers: DataFrame | str
     orders: DataFrame | str

@@ -1,3 +1,3 @@
 SELECT order_id, mobile_number, order_date_time, sku_id, sku_count, total_amount
-FROM judged_lines
+FROM screened_lines
 WHERE reason IS NULL

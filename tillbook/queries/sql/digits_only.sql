@@ -1,3 +1,3 @@
 SELECT raw.mobile_number AS raw_value, count(*) AS row_count, mobile_number AS value
-FROM judged_lines
+FROM screened_lines
 GROUP BY ALL

@@ -8,5 +8,5 @@ SELECT loaded_at::DATE AS load_date, count(*) AS received, count(*) - count(reas
            sku_count::DECIMAL(30, 4) * 0.01 AND sku_count::DECIMAL(30, 4) * 10000)
            AS price_warnings,
        count(reason) / count(*) AS reject_share
-FROM judged_lines
+FROM screened_lines
 GROUP BY load_date

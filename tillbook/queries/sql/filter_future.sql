@@ -1,3 +1,3 @@
 SELECT * EXCLUDE (raw, loaded_at, reason)
-FROM judged_lines
+FROM screened_lines
 WHERE order_date_time <= TIMESTAMP '2026-01-05'

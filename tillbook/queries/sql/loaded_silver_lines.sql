@@ -1,5 +1,5 @@
 -- The silver rows together with the time at which their line was loaded.
 SELECT order_id, order_date_time, strftime(order_date_time, '%Y-%m') AS month,
        total_amount, region, loaded_at
-FROM judged_lines LEFT JOIN clean_customers USING (mobile_number)
+FROM screened_lines LEFT JOIN clean_customers USING (mobile_number)
 WHERE reason IS NULL

@@ -3,7 +3,7 @@ WITH lines AS (
     SELECT unnest(if(reason IS NULL, ['raw', 'clean'], ['raw'])) AS stage, *,
            (total_amount::DECIMAL(38, 4) * 10000)::HUGEINT * if(sku_count < 0, -1, 1) AS amount,
            abs(sku_count::DECIMAL(38, 4) * 10000)::HUGEINT AS units
-    FROM judged_lines
+    FROM screened_lines
 ), counts AS (
     SELECT stages.stage, count(lines.stage) AS total_records,
            total_records - count(order_id) AS order_id_completeness,

@@ -1,3 +1,3 @@
 SELECT raw.total_amount AS raw_value, count(*) AS row_count, total_amount AS value
-FROM judged_lines
+FROM screened_lines
 GROUP BY ALL

@@ -1,3 +1,3 @@
 SELECT raw.order_date_time AS raw_value, count(*) AS row_count, order_date_time AS value
-FROM judged_lines
+FROM screened_lines
 GROUP BY ALL

@@ -12,7 +12,7 @@ WITH runs AS (
 SELECT strftime(run_time, '%Y%m%d_%H%M%S') AS run_id, strftime(order_date_time, '%Y-%m') AS month,
        count(*) AS line_count, count(DISTINCT order_id) AS total_orders,
        sum(total_amount)::DOUBLE AS total_revenue
-FROM judged_lines
+FROM screened_lines
 JOIN runs ON loaded_at <= run_time AND order_date_time <= run_time
 LEFT JOIN customers USING (run_time, mobile_number)
 WHERE reason IS NULL

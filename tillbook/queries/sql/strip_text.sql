@@ -1,3 +1,3 @@
 SELECT raw.sku_id AS raw_value, count(*) AS row_count, sku_id AS value
-FROM judged_lines
+FROM screened_lines
 GROUP BY ALL

@@ -1,6 +1,6 @@
 """Splitting delivered files into records. This module runs inside Spark tasks.
 
-Spark's own readers apply one header to all files and judge records one by one. Deliveries each
+Spark's own readers apply one header to all files and refuse records one by one. Deliveries each
 have their own header and are accepted or refused as a whole, which takes a per-file parse. Files
 are read incrementally, so a task needs little more memory than the file's own size.
 """

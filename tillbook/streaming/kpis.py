@@ -211,7 +211,7 @@ class QualityMonitor(StreamJob):
         reason = F.col("reason")
         is_kept = reason.isNull()
         return (
-            cleaning.judge_lines(stream, self.now)
+            cleaning.screen_lines(stream, self.now)
             .groupBy(utc_date(F.col("_ingestion_timestamp")).alias("load_date"))
             .agg(
                 F.count("*").alias("received"),
