@@ -191,34 +191,50 @@ def test_csv_export_keeps_empty_fields_and_quotes(spark, tmp_path):
     )
 
 
-def test_positions_run_on_across_the_splits_of_a_file(spark, tmp_path):
+@pytest.fixture
+def tiny_splits(spark):
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        yield
+
+
+def test_positions_run_on_across_the_splits_of_csv_files(spark, tiny_splits, tmp_path):
     for name in "ab":
         body = "".join(f"{n},{name},5,West\n" for n in range(500))
         (tmp_path / f"{name}.csv").write_text(f"{HEADER}\n{body}")
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
-        assert exports.scan_csv(spark, str(tmp_path), multi_line=False).rdd.getNumPartitions() > 9
-        bronze = exports.load_customer_export(spark, str(tmp_path), RUN_TIME, multi_line=False)
+    assert exports.scan_csv(spark, str(tmp_path), splittable=True).rdd.getNumPartitions() > 9
+    bronze = exports.load_customer_export(spark, str(tmp_path), RUN_TIME, splittable=True)
     expected = [(str(n), n) for n in range(500)] * 2
     assert_rows(bronze.select("customer_id", "_record_index"), expected)
 
 
-def test_xml_export_reads_tags_as_text(spark, tmp_path):
+def test_one_xml_file_is_read_by_many_tasks(spark, tiny_splits, tmp_path):
+    path = tmp_path / "orders.xml"
+    path.write_text(order_xml(line(str(n)) for n in range(300)))
+    assert exports.scan_xml(spark, str(path), splittable=True).rdd.getNumPartitions() > 50
+    bronze = exports.load_order_export(spark, str(path), RUN_TIME, splittable=True)
+    assert_rows(bronze.select("order_id", "_xml_order_index"), [(str(n), n) for n in range(300)])
+
+
+@pytest.mark.parametrize("splittable", [False, True])
+def test_xml_export_reads_tags_as_text(spark, tmp_path, splittable):
     path = tmp_path / "orders.xml"
     path.write_text(
-        '<orders><order x="1"><a> 007 </a><b></b></order><order><a>1</a><a>2</a></order></orders>'
+        '<?xml version="1.0"?><orders><order x="1"><a> 007 </a><b></b></order><!-- <order> -->'
+        "<order><a>1</a><a>2</a><b><![CDATA[<c>]]>&amp;</b></order></orders>"
     )
-    assert_rows(exports.scan_xml(spark, str(path)), [(" 007 ", None), ("2", None)])
+    assert_rows(exports.scan_xml(spark, str(path), splittable), [(" 007 ", None), ("2", "<c>&")])
 
 
-def test_exports_that_cannot_be_used_raise(spark, tmp_path):
+@pytest.mark.parametrize("splittable", [False, True])
+def test_exports_that_cannot_be_used_raise(spark, tmp_path, splittable):
     (tmp_path / "cased.csv").write_text("Customer_ID,customer_name,mobile_number,region\n1,2,3,4")
     (tmp_path / "short.xml").write_text(order_xml([{"order_id": "O1"}]))
     (tmp_path / "broken.xml").write_text(order_xml([line()]).replace("</sku_id>", "</sku>"))
     with pytest.raises(exports.MissingColumnsError, match="customer_id"):
-        exports.load_customer_export(spark, str(tmp_path / "cased.csv"), RUN_TIME)
+        exports.load_customer_export(spark, str(tmp_path / "cased.csv"), RUN_TIME, splittable)
     with pytest.raises(exports.MissingColumnsError, match="sku_id"):
-        exports.load_order_export(spark, str(tmp_path / "short.xml"), RUN_TIME)
+        exports.load_order_export(spark, str(tmp_path / "short.xml"), RUN_TIME, splittable)
     with pytest.raises(Exception, match="MALFORMED_RECORD"):
-        exports.load_order_export(spark, str(tmp_path / "broken.xml"), RUN_TIME)
+        exports.load_order_export(spark, str(tmp_path / "broken.xml"), RUN_TIME, splittable)
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
-        exports.load_customer_export(spark, str(tmp_path / "absent.csv"), RUN_TIME)
+        exports.load_customer_export(spark, str(tmp_path / "absent.csv"), RUN_TIME, splittable)

@@ -2,6 +2,7 @@ from datetime import UTC, datetime, timedelta, timezone
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_rows, sql_rows
@@ -119,3 +120,19 @@ def test_publishing_to_a_database(spark, awkward_shop):
     assert_rows(published.silver_orders, snapshot.table("orders"))
     suite = reconciliation.stack_kpis(sql_kpis.all_kpis(published, RUN_TIME))
     assert_rows(as_doubles(suite), sql_rows(awkward_shop, "sql_kpi_suite"))
+
+
+def test_a_database_copy_with_doubled_rows_is_repeated(spark, tmp_path, monkeypatch):
+    rows = scratch.write_table(spark.range(5), str(tmp_path / "rows"))
+    write, modes = DataFrameWriter.jdbc, []
+
+    def write_twice_at_first(writer, url, table, mode, properties):
+        for step in [mode] if modes else [mode, "append"]:
+            modes.append(step)
+            write(writer, url, table, step, properties)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", write_twice_at_first)
+    target = JdbcTarget("jdbc:derby:memory:retry;create=true")
+    target.replace(spark, "numbers", str(tmp_path / "rows"))
+    assert modes == ["overwrite", "append", "overwrite"]
+    assert_rows(target.read(spark, "numbers"), rows)

@@ -36,8 +36,9 @@ def named_queries() -> dict[str, Query]:
 
 
 def _sources(options: argparse.Namespace) -> bronze.Sources:
-    kind = bronze.BulkExports if options.bulk else bronze.Deliveries
-    return kind(options.customers, options.orders)
+    if options.bulk or options.splittable:
+        return bronze.BulkExports(options.customers, options.orders, options.splittable)
+    return bronze.Deliveries(options.customers, options.orders)
 
 
 def _sql_target(options: argparse.Namespace) -> SqlTarget:
@@ -113,6 +114,7 @@ def _parser() -> argparse.ArgumentParser:
     sources.add_argument("--customers", required=True, help="CSV file, folder or glob")
     sources.add_argument("--orders", required=True, help="XML file, folder or glob")
     sources.add_argument("--bulk", action="store_true", help="large files with a single layout")
+    sources.add_argument("--splittable", action="store_true", help="bulk, and safe to cut up")
     metrics.add_argument("--kpis-only", action="store_true", help="leave out the further metrics")
 
     parser = argparse.ArgumentParser(prog="tillbook", description=__doc__)

@@ -27,7 +27,7 @@ class BulkExports(NamedTuple):
 
     customers: str
     orders: str
-    multi_line: bool = True
+    splittable: bool = False
 
 
 Sources = Deliveries | BulkExports
@@ -58,11 +58,9 @@ def ingest_feed(draft: SnapshotDraft, delivered: DataFrame, feed: Feed) -> DataF
 def run_bronze(store: SnapshotStore, sources: Sources, run_time: datetime) -> Snapshot:
     """Ingest both sources into a new bronze snapshot. Raises if a whole source is absent."""
     if isinstance(sources, BulkExports):
-        spark = store.spark
-        customers = exports.load_customer_export(
-            spark, sources.customers, run_time, sources.multi_line
-        )
-        lines = exports.load_order_export(spark, sources.orders, run_time)
+        spark, splittable = store.spark, sources.splittable
+        customers = exports.load_customer_export(spark, sources.customers, run_time, splittable)
+        lines = exports.load_order_export(spark, sources.orders, run_time, splittable)
         return store_bronze(store, customers, lines, run_time)
 
     customer_files, order_files = (_delivered(store.spark, source) for source in sources)

@@ -2,6 +2,10 @@
 
 Unlike deliveries, these files are streamed rather than held in memory, so they may be of any
 size. A missing path, a missing required column or broken XML is an error.
+
+Each file is read by one task, unless the caller declares the files `splittable`: no CSV field
+holds a line break, and the text </order> stands at the end of every XML record and nowhere else.
+Even a single huge file is then read by many tasks. Its records are checked, but not its frame.
 """
 
 from collections.abc import Sequence
@@ -17,8 +21,14 @@ from tillbook.scaling.joins import skew_join
 from tillbook.sources.deliveries import CUSTOMER_FEED, ORDER_FEED, Feed
 from tillbook.storage.scratch import materialize
 
+MAX_TAGS = 1000
+
+_RECORD_END = "</order>"
+# Skips comments and anything else before a record's start tag, and captures the rest.
+_RECORD_START = r"(?s)^(?:<!--.*?-->|(?!<order[\s>]).)*+(.*)"
+# Captures the tags inside a record, passing over the record's own, comments and CDATA.
+_FIELD_TAG = r"(?s)^<order|<!--.*?-->|<!\[CDATA\[.*?]]>|<([^\s/>?]+)"
 _XML_OPTIONS = {
-    "rowTag": "order",
     "inferSchema": "false",
     "ignoreSurroundingSpaces": "false",
     "excludeAttribute": "true",
@@ -38,25 +48,46 @@ def require_columns(rows: DataFrame, required: Sequence[str]) -> DataFrame:
     return rows
 
 
-def scan_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
-    """CSV files that share a header. All fields are text, and empty ones are empty, not null.
-
-    Turn `multi_line` off if no field holds a line break: Spark can then split large files.
-    """
-    rows = spark.read.csv(path, header=True, escape='"', multiLine=multi_line, enforceSchema=False)
+def scan_csv(spark: SparkSession, path: str, splittable: bool = False) -> DataFrame:
+    """CSV files that share a header. All fields are text, and empty ones are empty, not null."""
+    options = {"header": True, "escape": '"', "multiLine": not splittable, "enforceSchema": False}
+    rows = spark.read.csv(path, **options)
     return rows.select(*(F.coalesce(named(name), F.lit("")).alias(name) for name in rows.columns))
 
 
-def scan_xml(spark: SparkSession, path: str, tags: Sequence[str] | None = None) -> DataFrame:
+def scan_xml(
+    spark: SparkSession, path: str, splittable: bool = False, tags: Sequence[str] | None = None
+) -> DataFrame:
     """XML files as one row per `order`. All tags are text, and empty or absent ones are null.
 
     Naming the tags saves the extra pass over the files that discovers them.
     """
+    if splittable:
+        return _scan_xml_in_splits(spark, path, tags)
+    options = {**_XML_OPTIONS, "rowTag": "order"}
     if tags is None:
-        tags = spark.read.options(**_XML_OPTIONS).xml(path).drop("_VALUE").columns
-    # Discovery makes an array of a repeated tag; under a text schema its last value wins.
-    schema = StructType([StructField(tag, StringType()) for tag in tags])
-    return spark.read.options(**_XML_OPTIONS).schema(schema).xml(path)
+        tags = spark.read.options(**options).xml(path).drop("_VALUE").columns
+    return spark.read.options(**options).schema(_text_schema(tags)).xml(path)
+
+
+def _scan_xml_in_splits(spark: SparkSession, path: str, tags: Sequence[str] | None) -> DataFrame:
+    """Spark's text source can split a file at any separator, which its XML source cannot."""
+    start = F.regexp_extract("value", _RECORD_START, 1)
+    pieces = spark.read.text(path, lineSep=_RECORD_END).where(start != "")
+    record = F.concat(start, F.lit(_RECORD_END))
+    if tags is None:
+        tag = F.explode(F.regexp_extract_all(record, F.lit(_FIELD_TAG))).alias("tag")
+        found = pieces.select(tag).where(F.col("tag") != "").distinct().take(MAX_TAGS + 1)
+        if len(found) > MAX_TAGS:
+            raise ValueError(f"{path} has more than {MAX_TAGS} tags; name those to be read")
+        tags = sorted(row.tag for row in found)
+    fields = F.from_xml(record, _text_schema(tags), _XML_OPTIONS)
+    return pieces.select(fields.alias("fields")).select("fields.*")
+
+
+def _text_schema(tags: Sequence[str]) -> StructType:
+    """Discovery makes an array of a repeated tag; under this schema its last value wins."""
+    return StructType([StructField(tag, StringType()) for tag in tags])
 
 
 def with_lineage(scanned: DataFrame, index_column: str, run_time: datetime) -> DataFrame:
@@ -87,15 +118,17 @@ def with_lineage(scanned: DataFrame, index_column: str, run_time: datetime) -> D
 
 
 def load_customer_export(
-    spark: SparkSession, path: str, run_time: datetime, multi_line: bool = True
+    spark: SparkSession, path: str, run_time: datetime, splittable: bool = False
 ) -> DataFrame:
     """A CSV export of the customer register as bronze rows."""
-    return _as_bronze(scan_csv(spark, path, multi_line), CUSTOMER_FEED, run_time)
+    return _as_bronze(scan_csv(spark, path, splittable), CUSTOMER_FEED, run_time)
 
 
-def load_order_export(spark: SparkSession, path: str, run_time: datetime) -> DataFrame:
+def load_order_export(
+    spark: SparkSession, path: str, run_time: datetime, splittable: bool = False
+) -> DataFrame:
     """An XML export of order lines as bronze rows."""
-    return _as_bronze(scan_xml(spark, path), ORDER_FEED, run_time)
+    return _as_bronze(scan_xml(spark, path, splittable), ORDER_FEED, run_time)
 
 
 def _as_bronze(scanned: DataFrame, feed: Feed, run_time: datetime) -> DataFrame:

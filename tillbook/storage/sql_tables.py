@@ -53,12 +53,28 @@ class JdbcTarget:
     read_options: Mapping[str, Mapping[str, str]] = field(default_factory=dict)
     rows_per_insert: int = 1000
     max_connections: int = 16
+    attempts: int = 3
 
     def replace(self, spark: SparkSession, name: str, parquet_folder: str) -> None:
-        """Create the table anew and copy the rows into it."""
-        writer = spark.read.parquet(parquet_folder).write
-        writer = writer.options(batchsize=self.rows_per_insert, numPartitions=self.max_connections)
-        writer.jdbc(self.url, name, mode="overwrite", properties=dict(self.options))
+        """Create the table anew and copy the rows into it.
+
+        Each task commits on its own, so one that is lost just after its commit runs again and
+        inserts its rows twice. The row count reveals that, and the copy is then repeated.
+        """
+        rows = spark.read.parquet(parquet_folder)
+        writer = rows.write.options(
+            batchsize=self.rows_per_insert, numPartitions=self.max_connections
+        )
+        for _ in range(self.attempts):
+            writer.jdbc(self.url, name, mode="overwrite", properties=dict(self.options))
+            if self.row_count(spark, name) == rows.count():
+                return
+        raise RuntimeError(f"Table {name} has the wrong row count after {self.attempts} copies")
+
+    def row_count(self, spark: SparkSession, name: str) -> int:
+        """The size of the table, as counted by the database."""
+        question = f"(SELECT COUNT(*) AS row_total FROM {name}) counted"
+        return spark.read.jdbc(self.url, question, properties=dict(self.options)).first()[0]
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
         """The rows of the table."""
