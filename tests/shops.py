@@ -127,7 +127,9 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
             row.update({field: pick(bad) for field, bad in damage.items() if rng.random() < 0.06})
             row["_ingestion_timestamp"] = placed + timedelta(hours=pick([1, 24, 72, 73, 2000]))
             lines.append({**row, "_xml_order_index": len(lines)})
+    texts = ["", order_xml([line()]), order_xml([line(sku="P2")])]
     return {
+        "order_xml_files": [delivery(f"{n}.xml", pick(texts), moment(0, 1)) for n in range(12)],
         "raw_customers": customers,
         "raw_order_lines": lines + lines[:40],
         "customer_updates": updates + updates[:10],

@@ -1,6 +1,7 @@
 """Whole runs from files on disk to gold, on a made-up sample whose figures are known."""
 
 import json
+import shutil
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -242,6 +243,13 @@ def test_command_line_runs_bulk_exports_layer_by_layer(spark, sources, tmp_path,
     cli.main(["sql", *output, question, "--param", "region", "North"])
     assert "35720.0000" in capsys.readouterr().out
 
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    for name, october_revenue in (("first.xml", "22350.0000"), ("again.xml", "44700.0000")):
+        shutil.copy(sources.orders, inbox / name)
+        cli.main(["stream", "monthly_trends", "--orders", str(inbox), *output])
+        assert october_revenue in capsys.readouterr().out
+
 
 def test_command_line_reports_that_the_kpi_forms_disagree_on_old_data(
     spark, sources, tmp_path, capsys

@@ -1,4 +1,4 @@
-"""Run the layers, ask SQL questions of a stored run, or run any named query."""
+"""Run the layers or a stream, ask SQL questions of a stored run, or run any named query."""
 
 import argparse
 import importlib
@@ -19,9 +19,28 @@ from tillbook.session import create_session
 from tillbook.storage.scratch import write_table
 from tillbook.storage.snapshots import SnapshotStore, run_id_of
 from tillbook.storage.sql_tables import CatalogTarget, JdbcTarget, SqlTarget
+from tillbook.streaming import kpis as live_kpis
+from tillbook.streaming import loading
+from tillbook.streaming.arrivals import arriving_files, order_lines_in
+from tillbook.streaming.job import SalesJob
 
 Query = Callable[[SparkSession, str], DataFrame]
 
+STREAM_JOBS = {
+    job.table_name: job
+    for job in (
+        loading.FileIngest,
+        loading.SilverOrders,
+        loading.DistinctLines,
+        live_kpis.MonthlyTrends,
+        live_kpis.DailyRegionalRevenue,
+        live_kpis.TopCustomers,
+        live_kpis.RepeatCustomers,
+        live_kpis.CustomerLifetime,
+        live_kpis.QualityMonitor,
+    )
+}
+
 
 def named_queries() -> dict[str, Query]:
     """The public functions of (spark, data_dir) in the `queries` package."""
@@ -59,6 +78,12 @@ def _stored_run(
     return store, datetime.fromisoformat(store.load(layer, run_ids[-1]).manifest["run_time"])
 
 
+def _stored_silver(spark: SparkSession, options: argparse.Namespace) -> SilverTables:
+    store, run_time = _stored_run(spark, options, silver.LAYER)
+    snapshot = store.load(silver.LAYER, run_id_of(run_time))
+    return SilverTables(*map(snapshot.table, silver.DATASETS))
+
+
 def _run(spark: SparkSession, options: argparse.Namespace) -> dict[str, DataFrame]:
     """Run all layers and the SQL cross-check. Give a stopped run's time to resume it."""
     run = full_run.run_all(
@@ -95,12 +120,23 @@ def _gold(spark: SparkSession, options: argparse.Namespace) -> dict[str, DataFra
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> dict[str, DataFrame]:
     """Run SQL over a run's silver_customers and silver_orders."""
-    store, run_time = _stored_run(spark, options, silver.LAYER)
-    snapshot = store.load(silver.LAYER, run_id_of(run_time))
-    tables = SilverTables(*map(snapshot.table, silver.DATASETS))
+    tables = _stored_silver(spark, options)
     return {"result": run_sql(tables, options.statement, dict(options.param))}
 
 
+def _stream(spark: SparkSession, options: argparse.Namespace) -> dict[str, DataFrame]:
+    """Keep a table current as XML files arrive, matching them to a stored run's customers."""
+    job_type = STREAM_JOBS[options.table]
+    arguments = [spark, f"{options.output}/live/{options.table}"]
+    if issubclass(job_type, SalesJob):
+        arguments.append(_stored_silver(spark, options).silver_customers)
+    job = job_type(*arguments)
+    files = arriving_files(spark, options.orders)
+    stream = files if job_type is loading.FileIngest else order_lines_in(files)
+    job.start(stream, options.every).awaitTermination()
+    return {options.table: job.result()} if job.table.exists() else {}
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> dict[str, DataFrame]:
     """Run a named query over a folder of raw Parquet tables."""
     result = named_queries()[options.name](spark, options.data_dir)
@@ -136,6 +172,10 @@ def _parser() -> argparse.ArgumentParser:
     sql = command(_sql, store)
     sql.add_argument("statement")
     sql.add_argument("--param", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
+    stream = command(_stream, store)
+    stream.add_argument("table", choices=STREAM_JOBS)
+    stream.add_argument("--orders", required=True, help="folder in which the XML files arrive")
+    stream.add_argument("--every", help="go on at this interval, such as '5 minutes'")
     query = command(_query)
     query.add_argument("name", choices=sorted(named_queries()), metavar="name", help="%(choices)s")
     query.add_argument("data_dir")

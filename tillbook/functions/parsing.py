@@ -42,6 +42,11 @@ def parse_timestamp(text: Column) -> Column:
     return F.when(text.rlike(_PLAIN_TIME), plain).otherwise(_parse_any_form(text))
 
 
+def day_first_as_iso(text: Column) -> Column:
+    """Rewrite a leading dd/MM/yyyy as yyyy-MM-dd, and leave any other text as it is."""
+    return F.regexp_replace(text, r"^(\d\d)/(\d\d)/(\d{4})", "$3-$2-$1")
+
+
 def _parse_any_form(text: Column) -> Column:
     wall_time = F.regexp_extract(text, _ISO_TIME, 1)
     left_out = F.substr(F.lit(_MIDNIGHT), F.length(wall_time) + 1)

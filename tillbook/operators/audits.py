@@ -10,6 +10,7 @@ from tillbook.operators.orders import order_headers
 from tillbook.operators.totals import COPIES, weighted_lines
 from tillbook.scaling.joins import skew_join, without_match
 from tillbook.schema import ORDER_FIELDS
+from tillbook.storage.scratch import checkpoint
 
 DAYS_TO_CLOSE = 1
 
@@ -121,3 +122,19 @@ def late_arrival_restatement(
             F.max(loaded).alias("last_loaded_at"),
         )
     )
+
+
+def resent_files(delivered: DataFrame) -> DataFrame:
+    """The non-empty files whose text came before under another name, and so load a second time.
+
+    Only a digest of each file is shuffled, never its text.
+    """
+    digest = F.sha2("file_text", 256).alias("digest")
+    files = delivered.where(F.col("file_text") != "").select("file_name", "delivered_at", digest)
+    files = checkpoint(files)
+    first = F.min(F.struct("delivered_at", "file_name"))
+    originals = files.groupBy("digest").agg(
+        first["file_name"].alias("original_name"), first["delivered_at"].alias("first_delivered")
+    )
+    copies = skew_join(files, originals, "digest").drop("digest")
+    return copies.where(F.col("file_name") != F.col("original_name"))

@@ -2,12 +2,14 @@
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import instant
-from tillbook.functions.parsing import parse_decimal, parse_timestamp
+from tillbook.functions.parsing import day_first_as_iso, parse_decimal, parse_timestamp
 from tillbook.functions.text import digits_only, named, strip, title_case
 from tillbook.operators.columns import drop_metadata, normalize_column_names
 from tillbook.scaling.joins import skew_join
@@ -30,11 +32,13 @@ _READERS = {
 }
 
 
+def _all_filled(names: Sequence[str]) -> Column:
+    return reduce(and_, (F.col(name).isNotNull() for name in names))
+
+
 def drop_missing_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Drop the rows in which a key is null. Empty text is a value and stays."""
-    for key in keys:
-        rows = rows.where(F.col(key).isNotNull())
-    return rows
+    return rows.where(_all_filled(keys))
 
 
 def keep_first(rows: DataFrame, key: str, order_by: Sequence[str]) -> DataFrame:
@@ -98,7 +102,7 @@ def rejected_customers(raw: DataFrame) -> DataFrame:
     position = F.col(order[0]) if len(order) == 1 else F.struct(*order)
     cleaned = standard_customer_fields()
     details = F.struct(*(cleaned[name].alias(name) for name in CUSTOMER_DETAILS))
-    has_keys = F.col("customer_id").isNotNull() & F.col("mobile_number").isNotNull()
+    has_keys = _all_filled(CUSTOMER_KEYS)
 
     rows = raw.select(*order, *CUSTOMER_FIELDS)
     keyed = rows.where(has_keys).withColumn("_id", cleaned["customer_id"])
@@ -195,7 +199,7 @@ def _with_rejection_reason(raw: DataFrame, run_time: datetime | Column) -> DataF
     values = F.col("_values")
     # What a line must satisfy, in the order of REJECTION_REASONS.
     demands = (
-        F.concat(*LINE_KEYS).isNotNull(),
+        _all_filled(LINE_KEYS),
         values["sku_count"] > 0,
         values["total_amount"] > 0,
         values["order_date_time"].isNotNull(),
@@ -217,3 +221,12 @@ def rejected_order_lines(raw: DataFrame, run_time: datetime | Column) -> DataFra
     """The raw lines that `clean_orders` drops, as stored, with the first `reason` that applies."""
     screened = _with_rejection_reason(raw, run_time)
     return screened.where(F.col("reason").isNotNull()).drop("_values")
+
+
+def recover_day_first_lines(rejected: DataFrame, run_time: datetime) -> DataFrame:
+    """The `rejected_order_lines` that are usable if their date is taken to be dd/MM/yyyy.
+
+    Cleaning never assumes that by itself, because 01/02/2025 could as well be in January.
+    """
+    time = day_first_as_iso(strip(F.col("order_date_time")))
+    return clean_orders(rejected.drop("reason").withColumn("order_date_time", time), run_time)

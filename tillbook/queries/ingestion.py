@@ -3,8 +3,9 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillbook.operators import profiling
+from tillbook.operators import audits, profiling
 from tillbook.plans import bronze
 from tillbook.queries.shop import RUN_TIME, Shop
 from tillbook.scaling.joins import union_all
@@ -62,6 +63,14 @@ def normalize_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return _inspect_feeds(Shop(spark, data_dir), profiling.column_spellings)
 
 
+def resent_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files that were delivered again under a new name, whose records therefore count twice."""
+    return union_all(
+        audits.resent_files(files).select(F.lit(dataset).alias("dataset"), "*")
+        for dataset, files in Shop(spark, data_dir).deliveries._asdict().items()
+    )
+
+
 def parquet_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the raw tables as a run's bronze snapshot, and measure every column as read back."""
     shop = Shop(spark, data_dir)

@@ -45,3 +45,8 @@ def rejected_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = Shop(spark, data_dir).raw_lines.select("_source_file", "_xml_order_index", *ORDER_FIELDS)
     rejected = cleaning.rejected_order_lines(raw, RUN_TIME)
     return write_table(rejected, new_folder(spark, "quarantined_lines"))
+
+
+def recovered_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarantined lines that become usable when their dates are read day first."""
+    return cleaning.recover_day_first_lines(rejected_order_lines(spark, data_dir), RUN_TIME)

@@ -83,7 +83,7 @@ def parse_deliveries(deliveries: DataFrame, feed: Feed) -> DataFrame:
 def _use_all_cores(contents: DataFrame) -> DataFrame:
     """Markup compresses so well that a scan can have too few splits for the parsing it feeds."""
     cores = contents.sparkSession.sparkContext.defaultParallelism
-    if contents.rdd.getNumPartitions() >= cores:
+    if contents.isStreaming or contents.rdd.getNumPartitions() >= cores:
         return contents
     return contents.repartition(cores, "file_name")
 

@@ -42,6 +42,10 @@ class BatchTable:
         """Whether the batch was stored completely."""
         return any(load.batch_id == batch_id for load in self._loads())
 
+    def exists(self) -> bool:
+        """Whether any batch was stored."""
+        return bool(self._loads())
+
     def batch_ids(self, before: int | None = None) -> list[int]:
         """The batches that make up the table, in ascending order."""
         return [load.batch_id for load in self._current_loads(before)]
@@ -119,7 +123,7 @@ class KeyedTable:
 
     def exists(self) -> bool:
         """Whether any batch was stored."""
-        return bool(self._batches.batch_ids())
+        return self._batches.exists()
 
     def upsert(self, batch_id: int, changes: DataFrame) -> None:
         """Insert or replace rows, at most one per key, unless the batch is loaded already."""

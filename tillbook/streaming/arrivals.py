@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillbook.sources.deliveries import as_deliveries
+from tillbook.sources.deliveries import ORDER_FEED, as_deliveries, bronze_records, parse_deliveries
 from tillbook.streaming.job import StreamJob
 
 MAX_BATCH_BYTES = 64 * 2**30
@@ -29,6 +29,11 @@ def arriving_files(
     return as_deliveries(reader.option("maxBytesPerTrigger", batch_bytes).load(folder))
 
 
+def order_lines_in(files: DataFrame) -> DataFrame:
+    """The raw lines of a stream of XML files. Only `loading.FileIngest` reports refused files."""
+    return bronze_records(parse_deliveries(files, ORDER_FEED), ORDER_FEED)
+
+
 def replay(job: StreamJob, rows: DataFrame, arrived_at: str, waves: int = 3) -> DataFrame:
     """Feed a whole stored table through a new job in its order of arrival; return the result.
 

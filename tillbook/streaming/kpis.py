@@ -121,7 +121,7 @@ class TopCustomers(SalesJob):
     def _advance_window(self, batch: DataFrame, batch_id: int) -> Column:
         window_end = self.side_table("window_end")
         times = batch.select(F.unix_micros("order_date_time").alias("latest"))
-        if window_end.batch_ids():
+        if window_end.exists():
             times = times.unionByName(window_end.read())
         window_end.replace(batch_id, times.agg(F.max("latest").alias("latest")))
         return F.timestamp_micros(F.lit(window_end.read().first().latest).cast("long"))
