@@ -5,9 +5,10 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparison import assert_rows, rows_of, sql_frame
-from tillbook.operators import sampling
+from tillbook.operators import sampling, sketches
 from tillbook.queries import customers, estimates
 from tillbook.queries.shop import Shop
 
@@ -63,6 +64,16 @@ def test_heavy_keys(spark, shop):
         assert ((shares[listed.index] - listed).abs() <= 0.001).all()
 
 
+def test_heavy_keys_among_far_more_values_than_the_sketch_holds(spark):
+    n = F.col("id")
+    key = F.when(n % 200 == 0, "just enough").when(n % 256 == 1, "rare").when(n < 90_000, "early")
+    lines = spark.range(1_000_000, numPartitions=20).select(
+        key.otherwise(n.cast("string")).alias("key"), F.lit(None).cast("string").alias("unused")
+    )
+    found = {row[1]: row[2] for row in rows_of(sketches.heavy_keys(lines, ("key", "unused")))}
+    assert found == pytest.approx({"just enough": 5000, "early": 89_198}, abs=1000)
+
+
 def test_order_value_quantiles(spark, shop):
     orders = sql_frame(shop, "order_headers")
     months = orders.order_amount.groupby(orders.order_date_time.dt.strftime("%Y-%m"))

@@ -99,6 +99,7 @@ def test_the_report_files_hold_the_lines_in_order(spark, awkward_shop, many_part
     assert written == "".join(f"{text}\n" for _, text in lines)
 
 
+# Made-up attempts to smuggle SQL in through a value.
 @pytest.mark.parametrize("name", ["x' OR '1'='1", "a\\' --", ":name", "${spark.app.name}", "{0}"])
 def test_a_parameter_is_only_ever_a_value(spark, name):
     tables = silver_tables(spark, [customer()], [line()])

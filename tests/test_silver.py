@@ -1,4 +1,4 @@
-"""Cleaning, enrichment and quality checks, rule by rule."""
+"""Cleaning, enrichment and quality checks, rule by rule, on made-up dirty rows."""
 
 from decimal import Decimal
 

@@ -1,3 +1,5 @@
+"""Snapshots, batch tables, incremental loads and SQL targets."""
+
 from datetime import UTC, datetime, timedelta, timezone
 from unittest.mock import Mock
 

@@ -60,6 +60,11 @@ def _sources(options: argparse.Namespace) -> bronze.Sources:
     return bronze.Deliveries(options.customers, options.orders)
 
 
+def _run_time(options: argparse.Namespace) -> datetime:
+    """Whole seconds, so that a run's id gives its exact time when it is to be resumed."""
+    return options.run_time or datetime.now(UTC).replace(microsecond=0)
+
+
 def _sql_target(options: argparse.Namespace) -> SqlTarget:
     if options.jdbc:
         return JdbcTarget(**json.loads(options.jdbc.read_text(encoding="utf-8")))
@@ -90,7 +95,7 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> dict[str, DataFram
         spark,
         _sources(options),
         options.output,
-        options.run_time or datetime.now(UTC),
+        _run_time(options),
         further_metrics=not options.kpis_only,
         sql_target=_sql_target(options),
     )
@@ -101,7 +106,7 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> dict[str, DataFram
 def _bronze(spark: SparkSession, options: argparse.Namespace) -> dict[str, DataFrame]:
     """Ingest the sources into a bronze snapshot."""
     store = SnapshotStore(spark, options.output)
-    snapshot = bronze.run_bronze(store, _sources(options), options.run_time or datetime.now(UTC))
+    snapshot = bronze.run_bronze(store, _sources(options), _run_time(options))
     return {name: snapshot.table(name) for name in snapshot.table_names}
 
 
@@ -146,7 +151,7 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> dict[str, DataFr
 def _parser() -> argparse.ArgumentParser:
     store, sources, metrics = (argparse.ArgumentParser(add_help=False) for _ in range(3))
     store.add_argument("--output", required=True, help="folder that holds the runs")
-    store.add_argument("--run-time", type=datetime.fromisoformat, help="ISO time of the run")
+    store.add_argument("--run-time", type=datetime.fromisoformat, help="ISO time or id of the run")
     sources.add_argument("--customers", required=True, help="CSV file, folder or glob")
     sources.add_argument("--orders", required=True, help="XML file, folder or glob")
     sources.add_argument("--bulk", action="store_true", help="large files with a single layout")

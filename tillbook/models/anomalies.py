@@ -35,7 +35,7 @@ def order_anomaly_scores(screened: DataFrame, customers: DataFrame, limit: float
     the strongest.
     """
     orders = _orders_with_baskets(screened)
-    cushion = orders.agg(F.percentile_approx("order_amount", 0.5) * PRICE_CUSHION).scalar()
+    cushion = orders.agg(F.percentile_approx("order_amount", 0.5, 1000) * PRICE_CUSHION).scalar()
     deviations = {
         "price": F.log((F.col("order_amount") + cushion) / (F.col("expected_amount") + cushion)),
         **{name: F.col(name) - _usual(name) for name in _HABITS},
@@ -114,7 +114,7 @@ def _usual(habit: str) -> Column:
 
 def _robust_z_scores(rows: DataFrame, columns: list[str]) -> dict[str, Column]:
     """Standardize by median and quartiles, which the outliers being looked for cannot move."""
-    sketches = (F.percentile_approx(name, [0.25, 0.5, 0.75]) for name in columns)
+    sketches = (F.percentile_approx(name, [0.25, 0.5, 0.75], 1000) for name in columns)
     quartiles = rows.agg(*sketches).first()
     scores = {}
     for name, found in zip(columns, quartiles):

@@ -70,7 +70,7 @@ def customer_segmentation(lines: DataFrame, customers: DataFrame) -> DataFrame:
     return name_numbers(segment_buyers(customer_lifetime(lines, customers)), customers)
 
 
-def approximate_segments(lifetime: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def approximate_segments(lifetime: DataFrame, accuracy: int = 2000) -> DataFrame:
     """Segments by sketched quantiles, whose ranks are off by about n / `accuracy` at most.
 
     This takes one pass over the buyers instead of a sort. The cut points come along as columns.

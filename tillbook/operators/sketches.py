@@ -12,6 +12,8 @@ from tillbook.operators.totals import ALL, COPIES, UNMATCHED, weighted_lines
 DISTINCT_PRECISION = 14
 # A frequent-items sketch of this size is off by less than 0.03% of all rows.
 TRACKED_KEYS = 10_000
+# The sketches of all scan tasks are merged in two levels, so that no task receives them all.
+MERGERS = 1000
 
 
 def activity_summaries(lines: DataFrame, customers: DataFrame) -> DataFrame:
@@ -58,14 +60,17 @@ def heavy_keys(
     """
     bar = share * 0.9
     most = math.ceil(1 / bar) + 1
-    tracked = max(TRACKED_KEYS, 40 * most)
-    sketches = (
-        F.call_function("approx_top_k", F.col(name), F.lit(most), F.lit(tracked)).alias(name)
-        for name in columns
-    )
+    tracked = F.lit(max(TRACKED_KEYS, 40 * most))
+    sketches = (F.call_function("approx_top_k_accumulate", c, tracked).alias(c) for c in columns)
+    merged = F.call_function("approx_top_k_combine", "sketch", tracked)
+    top = F.call_function("approx_top_k_estimate", merged, F.lit(most))
     return (
-        lines.agg(F.count("*").alias("total_lines"), *sketches)
-        .unpivot("total_lines", list(columns), "dimension", "top")
+        lines.withColumn("_merger", F.pmod(F.spark_partition_id(), MERGERS))
+        .groupBy("_merger")
+        .agg(F.count("*").alias("lines"), *sketches)
+        .unpivot("lines", list(columns), "dimension", "sketch")
+        .groupBy("dimension")
+        .agg(top.alias("top"), F.sum("lines").alias("total_lines"))
         .select("dimension", F.inline("top").alias("key_value", "approx_lines"), "total_lines")
         .where(F.col("key_value").isNotNull())
         .where(F.col("approx_lines") >= F.col("total_lines") * bar)
@@ -73,9 +78,12 @@ def heavy_keys(
 
 
 def order_value_quantiles(
-    headers: DataFrame, percentiles: tuple[int, ...] = (50, 90, 99), accuracy: int = 10_000
+    headers: DataFrame, percentiles: tuple[int, ...] = (50, 90, 99), accuracy: int = 2000
 ) -> DataFrame:
-    """Sketched percentiles of the order amount per month and over ALL months."""
+    """Sketched percentiles of the order amount per month and over ALL months.
+
+    Among n orders, an estimate's rank is off by at most n / `accuracy`.
+    """
     sketch = F.percentile_approx(
         F.col("order_amount").cast("double"), [p / 100 for p in percentiles], accuracy
     )

@@ -23,6 +23,7 @@ from tillbook.storage import files
 from tillbook.storage.scratch import write_table
 
 MANIFEST = "manifest.json"
+_ATTEMPT = "attempt-"
 
 # Told the layer and name of each table once it is written. Raising stops the layer.
 TableListener = Callable[[str, str], None]
@@ -104,14 +105,14 @@ class SnapshotStore:
     def begin(self, layer: str, run_time: datetime) -> SnapshotDraft:
         """Start writing a layer. Once committed, it supersedes earlier attempts of that run."""
         run_folder = f"{self.root}/{layer}/{run_id_of(run_time)}"
-        earlier = (int(name.split("-")[1]) for name in files.list_names(self.spark, run_folder))
-        folder = f"{run_folder}/attempt-{max(earlier, default=0) + 1:04d}"
+        earlier = (int(name.removeprefix(_ATTEMPT)) for name in self._attempts(run_folder))
+        folder = f"{run_folder}/{_ATTEMPT}{max(earlier, default=0) + 1:04d}"
         return SnapshotDraft(self.spark, folder, run_time, partial(self._on_table_written, layer))
 
     def find(self, layer: str, run_id: str) -> Snapshot | None:
         """A run's layer, or None if no attempt has completed it."""
         run_folder = f"{self.root}/{layer}/{run_id}"
-        for attempt in reversed(files.list_names(self.spark, run_folder)):
+        for attempt in reversed(self._attempts(run_folder)):
             folder = f"{run_folder}/{attempt}"
             if files.exists(self.spark, f"{folder}/{MANIFEST}"):
                 manifest = files.read_json(self.spark, f"{folder}/{MANIFEST}")
@@ -129,3 +130,7 @@ class SnapshotStore:
         """The runs that completed a layer, oldest first."""
         started = files.list_names(self.spark, f"{self.root}/{layer}")
         return [run_id for run_id in started if self.find(layer, run_id)]
+
+    def _attempts(self, run_folder: str) -> list[str]:
+        names = files.list_names(self.spark, run_folder)
+        return [name for name in names if name.startswith(_ATTEMPT)]

@@ -1,8 +1,8 @@
 """Streams of arriving data, and replaying a stored table as one."""
 
-from itertools import pairwise
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -40,16 +40,19 @@ def replay(job: StreamJob, rows: DataFrame, arrived_at: str, waves: int = 3) ->
     The rows land in waves of about equal size. The job stops after each wave and continues from
     its checkpoint for the next, as it would when run on a schedule.
     """
-    arrival = F.unix_micros(arrived_at)
-    shares = [wave / waves for wave in range(1, waves)]
-    cuts = rows.agg(F.percentile_approx(arrival, shares, 100)).first()[0] if shares else None
     landing = f"{job.folder}/landing"
-    for start, end in pairwise([None, *sorted(set(cuts or [])), None]):
-        wave = rows
-        if start is not None:
-            wave = wave.where(F.col(arrived_at) > F.timestamp_micros(F.lit(start)))
-        if end is not None:
-            wave = wave.where(F.col(arrived_at) <= F.timestamp_micros(F.lit(end)))
+    for wave in _waves(rows, F.col(arrived_at), waves):
         wave.write.mode("append").parquet(landing)
         job.start(arriving_rows(job.spark, landing, rows.schema)).awaitTermination()
     return job.result()
+
+
+def _waves(rows: DataFrame, arrival: Column, count: int) -> Iterator[DataFrame]:
+    """Consecutive periods of arrival that together hold every row exactly once."""
+    shares = [wave / count for wave in range(1, count + 1)]
+    ends = rows.agg(F.percentile_approx(F.unix_micros(arrival), shares, 100)).first()[0] or []
+    for end in sorted(set(ends))[:-1]:
+        is_due = arrival <= F.timestamp_micros(F.lit(end))
+        yield rows.where(is_due)
+        rows = rows.where(~is_due | arrival.isNull())
+    yield rows
