@@ -85,8 +85,8 @@ def snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make three runs into one folder, then read back what each reported per month."""
     shop = Shop(spark, data_dir)
     store = shop.new_store()
-    for run_time in (*PAST_RUN_TIMES, RUN_TIME):
-        run_history.run_as_of(store, shop.raw_customers, shop.raw_lines, run_time)
+    run = partial(run_history.run_as_of, store, shop.raw_customers, shop.raw_lines)
+    run_together(spark, *(partial(run, run_time) for run_time in (*PAST_RUN_TIMES, RUN_TIME)))
     return as_doubles(run_history.monthly_figures_by_run(store, store.run_ids(silver.LAYER)))
 
 
