@@ -3,23 +3,30 @@
 After Bögeholz, Brand and Todor, "In-database connected component analysis", ICDE 2020.
 """
 
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.scaling import forests
 from tillbook.scaling.joins import skew_join
 from tillbook.storage.scratch import checkpoint, materialize
 
+cloudpickle.register_pickle_by_value(forests)
 
-def connected_components(edges: DataFrame) -> DataFrame:
+TASK_EDGES = 250_000
+
+
+def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
     """Label each node of the (a, b) edges: rows of (node, component), where the label is a node.
 
     In each pass every node merges into the neighbour that a fresh hash ranks first. That shrinks
     the graph by a constant factor in expectation, so even one long chain takes only a logarithmic
-    number of passes, each cheaper than the last. Nodes without a real edge are left out.
+    number of passes, each cheaper than the last. The last `task_edges` edges are not worth further
+    passes, and one task merges them. Nodes without a real edge are left out.
     """
     merges = []
     edges = _simplified(edges)
-    while not edges.isEmpty():
+    while edges.count() > task_edges:
         leaders = checkpoint(_leaders(edges, seed=len(merges)))
         merges.append(leaders)
         for end in ("a", "b"):
@@ -27,7 +34,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
             edges = moved.withColumn(end, F.col("component")).drop("component")
         edges = _simplified(edges)
 
-    labels = merges.pop() if merges else edges.toDF("node", "component")
+    labels = edges.coalesce(1).mapInArrow(
+        forests.label_nodes, edges.toDF("node", "component").schema
+    )
     for leaders in reversed(merges):
         merged_on = skew_join(leaders, labels.toDF("component", "final"), "component", "left")
         labels = merged_on.select("node", F.coalesce("final", "component").alias("component"))

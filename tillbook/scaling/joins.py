@@ -8,6 +8,12 @@ from pyspark.sql import functions as F
 
 SHARD_ROWS = 10_000
 MAX_CROWDED_KEYS = 10_000
+BROADCAST_ROWS = 500_000
+
+
+def broadcast_if_few(rows: DataFrame, most: int = BROADCAST_ROWS) -> DataFrame:
+    """Count narrow, stored rows, and mark them for broadcast only if there are at most `most`."""
+    return F.broadcast(rows) if rows.count() <= most else rows
 
 
 def skew_join(rows: DataFrame, other: DataFrame, key: str, how: str = "inner") -> DataFrame:

@@ -39,17 +39,24 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith("."))
 
 
+def rename(spark: SparkSession, location: str, new_location: str) -> None:
+    """Give a file a name that is not yet taken."""
+    file_system, path = _resolve(spark, location)
+    _, new_path = _resolve(spark, new_location)
+    if file_system.exists(new_path) or not file_system.rename(path, new_path):
+        raise FileExistsError(f"Could not create {new_location}")
+
+
 def write_json(spark: SparkSession, location: str, content: Any) -> None:
     """Write a new JSON file that appears whole or not at all."""
-    file_system, path = _resolve(spark, location)
-    _, draft = _resolve(spark, f"{location.rsplit('/', 1)[0]}/.{unique_name()}")
-    stream = file_system.create(draft, False)
+    draft = f"{location.rsplit('/', 1)[0]}/.{unique_name()}"
+    file_system, path = _resolve(spark, draft)
+    stream = file_system.create(path, False)
     try:
         stream.write(json.dumps(content, indent=2).encode())
     finally:
         stream.close()
-    if file_system.exists(path) or not file_system.rename(draft, path):
-        raise FileExistsError(f"Could not create {location}")
+    rename(spark, draft, location)
 
 
 def read_json(spark: SparkSession, location: str) -> Any:
