@@ -3,16 +3,35 @@
 These are audit views: where an operator yields texts, ids or files, they report digests of them.
 """
 
+import os
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.llm import decontamination, sharding, simhash
+from tillbook.llm import (
+    capture_index,
+    decontamination,
+    packing,
+    quality,
+    sharding,
+    simhash,
+    toxicity,
+    warc,
+)
+from tillbook.llm.embedding_dedup import near_duplicate_vectors
+from tillbook.llm.licenses import scan_licenses
 from tillbook.llm.substring_dedup import remove_repeats
 from tillbook.llm.tables import whole_text
+from tillbook.storage.scratch import new_folder
 
 SHARDS = 24
 # What a record takes beside its text: the id.
 RECORD_OVERHEAD_BYTES = 8
+# The pages carry no time of capture, so all count as one crawl.
+CRAWL_TIME = datetime(2026, 1, 5, tzinfo=UTC)
+TOKENIZER_FILE = "word_bpe_49k.json"
+END_OF_DOCUMENT_ID = 2
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -27,6 +46,30 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
 
 
+def warc_capture_histories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the pages, read the archives back, and give each record its place in the index."""
+    folder = new_folder(spark, "archives")
+    warc.write_archives(read_corpus_table(spark, data_dir, "pages"), folder, CRAWL_TIME)
+    index = capture_index.merge_index(capture_index.sorted_runs(spark, folder))
+    return capture_index.capture_histories(index).select(
+        "page_id",
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        "refers_to",
+        "url_key",
+        "timestamp",
+        "capture_number",
+        "changed",
+    )
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the known licences that its whole text, a paragraph or a line amounts to."""
+    found = scan_licenses(_documents(spark, data_dir))
+    return found.withColumn("licenses", F.array_join("licenses", ","))
+
+
 def simhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its SimHash in hexadecimal and the smallest id of its near duplicates."""
     groups = simhash.near_duplicates(_documents(spark, data_dir))
@@ -47,6 +90,19 @@ def rendezvous_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return placed.withColumn("grown_shard", grown)
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the probability of each kind of toxicity, and whether it would be rejected."""
+    docs = _documents(spark, data_dir)
+    chain = toxicity.fit_chain(docs, read_corpus_table(spark, data_dir, "labels"))
+    *kinds, verdict = toxicity.CATEGORIES
+    return toxicity.score_toxicity(docs, chain).select(
+        "doc_id",
+        (F.col(verdict) > toxicity.THRESHOLD).alias("toxic"),
+        F.col(verdict).alias("score"),
+        *(F.col(kind).alias(f"{kind}_score") for kind in kinds),
+    )
+
+
 def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the words that lie in 10-word windows of benchmark items, and those items."""
     marked = decontamination.mark_contamination(
@@ -63,5 +119,45 @@ def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the probability that it is good. A third of the labels are held out."""
+    docs = _documents(spark, data_dir)
+    remainder = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3
+    held_out = remainder.eqNullSafe(1)
+    labels = read_corpus_table(spark, data_dir, "labels").where(~held_out)
+    return quality.score_quality(docs, quality.fit_quality_model(docs, labels)).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+    )
+
+
+def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vector, its links at a cosine of 0.98 or more within its label, and its group."""
+    return near_duplicate_vectors(read_corpus_table(spark, data_dir, "embeddings"))
+
+
+def hilbert_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pieces into which the documents are cut to fill sequences of 4096 tokens."""
+    return packed_pieces(_documents(spark, data_dir)).drop("ids")
+
+
+def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pack with the standard tokenizer, by default from `$TOKENIZER_DIR`, and add checksums."""
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    return packing.pack(docs, path, END_OF_DOCUMENT_ID).select(
+        "doc_id",
+        "start",
+        "length",
+        F.crc32("ids").alias("ids_crc32"),
+        "doc_tokens",
+        "sequence_id",
+        "offset",
+        "curve_key",
+        "ids",
+    )
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")

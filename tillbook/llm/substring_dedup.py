@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.batches import Words, chunks, per_text, ranges, run_starts
-from tillbook.llm.tables import attach, doc_key, store, whole_text, with_fields
+from tillbook.llm.tables import attach, doc_key, store, unused_name, whole_text, with_fields
 from tillbook.scaling.joins import skew_join
 
 WINDOW_WORDS = 50
@@ -50,12 +50,29 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, levels: int = LE
     A text that loses nothing is returned as it came, null included. Repeats within a document,
     or between rows of one id, stay. A row without an id neither loses words nor costs others any.
     """
-    found = repeated_windows(docs, window, levels)
-    span = F.struct("start", (F.col("start") + F.col("windows") + window - 1).alias("end"))
-    spans = found.groupBy("doc_key").agg(F.collect_set(span).alias("removed_spans"))
-    marked = attach(docs, doc_key(), store(spans, "repeated-spans"))
-    cut = per_text(_cut_spans, _CLEANED)("text", F.col("text").isNull(), "removed_spans")
-    return with_fields(marked, cut)
+    outcome = unused_name(docs)
+    return with_fields(_with_outcome(docs, outcome, window, levels), F.col(outcome)).drop(outcome)
+
+
+def cut_repeats(
+    docs: DataFrame, window: int = WINDOW_WORDS, length_column: str | None = None
+) -> DataFrame:
+    """Like `remove_repeats`, but adds no columns and drops the documents that lose every word.
+
+    Where a text changes, `length_column` is set to its new number of characters.
+    """
+    name = unused_name(docs)
+    outcome = F.col(name)
+    untouched, changes = outcome["n_removed"] == 0, {"text": outcome["text"]}
+    if length_column in docs.columns:
+        new_length = F.length(outcome["text"]).cast(docs.schema[length_column].dataType)
+        changes[length_column] = F.when(untouched, F.col(length_column)).otherwise(new_length)
+    return (
+        _with_outcome(docs, name, window, LEVELS)
+        .where(untouched | (outcome["n_removed"] < outcome["n_words"]))
+        .withColumns(changes)
+        .drop(name)
+    )
 
 
 def repeated_windows(docs: DataFrame, window: int, levels: int = LEVELS) -> DataFrame:
@@ -98,6 +115,15 @@ def doubling_lengths(window: int) -> list[int]:
     return [*doubling_lengths((window + 1) // 2), window] if window > 1 else [1]
 
 
+def _with_outcome(docs: DataFrame, name: str, window: int, levels: int) -> DataFrame:
+    """Add a struct with the cut text and what was cut from it."""
+    span = F.struct("start", (F.col("start") + F.col("windows") + window - 1).alias("end"))
+    found = repeated_windows(docs, window, levels)
+    spans = store(found.groupBy("doc_key").agg(F.collect_set(span).alias(name)), "repeated-spans")
+    cut = per_text(_cut_spans, _CLEANED)("text", F.col("text").isNull(), name)
+    return attach(docs, doc_key(), spans).withColumn(name, cut)
+
+
 def _shared(runs: DataFrame, name: str) -> DataFrame:
     """The rows whose name occurs under more than one id."""
     spread = runs.groupBy(name).agg((F.min("doc_id") < F.max("doc_id")).alias("shared"))
