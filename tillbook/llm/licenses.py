@@ -38,6 +38,7 @@ SPELLINGS = {
     "recognised": "recognized",
     "share alike": "sharealike",
     "sub license": "sublicense",
+    "sublicence": "sublicense",
     "whilst": "while",
     "wilful": "willful",
 }

@@ -33,9 +33,9 @@ def doc_key() -> Column:
     return F.xxhash64(F.col("doc_id").cast("long"), whole_text())
 
 
-def unused_name(rows: DataFrame) -> str:
-    """A column name that the table does not have."""
-    return "_" * max(map(len, rows.columns)) + "new"
+def unused_name(*tables: DataFrame) -> str:
+    """A column name that none of the tables has."""
+    return "_" * max(len(name) for rows in tables for name in rows.columns) + "new"
 
 
 def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
@@ -53,7 +53,7 @@ def attach(
 
     Rows without such a row get `defaults`, or nulls. No name in `rows` can clash with the join.
     """
-    packed = unused_name(rows)
+    packed = unused_name(rows, facts)
     fact_key, *names = facts.columns
     facts = facts.select(F.col(fact_key).alias(f"{packed}_key"), F.struct(*names).alias(packed))
     joined = rows.join(facts, key.eqNullSafe(F.col(f"{packed}_key")), "left")
