@@ -71,9 +71,9 @@ def near_duplicate_vectors(
     )
     found = store(found, "vector-links")
 
-    links = found.groupBy("a").agg(F.sum("links").alias("links"))
+    links = found.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
     facts = with_component_ids(nodes.select("node", "first_id", "copies"), found.select("a", "b"))
-    facts = attach(facts, F.col("node"), links, {"links": F.lit(0)})
+    facts = facts.join(links, "node", "left").fillna(0, ["links"])
     component = F.coalesce("component_id", "vec_id")
     # A row that links with nothing joins under a key of its own, so that null is no hot key.
     key = F.coalesce("node", F.col("vec_id").cast("string").cast("binary"))

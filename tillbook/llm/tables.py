@@ -68,7 +68,8 @@ def with_component_ids(nodes: DataFrame, links: DataFrame) -> DataFrame:
     linked = store(linked, "components")
     smallest = linked.groupBy("component").agg(F.min("first_id").alias("component_id"))
     labels = skew_join(linked, smallest, "component").select("node", "component_id")
-    return attach(nodes, F.col("node"), labels, {"component_id": F.col("first_id")})
+    component = F.coalesce("component_id", "first_id")
+    return nodes.join(labels, "node", "left").withColumn("component_id", component)
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
