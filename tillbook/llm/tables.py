@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.llm.batches import CHUNK_BYTES
 from tillbook.scaling.components import connected_components
 from tillbook.scaling.joins import skew_join
 from tillbook.session import session_settings
@@ -12,6 +13,8 @@ from tillbook.storage.scratch import materialize
 
 _STEP_SETTINGS = {
     "spark.sql.parquet.compression.codec": "zstd",
+    # Tasks work in small chunks anyway, and larger batches only sit in memory on both sides.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2 * CHUNK_BYTES),
     # Once the table is written nothing can need the shuffles that led to it.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
