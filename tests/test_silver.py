@@ -76,14 +76,20 @@ def test_extra_columns_pass_on_under_normalized_names(spark):
     }
 
 
-def test_extra_fields_become_columns_and_the_rarest_stay_together(spark):
+def test_extra_fields_become_columns(spark):
     extras = [{"Tier": "a", "_trace": "x"}, {"Tier": "", " tier ": "b"}, {" tier ": "", "Id": "c"}]
     bronze = spark.createDataFrame(enumerate(extras), "id int, extra_fields map<string,string>")
     spread = columns.spread_extra_fields(bronze)
     assert spread.columns == ["id", "source_id", "tier"]
     assert_rows(spread, [(0, None, "a"), (1, None, "b"), (2, "c", "")])
-    narrow = columns.spread_extra_fields(bronze, max_spellings=2)
-    assert_rows(narrow, [(0, "{}", "a"), (1, "{}", "b"), (2, '{"Id":"c"}', "")])
+
+
+def test_any_number_of_spellings_become_filled_columns(spark):
+    extras = [{f"{stem}{n:03d}": stem for n in range(150)} for stem in ("note", "Note")]
+    bronze = spark.createDataFrame(enumerate(extras), "id int, extra_fields map<string,string>")
+    spread = columns.spread_extra_fields(bronze)
+    assert spread.columns == ["id", *extras[0]]
+    assert_rows(spread, [(n, *fields.values()) for n, fields in enumerate(extras)])
 
 
 def test_bins_include_their_lower_edge_and_weeks_are_iso_weeks(spark):

@@ -1,5 +1,6 @@
 """Bringing the columns of bronze tables into the form that silver has."""
 
+from collections import defaultdict
 from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -8,8 +9,6 @@ from pyspark.sql import functions as F
 from tillbook.functions.text import WHITE_SPACE, strip
 from tillbook.sources.deliveries import EXTRA_FIELDS
 
-MAX_EXTRA_SPELLINGS = 200
-
 
 def drop_metadata(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Drop the columns whose names start with an underscore, except those in `keep`."""
@@ -30,14 +29,11 @@ def normalized_name(spelling: Column) -> Column:
     return F.when(~spelling.startswith("_"), F.lower(strip(spelling)))
 
 
-def spread_extra_fields(
-    bronze: DataFrame, reserved: Collection[str] = (), max_spellings: int = MAX_EXTRA_SPELLINGS
-) -> DataFrame:
+def spread_extra_fields(bronze: DataFrame, reserved: Collection[str] = ()) -> DataFrame:
     """Turn the `extra_fields` map of delivered records into one column per normalized name.
 
     A name that the table has already, or that is `reserved` for later steps, gets `source_` in
-    front. If a feed has more than `max_spellings` extra columns, the rarest stay together in
-    `extra_fields` as JSON, so that one wild file cannot make the table arbitrarily wide.
+    front. Where a record fills several spellings of a name, the feed's commonest counts.
     """
     if EXTRA_FIELDS not in bronze.columns:
         return bronze
@@ -48,22 +44,16 @@ def spread_extra_fields(
         .count()
         .withColumn("name", normalized_name(F.col("spelling")))
         .dropna(subset=["name"])
-        .orderBy(F.desc("count"), "spelling")
-        .take(max_spellings + 1)
     )
-    promoted = found[:max_spellings]
-    columns: dict[str, Column] = {}
-    for name in sorted({row.name for row in promoted}):
-        values = [F.try_element_at(extras, F.lit(r.spelling)) for r in promoted if r.name == name]
-        filled = [F.nullif(value, F.lit("")) for value in values]
-        column_name = _free_name(name, [*bronze.columns, *reserved, *columns])
-        columns[column_name] = F.coalesce(*filled, *values)
-    spread = bronze.withColumns(columns)
-    if len(found) == len(promoted):
-        return spread.drop(EXTRA_FIELDS)
-    spellings = [row.spelling for row in promoted]
-    rest = F.map_filter(extras, lambda key, _: ~key.isin(spellings) & ~key.startswith("_"))
-    return spread.withColumn(EXTRA_FIELDS, F.to_json(rest))
+    values_by_name = defaultdict(list)
+    for row in sorted(found.collect(), key=lambda row: (row.name, -row["count"], row.spelling)):
+        values_by_name[row.name].append(F.try_element_at(extras, F.lit(row.spelling)))
+    taken, columns = {*bronze.columns, *reserved}, {}
+    for name, values in values_by_name.items():
+        filled = (F.nullif(value, F.lit("")) for value in values)
+        taken.add(free := _free_name(name, taken))
+        columns[free] = F.coalesce(*filled, *values) if len(values) > 1 else values[0]
+    return bronze.withColumns(columns).drop(EXTRA_FIELDS)
 
 
 def _free_name(name: str, taken: Collection[str]) -> str:
