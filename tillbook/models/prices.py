@@ -1,13 +1,10 @@
 """Unit prices learned from order totals, since the feed has no price per line."""
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.models.ridge import fit_ridge
 from tillbook.operators.orders import order_headers
-from tillbook.scaling.joins import skew_join
-from tillbook.scaling.windows import over_slices, running_sum, slice_groups
 from tillbook.schema import ORDER_FIELDS
 from tillbook.storage.scratch import materialize
 
@@ -31,31 +28,14 @@ def fit_prices(
 ) -> DataFrame:
     """The prices under which units times price best adds up to the order amounts.
 
-    This is ridge regression on one sparse row per order. The orders stay spread over the cluster;
-    only the model, one number per product, is held in one place.
+    This is ridge regression with one sparse example per order; `contents` should be stored.
     """
+    entries = contents.select("order_id", "sku_id", F.col("units").cast("double"))
+    amounts = headers.select("order_id", F.col("order_amount").cast("double"))
+    prices = fit_ridge(
+        entries.toDF("example", "feature", "value"), amounts.toDF("example", "label"), penalty
+    )
     totals = contents.groupBy("sku_id").agg(
         F.count("*").alias("order_count"), F.sum("units").alias("total_units")
     )
-    numbered = over_slices(slice_groups(totals, [], ["sku_id"]), [], rank=running_sum(F.lit(1)))
-    slot = (F.col("rank") - 1).cast("int").alias("slot")
-    products = materialize(numbered.select(*totals.columns, slot), "products")
-    product_count = products.count()
-    if product_count == 0:
-        return products.drop("slot").withColumn("unit_price", F.lit(0.0))
-
-    entries = F.collect_list(F.struct("slot", F.col("units").cast("double").alias("units")))
-    examples = (
-        skew_join(contents, products.select("sku_id", "slot"), "sku_id")
-        .groupBy("order_id")
-        .agg(entries.alias("entries"))
-        .join(headers, "order_id")
-        .select(
-            F.col("entries.slot").alias("slots"),
-            F.col("entries.units").alias("values"),
-            F.col("order_amount").cast("double").alias("label"),
-        )
-    )
-    fitted = fit_ridge(materialize(examples, "priced_orders"), product_count, penalty)
-    prices = pa.table({"slot": range(product_count), "unit_price": fitted})
-    return products.join(contents.sparkSession.createDataFrame(prices), "slot").drop("slot")
+    return totals.join(prices.toDF("sku_id", "unit_price"), "sku_id")

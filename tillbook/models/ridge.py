@@ -1,19 +1,17 @@
-"""Sparse ridge regression by preconditioned conjugate gradients.
+"""Sparse ridge regression by preconditioned conjugate gradients, with the model in a table.
 
-A step is one scan of the examples and shuffles one number per coefficient and task; a fit takes
-about fifteen. Spark ML's solver scales features by their variance, and so needs hundreds of scans
-once a single example, such as a catch-all order, dwarfs all others.
+Every vector of the method is a column of a table with one row per feature, and only sums over
+that table leave the cluster. A fit takes about fifteen steps. Spark ML's solver holds the model in
+one place and scales features by their variance, so it needs hundreds of steps once a single
+example, such as a catch-all order, dwarfs all others.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# One vector of this length goes to every task, and two are kept for every step.
-MAX_COEFFICIENTS = 5_000_000
+from tillbook.scaling.joins import BROADCAST_ROWS, skew_join
+from tillbook.storage.scratch import materialize
+
 # The search ends when its last few steps together took less than this share off the loss.
 TOLERANCE = 2e-4
 QUIET_STEPS = 4
@@ -21,76 +19,99 @@ QUIET_STEPS = 4
 ORDINARY_WIDTH = 16
 
 
-def fit_ridge(examples: DataFrame, size: int, penalty: float) -> np.ndarray:
-    """The `size` coefficients that minimize the squared errors plus `penalty` times their squares.
+def fit_ridge(entries: DataFrame, labels: DataFrame, penalty: float) -> DataFrame:
+    """Rows of (feature, coefficient) that minimize squared errors plus `penalty` times their squares.
 
-    `examples` is a stored table with a `label` and the arrays `slots` and `values` of each row's
-    non-zero features.
+    `entries` are the stored non-zero (example, feature, value), and `labels` has the (example,
+    label) of each. An example is only ever summed, never gathered, so it may hold any features.
     """
-    if size > MAX_COEFFICIENTS:
-        raise ValueError(f"A model of {size} coefficients is too large to send to every task")
-    residual, scales, loss = _starting_point(examples, size)
-    coefficients = np.zeros(size)
-    earlier: list[tuple[np.ndarray, np.ndarray]] = []
+    model = materialize(_starting_point(entries, labels, penalty), "ridge")
+    size, loss = model.agg(F.count("*"), F.sum("loss")).first()
+    residual, direction, image = map(F.col, ("residual", "direction", "image"))
+    # For each step so far, its direction times its image.
+    curvatures: list[float] = []
     gains: list[float] = []
-    # The loss is never more than |residual|^2 / penalty above its minimum.
-    while residual @ residual > penalty * TOLERANCE * abs(loss) and len(gains) < size:
-        direction = residual / (scales + penalty)
-        # With huge examples, rounding soon spoils conjugacy to older directions; this restores it.
-        for old_direction, old_image in earlier:
-            direction -= (direction @ old_image) / (old_direction @ old_image) * old_direction
-        image = _gram_product(examples, direction) + penalty * direction
-        length = (residual @ direction) / (direction @ image)
-        gains.append(length * (residual @ direction))
-        earlier.append((direction, image))
-        coefficients += length * direction
-        residual -= length * image
+    while len(gains) < size:
+        model = materialize(_with_image(model, entries, penalty, size <= BROADCAST_ROWS), "ridge")
+        images = [F.col("images")[step] / F.col("scale") for step in range(len(gains) + 1)]
+        (squares, slope, curvature), before, change = model.agg(
+            _sums(residual * residual, residual * direction, direction * image),
+            _sums(*(residual * earlier for earlier in images)),
+            _sums(*(image * earlier for earlier in images)),
+        ).first()
+        # The loss is never more than |residual|^2 / penalty above its minimum.
+        if squares <= penalty * TOLERANCE * abs(loss) or not curvature:
+            break
+        length = slope / curvature
+        curvatures.append(curvature)
+        gains.append(length * slope)
         loss -= gains[-1]
+        # With huge examples, rounding soon spoils conjugacy to older directions, so the next one
+        # is cleared of them all and not just of the last.
+        overlaps = [(b - length * c) / own for b, c, own in zip(before, change, curvatures)]
+        model = _step(model, length, overlaps)
         if len(gains) > 2 * QUIET_STEPS and sum(gains[-QUIET_STEPS:]) < TOLERANCE * abs(loss):
             break
-    return coefficients
+    return model.select("feature", "coefficient")
 
 
-def _starting_point(examples: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray, float]:
-    """With all coefficients at 0: the residual, each feature's scale, and the loss."""
-    width, label, value = F.size("slots"), F.col("label"), F.col("value")
+def _starting_point(entries: DataFrame, labels: DataFrame, penalty: float) -> DataFrame:
+    """With all coefficients at 0: each feature's residual, its scale, and its part of the loss."""
+    width, label, value = map(F.col, ("width", "label", "value"))
+    examples = entries.groupBy("example").agg(F.count("*").alias("width")).join(labels, "example")
     damping = F.greatest(width / ORDINARY_WIDTH, F.lit(1.0)) ** 2
-    features = examples.select(
-        label,
-        damping.alias("damping"),
-        (label**2 / width).alias("loss"),
-        F.inline(F.arrays_zip("slots", "values")).alias("slot", "value"),
+    features = (
+        skew_join(entries, examples, "example")
+        .groupBy("feature")
+        .agg(
+            F.sum(value * label).alias("residual"),
+            (F.sum((value / damping) ** 2) + penalty).alias("scale"),
+            F.sum(label**2 / width).alias("loss"),
+        )
     )
-    terms = features.select(
-        "slot",
-        (value * label).alias("residual"),
-        ((value / F.col("damping")) ** 2).alias("scale"),
-        "loss",
+    return features.withColumns(
+        {
+            "coefficient": F.lit(0.0),
+            "direction": F.col("residual") / F.col("scale"),
+            **dict.fromkeys(("directions", "images"), F.array().cast("array<double>")),
+        }
     )
-    residual, scales, losses = _sums_per_slot(terms, size)
-    return residual, scales, losses.sum()
 
 
-def _gram_product(examples: DataFrame, vector: np.ndarray) -> np.ndarray:
-    """X'X times the vector, without forming X'X and thus without pairing a row's features."""
+def _with_image(model: DataFrame, entries: DataFrame, penalty: float, is_small: bool) -> DataFrame:
+    """Add (X'X + penalty) times the direction, without forming X'X or pairing any features."""
+    direction, value = F.col("direction"), F.col("value")
+    vector = model.select("feature", direction)
+    predictions = (
+        skew_join(entries, F.broadcast(vector) if is_small else vector, "feature")
+        .groupBy("example")
+        .agg(F.sum(value * direction).alias("prediction"))
+    )
+    product = (
+        skew_join(entries, predictions, "example")
+        .groupBy("feature")
+        .agg(F.sum(value * F.col("prediction")).alias("product"))
+    )
+    image = F.col("product") + penalty * direction
+    history = {
+        "directions": F.array_append("directions", direction),
+        "images": F.array_append("images", image),
+    }
+    return model.join(product, "feature").withColumns({"image": image, **history}).drop("product")
 
-    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros_like(vector)
-        for batch in batches:
-            rows = batch["slots"].value_parent_indices().to_numpy()
-            slots, values = (batch[name].flatten().to_numpy() for name in ("slots", "values"))
-            predictions = np.bincount(rows, values * vector[slots])
-            np.add.at(total, slots, values * predictions[rows])
-        touched = np.flatnonzero(total)
-        yield pa.record_batch({"slot": touched, "value": total[touched]})
 
-    parts = examples.select("slots", "values").mapInArrow(multiply, "slot bigint, value double")
-    return _sums_per_slot(parts, len(vector))[0]
+def _step(model: DataFrame, length: float, overlaps: list[float]) -> DataFrame:
+    residual = F.col("residual") - length * F.col("image")
+    parts = F.zip_with("directions", F.lit(overlaps), lambda earlier, overlap: earlier * overlap)
+    direction = F.aggregate(parts, residual / F.col("scale"), lambda left, part: left - part)
+    return model.withColumns(
+        {
+            "coefficient": F.col("coefficient") + length * F.col("direction"),
+            "residual": residual,
+            "direction": direction,
+        }
+    )
 
 
-def _sums_per_slot(terms: DataFrame, size: int) -> np.ndarray:
-    """One dense vector of sums for each column after `slot`."""
-    slots, *sums = terms.groupBy("slot").sum(*terms.columns[1:]).toArrow().columns
-    vectors = np.zeros((len(sums), size))
-    vectors[:, slots.to_numpy()] = [column.to_numpy() for column in sums]
-    return vectors
+def _sums(*terms: Column) -> Column:
+    return F.array(*map(F.sum, terms))
