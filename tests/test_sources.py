@@ -238,3 +238,32 @@ def test_exports_that_cannot_be_used_raise(spark, tmp_path, splittable):
         exports.load_order_export(spark, str(tmp_path / "broken.xml"), RUN_TIME, splittable)
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         exports.load_customer_export(spark, str(tmp_path / "absent.csv"), RUN_TIME, splittable)
+
+
+@pytest.mark.parametrize("splittable", [False, True])
+@pytest.mark.parametrize("ending", ["", "<order_id>2</order_id>", "</order>", "</order>\n", "</ord"])
+def test_an_export_that_was_cut_off_raises(spark, tmp_path, splittable, ending):
+    whole = order_xml(line(str(n)) for n in range(3))
+    (tmp_path / "whole.xml").write_text(whole)
+    (tmp_path / "cut.xml").write_text(ending and whole[: whole.rindex(ending) + len(ending)])
+    with pytest.raises(Exception, match="MALFORMED_RECORD|cut.xml"):
+        exports.scan_xml(spark, str(tmp_path), splittable).collect()
+
+
+def test_a_split_export_may_have_any_tags_and_files_without_records(spark, tmp_path):
+    record = {f"tag{n:04d}": str(n) for n in range(1001)}
+    (tmp_path / "wide.xml").write_text(f"\ufeff<!-- a -->{order_xml([record])}\n<!-- z -->\n")
+    (tmp_path / "none.xml").write_text('<?xml version="1.0"?>\n<orders/>')
+    scanned = exports.scan_xml(spark, str(tmp_path), splittable=True)
+    assert [row.asDict() for row in scanned.collect()] == [record]
+
+
+def test_a_file_of_zero_bytes_gets_a_verdict(spark, tmp_path):
+    (tmp_path / "good 100%.xml").write_text(order_xml([line()]))
+    (tmp_path / "empty 100%.xml").touch()
+    delivered, feed = deliveries.read_deliveries(spark, str(tmp_path)), deliveries.ORDER_FEED
+    verdicts = deliveries.file_verdicts(deliveries.parse_deliveries(delivered, feed), feed)
+    assert_rows(
+        verdicts.where("delivered_at is not null").select("file_name", "status"),
+        [(f"file:{tmp_path}/good 100%.xml", "loaded"), (f"file:{tmp_path}/empty 100%.xml", "malformed")],
+    )

@@ -3,7 +3,9 @@
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
+from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,8 +13,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillbook.functions.dates import instant
-from tillbook.schema import CUSTOMER_FIELDS, ORDER_FIELDS, text_columns
+from tillbook.schema import CUSTOMER_FIELDS, DELIVERED_FILES, ORDER_FIELDS, text_columns
 from tillbook.sources import records
+from tillbook.storage import files
 
 # The record splitter travels with the tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(records)
@@ -37,9 +40,23 @@ ORDER_FEED = Feed("orders", records.split_xml, ORDER_FIELDS, "_xml_order_index")
 def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
     """A file, folder or glob as rows of (file_name, delivered_at, file_text).
 
-    Raises if nothing is at the path. Spark passes over files of zero bytes.
+    Raises if nothing is at the path.
     """
-    return as_deliveries(spark.read.format("binaryFile").load(path))
+    filled = as_deliveries(spark.read.format("binaryFile").load(path))
+    return filled.unionByName(empty_files(spark, path))
+
+
+def empty_files(spark: SparkSession, path: str) -> DataFrame:
+    """The files of zero bytes at a path, as deliveries. Spark lists them but never scans them."""
+    scan = spark.read.format("binaryFile").load(path)
+    listed = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
+    # The listing spells a URI without a host as file:///a, and the scan as file:/a.
+    listed = listed.select(F.regexp_replace("uri", ":///", ":/"))
+    skipped = listed.subtract(scan.select("_metadata.file_path")).collect()
+    names = [unquote(uri) for (uri,) in skipped]
+    columns = names, [files.modified_at(spark, name) for name in names], [""] * len(names)
+    schema = to_arrow_schema(StructType.fromDDL(DELIVERED_FILES))
+    return spark.createDataFrame(pa.table(list(columns), schema=schema))
 
 
 def as_deliveries(binary_files: DataFrame) -> DataFrame:

@@ -5,29 +5,32 @@ size. A missing path, a missing required column or broken XML is an error.
 
 Each file is read by one task, unless the caller declares the files `splittable`: no CSV field
 holds a line break, and the text </order> stands at the end of every XML record and nowhere else.
-Even a single huge file is then read by many tasks. Its records are checked, but not its frame.
+Even a single huge file is then read by many tasks.
 """
 
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tillbook.functions.dates import instant
 from tillbook.functions.text import named
 from tillbook.scaling.joins import skew_join
-from tillbook.sources.deliveries import CUSTOMER_FEED, ORDER_FEED, Feed
-from tillbook.storage.scratch import materialize
-
-MAX_TAGS = 1000
+from tillbook.sources.deliveries import CUSTOMER_FEED, ORDER_FEED, Feed, empty_files
+from tillbook.storage.scratch import checkpoint, materialize
 
 _RECORD_END = "</order>"
 # Skips comments and anything else before a record's start tag, and captures the rest.
 _RECORD_START = r"(?s)^(?:<!--.*?-->|(?!<order[\s>]).)*+(.*)"
 # Captures the tags inside a record, passing over the record's own, comments and CDATA.
 _FIELD_TAG = r"(?s)^<order|<!--.*?-->|<!\[CDATA\[.*?]]>|<([^\s/>?]+)"
+# Declarations, comments and white space, which may stand before and after the root.
+_AROUND_ROOT = r"(?:<\?.*?\?>|<!--.*?-->|<!DOCTYPE[^>]*>|[\s\uFEFF])*+"
+_ROOT_START = rf"(?s)^{_AROUND_ROOT}<([^\s/>]+)"
+_ROOT_END = rf"(?s)</([^\s>]+)\s*>{_AROUND_ROOT}\z"
+_EMPTY_ROOT = rf"{_ROOT_START}[^>]*/>{_AROUND_ROOT}\z"
 _XML_OPTIONS = {
     "inferSchema": "false",
     "ignoreSurroundingSpaces": "false",
@@ -41,6 +44,10 @@ class MissingColumnsError(ValueError):
     """A source lacks columns that the jobs need."""
 
 
+class IncompleteExportError(ValueError):
+    """An XML file is empty, or ends before its root does."""
+
+
 def require_columns(rows: DataFrame, required: Sequence[str]) -> DataFrame:
     """Return the rows if they have all required columns, spelled exactly so."""
     if missing := sorted(set(required).difference(rows.columns)):
@@ -60,29 +67,49 @@ def scan_xml(
 ) -> DataFrame:
     """XML files as one row per `order`. All tags are text, and empty or absent ones are null.
 
-    Naming the tags saves the extra pass over the files that discovers them.
+    Spark's XML source stops without complaint where a file was cut off between two records, so a
+    first pass checks that each file closes its root. Naming the tags saves discovering them.
     """
-    if splittable:
-        return _scan_xml_in_splits(spark, path, tags)
+    if empty := empty_files(spark, path).first():
+        raise IncompleteExportError(f"{empty.file_name} is empty")
+    # Spark's text source can split a file at any separator, which its XML source cannot.
+    pieces = spark.read.text(path, lineSep=_RECORD_END)
+    start = F.regexp_extract("value", _RECORD_START, 1) if splittable else F.lit("")
+    inspected = checkpoint(_inspect_files(pieces, start))
+    if cut_off := inspected.where(~F.col("is_whole")).first():
+        raise IncompleteExportError(f"{cut_off.file} ends before its root does")
+    if not splittable:
+        return _scan_whole_files(spark, path, tags)
+    if tags is None:
+        found = inspected.select(F.explode("tags")).distinct().collect()
+        tags = sorted(tag for (tag,) in found if tag)
+    fields = F.from_xml(F.concat(start, F.lit(_RECORD_END)), _text_schema(tags), _XML_OPTIONS)
+    return pieces.where(start != "").select(fields.alias("fields")).select("fields.*")
+
+
+def _scan_whole_files(spark: SparkSession, path: str, tags: Sequence[str] | None) -> DataFrame:
     options = {**_XML_OPTIONS, "rowTag": "order"}
     if tags is None:
         tags = spark.read.options(**options).xml(path).drop("_VALUE").columns
     return spark.read.options(**options).schema(_text_schema(tags)).xml(path)
 
 
-def _scan_xml_in_splits(spark: SparkSession, path: str, tags: Sequence[str] | None) -> DataFrame:
-    """Spark's text source can split a file at any separator, which its XML source cannot."""
-    start = F.regexp_extract("value", _RECORD_START, 1)
-    pieces = spark.read.text(path, lineSep=_RECORD_END).where(start != "")
-    record = F.concat(start, F.lit(_RECORD_END))
-    if tags is None:
-        tag = F.explode(F.regexp_extract_all(record, F.lit(_FIELD_TAG))).alias("tag")
-        found = pieces.select(tag).where(F.col("tag") != "").distinct().take(MAX_TAGS + 1)
-        if len(found) > MAX_TAGS:
-            raise ValueError(f"{path} has more than {MAX_TAGS} tags; name those to be read")
-        tags = sorted(row.tag for row in found)
-    fields = F.from_xml(record, _text_schema(tags), _XML_OPTIONS)
-    return pieces.select(fields.alias("fields")).select("fields.*")
+def _inspect_files(pieces: DataFrame, record: Column) -> DataFrame:
+    """Per file, its `tags` and whether its last piece closes the root and opens no record."""
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+    closed = F.concat(*(F.regexp_extract("value", end, 1) for end in (_ROOT_END, _EMPTY_ROOT)))
+    described = pieces.select(
+        F.col("_metadata.file_path").alias("file"),
+        place.alias("place"),
+        F.regexp_extract("value", _ROOT_START, 1).alias("opened"),
+        F.when(record == "", F.nullif(closed, F.lit(""))).alias("closed"),
+        F.regexp_extract_all(record, F.lit(_FIELD_TAG)).alias("tags"),
+    )
+    by_file = described.withColumn("tag", F.explode_outer("tags")).groupBy("file")
+    return by_file.agg(
+        F.collect_set("tag").alias("tags"),
+        F.min_by("opened", "place").eqNullSafe(F.max_by("closed", "place")).alias("is_whole"),
+    )
 
 
 def _text_schema(tags: Sequence[str]) -> StructType:

@@ -2,6 +2,8 @@
 
 import json
 import uuid
+from collections.abc import Callable, Iterator
+from datetime import UTC, datetime
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -30,6 +32,18 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def modified_at(spark: SparkSession, location: str) -> datetime:
+    """When the file was last written."""
+    file_system, path = _resolve(spark, location)
+    return datetime.fromtimestamp(file_system.getFileStatus(path).getModificationTime() / 1000, UTC)
+
+
+def size_of(spark: SparkSession, location: str) -> int:
+    """The bytes of a file, or of all files in a folder."""
+    file_system, path = _resolve(spark, location)
+    return file_system.getContentSummary(path).getLength()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's visible entries; none if the folder does not exist."""
     file_system, path = _resolve(spark, folder)
@@ -47,8 +61,10 @@ def rename(spark: SparkSession, location: str, new_location: str) -> None:
         raise FileExistsError(f"Could not create {new_location}")
 
 
-def write_json(spark: SparkSession, location: str, content: Any) -> None:
-    """Write a new JSON file that appears whole or not at all."""
+def write_json(
+    spark: SparkSession, location: str, content: Any, approve: Callable[[], None] | None = None
+) -> None:
+    """Write a new JSON file that appears whole or not at all; not if `approve` raises at the end."""
     draft = f"{location.rsplit('/', 1)[0]}/.{unique_name()}"
     file_system, path = _resolve(spark, draft)
     stream = file_system.create(path, False)
@@ -56,6 +72,8 @@ def write_json(spark: SparkSession, location: str, content: Any) -> None:
         stream.write(json.dumps(content, indent=2).encode())
     finally:
         stream.close()
+    if approve:
+        approve()
     rename(spark, draft, location)
 
 
@@ -67,3 +85,39 @@ def read_json(spark: SparkSession, location: str) -> Any:
         return json.loads(stream.readAllBytes())
     finally:
         stream.close()
+
+
+class Journal:
+    """JSON records in a folder, numbered from 1 without gaps. Records are only ever added.
+
+    The last one is found by probing numbers, so that the folder is never listed.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.spark = spark
+        self.folder = folder
+        self._known = 0
+
+    def append(self, content: Any, approve: Callable[[], None] | None = None) -> None:
+        """Add a record as `write_json` would."""
+        write_json(self.spark, self._location(self._length() + 1), content, approve)
+
+    def newest_first(self) -> Iterator[Any]:
+        """The records, each read when it is asked for."""
+        return (read_json(self.spark, self._location(n)) for n in range(self._length(), 0, -1))
+
+    def last(self) -> Any | None:
+        """The newest record, if there is any."""
+        return next(self.newest_first(), None)
+
+    def _location(self, number: int) -> str:
+        return f"{self.folder}/{number:012d}.json"
+
+    def _length(self) -> int:
+        stride = 1
+        while stride:
+            if exists(self.spark, self._location(self._known + stride)):
+                self._known, stride = self._known + stride, 2 * stride
+            else:
+                stride //= 2
+        return self._known
