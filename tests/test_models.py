@@ -144,7 +144,9 @@ def test_prices_come_close_to_the_lowest_loss(spark, request, shop_name):
     assert loss(found.unit_price) <= 1.02 * loss(best)
 
 
-def test_a_product_that_is_in_every_order_gets_its_price(spark):
+@pytest.mark.parametrize("broadcast_rows", [0, 100])
+def test_a_product_that_is_in_every_order_gets_its_price(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr("tillbook.models.ridge.BROADCAST_ROWS", broadcast_rows)
     lines = cleaned_lines(spark, [line(f"O{n}", count="2", amount="100") for n in range(5)])
     assert prices.price_estimates(lines).first().unit_price == pytest.approx(1000 / 20.01)
 
@@ -195,6 +197,9 @@ def test_linkage_finds_planted_people_and_keeps_households_apart(spark):
         person("H1", "Jorun Tollven", 1),
         person("B1", "Aldo Brisk", 3, "North"),
         person("B2", "Aldo Brisk", 4, "South"),
+        *(person(f"R{n}", "Ysolde Quarnstrom", 10 + n, "East") for n in range(5)),
+        person("U1", "Oda Fennwick", 20, "nowhere"),
+        person("U2", "Oda Fennwick", 21, "nowhere"),
         person("X1", None, 5),
         person("X2", "NA", 5),
     ]
@@ -202,7 +207,11 @@ def test_linkage_finds_planted_people_and_keeps_households_apart(spark):
     found = linkage.link_records(raw_table(spark, "raw_customers", register), updates).collect()
     assert len(found) == len(register)
     linked = {row.customer_id: row.person_id for row in found if row.person_size > 1}
-    assert linked == {"A1": "A1", "A2": "A1", "A3": "A1"}
+    planted = {"A1": "A1", "A2": "A1", "A3": "A1"} | {f"R{n}": "R0" for n in range(5)}
+    assert {key: linked[key] for key in linked if key[0] != "U"} == planted
+    # An unknown region speaks neither for a match nor against it.
+    probability = {row.customer_id: row.match_probability for row in found}
+    assert probability["B1"] < probability["U1"] < probability["R1"]
     assert next(row.best_match_id for row in found if row.customer_id == "B1") == "B2"
 
 
@@ -211,7 +220,11 @@ def test_linkage_covers_the_likely_duplicates(spark, medium_shop):
     person = found.set_index("customer_id").person_id
     pairs = sql_frame(medium_shop, "likely_duplicate_customers")
     assert (pairs.customer_id_a.map(person) == pairs.customer_id_b.map(person)).mean() >= 0.9
-    assert (found.person_size > 1).mean() < 0.04
+    signups = pq.read_table(f"{medium_shop}/customer_signups.parquet").to_pandas()
+    signed_up = found.customer_id.isin(signups.customer_id.str.strip())
+    assert found[~signed_up].person_id.duplicated(keep=False).mean() < 0.04
+    # About half of those who sign up have an id already.
+    assert 0.2 < (found[signed_up].person_size > 1).mean() < 0.55
 
 
 def test_planted_anomalies_score_highest(spark):

@@ -20,7 +20,7 @@ def or_zero(value: Column | str) -> Column:
     return F.coalesce(value, F.lit(0))
 
 
-def bucket(value: Column, bins: Sequence[tuple[int, str]]) -> Column:
+def bucket(value: Column, bins: Sequence[tuple[float, str]]) -> Column:
     """Label a value by ascending (lower edge, label) bins; null below the first edge."""
     return F.coalesce(*(F.when(value >= edge, label) for edge, label in reversed(bins)))
 

@@ -9,6 +9,8 @@ ORDER_FIELDS = (
     "sku_count",
     "total_amount",
 )
+# Stored order lines are partitioned by these columns, so a question about a period reads only that.
+ORDER_MONTH = ("order_year", "order_month")
 
 
 def text_columns(names: tuple[str, ...]) -> str:
@@ -23,12 +25,14 @@ RAW_ORDER_LINES = f"{text_columns(ORDER_FIELDS)}, _xml_order_index bigint, {_LIN
 CUSTOMER_UPDATES = (
     f"update_no bigint, {text_columns(CUSTOMER_FIELDS)}, exported_at timestamp, {_LINEAGE}"
 )
+CUSTOMER_SIGNUPS = f"signup_no bigint, {text_columns(CUSTOMER_FIELDS)}, {_LINEAGE}"
 DELIVERED_FILES = "file_name string, delivered_at timestamp, file_text string"
 
 TABLES = {
     "raw_customers": RAW_CUSTOMERS,
     "raw_order_lines": RAW_ORDER_LINES,
     "customer_updates": CUSTOMER_UPDATES,
+    "customer_signups": CUSTOMER_SIGNUPS,
     "customer_csv_files": DELIVERED_FILES,
     "order_xml_files": DELIVERED_FILES,
 }
