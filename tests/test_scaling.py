@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tests.comparison import assert_rows, rows_of
 from tests.shops import cleaned_customers, cleaned_lines, line
 from tillbook.operators import baskets, leaderboard
-from tillbook.scaling import components, intervals, joins, ranks, similarity, windows
+from tillbook.scaling import components, intervals, joins, ranks, similarity, tiles, windows
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
@@ -70,13 +70,14 @@ def test_value_ranks(spark):
     )
 
 
-def test_components_of_a_chain_a_star_and_a_ring(spark):
+@pytest.mark.parametrize("task_edges", [0, 5000, 50_000])
+def test_components_of_a_chain_a_star_and_a_ring(spark, task_edges):
     chain = [(-n, -n - 1) for n in range(20_000)]
     star = [(1000, n) for n in range(1001, 1100)]
     ring = [(2000, 2001), (2001, 2002), (2002, 2000), (2001, 2000)]
     edges = spark.createDataFrame([*chain, *star, *ring, (3000, 3000)], "a int, b int")
     members = defaultdict(set)
-    for node, component in rows_of(components.connected_components(edges)):
+    for node, component in rows_of(components.connected_components(edges, task_edges)):
         members[component].add(node)
     expected = [set(range(-20_000, 1)), set(range(1000, 1100)), {2000, 2001, 2002}]
     assert sorted(members.values(), key=min) == expected
@@ -181,3 +182,19 @@ def test_daily_top_spenders_survive_the_pruning(spark, days):
     rows = [line(mobile=number, time=str(day), amount=str(amount)) for number, day, amount in sales]
     lines, customers = cleaned_lines(spark, rows), cleaned_customers(spark, [])
     assert_rows(leaderboard.daily_top_spenders(lines, customers, days, count=3), expected)
+
+
+def test_any_two_rows_of_a_group_meet_in_exactly_one_small_tile(spark):
+    members = [(n, "hot" if n < 90 else None if n < 95 else "cold") for n in range(100)]
+    rows = spark.createDataFrame(members, "member int, team string")
+    by_tile = defaultdict(list)
+    for member, team, tile, side in rows_of(tiles.tile(rows, "team", "member", slice_rows=10)):
+        by_tile[team, tile].append((member, side))
+    met = [
+        (a, b)
+        for present in by_tile.values()
+        for (a, side_a), (b, side_b) in combinations(sorted(present), 2)
+        if side_a == -side_b
+    ]
+    assert sorted(met) == [(a, b) for (a, x), (b, y) in combinations(members, 2) if x == y]
+    assert max(map(len, by_tile.values())) < 35

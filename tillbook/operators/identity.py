@@ -10,11 +10,14 @@ from tillbook.scaling.joins import skew_join, union_all
 from tillbook.scaling.similarity import close_text_pairs
 from tillbook.storage.scratch import checkpoint
 
+SLICE_HOLDERS = 256
 
-def likely_duplicates(customers: DataFrame) -> DataFrame:
+
+def likely_duplicates(customers: DataFrame, slice_holders: int = SLICE_HOLDERS) -> DataFrame:
     """Pairs of cleaned customers with the same local number and names at most two edits apart.
 
-    Names are matched once per distinct spelling, and only then expanded to their customers.
+    Names are matched once per distinct spelling, and only then expanded to their customers. The
+    holders of a spelling are dealt into slices, and each two slices are expanded on their own.
     """
     people = customers.select(
         "customer_id",
@@ -22,10 +25,35 @@ def likely_duplicates(customers: DataFrame) -> DataFrame:
         F.lower("customer_name").alias("name"),
     )
     people = checkpoint(people.where(F.col("local_number").isNotNull() & (F.col("name") != "")))
+    people = people.withColumn("spelling", F.struct("local_number", "name"))
+    sizes = people.groupBy("spelling").agg(F.ceil(F.count("*") / slice_holders).alias("slices"))
+    own_slice = F.pmod(F.xxhash64("customer_id"), "slices").alias("slice")
+    holders = skew_join(people, sizes, "spelling").select(
+        "customer_id", F.struct("spelling", own_slice)
+    )
+
+    tiles = close_text_pairs(people, "local_number", "name")
+    for end in "ab":
+        spelling = F.struct("local_number", F.col(f"text_{end}").alias("name"))
+        tiles = (
+            tiles.withColumn("spelling", spelling)
+            .join(sizes, "spelling")
+            .withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+            .withColumn(f"slice_{end}", F.struct("spelling", "slice"))
+            .drop("slices")
+        )
+    tiles = tiles.select("slice_a", "slice_b", "local_number", "edits")
+    tiles = checkpoint(tiles.withColumn("tile", F.monotonically_increasing_id()))
+    # A fixed number of tasks, since adaptive execution would merge these small inputs into one.
+    tasks = int(customers.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    a, b = (
+        skew_join(holders.toDF(end, f"slice_{end}"), tiles, f"slice_{end}")
+        .repartition(tasks, "tile")
+        .hint("merge")
+        for end in "ab"
+    )
     return (
-        close_text_pairs(people, "local_number", "name")
-        .join(people.toDF("a", "local_number", "text_a"), ["local_number", "text_a"])
-        .join(people.toDF("b", "local_number", "text_b"), ["local_number", "text_b"])
+        a.join(b.select("tile", "b"), "tile")
         .where((F.col("edits") > 0) | (F.col("a") < F.col("b")))
         .select(
             F.least("a", "b").alias("customer_id_a"),

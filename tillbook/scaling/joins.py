@@ -6,8 +6,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SHARD_ROWS = 10_000
-MAX_CROWDED_KEYS = 10_000
+SHARD_ROWS = 32
+# A key has at most so many shards, however many details it has; more would only copy its rows.
+MAX_SHARDS = 4096
+MAX_CROWDED_KEYS = 100_000
 BROADCAST_ROWS = 500_000
 
 
@@ -44,8 +46,10 @@ def attach_all(
     """A left join in which a key may be hot on either side. `detail_id` is not passed on.
 
     Spark cannot split the right side of a left join. So the details of a crowded key are dealt
-    into shards by their id, and the key's rows are sent to every shard. The broadcast lists the
-    `MAX_CROWDED_KEYS` largest such keys; any other holds too small a share to need splitting.
+    into shards by their id, and the key's rows are sent to every shard. A task thus multiplies
+    what it reads by about `shard_rows` at most, and adaptive execution, which sees only what a task
+    reads, can split the rest. The broadcast lists the `MAX_CROWDED_KEYS` largest such keys; any
+    other holds too small a share to need splitting.
     """
     shards = F.col("_shards")
     crowded = F.broadcast(
@@ -54,6 +58,7 @@ def attach_all(
         .where(shards > 1)
         .orderBy(shards.desc(), key)
         .limit(MAX_CROWDED_KEYS)
+        .withColumn("_shards", F.least(shards, F.lit(MAX_SHARDS)))
     )
     dealt = (
         details.join(crowded, key, "left")
