@@ -5,12 +5,16 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tillbook.operators import enrichment, kpis, products, sql_kpis
-from tillbook.queries import customers, quality, sales, silver
+from tests.plans import recorded_plans
+from tillbook.operators import enrichment, identity, kpis, sql_kpis
+from tillbook.plans.silver import publish_silver
+from tillbook.queries import customers, quality, runs, sales, silver
 from tillbook.queries import kpis as kpi_queries
 from tillbook.queries.shop import RUN_TIME, Shop
 from tillbook.session import session_settings
 
+PARSING = "Generate explode(array(struct(order_date_time"
+
 
 def executed_plan(result) -> str:
     result.collect()
@@ -36,6 +40,29 @@ def test_the_recent_window_reaches_the_scan_of_stored_lines(spark, small_shop):
     assert re.search(r"PushedFilters: \[[^]]*GreaterThanOrEqual\(order_date_time", plan)
 
 
+def scanned_partitions(rows) -> list[int]:
+    """For each scan of a table that is stored by month, how many of its months it reads."""
+    with session_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        assert re.search(r"PartitionFilters: \[[^]]*order_year", executed_plan(rows))
+    leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    metrics = (leaves.apply(n).metrics().get("numPartitions") for n in range(leaves.size()))
+    return [metric.get().value() for metric in metrics if metric.isDefined()]
+
+
+def test_both_top_spender_lists_read_only_the_recent_months_of_silver(spark, small_shop):
+    tables = publish_silver(Shop(spark, small_shop).store_silver())
+    assert tables.silver_orders.select("order_year", "order_month").distinct().count() >= 36
+    for rows in (kpis.recent_lines(tables.silver_orders), sql_kpis.top_customers(tables, RUN_TIME)):
+        assert scanned_partitions(rows) in ([1], [2])
+
+
+@pytest.mark.parametrize("query", [runs.silver_layer_run, kpi_queries.top_customers_30d])
+def test_lines_are_parsed_once(spark, small_shop, query):
+    with recorded_plans(spark) as plans:
+        query(spark, small_shop).collect()
+    assert "".join(plans).count(PARSING) == 1
+
+
 @pytest.mark.parametrize(
     "query",
     [
@@ -51,7 +78,9 @@ def test_the_recent_window_reaches_the_scan_of_stored_lines(spark, small_shop):
     ],
 )
 def test_no_cross_joins_or_python(spark, small_shop, query):
-    assert not re.search("Cartesian|NestedLoop|Python", executed_plan(query(spark, small_shop)))
+    with recorded_plans(spark) as plans:
+        query(spark, small_shop).collect()
+    assert not re.search("Cartesian|NestedLoop|Python", "".join(plans))
 
 
 @pytest.mark.parametrize(
@@ -59,6 +88,10 @@ def test_no_cross_joins_or_python(spark, small_shop, query):
     [
         kpi_queries.regional_revenue,
         kpi_queries.repeat_customers,
+        kpi_queries.monthly_trends,
+        sales.product_analysis,
+        quality.late_arrival_restatement,
+        runs.monthly_trends_refresh,
         customers.customer_lifetime,
         customers.dormant_customers,
         quality.unmatched_mobiles,
@@ -67,10 +100,10 @@ def test_no_cross_joins_or_python(spark, small_shop, query):
     ],
 )
 def test_lines_are_aggregated_before_their_first_shuffle(spark, small_shop, many_partitions, query):
-    plan = executed_plan(query(spark, small_shop))
-    parsing = "Generate explode(array(struct(order_date_time"
-    first_stages = [stage for stage in plan.split("Exchange ") if parsing in stage]
-    assert first_stages and all("Aggregate" in stage.split(parsing)[0] for stage in first_stages)
+    with recorded_plans(spark) as plans:
+        query(spark, small_shop).collect()
+    first_stages = [stage for plan in plans for stage in plan.split("Exchange ") if PARSING in stage]
+    assert first_stages and all("Aggregate" in stage.split(PARSING)[0] for stage in first_stages)
 
 
 @pytest.fixture
@@ -107,15 +140,7 @@ def sql_over_unstored_silver(lines, people):
     return sql_kpis.run_sql(tables, sql_kpis.REGIONAL_REVENUE)
 
 
-@pytest.mark.parametrize(
-    "operator",
-    [
-        enrichment.add_customer_context,
-        kpis.monthly_trends,
-        products.product_analysis,
-        sql_over_unstored_silver,
-    ],
-)
+@pytest.mark.parametrize("operator", [enrichment.add_customer_context, sql_over_unstored_silver])
 def test_a_number_with_a_third_of_the_lines_is_split(spark, tiny_skew_limits, operator):
     people = as_customers(numbered(spark, 3000, hot=False))
     result = operator(numbered(spark, 30_000, hot=True), people.union(people))
@@ -125,5 +150,22 @@ def test_a_number_with_a_third_of_the_lines_is_split(spark, tiny_skew_limits, op
 def test_a_number_with_a_third_of_the_customers_is_split(spark, tiny_skew_limits):
     lines, people = numbered(spark, 1, hot=False), as_customers(numbered(spark, 300_000, hot=True))
     joined = enrichment.add_customer_context(lines, people)
-    per_task = [row[1] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
-    assert sum(per_task) == 100_000 and max(per_task) < 35_000
+    assert_spread(joined, 100_000)
+
+
+def test_a_number_with_many_lines_and_many_customers_is_split(spark, many_partitions):
+    lines, people = numbered(spark, 900, hot=True), as_customers(numbered(spark, 3000, hot=True))
+    assert_spread(enrichment.add_customer_context(lines, people), 300 * 1000 + 600)
+
+
+def test_thousands_of_ids_on_one_name_and_number_are_paired_by_many_tasks(spark):
+    name = F.when(F.col("id") < 10, "Ana Vell").otherwise("Ana Vel").alias("customer_name")
+    number = F.lit("5550000001").alias("mobile_number")
+    people = spark.range(2000).select(F.col("id").cast("string").alias("customer_id"), name, number)
+    assert_spread(identity.likely_duplicates(people), 2000 * 1999 // 2)
+
+
+def assert_spread(rows, total: int) -> None:
+    """No task produces more than a third of the rows."""
+    per_task = [row[1] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == total and max(per_task) <= total / 3

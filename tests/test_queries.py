@@ -3,8 +3,9 @@
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.comparison import assert_matches_sql, assert_rows, sql_rows
+from tests.comparison import assert_matches_sql, assert_rows, rows_of, sql_rows
 from tests.shops import PLAN_AS_IF_LARGE
 from tillbook.cli import named_queries
 from tillbook.queries import sql
@@ -61,7 +62,15 @@ def test_single_checks_agree_with_the_whole_suite(spark, awkward_shop, name):
     result = QUERIES[name](spark, awkward_shop)
     on_lines = name in ("check_positive", "check_not_future", "check_price_range")
     dataset = "orders" if on_lines else "customers"
-    wanted = {(dataset, row.check_name) for row in result.collect()}
+    if name != "check_completeness":
+        result = result.select(F.lit(dataset), "*")
+    wanted = {row[:2] for row in result.collect()}
     suite = sql_rows(awkward_shop, "raw_quality_checks")
-    assert wanted
-    assert_rows(result, [row[1:] for row in suite if row[:2] in wanted])
+    assert len(wanted) == {"check_completeness": 8, "check_positive": 2}.get(name, 1)
+    assert_rows(result, [row for row in suite if row[:2] in wanted])
+
+
+def test_sorted_spenders_come_in_the_order_of_their_positions(spark, small_shop):
+    assert rows_of(QUERIES["sort_results"](spark, small_shop)) == sorted(
+        sql_rows(small_shop, "sort_results")
+    )

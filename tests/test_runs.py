@@ -1,9 +1,10 @@
-"""Whole runs from files on disk to gold, on a made-up sample whose figures are known."""
+"""Whole runs from files on disk to gold, on a published sample with its published figures."""
 
 import json
 import shutil
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,10 +14,13 @@ from tests.comparison import assert_rows, rows_of, sql_rows
 from tests.shops import customer, line, order_xml, write_shop
 from tests.unpacking import delivered_customers, delivered_lines
 from tillbook import cli
-from tillbook.operators import enrichment, reports
+from tillbook.operators import enrichment, kpis, reconciliation, reports
 from tillbook.plans import bronze, full_run, gold, silver
 from tillbook.queries import ingestion, runs
+from tillbook.queries.shop import Shop
 from tillbook.storage.snapshots import SnapshotStore
+from tillbook.streaming.arrivals import arriving_rows
+from tillbook.streaming.layers import FilesToGold, both_feeds
 
 RUN_TIME = datetime(2025, 11, 7, 8, 48, 14, tzinfo=UTC)
 
@@ -194,7 +198,7 @@ def test_a_run_that_fails_while_writing_resumes_without_its_sources(
     with monkeypatch.context() as patch, pytest.raises(full_run.LayerFailed, match="silver"):
         patch.setattr(enrichment, "enrich_orders", enrich_until_october)
         full_run.run_all(spark, sources, str(tmp_path), RUN_TIME)
-    assert list(tmp_path.glob("silver/*/attempt-0001/orders"))
+    assert list(tmp_path.glob("silver/*/attempt-0001/customers"))
     assert SnapshotStore(spark, str(tmp_path)).run_ids("silver") == []
 
     left_behind = files_in(tmp_path)
@@ -231,6 +235,18 @@ def test_gold_takes_further_metrics_of_the_caller(spark, run, tmp_path):
     assert_rows(snapshot.table("channels"), [("app", 10)])
 
 
+def test_gold_keeps_money_exact_to_the_last_digit(spark, tmp_path):
+    sales = {"raw_customers": [customer()], "raw_order_lines": [line(amount="9999999999999.4999")]}
+    shop = Shop(spark, write_shop(tmp_path, **sales))
+    store = shop.new_store()
+    silver.build_silver(store, shop.raw_customers, shop.raw_lines, RUN_TIME, validate=False)
+    snapshot = gold.run_gold(store, RUN_TIME, further_metrics=False)
+    report = written_text(reports.report_path(snapshot.folder, RUN_TIME, "txt"))
+    assert report.count("₹9,999,999,999,999") == report.count("₹") == 4
+    totals = gold.control_totals(snapshot).where("table_name = 'monthly_trends'")
+    assert str(totals.first().control_total) == "9999999999999.4999"
+
+
 def test_command_line_runs_bulk_exports_layer_by_layer(spark, sources, tmp_path, capsys):
     output = ["--output", str(tmp_path)]
     files = ["--customers", sources.customers, "--orders", sources.orders]
@@ -280,6 +296,30 @@ def test_a_run_over_realistic_files(spark, small_shop, unpacked_shop):
     )
 
 
+def test_streamed_files_end_in_the_layers_of_a_batch_run(spark, small_shop, tmp_path, monkeypatch):
+    shop = Shop(spark, small_shop)
+    store = shop.new_store()
+    bronze.run_bronze(store, shop.deliveries, RUN_TIME)
+    lines, customers = map(silver.run_silver(store, RUN_TIME).table, ("orders", "customers"))
+
+    job, landing = FilesToGold(spark, str(tmp_path), run_time=RUN_TIME), str(tmp_path / "landing")
+    delivered = both_feeds(*shop.deliveries)
+
+    def catch_up():
+        job.start(arriving_rows(spark, landing, delivered.schema)).awaitTermination()
+
+    for wave in range(2):
+        delivered.where(F.pmod(F.hash("file_name"), 2) == wave).write.parquet(landing, "append")
+        if wave:
+            with monkeypatch.context() as patch, pytest.raises(Exception, match="outage"):
+                patch.setattr(job.table, "replace", Mock(side_effect=OSError("made-up outage")))
+                catch_up()
+        catch_up()
+    assert_rows(job.silver_customers().select(customers.columns), customers)
+    assert_rows(job.silver_orders.read().select(lines.columns), lines)
+    assert_rows(job.result(), reconciliation.stack_kpis(kpis.all_kpis(lines, customers)))
+
+
 def test_the_recovery_drill_ends_like_an_unbroken_run(spark, small_shop, unpacked_shop):
     sizes = sql_rows(unpacked_shop, "silver_layer_run")
     assert_rows(

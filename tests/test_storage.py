@@ -4,20 +4,23 @@ from datetime import UTC, datetime, timedelta, timezone
 from unittest.mock import Mock
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_rows, sql_rows
 from tests.shops import RUN_TIME, cleaned_customers, cleaned_lines, customer, line, raw_table
 from tillbook.functions.numbers import as_doubles
-from tillbook.operators import reconciliation, sql_kpis
+from tillbook.operators import enrichment, reconciliation, sql_kpis
 from tillbook.plans import incremental, silver
+from tillbook.plans.orders_table import SilverOrdersTable
+from tillbook.queries import runs
 from tillbook.queries.shop import Shop
 from tillbook.session import session_settings
-from tillbook.storage import scratch
+from tillbook.storage import files, scratch
 from tillbook.storage.batch_tables import BatchTable, KeyedTable
 from tillbook.storage.snapshots import SnapshotStore, run_id_of
-from tillbook.storage.sql_tables import CatalogTarget, JdbcTarget
+from tillbook.storage.sql_tables import CatalogTarget, FolderTarget, JdbcTarget, StoredTable
 
 
 def test_scratch_tables_go_to_the_folder_that_the_session_names(spark, tmp_path):
@@ -72,7 +75,28 @@ def test_upserts_survive_compaction(spark, tmp_path):
         table.upsert(batch_id, spark.range(batch_id, batch_id + 2).withColumn("v", F.lit(batch_id)))
     assert_rows(table.read(), [(0, 0), (1, 1), (2, 2), (3, 3), (4, 4), (5, 4)])
     assert_rows(table.read(before=2), [(0, 0), (1, 1), (2, 1)])
-    assert BatchTable(spark, str(tmp_path)).batch_ids() == [4]
+    assert len(loads_of(table.read())) == 2
+
+
+def loads_of(rows) -> set[str]:
+    return {file.split("/")[-3] for file in rows.inputFiles()}
+
+
+def test_many_appends_are_merged_and_the_records_never_listed(spark, tmp_path, monkeypatch):
+    listing = Mock(wraps=files.list_names)
+    monkeypatch.setattr(files, "list_names", listing)
+    table = BatchTable(spark, str(tmp_path), part=F.col("id") % 2, compact_after=3)
+    for batch_id in [*range(9), 4]:
+        table.append(batch_id, spark.range(batch_id, batch_id + 1))
+    table.append(20, spark.range(20, 21).withColumn("note", F.lit("new")))
+    assert not any("_loaded" in call.args[1] for call in listing.call_args_list)
+
+    reopened = BatchTable(spark, str(tmp_path))
+    assert [n for n in range(22) if reopened.is_loaded(n)] == [*range(9), 20]
+    stored = reopened.read_with_batch_ids()
+    assert_rows(stored, [*((n, n, None) for n in range(9)), (20, 20, "new")])
+    assert len(loads_of(stored)) == 2
+    assert_rows(reopened.read(lambda label: label == "1").select("id"), zip(range(1, 9, 2)))
 
 
 def test_a_refresh_writes_only_the_months_it_touches(spark, tmp_path):
@@ -120,6 +144,7 @@ def test_publishing_to_a_database(spark, awkward_shop):
         published = silver.publish_silver(snapshot, target)
     assert_rows(published.silver_customers, snapshot.table("customers"))
     assert_rows(published.silver_orders, snapshot.table("orders"))
+    assert [rows.rdd.getNumPartitions() for rows in published] == [target.max_connections] * 2
     suite = reconciliation.stack_kpis(sql_kpis.all_kpis(published, RUN_TIME))
     assert_rows(as_doubles(suite), sql_rows(awkward_shop, "sql_kpi_suite"))
 
@@ -135,6 +160,71 @@ def test_a_database_copy_with_doubled_rows_is_repeated(spark, tmp_path, monkeypa
 
     monkeypatch.setattr(DataFrameWriter, "jdbc", write_twice_at_first)
     target = JdbcTarget("jdbc:derby:memory:retry;create=true")
-    target.replace(spark, "numbers", str(tmp_path / "rows"))
+    target.replace(spark, "numbers", StoredTable(str(tmp_path / "rows"), rows.schema))
     assert modes == ["overwrite", "append", "overwrite"]
     assert_rows(target.read(spark, "numbers"), rows)
+
+
+def test_a_failed_replacement_leaves_the_earlier_table(spark, tmp_path, monkeypatch):
+    old, new = (StoredTable(str(tmp_path / str(n)), spark.range(0).schema) for n in (2, 3))
+    for size, table in enumerate((old, new), start=2):
+        scratch.write_table(spark.range(size), table.folder)
+    folder, catalog = FolderTarget(str(tmp_path / "tables")), CatalogTarget("failing")
+    database = JdbcTarget("jdbc:derby:memory:failing;create=true", attempts=1)
+    for target in (folder, catalog, database):
+        target.replace(spark, "numbers", old)
+    monkeypatch.setattr(JdbcTarget, "row_count", Mock(return_value=1))
+    failures = [
+        (FolderTarget(folder.folder, approve=Mock(side_effect=OSError)), new, OSError),
+        (catalog, new._replace(folder=str(tmp_path / "absent")), AnalysisException),
+        (database, new, RuntimeError),
+    ]
+    for target, table, error in failures:
+        with pytest.raises(error):
+            target.replace(spark, "numbers", table)
+        assert target.read(spark, "numbers").count() == 2
+
+
+def test_restated_lines_equal_a_rebuild_and_stay_so(spark, awkward_shop, tmp_path):
+    shop = Shop(spark, awkward_shop)
+    customers = incremental.CustomerTable(spark, str(tmp_path / "customers"))
+    orders = SilverOrdersTable(spark, str(tmp_path / "orders"))
+    customers.start_from(shop.customers)
+    orders.append(0, shop.silver.silver_orders)
+    stored_files = []
+    for batch_id in (1, 1, 2):
+        incremental.apply_customer_updates(customers, orders, batch_id, shop.table("customer_updates"))
+        stored_files.append(set(orders.read().inputFiles()))
+    current = enrichment.enrich_customers(customers.read(), RUN_TIME)
+    rebuilt = enrichment.enrich_orders(shop.lines, current, RUN_TIME)
+    assert orders.read().dtypes == rebuilt.dtypes
+    assert_rows(orders.read(), rebuilt)
+    assert stored_files[0] == stored_files[1] == stored_files[2]
+
+
+@pytest.mark.parametrize("shop_name", ["awkward_shop", "empty_shop"])
+def test_compaction_leaves_one_file_for_each_small_month(spark, request, shop_name):
+    shop = request.getfixturevalue(shop_name)
+    result = runs.silver_orders_compaction(spark, shop).where("total_bytes > 0")
+    assert_rows(result.drop("total_bytes"), [(*row, 1) for row in sql_rows(shop, "monthly_loads")])
+
+
+def test_compaction_meets_its_target_once_and_survives_a_stop(spark, tmp_path, monkeypatch):
+    time, target = F.timestamp_seconds(F.col("id") * 250), 100_000
+    rows = spark.range(20_000).select(time.alias("order_date_time"), F.md5(time.cast("string")).alias("order_id"))
+    table = SilverOrdersTable(spark, str(tmp_path))
+    table.append(0, rows.withColumn("day", F.crc32("order_id") % 30), load_date="day")
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(files, "write_json", Mock(side_effect=OSError))
+        table.compact(target)
+    assert_rows(table.read(), rows)
+
+    table.compact(target)
+    compacted = table.files().collect()
+    assert_rows(table.read(), rows)
+    for month in ("1970-01", "1970-02"):
+        sizes = [file.file_bytes for file in compacted if file.month == file.part == month]
+        assert 1 < len(sizes) <= 1 + 2 * sum(sizes) / target
+        assert len(table.read(month).inputFiles()) == len(sizes)
+    table.compact(target)
+    assert sorted(table.files().collect()) == sorted(compacted)

@@ -1,6 +1,7 @@
 """Streams that are fed out of order and stopped at the worst moments must still end right."""
 
 import random
+from collections import defaultdict
 from datetime import UTC, datetime, timedelta
 
 import pyarrow.parquet as pq
@@ -15,6 +16,7 @@ from tillbook.queries import ingestion, streams
 from tillbook.queries.shop import Shop
 from tillbook.session import session_settings
 from tillbook.storage import files
+from tillbook.storage.batch_tables import BatchTable
 from tillbook.streaming import kpis, loading
 from tillbook.streaming.arrivals import arriving_files, arriving_rows
 from tillbook.streaming.job import SalesJob
@@ -48,10 +50,10 @@ class Feeder:
         """Stop just before, or just after, the job's main table records the batch."""
         write_json = files.write_json
 
-        def failing(spark, location, content):
+        def failing(spark, location, *content):
             is_main = f"/{self.job.table_name}/_loaded/" in location
             if after_recording or not is_main:
-                write_json(spark, location, content)
+                write_json(spark, location, *content)
             if is_main:
                 raise OSError("made-up outage")
 
@@ -118,6 +120,41 @@ def test_the_top_list_follows_its_window_batch_by_batch(spark, tmp_path, monkeyp
         assert_rows(feeder.job.result(), expected)
 
 
+def parts_read_by_next_batch(feeder, monkeypatch) -> dict[str, set[str]]:
+    """The labels of the stored parts that a job reads, by table, while it catches up."""
+    scan, found = BatchTable._scan, defaultdict(set)
+
+    def watched(table, record, loads):
+        found[table.folder.rsplit("/")[-1]].update(part for load in loads for part in load.parts)
+        return scan(table, record, loads)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(BatchTable, "_scan", watched)
+        feeder.catch_up()
+    return found
+
+
+def test_a_small_batch_reads_only_the_stored_days_that_it_needs(spark, tmp_path, monkeypatch):
+    job = kpis.TopCustomers(spark, str(tmp_path), cleaned_customers(spark, [customer()]))
+    feeder = Feeder(job, tmp_path)
+    hours = (datetime(1970, 1, 1) + timedelta(hours=6 * n) for n in range(4 * 40))
+    feeder.land([line(time=time.isoformat(), amount="1") for time in hours])
+    feeder.catch_up()
+    feeder.land([line(time="1970-02-12T09:00", amount="1")])
+    read = parts_read_by_next_batch(feeder, monkeypatch)
+    assert (read["recent_lines"], read["daily_spend"]) == ({"12"}, set(map(str, [*range(13, 40), 42])))
+    assert_rows(job.result(), [("Ana Vel", 2 + 4 * 27 + 1)])
+
+
+def test_a_batch_of_buyers_reads_no_stored_ones(spark, tmp_path, monkeypatch):
+    feeder = Feeder(kpis.RepeatCustomers(spark, str(tmp_path), state_partitions=3), tmp_path)
+    for order in ("O1", "O2"):
+        feeder.land([line(order)])
+        assert not parts_read_by_next_batch(feeder, monkeypatch)
+    assert feeder.job.result().first().number_of_orders == 2
+    assert len(list(tmp_path.glob("checkpoint/state/0/[0-9]*"))) == 3
+
+
 def test_a_running_job_screens_each_batch_by_its_own_time(spark, tmp_path):
     job = loading.SilverOrders(spark, str(tmp_path), cleaned_customers(spark, []))
     feeder = Feeder(job, tmp_path)
@@ -136,14 +173,14 @@ def test_a_running_job_screens_each_batch_by_its_own_time(spark, tmp_path):
 def test_files_landing_on_disk_are_ingested_once(spark, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
-    job = loading.FileIngest(spark, str(tmp_path / "job"))
+    job = loading.FileIngest(spark, str(tmp_path / "job"), inbox=str(inbox))
     good = order_xml([line()])
-    for wave in ({"a.xml": good, "cut.xml": good[:20]}, {"again.xml": good}, {}):
+    for wave in ({"a.xml": good, "cut.xml": good[:20]}, {"empty.xml": ""}, {"again.xml": good}, {}):
         for name, text in wave.items():
             (inbox / name).write_text(text)
         job.start(arriving_files(spark, str(inbox))).awaitTermination()
     assert_rows(job.result().select("order_id"), [("O1",)] * 2)
-    assert_rows(job.verdicts.read().select("status"), [("loaded",), ("loaded",), ("malformed",)])
+    assert_rows(job.verdicts.read().select("status"), [("loaded",), ("malformed",)] * 2)
 
 
 def test_streamed_files_give_the_rows_of_a_batch_ingest(spark, small_shop):

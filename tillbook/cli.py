@@ -18,17 +18,21 @@ from tillbook.plans import bronze, full_run, gold, silver
 from tillbook.session import create_session
 from tillbook.storage.scratch import write_table
 from tillbook.storage.snapshots import SnapshotStore, run_id_of
-from tillbook.storage.sql_tables import CatalogTarget, JdbcTarget, SqlTarget
+from tillbook.storage.sql_tables import CatalogTarget, FolderTarget, JdbcTarget, SqlTarget
 from tillbook.streaming import kpis as live_kpis
-from tillbook.streaming import loading
+from tillbook.streaming import layers, loading
 from tillbook.streaming.arrivals import arriving_files, order_lines_in
 from tillbook.streaming.job import SalesJob
 
 Query = Callable[[SparkSession, str], DataFrame]
 
+# Where under the output folder the SQL tables are published, unless another target is named.
+PUBLISHED = "tables"
+
 STREAM_JOBS = {
     job.table_name: job
     for job in (
+        layers.FilesToGold,
         loading.FileIngest,
         loading.SilverOrders,
         loading.DistinctLines,
@@ -68,7 +72,9 @@ def _run_time(options: argparse.Namespace) -> datetime:
 def _sql_target(options: argparse.Namespace) -> SqlTarget:
     if options.jdbc:
         return JdbcTarget(**json.loads(options.jdbc.read_text(encoding="utf-8")))
-    return CatalogTarget(options.database)
+    if options.database:
+        return CatalogTarget(options.database)
+    return FolderTarget(f"{options.output}/{PUBLISHED}")
 
 
 def _stored_run(
@@ -111,8 +117,9 @@ def _bronze(spark: SparkSession, options: argparse.Namespace) -> dict[str, DataF
 
 
 def _silver(spark: SparkSession, options: argparse.Namespace) -> dict[str, DataFrame]:
-    """Clean, check and enrich a stored bronze snapshot."""
-    snapshot = silver.run_silver(*_stored_run(spark, options, bronze.LAYER))
+    """Clean, check and enrich a stored bronze snapshot, and publish it as SQL tables."""
+    run = _stored_run(spark, options, bronze.LAYER)
+    snapshot = silver.run_silver_step(*run, _sql_target(options)).snapshot
     return {name: snapshot.table(name) for name in ("checks", "statistics")}
 
 
@@ -124,8 +131,11 @@ def _gold(spark: SparkSession, options: argparse.Namespace) -> dict[str, DataFra
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> dict[str, DataFrame]:
-    """Run SQL over a run's silver_customers and silver_orders."""
-    tables = _stored_silver(spark, options)
+    """Run SQL over silver_customers and silver_orders: as published, or of a given run."""
+    if options.run_time:
+        tables = _stored_silver(spark, options)
+    else:
+        tables = silver.published_silver(spark, _sql_target(options))
     return {"result": run_sql(tables, options.statement, dict(options.param))}
 
 
@@ -135,9 +145,16 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> dict[str, DataF
     arguments = [spark, f"{options.output}/live/{options.table}"]
     if issubclass(job_type, SalesJob):
         arguments.append(_stored_silver(spark, options).silver_customers)
-    job = job_type(*arguments)
-    files = arriving_files(spark, options.orders)
-    stream = files if job_type is loading.FileIngest else order_lines_in(files)
+    job = job_type(*arguments, state_partitions=options.state_partitions)
+    stream = arriving_files(spark, options.orders)
+    if isinstance(job, layers.FilesToGold):
+        if not options.customers:
+            raise SystemExit(f"The table {options.table} needs --customers too")
+        stream = layers.both_feeds(arriving_files(spark, options.customers), stream)
+    elif isinstance(job, loading.FileIngest):
+        job.inbox = options.orders
+    else:
+        stream = order_lines_in(stream)
     job.start(stream, options.every).awaitTermination()
     return {options.table: job.result()} if job.table.exists() else {}
 
@@ -149,7 +166,7 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> dict[str, DataFr
 
 
 def _parser() -> argparse.ArgumentParser:
-    store, sources, metrics = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    store, sources, metrics, target = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     store.add_argument("--output", required=True, help="folder that holds the runs")
     store.add_argument("--run-time", type=datetime.fromisoformat, help="ISO time or id of the run")
     sources.add_argument("--customers", required=True, help="CSV file, folder or glob")
@@ -157,6 +174,8 @@ def _parser() -> argparse.ArgumentParser:
     sources.add_argument("--bulk", action="store_true", help="large files with a single layout")
     sources.add_argument("--splittable", action="store_true", help="bulk, and safe to cut up")
     metrics.add_argument("--kpis-only", action="store_true", help="leave out the further metrics")
+    target.add_argument("--database", help="keep the SQL tables in this database of the catalog")
+    target.add_argument("--jdbc", type=Path, help="JSON file with the url and options of a database")
 
     parser = argparse.ArgumentParser(prog="tillbook", description=__doc__)
     parser.add_argument("--rows", type=int, default=20, help="rows to show of each result")
@@ -168,18 +187,18 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(action=action)
         return added
 
-    run = command(_run, sources, store, metrics)
-    run.add_argument("--database", default="default", help="catalog database for the SQL tables")
-    run.add_argument("--jdbc", type=Path, help="JSON file with the url and options of a database")
+    command(_run, sources, store, metrics, target)
     command(_bronze, sources, store)
-    command(_silver, store)
+    command(_silver, store, target)
     command(_gold, store, metrics)
-    sql = command(_sql, store)
+    sql = command(_sql, store, target)
     sql.add_argument("statement")
     sql.add_argument("--param", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
     stream = command(_stream, store)
     stream.add_argument("table", choices=STREAM_JOBS)
     stream.add_argument("--orders", required=True, help="folder in which the XML files arrive")
+    stream.add_argument("--customers", help="for kpis: folder in which the CSV files arrive")
+    stream.add_argument("--state-partitions", type=int, help="tasks that share the state, for good")
     stream.add_argument("--every", help="go on at this interval, such as '5 minutes'")
     query = command(_query)
     query.add_argument("name", choices=sorted(named_queries()), metavar="name", help="%(choices)s")

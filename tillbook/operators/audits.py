@@ -7,7 +7,7 @@ from tillbook.functions.dates import utc_date, utc_month
 from tillbook.functions.numbers import or_zero
 from tillbook.functions.text import local_number
 from tillbook.operators.orders import order_headers
-from tillbook.operators.totals import COPIES, weighted_lines
+from tillbook.operators.totals import times_copies
 from tillbook.scaling.joins import skew_join, without_match
 from tillbook.schema import ORDER_FIELDS
 from tillbook.storage.scratch import checkpoint
@@ -109,18 +109,20 @@ def late_arrival_restatement(
     """
     time, loaded = F.col("order_date_time"), F.col("_ingestion_timestamp")
     is_late = utc_date(loaded) > F.date_add(F.last_day(utc_date(time)), days_to_close)
-    copies = F.col(COPIES)
-    revenue = F.col("total_amount") * copies
-    return (
-        weighted_lines(lines, customers)
-        .groupBy(utc_month(time).alias("month"))
-        .agg(
-            F.sum(copies).alias("line_count"),
-            or_zero(F.sum(F.when(is_late, copies))).alias("late_lines"),
-            or_zero(F.sum(F.when(~is_late, revenue))).alias("revenue_at_close"),
-            F.sum(revenue).alias("final_revenue"),
-            F.max(loaded).alias("last_loaded_at"),
-        )
+    measures = {
+        "line_count": F.count("*"),
+        "late_lines": F.count_if(is_late),
+        "revenue_at_close": or_zero(F.sum(F.when(~is_late, F.col("total_amount")))),
+        "final_revenue": F.sum("total_amount"),
+    }
+    per_number = lines.groupBy("mobile_number", utc_month(time).alias("month")).agg(
+        *(measure.alias(name) for name, measure in measures.items()),
+        F.max(loaded).alias("last_loaded_at"),
+    )
+    months = times_copies(per_number, customers, list(measures)).groupBy("month")
+    return months.agg(
+        *(F.sum(name).alias(name) for name in measures),
+        F.max("last_loaded_at").alias("last_loaded_at"),
     )
 
 

@@ -76,10 +76,11 @@ def export_order(raw_customers: DataFrame) -> list[str]:
     return ["_source_file", "_record_index"]
 
 
-def clean_customers(raw: DataFrame) -> DataFrame:
+def clean_customers(raw: DataFrame, keep_order: bool = False) -> DataFrame:
     """One standardized row per customer id: the first exported that has an id and a number.
 
-    Metadata columns are dropped; other extra columns are passed on.
+    Metadata columns are dropped, with `keep_order` all but `export_order`; other extra columns are
+    passed on.
     """
     order = export_order(raw)
     return (
@@ -88,7 +89,7 @@ def clean_customers(raw: DataFrame) -> DataFrame:
         .transform(drop_missing_keys, CUSTOMER_KEYS)
         .withColumns(standard_customer_fields())
         .transform(keep_first, "customer_id", order)
-        .drop(*order)
+        .drop(*(() if keep_order else order))
     )
 
 

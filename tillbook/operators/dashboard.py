@@ -13,7 +13,7 @@ TOP_BARS = 5
 
 def top_spenders_with_region(lines: DataFrame, customers: DataFrame) -> DataFrame:
     """The rows of the top-spender KPI, each with its customer's region."""
-    return kpis.name_numbers(kpis.top_numbers(kpis.recent_lines(lines), customers), customers)
+    return kpis.name_leaders(kpis.top_numbers(kpis.recent_lines(lines), customers), customers)
 
 
 def leading_customers(leaders: DataFrame, count: int = TOP_BARS) -> DataFrame:

@@ -49,6 +49,25 @@ def upsert_actions(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
+def changed_numbers(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The numbers whose customers differ in names or regions, with how many `_customers` they had."""
+    details = ("mobile_number", "customer_name", "region")
+    old, new = (
+        customers.select(*details, F.lit(is_old).alias("is_old"))
+        for customers, is_old in ((before, True), (after, False))
+    )
+    had, has = F.count_if("is_old"), F.count_if(~F.col("is_old"))
+    return (
+        old.union(new)
+        .groupBy(*details)
+        .agg(had.alias("had"), (had != has).alias("differs"))
+        .groupBy("mobile_number")
+        .agg(F.sum("had").alias("_customers"), F.bool_or("differs").alias("differs"))
+        .where("differs")
+        .drop("differs")
+    )
+
+
 def customer_history(customers: DataFrame, updates: DataFrame) -> DataFrame:
     """Every version of each customer, valid from `valid_from` up to `valid_to`; null is open.
 

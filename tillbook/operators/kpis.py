@@ -10,11 +10,13 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.dates import shifted, utc_month
+from tillbook.functions.dates import month_number, shifted, utc_date, utc_month
 from tillbook.functions.numbers import TOTAL, or_zero
-from tillbook.operators.totals import silver_totals, weighted_lines, weighted_sum
+from tillbook.operators.totals import silver_totals, times_copies
 from tillbook.scaling.joins import attach_all
-from tillbook.schema import CUSTOMER_FIELDS
+from tillbook.scaling.windows import over_slices, running_sum, slice_groups
+from tillbook.schema import CUSTOMER_FIELDS, ORDER_MONTH
+from tillbook.storage.scratch import checkpoint
 
 # The top-spender list: length of its window, and how many it names.
 RECENT_DAYS = 30
@@ -71,17 +73,37 @@ def repeat_customers(lines: DataFrame, customers: DataFrame) -> DataFrame:
 
 def monthly_trends(lines: DataFrame, customers: DataFrame) -> DataFrame:
     """Distinct orders and revenue per UTC month, oldest first."""
+    if "region" not in lines.columns:
+        return weighted_months(orders_and_spend(lines), customers).orderBy("month")
     return (
-        weighted_lines(lines, customers)
-        .groupBy(utc_month(F.col("order_date_time")).alias("month"))
+        lines.groupBy(utc_month(F.col("order_date_time")).alias("month"))
         .agg(
             F.count_distinct("order_id").alias("total_orders"),
-            weighted_sum("total_amount").alias("total_revenue"),
+            F.sum("total_amount").alias("total_revenue"),
         )
         .orderBy("month")
     )
 
 
+def orders_and_spend(lines: DataFrame) -> DataFrame:
+    """From one scan of cleaned lines, per month: a row for each order, and each number's `spend`."""
+    by_order, by_number = ["month", "order_id"], ["month", "mobile_number"]
+    return (
+        lines.withColumn("month", utc_month(F.col("order_date_time")))
+        .groupingSets([by_order, by_number], *by_number, "order_id")
+        .agg(F.when(F.grouping("order_id") == 1, F.sum("total_amount")).alias("spend"))
+    )
+
+
+def weighted_months(summary: DataFrame, customers: DataFrame) -> DataFrame:
+    """The monthly KPI from `orders_and_spend`, with spend counted once per customer of its number."""
+    per_number = summary.groupBy("month", "mobile_number").agg(
+        F.count("order_id").alias("orders"), F.sum("spend").alias("spend")
+    )
+    months = times_copies(per_number, customers, ["spend"]).groupBy("month")
+    return months.agg(F.sum("orders").alias("total_orders"), F.sum("spend").alias("total_revenue"))
+
+
 def regional_revenue(lines: DataFrame, customers: DataFrame) -> DataFrame:
     """Revenue per customer region, highest first. Lines without a customer drop out."""
     return (
@@ -93,14 +115,22 @@ def regional_revenue(lines: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def recent_lines(lines: DataFrame, days: int = RECENT_DAYS, end: Column | None = None) -> DataFrame:
-    """The lines from exactly `days` before `end` on. By default the end is the latest order."""
-    back = -timedelta(days=days)
-    if end is None:
+    """The lines from exactly `days` before `end` on. By default the end is the latest order.
+
+    Of lines that are stored by month, only the months of that span are read.
+    """
+    time, back = F.col("order_date_time"), -timedelta(days=days)
+    if not set(ORDER_MONTH) <= set(lines.columns):
         # The shift is part of the subquery, as only a bare subquery is pushed into the scan.
-        start = lines.agg(shifted(F.max("order_date_time"), back)).scalar()
-    else:
-        start = shifted(end, back)
-    return lines.where(F.col("order_date_time") >= start)
+        start = lines.agg(shifted(F.max(time), back)).scalar() if end is None else shifted(end, back)
+        return lines.where(time >= start)
+    month = F.col("order_year") * 12 + F.col("order_month") - 1
+    if end is None:
+        newest = lines.where(month == lines.agg(F.max(month)).scalar())
+        latest = newest.agg(F.unix_micros(F.max(time))).first()[0]
+        end = F.timestamp_micros(F.lit(latest).cast("long"))
+    start = shifted(end, back)
+    return lines.where((time >= start) & (month >= month_number(utc_date(start))))
 
 
 def spend_per_number(lines: DataFrame, customers: DataFrame) -> DataFrame:
@@ -120,9 +150,23 @@ def by_spend(leaders: DataFrame) -> DataFrame:
     return leaders.orderBy(F.desc("recent_spend"), F.asc_nulls_last("customer_name"))
 
 
+def with_positions(spenders: DataFrame) -> DataFrame:
+    """Any number of named spenders in the order of `by_spend`, then of number and region, numbered."""
+    order = [F.desc("recent_spend"), F.asc_nulls_last("customer_name"), "mobile_number", "region"]
+    numbered = over_slices(slice_groups(spenders, [], order), [], position=running_sum(F.lit(1)))
+    return numbered.select("position", *spenders.columns).orderBy("position")
+
+
+def name_leaders(leaders: DataFrame, customers: DataFrame) -> DataFrame:
+    """`name_numbers` for the few rows of `top_numbers`, whose broadcast picks out their customers."""
+    leaders = checkpoint(leaders)
+    theirs = customers.join(F.broadcast(leaders), "mobile_number", "left_semi")
+    return name_numbers(leaders, checkpoint(theirs.select(*CUSTOMER_FIELDS)))
+
+
 def top_spenders(lines: DataFrame, customers: DataFrame, count: int = TOP_COUNT) -> DataFrame:
     """The customers behind `top_numbers`. Shared numbers can make these more than `count`."""
-    leaders = name_numbers(top_numbers(lines, customers, count), customers)
+    leaders = name_leaders(top_numbers(lines, customers, count), customers)
     return by_spend(leaders.select("customer_name", "recent_spend"))
 
 

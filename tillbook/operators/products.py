@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.numbers import ratio
-from tillbook.operators.totals import COPIES, weighted_lines, weighted_sum
+from tillbook.operators.totals import silver_sums, weighted_lines, weighted_sum
 from tillbook.scaling.windows import group_sum, over_slices, running_sum, slice_groups
 
 # A product is in a class while those ranked above it make up less than this percentage.
@@ -17,18 +17,17 @@ def product_analysis(lines: DataFrame, customers: DataFrame) -> DataFrame:
 
     Lines without a product id form a group too, so that the revenue adds up to the total.
     """
-    return (
-        weighted_lines(lines, customers)
-        .groupBy("sku_id")
-        .agg(
-            F.sum(COPIES).alias("orders_count"),
-            weighted_sum("sku_count").alias("total_units_sold"),
-            weighted_sum("total_amount").alias("total_revenue"),
-        )
-        .withColumn(
-            "avg_revenue_per_unit", ratio(F.col("total_revenue"), F.col("total_units_sold"))
-        )
-        .orderBy(F.desc("total_revenue"), "sku_id")
+    totals = silver_sums(
+        lines,
+        customers,
+        ["sku_id"],
+        orders_count=F.count("*"),
+        total_units_sold=F.sum("sku_count"),
+        total_revenue=F.sum("total_amount"),
+    )
+    per_unit = ratio(F.col("total_revenue"), F.col("total_units_sold"))
+    return totals.withColumn("avg_revenue_per_unit", per_unit).orderBy(
+        F.desc("total_revenue"), "sku_id"
     )
 
 

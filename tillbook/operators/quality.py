@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from datetime import datetime
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import instant
@@ -118,6 +118,23 @@ def check_datasets(customers: DataFrame, lines: DataFrame, run_time: datetime) -
     )
 
 
+def describe_issues(results: DataFrame) -> DataFrame:
+    """Add to `check_datasets` the count of valid numbers, each issue in words, and the verdict."""
+    name, violations = F.col("check_name"), F.col("violation_count")
+    failed, field = F.col("status") == FAIL, F.regexp_extract(name, "(.*)_completeness$", 1)
+    issue = F.when(field != "", F.format_string("%s has %d null values", field, violations)).when(
+        name == "customer_id_uniqueness", F.format_string("Found %d duplicate customer IDs", violations)
+    )
+    any_failed = F.bool_or(failed).over(Window.partitionBy("dataset"))
+    return results.withColumns(
+        {
+            "valid_count": F.when(name == "mobile_format", F.col("total_records") - violations),
+            "issue": F.when(failed, issue),
+            "dataset_status": F.when(any_failed, FAIL).otherwise(PASS),
+        }
+    )
+
+
 def summarize_checks(results: DataFrame) -> DataFrame:
     """One row per dataset of `check_datasets`, with its status and that of all datasets.
 

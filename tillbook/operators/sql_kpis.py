@@ -54,7 +54,7 @@ TOP_CUSTOMERS = """
 WITH buyers AS (
     SELECT mobile_number, sum(total_amount) AS recent_spend
     FROM silver_orders
-    WHERE order_date_time >= :window_start
+    WHERE order_date_time >= :window_start AND order_year * 100 + order_month >= :first_month
     GROUP BY mobile_number
 )
 SELECT customer_name, recent_spend
@@ -118,8 +118,9 @@ def top_customers(
     tables: SilverTables, run_time: datetime, days: int = RECENT_DAYS, count: int = TOP_COUNT
 ) -> DataFrame:
     """The customer records that spent most in the days before the run; ties go to the lower id."""
-    window_start = as_utc(run_time) - timedelta(days=days)
-    return run_sql(tables, TOP_CUSTOMERS, {"window_start": window_start, "top_count": count})
+    start = as_utc(run_time) - timedelta(days=days)
+    window = {"window_start": start, "first_month": start.year * 100 + start.month}
+    return run_sql(tables, TOP_CUSTOMERS, {**window, "top_count": count})
 
 
 def all_kpis(tables: SilverTables, run_time: datetime) -> Kpis:

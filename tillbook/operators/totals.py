@@ -38,6 +38,21 @@ def weighted_sum(measure: str) -> Column:
     return F.sum(F.col(measure) * F.col(COPIES))
 
 
+def silver_sums(
+    lines: DataFrame, customers: DataFrame, keys: Sequence[str], **measures: Column
+) -> DataFrame:
+    """Counts and sums, given as aggregates, over the silver rows per key.
+
+    Cleaned lines are summed per mobile number and key before they meet the customers.
+    """
+    aggregates = [measure.alias(name) for name, measure in measures.items()]
+    if "region" in lines.columns:
+        return lines.groupBy(*keys).agg(*aggregates)
+    per_number = lines.groupBy("mobile_number", *keys).agg(*aggregates)
+    weighted = times_copies(per_number, customers, list(measures))
+    return weighted.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in measures))
+
+
 def silver_totals(lines: DataFrame, customers: DataFrame, *keys: str) -> DataFrame:
     """`line_count`, `revenue`, `first_order` and `last_order` of the silver rows per key.
 

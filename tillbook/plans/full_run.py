@@ -8,9 +8,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions.numbers import as_doubles
 from tillbook.operators import reconciliation, sql_kpis
 from tillbook.operators.kpis import Kpis, row_count
+from tillbook.operators.sql_kpis import SilverTables
 from tillbook.plans import bronze, gold, silver
 from tillbook.scaling.joins import union_all
 from tillbook.storage.snapshots import Snapshot, SnapshotStore, TableListener, run_id_of
@@ -83,15 +83,26 @@ def run_all(
 
     A run is known by its output folder and run time. Its complete layers are kept, so the sources
     are not read again once bronze is stored, and starting a finished run changes nothing. A layer
-    that fails ends the run with `LayerFailed`.
+    that fails ends the run with `LayerFailed`. Silver is published as soon as it is stored. If that
+    fails, gold is built all the same, and the cross-check tries again.
     """
     store = SnapshotStore(spark, output_folder, on_table_written)
     run_id = run_id_of(run_time)
+    published: SilverTables | None = None
+
+    def build_silver() -> Snapshot:
+        nonlocal published
+        snapshot, published = silver.run_silver_step(store, run_time, sql_target)
+        return snapshot
+
+    def published_tables() -> SilverTables:
+        return published or silver.publish_silver(layers[silver.LAYER], sql_target)
+
     builders: dict[str, Callable[[], Snapshot]] = {
         bronze.LAYER: lambda: bronze.run_bronze(store, sources, run_time),
-        silver.LAYER: lambda: silver.run_silver(store, run_time),
+        silver.LAYER: build_silver,
         gold.LAYER: lambda: gold.run_gold(store, run_time, further_metrics),
-        CROSS_CHECK: lambda: run_cross_check(store, run_time, sql_target),
+        CROSS_CHECK: lambda: run_cross_check(store, run_time, published_tables()),
     }
     layers = _reusable_layers(store, run_id, builders, further_metrics)
     reused = frozenset(layers)
@@ -123,16 +134,13 @@ def _reusable_layers(
     return layers
 
 
-def run_cross_check(
-    store: SnapshotStore, run_time: datetime, sql_target: SqlTarget = CatalogTarget()
-) -> Snapshot:
-    """Publish a run's silver tables, run the SQL KPIs on them and compare those with gold."""
+def run_cross_check(store: SnapshotStore, run_time: datetime, published: SilverTables) -> Snapshot:
+    """Run the SQL KPIs on a run's published silver tables and compare them with its gold."""
     run_id = run_id_of(run_time)
     draft = store.begin(CROSS_CHECK, run_time)
-    published = silver.publish_silver(store.load(silver.LAYER, run_id), sql_target)
     in_gold = gold.stored_kpis(store.load(gold.LAYER, run_id))
     suite = reconciliation.stack_kpis(sql_kpis.all_kpis(published, run_time))
-    stored = draft.write("sql_kpis", as_doubles(suite))
+    stored = draft.write("sql_kpis", suite)
     in_sql = Kpis(*(stored.where(F.col("kpi") == kpi) for kpi in Kpis._fields))
     draft.write("row_counts", reconciliation.compare_row_counts(in_gold, in_sql))
     return draft.commit()

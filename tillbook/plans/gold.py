@@ -1,4 +1,7 @@
-"""The gold layer: KPI and metric tables, the business reports and a manifest."""
+"""The gold layer: KPI and metric tables, the business reports and a manifest.
+
+Money is stored as exact decimals, so that reports and control totals are right to the last digit.
+"""
 
 from collections.abc import Callable
 from datetime import datetime
@@ -7,7 +10,6 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.numbers import as_doubles
 from tillbook.operators import kpis, products, reconciliation, reports, segments, trends
 from tillbook.operators.kpis import Kpis
 from tillbook.plans import silver
@@ -56,7 +58,7 @@ def run_gold(
     draft = store.begin(LAYER, run_time)
 
     def write_metric(name: str, metric: Metric) -> None:
-        draft.write(name, as_doubles(metric(lines, customers)))
+        draft.write(name, metric(lines, customers))
 
     metrics = {**(FURTHER_METRICS if further_metrics else {}), **own_metrics}
     metric_jobs = [partial(write_metric, name, metric) for name, metric in metrics.items()]
@@ -74,7 +76,7 @@ def run_gold(
 def _write_kpis(draft: SnapshotDraft, lines: DataFrame, customers: DataFrame) -> None:
     """Store the KPIs, then write the reports from the stored tables."""
     tables = kpis.all_kpis(lines, customers)._asdict()
-    writes = (partial(draft.write, name, as_doubles(rows)) for name, rows in tables.items())
+    writes = (partial(draft.write, name, rows) for name, rows in tables.items())
     stored = Kpis(*run_together(draft.spark, *writes))
     run_together(
         draft.spark,
@@ -83,7 +85,7 @@ def _write_kpis(draft: SnapshotDraft, lines: DataFrame, customers: DataFrame) ->
 
 
 def _write_seasons(draft: SnapshotDraft, lines: DataFrame, customers: DataFrame) -> None:
-    seasons = checkpoint(as_doubles(trends.seasonal_trends(lines, customers)))
+    seasons = checkpoint(trends.seasonal_trends(lines, customers))
     for dimension, name in SEASONAL_TABLES.items():
         draft.write(name, seasons.where(F.col("dimension") == dimension))
 

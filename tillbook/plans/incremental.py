@@ -5,11 +5,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions.dates import utc_month
-from tillbook.operators import cleaning, enrichment, history
-from tillbook.operators.totals import weighted_lines, weighted_sum
+from tillbook.operators import cleaning, enrichment, history, kpis
+from tillbook.plans.orders_table import SilverOrdersTable
 from tillbook.schema import CUSTOMER_FIELDS
-from tillbook.storage.batch_tables import BATCH, BatchTable, KeyedTable
+from tillbook.storage.batch_tables import BatchTable, KeyedTable
+from tillbook.storage.scratch import materialize
 
 
 def append_orders(
@@ -23,30 +23,31 @@ def append_orders(
 class MonthlyTrendsTable:
     """The monthly KPI, refreshed for just the months that a load touches.
 
-    Distinct orders cannot be added up across loads, so each order's revenue is kept beside the
-    KPI, partitioned by month. A refresh reads only the partitions of the touched months.
+    Distinct orders cannot be added up across loads, so each load's order ids and revenue are kept
+    beside the KPI, in parts by month. A refresh reads only the parts of the touched months.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._orders = BatchTable(spark, f"{folder}/orders", partition_by=["month"])
+        self._orders = BatchTable(spark, f"{folder}/orders", part=F.col("month"))
         self._months = KeyedTable(spark, f"{folder}/monthly_trends", ["month"])
 
     def refresh(self, batch_id: int, lines: DataFrame, customers: DataFrame) -> None:
         """Merge newly loaded lines, however old their order times, into the stored KPI."""
         if self._months.is_loaded(batch_id):
             return
-        new_orders = (
-            weighted_lines(lines, customers)
-            .groupBy(utc_month(F.col("order_date_time")).alias("month"), "order_id")
-            .agg(weighted_sum("total_amount").alias("revenue"))
-        )
-        self._orders.append(batch_id, new_orders)
-        stored = self._orders.read_with_batch_ids()
-        touched = stored.where(F.col(BATCH) == batch_id).select("month").distinct().collect()
-        months = stored.where(F.col("month").isin([row.month for row in touched])).groupBy("month")
-        totals = months.agg(
-            F.count_distinct("order_id").alias("total_orders"),
-            F.sum("revenue").alias("total_revenue"),
+        summary = materialize(kpis.orders_and_spend(lines), "orders_and_spend")
+        orders = summary.select("month", "order_id").dropna()
+        revenue = kpis.weighted_months(summary.where(F.col("order_id").isNull()), customers)
+        load = orders.unionByName(revenue.drop("total_orders"), allowMissingColumns=True)
+        self._orders.append(batch_id, load)
+        touched = {month for (month,) in summary.select("month").distinct().collect()}
+        totals = (
+            self._orders.read(touched.__contains__)
+            .groupBy("month")
+            .agg(
+                F.count_distinct("order_id").alias("total_orders"),
+                F.sum("total_revenue").alias("total_revenue"),
+            )
         )
         self._months.upsert(batch_id, totals)
 
@@ -98,3 +99,20 @@ class CustomerTable:
     def changes_since(self, batch_id: int) -> DataFrame:
         """The customers, with the `action` that the given load and later ones took on each."""
         return history.upsert_actions(self.table.read(before=batch_id), self.read())
+
+
+def apply_customer_updates(
+    customers: CustomerTable, orders: SilverOrdersTable, batch_id: int, raw_updates: DataFrame
+) -> DataFrame:
+    """Merge updates into the customers and correct their stored lines; returns the changed numbers.
+
+    The batch id must be higher than any that either table has seen. After a failure, call again
+    with the same one.
+    """
+    customers.merge(batch_id, raw_updates)
+    before, after = (
+        materialize(rows.withColumns(enrichment.customer_features()), "customers")
+        for rows in (customers.table.read(before=batch_id), customers.read())
+    )
+    orders.restate(batch_id, before, after)
+    return history.changed_numbers(before, after).select("mobile_number")

@@ -12,12 +12,19 @@ from tillbook.scaling.joins import union_all
 from tillbook.storage.snapshots import Snapshot, SnapshotStore
 
 
+def bronze_as_of(
+    store: SnapshotStore, raw_customers: DataFrame, raw_lines: DataFrame, run_time: datetime
+) -> Snapshot:
+    """Store the raw rows that had been loaded by the run time as its bronze layer."""
+    loaded = F.col("_ingestion_timestamp") <= instant(run_time)
+    return bronze.store_bronze(store, raw_customers.where(loaded), raw_lines.where(loaded), run_time)
+
+
 def run_as_of(
     store: SnapshotStore, raw_customers: DataFrame, raw_lines: DataFrame, run_time: datetime
 ) -> Snapshot:
     """Store bronze and silver from the raw rows that had been loaded by the run time."""
-    loaded = F.col("_ingestion_timestamp") <= instant(run_time)
-    raw = bronze.store_bronze(store, raw_customers.where(loaded), raw_lines.where(loaded), run_time)
+    raw = bronze_as_of(store, raw_customers, raw_lines, run_time)
     return silver.build_silver(
         store, raw.table("customers"), raw.table("orders"), run_time, validate=False
     )
@@ -34,9 +41,9 @@ def monthly_figures_by_run(store: SnapshotStore, run_ids: Sequence[str]) -> Data
     return monthly_figures(lines, "run_id")
 
 
-def monthly_figures(silver_orders: DataFrame, origin: str) -> DataFrame:
-    """Lines, distinct orders and revenue per month and value of the column `origin`."""
-    return silver_orders.groupBy(origin, month_key(F.col("order_date")).alias("month")).agg(
+def monthly_figures(silver_orders: DataFrame, *origin: str) -> DataFrame:
+    """Lines, distinct orders and revenue per month and value of any `origin` columns."""
+    return silver_orders.groupBy(*origin, month_key(F.col("order_date")).alias("month")).agg(
         F.count("*").alias("line_count"),
         F.count_distinct("order_id").alias("total_orders"),
         F.sum("total_amount").alias("total_revenue"),

@@ -1,9 +1,12 @@
 """The silver layer: cleaned, validated and enriched customers and order lines."""
 
+import logging
 import threading
 from datetime import datetime
+from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.operators import cleaning, enrichment, quality
@@ -11,7 +14,9 @@ from tillbook.operators.columns import spread_extra_fields
 from tillbook.operators.kpis import row_count
 from tillbook.operators.sql_kpis import SilverTables
 from tillbook.plans import bronze
+from tillbook.schema import ORDER_MONTH
 from tillbook.session import run_together
+from tillbook.storage.scratch import materialize
 from tillbook.storage.snapshots import Snapshot, SnapshotDraft, SnapshotStore, run_id_of
 from tillbook.storage.sql_tables import CatalogTarget, SqlTarget
 
@@ -21,6 +26,30 @@ DATASETS = ("customers", "orders")
 # Runs in other threads must not replace the tables before a run has read its own back.
 _publishing = threading.Lock()
 
+log = logging.getLogger(__name__)
+
+
+class SilverStep(NamedTuple):
+    """A stored silver snapshot, and the SQL tables that it became, if it did."""
+
+    snapshot: Snapshot
+    published: SilverTables | None = None
+
+
+def run_silver_step(
+    store: SnapshotStore, run_time: datetime, target: SqlTarget | None = None
+) -> SilverStep:
+    """Run silver on its own and then publish it, if there is a target.
+
+    The snapshot is what later layers read, so a failed publication is logged and ends nothing.
+    """
+    snapshot = run_silver(store, run_time)
+    try:
+        return SilverStep(snapshot, target and publish_silver(snapshot, target))
+    except Exception:
+        log.exception("Run %s: silver is stored but was not published", run_id_of(run_time))
+        return SilverStep(snapshot)
+
 
 def run_silver(store: SnapshotStore, run_time: datetime) -> Snapshot:
     """Build a run's silver snapshot from its stored bronze snapshot."""
@@ -41,15 +70,18 @@ def build_silver(
     `statistics`, a summary per dataset. Failed checks remove no rows and do not stop the run.
     """
     draft = store.begin(LAYER, run_time)
-    derived = [*enrichment.line_features(), *enrichment.CUSTOMER_CONTEXT]
-    lines = cleaning.clean_orders(spread_extra_fields(raw_lines, derived), run_time)
-    customers = cleaning.clean_customers(
-        spread_extra_fields(raw_customers, enrichment.customer_features())
-    )
+    lines = cleaning.clean_orders(spread_lines(raw_lines), run_time)
+    customers = cleaning.clean_customers(spread_customers(raw_customers))
     if not validate:
         _write_enriched(draft, customers, lines)
         return draft.commit()
 
+    # Both the checks and the enrichment read the cleaned rows, and parsing costs more than storing.
+    lines, customers = run_together(
+        store.spark,
+        partial(materialize, lines, "cleaned_lines"),
+        partial(materialize, customers, "cleaned_customers"),
+    )
     checks, stored = run_together(
         store.spark,
         lambda: draft.write("checks", quality.check_datasets(customers, lines, run_time)),
@@ -62,10 +94,20 @@ def build_silver(
     return draft.commit()
 
 
+def spread_lines(raw: DataFrame) -> DataFrame:
+    """Bronze lines with their extra fields as columns, under names that silver does not need."""
+    return spread_extra_fields(raw, [*enrichment.line_features(), *enrichment.CUSTOMER_CONTEXT])
+
+
+def spread_customers(raw: DataFrame) -> DataFrame:
+    """Bronze customers with their extra fields as columns, under names that silver does not need."""
+    return spread_extra_fields(raw, enrichment.customer_features())
+
+
 def _write_enriched(draft: SnapshotDraft, customers: DataFrame, lines: DataFrame) -> SilverTables:
     stored = draft.write("customers", enrichment.enrich_customers(customers, draft.run_time))
-    orders = draft.write("orders", enrichment.enrich_orders(lines, stored, draft.run_time))
-    return SilverTables(stored, orders)
+    orders = enrichment.enrich_orders(lines, stored, draft.run_time)
+    return SilverTables(stored, draft.write("orders", orders, ORDER_MONTH))
 
 
 def _sizes(dataset: str, raw: DataFrame, cleaned: DataFrame, stored: DataFrame) -> DataFrame:
@@ -101,5 +143,10 @@ def publish_silver(silver: Snapshot, target: SqlTarget = CatalogTarget()) -> Sil
     """Replace the SQL tables `silver_customers` and `silver_orders`; return them as read back."""
     with _publishing:
         for dataset in DATASETS:
-            target.replace(silver.spark, f"{LAYER}_{dataset}", silver.path(dataset))
-        return SilverTables(*(target.read(silver.spark, name) for name in SilverTables._fields))
+            target.replace(silver.spark, f"{LAYER}_{dataset}", silver.stored(dataset))
+        return published_silver(silver.spark, target)
+
+
+def published_silver(spark: SparkSession, target: SqlTarget) -> SilverTables:
+    """The two SQL tables as a target holds them now."""
+    return SilverTables(*(target.read(spark, name) for name in SilverTables._fields))

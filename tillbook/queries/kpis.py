@@ -12,6 +12,7 @@ from tillbook.operators.sql_kpis import SilverTables, run_sql
 from tillbook.plans.silver import publish_silver
 from tillbook.queries.shop import RUN_TIME, Shop
 from tillbook.scaling.joins import union_all
+from tillbook.schema import ORDER_MONTH
 from tillbook.storage.scratch import materialize
 
 # Regions and periods to ask about. The last region shows that a parameter is only ever a value.
@@ -42,8 +43,7 @@ def regional_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_customers_30d(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers of the ten top-spending numbers in the 30 days up to the latest order."""
-    shop = Shop(spark, data_dir)
-    return as_doubles(kpis.top_customers(shop.lines, shop.customers))
+    return as_doubles(kpis.top_customers(*Shop(spark, data_dir).stored_sales()))
 
 
 def executive_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,8 +63,8 @@ def dashboard_panels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_region_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """The regions that the top spenders come from, as counts and percentages."""
-    shop = Shop(spark, data_dir)
-    return dashboard.region_shares(dashboard.top_spenders_with_region(shop.lines, shop.customers))
+    sales = Shop(spark, data_dir).stored_sales()
+    return dashboard.region_shares(dashboard.top_spenders_with_region(*sales))
 
 
 def sql_repeat_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,8 +97,8 @@ def _narrow_silver(shop: Shop) -> SilverTables:
     """Both silver tables, stored with just the order columns that the KPIs read."""
     customers = materialize(shop.silver_customers, "silver_customers")
     lines = enrichment.enrich_orders(shop.lines, customers, RUN_TIME)
-    narrow = lines.select(*kpis.KPI_INPUTS, "order_year", "order_month", "region")
-    return SilverTables(customers, materialize(narrow, "silver_orders"))
+    narrow = lines.select(*kpis.KPI_INPUTS, *ORDER_MONTH, "region")
+    return SilverTables(customers, materialize(narrow, "silver_orders", ORDER_MONTH))
 
 
 def sql_parameter_query(spark: SparkSession, data_dir: str) -> DataFrame:

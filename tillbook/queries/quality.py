@@ -32,6 +32,19 @@ def raw_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.check_datasets(shop.raw_customers, lines, RUN_TIME)
 
 
+def validation_issue_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All checks before and after cleaning, with their issues in words and each dataset's verdict."""
+    shop = Shop(spark, data_dir)
+    stages = {
+        "raw": raw_quality_checks(spark, data_dir),
+        "cleaned": quality.check_datasets(shop.customers, shop.lines, RUN_TIME),
+    }
+    return union_all(
+        quality.describe_issues(checks).select(F.lit(stage).alias("stage"), "*")
+        for stage, checks in stages.items()
+    )
+
+
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, blanks, padding, distinct values and the commonest value of every raw column."""
     shop = Shop(spark, data_dir)

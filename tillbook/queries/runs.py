@@ -8,14 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import instant, utc_date
-from tillbook.functions.numbers import as_doubles
-from tillbook.operators import cleaning, kpis, profiling, reports
+from tillbook.functions.numbers import as_doubles, or_zero
+from tillbook.operators import cleaning, enrichment, kpis, profiling, reports
 from tillbook.operators.kpis import Kpis
 from tillbook.plans import full_run, gold, incremental, run_history, silver
+from tillbook.plans.orders_table import SilverOrdersTable
 from tillbook.queries.shop import RUN_TIME, Shop
+from tillbook.scaling.joins import skew_join, union_all
 from tillbook.session import run_together
 from tillbook.storage.batch_tables import BATCH, BatchTable
 from tillbook.storage.scratch import checkpoint, materialize, new_folder
+from tillbook.storage.sql_tables import FolderTarget
 
 PAST_RUN_TIMES = (datetime(2025, 11, 1, tzinfo=UTC), datetime(2025, 12, 1, tzinfo=UTC))
 REFRESH_FROM = datetime(2025, 11, 15, tzinfo=UTC)
@@ -34,6 +37,40 @@ def silver_table_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.column_totals(published._asdict())
 
 
+def silver_publish_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A publication drill: a run, a later one whose publication fails, and that one again.
+
+    Per attempt and table, the rows of its snapshot and what a new SQL reader then finds.
+    """
+
+    def fail() -> None:
+        raise OSError("The drill interrupts this publication")
+
+    shop = Shop(spark, data_dir)
+    store, folder, earlier = shop.new_store(), new_folder(spark, "tables"), PAST_RUN_TIMES[-1]
+    ingest = partial(run_history.bronze_as_of, store, shop.raw_customers, shop.raw_lines)
+    run_together(spark, partial(ingest, earlier), partial(ingest, RUN_TIME))
+    attempts, findings = [(earlier, None), (RUN_TIME, fail), (RUN_TIME, None)], []
+    for attempt, (run_time, approve) in enumerate(attempts, start=1):
+        step = silver.run_silver_step(store, run_time, FolderTarget(folder, approve))
+        visible = silver.published_silver(spark, FolderTarget(folder))
+        revenues = F.lit(None), or_zero(F.sum("total_amount"))
+        findings += (
+            rows.agg(
+                F.lit(attempt).alias("attempt"),
+                F.lit(name).alias("table_name"),
+                F.lit(step.published is not None).alias("published"),
+                F.lit(step.snapshot.table(dataset).count()).cast("long").alias("snapshot_rows"),
+                F.count("*").alias("sql_rows"),
+                revenue.cast("double").alias("sql_revenue"),
+            )
+            for dataset, name, rows, revenue in zip(
+                silver.DATASETS, visible._fields, visible, revenues
+            )
+        )
+    return union_all(findings)
+
+
 def gold_layer_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the gold layer on stored silver; per table, its row count and control total."""
     shop = Shop(spark, data_dir)
@@ -106,6 +143,44 @@ def orders_incremental_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(run_history.monthly_figures(stored, "batch_year"))
 
 
+def silver_orders_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry the customer updates into stored silver; its lines per number, name and region."""
+    shop = Shop(spark, data_dir)
+    register = materialize(shop.silver_customers, "silver_customers")
+    customers = incremental.CustomerTable(spark, new_folder(spark, "customers"))
+    orders = SilverOrdersTable(spark, new_folder(spark, "silver_orders"))
+    customers.start_from(register)
+    orders.append(0, enrichment.enrich_orders(shop.lines, register, RUN_TIME))
+    updates = shop.table("customer_updates")
+    changed = incremental.apply_customer_updates(customers, orders, 1, updates)
+    totals = (
+        orders.read()
+        .groupBy("mobile_number", "customer_name", "region")
+        .agg(F.count("*").alias("line_count"), F.sum("total_amount").alias("revenue"))
+    )
+    marked = skew_join(totals, changed.withColumn("restated", F.lit(True)), "mobile_number", "left")
+    return as_doubles(marked.fillna(False, ["restated"]))
+
+
+def silver_orders_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store silver in files per load day and compact it; per month, its figures and files."""
+    shop = Shop(spark, data_dir)
+    customers = materialize(shop.silver_customers, "silver_customers")
+    orders = enrichment.enrich_orders(shop.lines_with_load_time, customers, RUN_TIME)
+    dated = orders.withColumn("_ingestion_timestamp", utc_date(F.col("_ingestion_timestamp")))
+    table = SilverOrdersTable(spark, new_folder(spark, "silver_orders"))
+    table.append(0, dated, load_date="_ingestion_timestamp")
+    loads = table.files().groupBy("month").agg(F.count_distinct("part").alias("load_days"))
+    table.compact()
+    files = (
+        table.files()
+        .groupBy("month")
+        .agg(F.count("*").alias("file_count"), F.sum("file_bytes").alias("total_bytes"))
+    )
+    figures = run_history.monthly_figures(table.read())
+    return as_doubles(loads.join(figures, "month").join(files, "month"))
+
+
 def monthly_trends_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the monthly KPI, merge the later loads into it, and show what changed."""
     shop = Shop(spark, data_dir)

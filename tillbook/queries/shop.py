@@ -10,6 +10,7 @@ from tillbook.operators import cleaning, enrichment, history, kpis, orders
 from tillbook.operators.sql_kpis import SilverTables
 from tillbook.plans import silver
 from tillbook.plans.bronze import Deliveries
+from tillbook.schema import ORDER_MONTH
 from tillbook.session import run_together
 from tillbook.sources.tables import read_table
 from tillbook.storage.scratch import materialize, new_folder
@@ -82,12 +83,13 @@ class Shop:
         return SilverTables(self.silver_customers, lines)
 
     def stored_sales(self) -> tuple[DataFrame, DataFrame]:
-        """Cleaned lines and customers, stored for a query that computes several KPIs."""
-        lines, customers = self.lines.select(*kpis.KPI_INPUTS), self.customers
+        """Cleaned lines and customers, stored for a query that reads them more than once."""
+        months = {name: enrichment.calendar_features()[name] for name in ORDER_MONTH}
+        lines, customers = self.lines.select(*kpis.KPI_INPUTS).withColumns(months), self.customers
         return tuple(
             run_together(
                 self.spark,
-                lambda: materialize(lines, "lines"),
+                lambda: materialize(lines, "lines", ORDER_MONTH),
                 lambda: materialize(customers, "customers"),
             )
         )

@@ -19,6 +19,7 @@ from tillbook.operators import (
     trends,
 )
 from tillbook.queries.shop import RUN_TIME, Shop
+from tillbook.scaling.joins import union_all
 from tillbook.schema import CUSTOMER_FIELDS, ORDER_FIELDS
 
 
@@ -201,8 +202,12 @@ def _check_lines(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
 
 
 def check_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nulls in each field of the raw customers."""
-    return _check_customers(spark, data_dir, *(f"{name}_completeness" for name in CUSTOMER_FIELDS))
+    """Nulls in each field of the raw customers, and in the mandatory fields of the raw lines."""
+    names = [f"{name}_completeness" for name in (*CUSTOMER_FIELDS, *ORDER_FIELDS)]
+    return union_all(
+        run(spark, data_dir, *names).select(F.lit(dataset).alias("dataset"), "*")
+        for dataset, run in (("customers", _check_customers), ("orders", _check_lines))
+    )
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -259,19 +264,19 @@ def seasonal_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sort_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All spenders of the top-spender list's window, not just ten, in the order of that list."""
-    shop = Shop(spark, data_dir)
-    spend = kpis.spend_per_number(kpis.recent_lines(shop.lines), shop.customers)
-    return as_doubles(kpis.by_spend(kpis.name_numbers(spend, shop.customers)))
+    """All spenders of the top-spender list's window, not just ten, with their `position` from 1."""
+    lines, customers = Shop(spark, data_dir).stored_sales()
+    spend = kpis.spend_per_number(kpis.recent_lines(lines), customers)
+    return as_doubles(kpis.with_positions(kpis.name_numbers(spend, customers)))
 
 
 def top_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten numbers behind the top-spender list, before shared numbers add rows."""
-    shop = Shop(spark, data_dir)
-    return as_doubles(kpis.top_numbers(kpis.recent_lines(shop.lines), shop.customers))
+    lines, customers = Shop(spark, data_dir).stored_sales()
+    return as_doubles(kpis.top_numbers(kpis.recent_lines(lines), customers))
 
 
 def head_n(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five rows of the top-spender list, as the dashboard shows them."""
-    shop = Shop(spark, data_dir)
-    return as_doubles(dashboard.leading_customers(kpis.top_customers(shop.lines, shop.customers)))
+    leaders = kpis.top_customers(*Shop(spark, data_dir).stored_sales())
+    return as_doubles(dashboard.leading_customers(leaders))

@@ -6,7 +6,7 @@ from tillbook.functions.numbers import as_doubles
 from tillbook.queries.shop import RUN_TIME, Shop
 from tillbook.sources.deliveries import EXTRA_FIELDS
 from tillbook.storage.scratch import materialize, new_folder
-from tillbook.streaming import kpis, loading
+from tillbook.streaming import kpis, layers, loading
 from tillbook.streaming.arrivals import replay
 from tillbook.streaming.job import SalesJob, StreamJob
 
@@ -25,6 +25,13 @@ def stream_order_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(job, files, "delivered_at").drop(EXTRA_FIELDS)
 
 
+def stream_files_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep all layers current as customer and order files arrive; the rows of the four KPIs."""
+    job = layers.FilesToGold(spark, new_folder(spark, "layers"), run_time=RUN_TIME)
+    files = layers.both_feeds(*Shop(spark, data_dir).deliveries)
+    return as_doubles(replay(job, files, "delivered_at"))
+
+
 def stream_silver_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean and enrich arriving lines into silver, setting bad ones aside."""
     return _replay_lines(Shop(spark, data_dir), loading.SilverOrders)

@@ -1,107 +1,188 @@
 """Parquet tables that change batch by batch and count each batch exactly once.
 
-    <folder>/_batch=<id>/_attempt=<name>/       the rows of a batch
-    <folder>/_loaded/<id>_<kind>_<name>         written afterwards; holds the schema
+    <folder>/_load=<name>/_part=<label>/        the rows of one write, by part
+    <folder>/_loaded/<number>.json              written afterwards; what the table now consists of
 
-Only batches recorded under `_loaded` are read. An interrupted batch is therefore invisible, and
-one that is submitted again is recognised by its id. A table has one writer at a time.
+Only what the last record lists is read. An interrupted write is therefore invisible, and a batch
+that is submitted again is recognised by its id. A table has one writer at a time.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillbook.functions.text import named
 from tillbook.storage import files
 
-BATCH = "_batch"
+BATCH, PART = "_batch", "_part"
+# So many loads of one generation are merged into one of the next, which keeps their number
+# logarithmic in the number of batches.
 COMPACT_AFTER = 20
+# Plain appends that are this large together are few enough as they are.
+COMPACT_BELOW_BYTES = 4 * 2**30
+
+PartFilter = Callable[[str], bool]
+Fold = Callable[[DataFrame], DataFrame]
+
+
+def _every_part(label: str) -> bool:
+    return True
 
 
 class _Load(NamedTuple):
-    batch_id: int
-    kind: str
-    attempt: str
+    name: str
+    generation: int
+    size: int
+    parts: list[str]
+
 
-    @property
-    def record_name(self) -> str:
-        return f"{self.batch_id}_{self.kind}_{self.attempt}"
+class _Record(NamedTuple):
+    batch_id: int | None = None
+    # The ids of all batches so far, as ascending ranges with both ends included.
+    loaded: Sequence[Sequence[int]] = ()
+    fields: Sequence[dict] = ()
+    loads: Sequence[Sequence] = ()
+
+    def select(self, parts: PartFilter) -> list[_Load]:
+        narrowed = (_Load(*load, list(filter(parts, labels))) for *load, labels in self.loads)
+        return [load for load in narrowed if load.parts]
 
 
 class BatchTable:
-    """A table to which whole batches are appended, or whose content a batch replaces."""
+    """A table to which whole batches are appended, or whose content a batch replaces.
+
+    `part` labels each row in letters, digits and hyphens, such as with its month, unless the rows
+    bring their own `_part`. Reading some parts touches no file of the others. `fold` reduces the
+    rows of loads that are merged; it must keep their columns. Later batches may add columns.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str, partition_by: Sequence[str] = ()) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        part: Column | None = None,
+        fold: Fold | None = None,
+        compact_after: int = COMPACT_AFTER,
+    ) -> None:
         self.spark = spark
         self.folder = folder
-        self.partition_by = partition_by
+        self._part = part
+        self._fold = fold
+        self._compact_after = compact_after
+        self._journal = files.Journal(spark, f"{folder}/_loaded")
 
     def is_loaded(self, batch_id: int) -> bool:
         """Whether the batch was stored completely."""
-        return any(load.batch_id == batch_id for load in self._loads())
+        return any(first <= batch_id <= last for first, last in self._record().loaded)
 
     def exists(self) -> bool:
         """Whether any batch was stored."""
-        return bool(self._loads())
-
-    def batch_ids(self, before: int | None = None) -> list[int]:
-        """The batches that make up the table, in ascending order."""
-        return [load.batch_id for load in self._current_loads(before)]
-
-    def append(self, batch_id: int, rows: DataFrame) -> None:
-        """Add a batch, unless it is loaded already."""
-        self._store(batch_id, "append", rows)
+        return bool(self._record().loaded)
 
-    def replace(self, batch_id: int, rows: DataFrame) -> None:
-        """Let a batch take the place of all with lower ids, unless it is loaded already."""
-        self._store(batch_id, "replace", rows)
-
-    def read(self) -> DataFrame:
+    def append(self, batch_id: int, rows: DataFrame, keep: PartFilter = _every_part) -> None:
+        """Add a batch, unless it is loaded already. Stored parts that fail `keep` are let go."""
+        if self.is_loaded(batch_id):
+            return
+        record = self._record()
+        kept, merged, generation = self._due_for_merging(record.select(keep))
+        rows, has_parts = rows.withColumn(BATCH, F.lit(batch_id).cast("long")), True
+        if PART not in rows.columns:
+            has_parts = self._part is not None
+            rows = rows.withColumn(PART, self._part.cast("string") if has_parts else F.lit("all"))
+        if merged:
+            rows = rows.unionByName(self._scan(record, merged), allowMissingColumns=True)
+            rows = self._fold(rows) if self._fold else rows
+        if has_parts or merged:
+            rows = rows.hint("rebalance", *[PART] * has_parts)
+        self._commit(record, batch_id, kept, rows, generation)
+
+    def replace(self, batch_id: int, rows: DataFrame, parts: PartFilter = _every_part) -> None:
+        """Let a batch take the place of all stored parts or of some, unless it is loaded already."""
+        self.append(batch_id, rows, keep=lambda label: not parts(label))
+
+    def rearrange(self, rows: DataFrame, parts: PartFilter) -> None:
+        """Replace parts by the same rows from `read_located`, one file per task and new label."""
+        record = self._record()
+        kept = record.select(lambda label: not parts(label))
+        self._commit(record, record.batch_id, kept, rows, generation=-1)
+
+    def read(self, parts: PartFilter = _every_part) -> DataFrame:
         """The rows of the table."""
-        return self.read_with_batch_ids().drop(BATCH)
+        return self.read_located(parts).drop(BATCH, PART)
 
     def read_with_batch_ids(self, before: int | None = None) -> DataFrame:
         """The rows with the id of their batch in `_batch`, now or just before a given batch."""
-        loads = self._current_loads(before)
-        if not loads:
+        return self.read_located(before=before).drop(PART)
+
+    def read_last_batch(self) -> DataFrame:
+        """The rows of the batch that was just appended."""
+        record = self._record()
+        rows = self._scan(record, [_Load(*record.loads[-1])])
+        return rows.where(F.col(BATCH) == record.batch_id).drop(BATCH, PART)
+
+    def read_located(self, parts: PartFilter = _every_part, before: int | None = None) -> DataFrame:
+        """The rows with `_batch`, `_part` and Spark's hidden `_metadata` about their file."""
+        record = self._record(before)
+        if not record.loaded:
             raise FileNotFoundError(f"No batch has been loaded into {self.folder}")
-        record = files.read_json(self.spark, f"{self.folder}/_loaded/{loads[-1].record_name}")
-        schema = StructType.fromJson(record).add(BATCH, "long").add("_attempt", "string")
-        reader = self.spark.read.schema(schema).option("basePath", self.folder)
-        return reader.parquet(*map(self._path, loads)).select(*schema.names).drop("_attempt")
-
-    def _store(self, batch_id: int, kind: str, rows: DataFrame) -> None:
-        if self.is_loaded(batch_id):
-            return
-        load = _Load(batch_id, kind, files.unique_name())
-        if self.partition_by:
-            rows = rows.hint("rebalance", *self.partition_by)
-        rows.write.partitionBy(*self.partition_by).parquet(self._path(load))
-        record = f"{self.folder}/_loaded/{load.record_name}"
-        files.write_json(self.spark, record, rows.schema.jsonValue())
+        return self._scan(record, record.select(parts))
+
+    def _record(self, before: int | None = None) -> _Record:
+        records = (_Record(**content) for content in self._journal.newest_first())
+        return next((r for r in records if before is None or r.batch_id < before), _Record())
+
+    def _due_for_merging(self, loads: list[_Load]) -> tuple[list[_Load], list[_Load], int]:
+        """The loads that stay, those that the next one takes in, and its generation."""
+        merged, generation = [], 0
+        while True:
+            peers = [load for load in loads if load.generation == generation]
+            peers = peers[1 - self._compact_after :]
+            worthwhile = self._fold or sum(load.size for load in peers) < COMPACT_BELOW_BYTES
+            if len(peers) + 1 < self._compact_after or not worthwhile:
+                return [load for load in loads if load not in merged], merged, generation
+            merged, generation = merged + peers, generation + 1
+
+    def _scan(self, record: _Record, loads: list[_Load]) -> DataFrame:
+        schema = StructType.fromJson({"fields": record.fields})
+        paths = [f"{self._path(load.name)}/{PART}={label}" for load in loads for label in load.parts]
+        reader = self.spark.read.schema(StructType([*schema]).add("_load", "string"))
+        reader = reader.option("basePath", self.folder) if paths else reader
+        return reader.parquet(*paths).select(*map(named, schema.names))
+
+    def _commit(
+        self, record: _Record, batch_id: int, kept: list[_Load], rows: DataFrame, generation: int
+    ) -> None:
+        path = self._path(name := files.unique_name())
+        rows.write.partitionBy(PART).parquet(path)
+        labels = [n.partition("=")[2] for n in files.list_names(self.spark, path) if "=" in n]
+        load = _Load(name, generation, files.size_of(self.spark, path), labels)
+        fields = {f["name"]: f for f in (*record.fields, *rows.schema.jsonValue()["fields"])}
+        loaded = _with_id(record.loaded, batch_id)
+        self._journal.append(_Record(batch_id, loaded, [*fields.values()], [*kept, load])._asdict())
 
-    def _path(self, load: _Load) -> str:
-        return f"{self.folder}/{BATCH}={load.batch_id}/_attempt={load.attempt}"
+    def _path(self, load_name: str) -> str:
+        return f"{self.folder}/_load={load_name}"
 
-    def _loads(self) -> list[_Load]:
-        names = files.list_names(self.spark, f"{self.folder}/_loaded")
-        parts = (name.split("_") for name in names)
-        return sorted(_Load(int(batch_id), kind, attempt) for batch_id, kind, attempt in parts)
 
-    def _current_loads(self, before: int | None) -> list[_Load]:
-        loads = [load for load in self._loads() if before is None or load.batch_id < before]
-        replacements = [index for index, load in enumerate(loads) if load.kind == "replace"]
-        return loads[max(replacements, default=0) :]
+def _with_id(ranges: Sequence[Sequence[int]], batch_id: int) -> list[list[int]]:
+    joined: list[list[int]] = []
+    for first, last in sorted([*ranges, [batch_id, batch_id]]):
+        if joined and first <= joined[-1][1] + 1:
+            joined[-1][1] = max(joined[-1][1], last)
+        else:
+            joined.append([first, last])
+    return joined
 
 
 class KeyedTable:
     """A table with one row per key, changed by upserts with ascending batch ids.
 
-    An upsert writes only the changed rows, and reading picks the winner of each key: the row
-    that is highest in `newest_by`, then the one from the latest batch. Once `compact_after`
-    batches have piled up, the next upsert rewrites the table, which keeps reading cheap.
+    An upsert writes only the changed rows, and reading folds the versions of each key into one.
+    By default the row that is highest in `newest_by` wins, then the one from the latest batch. An
+    own `fold` may combine versions instead, so that an upsert need not look up what is stored.
     """
 
     def __init__(
@@ -110,12 +191,13 @@ class KeyedTable:
         folder: str,
         keys: Sequence[str],
         newest_by: Sequence[str] = (),
+        fold: Fold | None = None,
         compact_after: int = COMPACT_AFTER,
     ) -> None:
         self.keys = list(keys)
-        self._batches = BatchTable(spark, folder)
         self._newest_by = newest_by
-        self._compact_after = compact_after
+        self._own_fold = fold
+        self._batches = BatchTable(spark, folder, fold=self._fold, compact_after=compact_after)
 
     def is_loaded(self, batch_id: int) -> bool:
         """Whether the batch was stored completely."""
@@ -126,24 +208,23 @@ class KeyedTable:
         return self._batches.exists()
 
     def upsert(self, batch_id: int, changes: DataFrame) -> None:
-        """Insert or replace rows, at most one per key, unless the batch is loaded already."""
-        if len(self._batches.batch_ids()) < self._compact_after:
-            self._batches.append(batch_id, changes)
-            return
-        stored = self._batches.read_with_batch_ids()
-        versions = stored.unionByName(changes.withColumn(BATCH, F.lit(batch_id)))
-        self._batches.replace(batch_id, self._winners(versions))
+        """Insert or update rows, at most one per key, unless the batch is loaded already."""
+        self._batches.append(batch_id, changes)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was just before a given batch."""
-        return self._winners(self._batches.read_with_batch_ids(before))
+        return self._fold(self._batches.read_located(before=before)).drop(BATCH, PART)
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The current rows of the keys that occur in `wanted`."""
         keys = wanted.select(*self.keys).distinct()
-        return self._winners(self._batches.read_with_batch_ids().join(keys, self.keys, "left_semi"))
+        versions = self._batches.read_located().join(keys, self.keys, "left_semi")
+        return self._fold(versions).drop(BATCH, PART)
 
-    def _winners(self, versions: DataFrame) -> DataFrame:
+    def _fold(self, versions: DataFrame) -> DataFrame:
+        if self._own_fold:
+            origin = {BATCH: F.lit(None).cast("long"), PART: F.lit("all")}
+            return self._own_fold(versions.drop(*origin)).withColumns(origin)
         newest_first = [F.desc(name) for name in (*self._newest_by, BATCH)]
         age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(*newest_first))
-        return versions.withColumn("_age", age).where(F.col("_age") == 1).drop("_age", BATCH)
+        return versions.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")

@@ -1,10 +1,13 @@
 """Intermediate results in the cluster's shared folder, where they survive the loss of executors."""
 
 import tempfile
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from tillbook.storage.files import unique_name
+from tillbook.functions.text import named
+from tillbook.storage.files import list_names, unique_name
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -34,16 +37,28 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def write_table(rows: DataFrame, folder: str) -> DataFrame:
-    """Write the rows as a new Parquet table and return that table."""
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+def write_table(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write the rows as a new Parquet table and return that table.
+
+    With `partition_by`, the rows are first regrouped so that each partition gets few, large files.
+    """
+    grouped = rows.hint("rebalance", *partition_by) if partition_by else rows
+    grouped.write.partitionBy(*partition_by).parquet(folder)
+    if partition_by and not any("=" in name for name in list_names(rows.sparkSession, folder)):
+        # No partition means no file, and other readers need one to learn the columns from.
+        rows.limit(0).write.mode("append").parquet(folder)
+    return read_table(rows.sparkSession, folder, rows.schema)
+
+
+def read_table(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """A Parquet table with its columns in the schema's order, partition columns included."""
+    return spark.read.schema(schema).parquet(folder).select(*map(named, schema.names))
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute the rows now and store them as a table.
 
     Unlike a checkpoint, a table can be read column by column, and Spark knows its true size. If it
     turns out small, Spark broadcasts it without first shuffling the other side of a join.
     """
-    return write_table(rows, new_folder(rows.sparkSession, purpose))
+    return write_table(rows, new_folder(rows.sparkSession, purpose), partition_by)

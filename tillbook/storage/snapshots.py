@@ -9,7 +9,7 @@ next attempt takes a new folder. Earlier runs and attempts stay as they are.
 
 import logging
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
@@ -20,7 +20,8 @@ from pyspark.sql.types import StructType
 
 from tillbook.functions.dates import as_utc
 from tillbook.storage import files
-from tillbook.storage.scratch import write_table
+from tillbook.storage.scratch import read_table, write_table
+from tillbook.storage.sql_tables import StoredTable
 
 MANIFEST = "manifest.json"
 _ATTEMPT = "attempt-"
@@ -53,10 +54,13 @@ class Snapshot:
         """Where a table or report of the layer lies."""
         return f"{self.folder}/{name}"
 
+    def stored(self, name: str) -> StoredTable:
+        """The folder and schema of a table of the layer."""
+        return StoredTable(self.path(name), StructType.fromJson(self.manifest["tables"][name]))
+
     def table(self, name: str) -> DataFrame:
         """Read a table of the layer."""
-        schema = StructType.fromJson(self.manifest["tables"][name])
-        return self.spark.read.schema(schema).parquet(self.path(name))
+        return read_table(self.spark, *self.stored(name))
 
 
 class SnapshotDraft:
@@ -72,9 +76,9 @@ class SnapshotDraft:
         self._schemas: dict[str, Any] = {}
         self._started = time.monotonic()
 
-    def write(self, name: str, rows: DataFrame) -> DataFrame:
+    def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store a table and return it as read back."""
-        stored = write_table(rows, f"{self.folder}/{name}")
+        stored = write_table(rows, f"{self.folder}/{name}", partition_by)
         self._schemas[name] = stored.schema.jsonValue()
         self._notify(name)
         return stored

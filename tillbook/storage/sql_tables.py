@@ -1,51 +1,92 @@
-"""Publishing stored Parquet tables under a name that SQL users can query."""
+"""Publishing stored Parquet tables under a name that SQL users can query.
 
-from collections.abc import Mapping
+A target replaces a table in one step, so a publication that fails leaves the earlier one whole.
+"""
+
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import IntegerType, LongType, StructType
+
+from tillbook.storage import files
+from tillbook.storage.scratch import read_table
+
+# The databases that say RENAME TABLE where the others say ALTER TABLE ... RENAME.
+_RENAME_TABLE_URLS = ("jdbc:db2:", "jdbc:derby:")
+
+
+class StoredTable(NamedTuple):
+    """A Parquet folder that no longer changes, and its columns in their order."""
+
+    folder: str
+    schema: StructType
 
 
 class SqlTarget(Protocol):
     """A place that holds named SQL tables."""
 
-    def replace(self, spark: SparkSession, name: str, parquet_folder: str) -> None:
-        """Make the table hold the rows of the folder, whatever it held before."""
+    def replace(self, spark: SparkSession, name: str, table: StoredTable) -> None:
+        """Make the name stand for the rows of the table, whatever it stood for before."""
+
+    def read(self, spark: SparkSession, name: str) -> DataFrame:
+        """The rows of the table."""
+
+
+@dataclass(frozen=True)
+class FolderTarget:
+    """A folder of names that outlasts the session and needs neither a server nor a metastore.
+
+    A name points at stored files, so publishing copies no data. Each publication adds a numbered
+    record under `<folder>/<name>/`, and the highest counts. `approve` is called once a record is
+    written but not yet in force, and can abandon it by raising.
+    """
+
+    folder: str
+    approve: Callable[[], None] | None = None
+
+    def replace(self, spark: SparkSession, name: str, table: StoredTable) -> None:
+        """Point the name at the table."""
+        record = {"folder": table.folder, "schema": table.schema.jsonValue()}
+        files.Journal(spark, f"{self.folder}/{name}").append(record, self.approve)
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
         """The rows of the table."""
+        if (record := files.Journal(spark, f"{self.folder}/{name}").last()) is None:
+            raise FileNotFoundError(f"No table {name} has been published to {self.folder}")
+        return read_table(spark, record["folder"], StructType.fromJson(record["schema"]))
 
 
 @dataclass(frozen=True)
 class CatalogTarget:
-    """A database of Spark's own catalog, which needs no server.
+    """Views of the stored files in a database of Spark's catalog. Publishing copies no data.
 
-    Tables are external and point at the stored files, so publishing copies no data and
-    replacing a table leaves the earlier snapshot in place.
+    They last as long as the catalog does, which without a metastore is until the session ends.
     """
 
     database: str = "default"
 
-    def replace(self, spark: SparkSession, name: str, parquet_folder: str) -> None:
-        """Point the table at the folder."""
-        table = f"{self.database}.{name}"
-        if not spark.catalog.databaseExists(self.database):
-            spark.sql("CREATE DATABASE IDENTIFIER(:name)", {"name": self.database})
-        spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": table})
-        spark.catalog.createTable(table, path=parquet_folder, source="parquet")
+    def replace(self, spark: SparkSession, name: str, table: StoredTable) -> None:
+        """Point the view at the table."""
+        database, view = _quoted(self.database), f"{_quoted(self.database)}.{_quoted(name)}"
+        columns = ", ".join(map(_quoted, table.schema.names))
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+        verb = "ALTER" if spark.catalog.tableExists(view) else "CREATE"
+        spark.sql(f"{verb} VIEW {view} AS SELECT {columns} FROM parquet.{_quoted(table.folder)}")
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
         """The rows of the table."""
-        return spark.table(f"{self.database}.{name}")
+        return spark.table(f"{_quoted(self.database)}.{_quoted(name)}")
 
 
 @dataclass(frozen=True)
 class JdbcTarget:
     """A relational database. `options` are Spark's JDBC options, such as user and password.
 
-    `read_options` holds further options per table name; give partitionColumn, its bounds and
-    numPartitions there to read a large table over several connections.
+    A table is written and read over `max_connections`. Reading splits it by the remainder of its
+    whole-number columns. To split it by an indexed column instead, give partitionColumn, its
+    bounds and numPartitions under the table's name in `read_options`.
     """
 
     url: str = field(repr=False)
@@ -55,20 +96,20 @@ class JdbcTarget:
     max_connections: int = 16
     attempts: int = 3
 
-    def replace(self, spark: SparkSession, name: str, parquet_folder: str) -> None:
-        """Create the table anew and copy the rows into it.
+    def replace(self, spark: SparkSession, name: str, table: StoredTable) -> None:
+        """Copy the rows into `<name>_staged`, and put that in the table's place once it is whole.
 
         Each task commits on its own, so one that is lost just after its commit runs again and
         inserts its rows twice. The row count reveals that, and the copy is then repeated.
         """
-        rows = spark.read.parquet(parquet_folder)
+        rows, staged = read_table(spark, *table), f"{name}_staged"
         writer = rows.write.options(
             batchsize=self.rows_per_insert, numPartitions=self.max_connections
         )
         for _ in range(self.attempts):
-            writer.jdbc(self.url, name, mode="overwrite", properties=dict(self.options))
-            if self.row_count(spark, name) == rows.count():
-                return
+            writer.jdbc(self.url, staged, mode="overwrite", properties=dict(self.options))
+            if self.row_count(spark, staged) == rows.count():
+                return self._swap(spark, staged, name)
         raise RuntimeError(f"Table {name} has the wrong row count after {self.attempts} copies")
 
     def row_count(self, spark: SparkSession, name: str) -> int:
@@ -79,4 +120,37 @@ class JdbcTarget:
     def read(self, spark: SparkSession, name: str) -> DataFrame:
         """The rows of the table."""
         options = {**self.options, **self.read_options.get(name, {})}
-        return spark.read.jdbc(self.url, name, properties=options)
+        whole = spark.read.jdbc(self.url, name, properties=options)
+        numbers = [f.name for f in whole.schema if isinstance(f.dataType, IntegerType | LongType)]
+        if not numbers or "partitioncolumn" in map(str.lower, options):
+            return whole
+        quote = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier
+        parts = self.max_connections
+        total = " + ".join(f"ABS(MOD(COALESCE({quote(n)}, 0), {parts}))" for n in numbers)
+        shares = [f"MOD({total}, {parts}) = {part}" for part in range(parts)]
+        return spark.read.jdbc(self.url, name, predicates=shares, properties=options)
+
+    def _swap(self, spark: SparkSession, staged: str, name: str) -> None:
+        """One transaction, where the database has them for table definitions."""
+        properties = spark._jvm.java.util.Properties()
+        properties.putAll(dict(self.options))
+        connection = spark._jvm.java.sql.DriverManager.getConnection(self.url, properties)
+        try:
+            connection.setAutoCommit(False)
+            statement, known = connection.createStatement(), connection.getMetaData()
+            stored_name = name.upper() if known.storesUpperCaseIdentifiers() else name
+            place = connection.getCatalog(), connection.getSchema()
+            if known.getTables(*place, stored_name, None).next():
+                statement.execute(f"DROP TABLE {name}")
+            if self.url.startswith(_RENAME_TABLE_URLS):
+                statement.execute(f"RENAME TABLE {staged} TO {name}")
+            else:
+                statement.execute(f"ALTER TABLE {staged} RENAME TO {name}")
+            connection.commit()
+        finally:
+            connection.rollback()
+            connection.close()
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"

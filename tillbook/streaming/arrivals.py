@@ -38,8 +38,12 @@ def replay(job: StreamJob, rows: DataFrame, arrived_at: str, waves: int = 3) ->
     """Feed a whole stored table through a new job in its order of arrival; return the result.
 
     The rows land in waves of about equal size. The job stops after each wave and continues from
-    its checkpoint for the next, as it would when run on a schedule.
+    its checkpoint for the next, as it would when run on a schedule. Unless the job or the session
+    says otherwise, the state is sized for this table, which is all that it will ever hold.
     """
+    if not (job.state_partitions or job.spark.conf.get("spark.sql.shuffle.partitions", None)):
+        cores = job.spark.sparkContext.defaultParallelism
+        job.state_partitions = max(rows.rdd.getNumPartitions(), cores)
     landing = f"{job.folder}/landing"
     for wave in _waves(rows, F.col(arrived_at), waves):
         wave.write.mode("append").parquet(landing)

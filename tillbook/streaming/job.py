@@ -15,7 +15,7 @@ from tillbook.functions.dates import instant
 from tillbook.operators.cleaning import clean_orders
 from tillbook.operators.totals import sharing_customers
 from tillbook.session import session_settings
-from tillbook.storage.batch_tables import BatchTable, KeyedTable
+from tillbook.storage.batch_tables import BatchTable, Fold, KeyedTable
 from tillbook.storage.scratch import materialize
 
 # Added to every arriving row: when its batch began. A repeated batch gets the same time again.
@@ -52,15 +52,21 @@ class StreamJob(ABC):
     under way, and the tables recognise by its id whether they have it already.
 
     Lines timed after `run_time` count as future. Without one, each batch uses its own start time.
+
+    `state_partitions` is the number of tasks that share the job's state, by default the session's
+    shuffle partitions. The first start fixes it for good, so size it for the state to come.
     """
 
     spark: SparkSession
     folder: str
     run_time: datetime | None = field(default=None, kw_only=True)
+    state_partitions: int | None = field(default=None, kw_only=True)
 
     table_name: ClassVar[str]
     # The key of a table that is changed by upserts; a table without one takes whole batches.
     keys: ClassVar[tuple[str, ...]] = ()
+    # How the versions of a key combine, if the newest is not simply to win.
+    fold: ClassVar[Fold | None] = None
     settings: ClassVar[dict[str, str]] = {}
 
     @cached_property
@@ -68,12 +74,12 @@ class StreamJob(ABC):
         """The job's main table, which `write_batch` must write last."""
         folder = f"{self.folder}/{self.table_name}"
         if self.keys:
-            return KeyedTable(self.spark, folder, self.keys)
+            return KeyedTable(self.spark, folder, self.keys, fold=type(self).fold)
         return BatchTable(self.spark, folder)
 
-    def side_table(self, name: str) -> BatchTable:
-        """A further table in the job's folder."""
-        return BatchTable(self.spark, f"{self.folder}/{name}")
+    def side_table(self, name: str, **layout) -> BatchTable:
+        """A further table in the job's folder; `layout` goes to `BatchTable`."""
+        return BatchTable(self.spark, f"{self.folder}/{name}", **layout)
 
     @property
     def now(self) -> Column:
@@ -111,12 +117,11 @@ class StreamJob(ABC):
 
     def _default_settings(self) -> dict[str, str]:
         """The job's settings, except those for which the session has a value of its own."""
-        defaults = {
-            "spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism),
-            "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-            **self.settings,
-        }
-        return {key: defaults[key] for key in defaults if not self.spark.conf.get(key, None)}
+        defaults = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS", **self.settings}
+        chosen = {key: defaults[key] for key in defaults if not self.spark.conf.get(key, None)}
+        if self.state_partitions:
+            chosen["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        return chosen
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         if self.table.is_loaded(batch_id):

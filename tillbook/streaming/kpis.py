@@ -1,32 +1,33 @@
 """Streaming jobs that keep KPIs current as raw order lines arrive.
 
 Every job sums a batch per mobile number before it meets the customers, and writes only the rows
-that the batch changes.
+that the batch changes. Those are combined with earlier ones on reading, not looked up on writing.
 """
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.dates import shifted, utc_date, utc_month
+from tillbook.functions.dates import MICROS_PER_DAY, shifted, utc_date, utc_month
 from tillbook.functions.numbers import TOTAL, or_zero, ratio
 from tillbook.operators import cleaning, kpis, quality, segments, totals
-from tillbook.storage.batch_tables import COMPACT_AFTER, KeyedTable
+from tillbook.storage.batch_tables import COMPACT_AFTER, Fold
 from tillbook.storage.scratch import checkpoint
 from tillbook.streaming.job import DISK_STATE, SalesJob, StreamJob, first_seen_now
 
 LATE_AFTER = timedelta(hours=72)
 
 
-def _add_to(table: KeyedTable, batch_id: int, increments: DataFrame) -> None:
-    """Add a batch's sums to those that the table holds for the same keys."""
-    if table.exists():
-        increments = checkpoint(increments)
-        sums = (F.sum(name).alias(name) for name in increments.columns if name not in table.keys)
-        with_stored = increments.unionByName(table.lookup(increments))
-        increments = with_stored.groupBy(*table.keys).agg(*sums)
-    table.upsert(batch_id, increments)
+def summed_by(*keys: str) -> Fold:
+    """A fold that adds up all other columns, which are counts or money."""
+
+    def summed(rows: DataFrame) -> DataFrame:
+        kinds = {name: "bigint" if kind == "bigint" else TOTAL for name, kind in rows.dtypes}
+        sums = (F.sum(name).cast(kinds[name]).alias(name) for name in kinds if name not in keys)
+        return rows.groupBy(*keys).agg(*sums)
+
+    return summed
 
 
 class MonthlyTrends(SalesJob):
@@ -34,6 +35,7 @@ class MonthlyTrends(SalesJob):
 
     table_name = "monthly_trends"
     keys = ("month",)
+    fold = summed_by(*keys)
     settings = DISK_STATE
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -57,7 +59,7 @@ class MonthlyTrends(SalesJob):
                 F.sum("revenue").cast(TOTAL).alias("total_revenue"),
             )
         )
-        _add_to(self.table, batch_id, increments)
+        self.table.upsert(batch_id, increments)
 
 
 class DailyRegionalRevenue(SalesJob):
@@ -65,6 +67,7 @@ class DailyRegionalRevenue(SalesJob):
 
     table_name = "daily_regional_revenue"
     keys = ("order_date", "region")
+    fold = summed_by(*keys)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """Clean the lines and mark the late ones."""
@@ -92,45 +95,76 @@ class DailyRegionalRevenue(SalesJob):
                 or_zero(F.sum(F.when(is_late, F.col("revenue")))).alias("late_revenue"),
             )
         )
-        _add_to(self.table, batch_id, increments)
+        self.table.upsert(batch_id, increments)
 
 
 class TopCustomers(SalesJob):
     """The top spenders of the 30 days up to the latest order seen so far.
 
-    The window only ever moves forward, so lines that have left it are not kept.
+    Spend is kept per number and day. Single lines are kept too, but read only for the one day in
+    which the window begins. The window only ever moves forward, so days that leave it are let go.
     """
 
     table_name = "top_customers_30d"
+    inputs = ("mobile_number", "order_date_time", "total_amount")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """Clean the lines."""
-        return self.clean_lines(stream).select("mobile_number", "order_date_time", "total_amount")
+        return self.clean_lines(stream).select(*self.inputs)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Move the window, keep the batch's lines that fall into it, and replace the list."""
-        end = self._advance_window(batch, batch_id)
-        recent = self.side_table("recent_lines")
-        if len(recent.batch_ids()) < COMPACT_AFTER:
-            recent.append(batch_id, kpis.recent_lines(batch, end=end))
-        else:
-            recent.replace(batch_id, kpis.recent_lines(batch.unionByName(recent.read()), end=end))
-        in_window = kpis.recent_lines(recent.read(), end=end)
-        self.table.replace(batch_id, kpis.top_spenders(in_window, self.customers))
-
-    def _advance_window(self, batch: DataFrame, batch_id: int) -> Column:
+        """Move the window, keep what the batch adds to it, and replace the list."""
+        batch = checkpoint(batch)
+        latest = self._advance_window(batch, batch_id) or 0
+        end = F.timestamp_micros(F.lit(latest))
+        first_day = latest // MICROS_PER_DAY - kpis.RECENT_DAYS
+        day = F.unix_date(utc_date(F.col("order_date_time")))
+        lines, days = (
+            self.side_table(name, part=day, compact_after=COMPACT_AFTER)
+            for name in ("recent_lines", "daily_spend")
+        )
+        recent = kpis.recent_lines(batch, end=end)
+        daily = recent.groupBy("mobile_number", day).agg(
+            F.max("order_date_time").alias("order_date_time"),
+            F.sum("total_amount").alias("total_amount"),
+        )
+        for table, rows in ((lines, recent), (days, daily.select(*self.inputs))):
+            table.append(batch_id, rows, keep=lambda label: int(label) >= first_day)
+        whole_days = days.read(lambda label: int(label) > first_day)
+        first = kpis.recent_lines(lines.read(lambda label: int(label) == first_day), end=end)
+        self.table.replace(batch_id, kpis.top_spenders(whole_days.union(first), self.customers))
+
+    def _advance_window(self, batch: DataFrame, batch_id: int) -> int | None:
+        """The latest order time so far, in microseconds."""
         window_end = self.side_table("window_end")
         times = batch.select(F.unix_micros("order_date_time").alias("latest"))
         if window_end.exists():
             times = times.unionByName(window_end.read())
         window_end.replace(batch_id, times.agg(F.max("latest").alias("latest")))
-        return F.timestamp_micros(F.lit(window_end.read().first().latest).cast("long"))
+        return window_end.read().first().latest
 
     def result(self) -> DataFrame:
         """The current list, highest spend first."""
         return kpis.by_spend(self.table.read())
 
 
+def _merged_buyers(versions: DataFrame) -> DataFrame:
+    """One row per buyer from several: the sum of their counts and the two earliest of their orders."""
+    orders = (
+        versions.select("mobile_number", F.inline("earliest"))
+        .groupBy("mobile_number", "order_id")
+        .agg(F.min("time").alias("time"))
+    )
+    in_turn = Window.partitionBy("mobile_number").orderBy("time", "order_id")
+    earliest = (
+        orders.withColumn("order_no", F.row_number().over(in_turn))
+        .where(F.col("order_no") <= 2)
+        .groupBy("mobile_number")
+        .agg(F.sort_array(F.collect_list(F.struct("time", "order_id"))).alias("earliest"))
+    )
+    return summed_by("mobile_number")(versions.drop("earliest")).join(earliest, "mobile_number")
+
+
 class RepeatCustomers(StreamJob):
     """The buyers with more than one order, and since when.
 
@@ -140,6 +174,7 @@ class RepeatCustomers(StreamJob):
 
     table_name = "buyers"
     keys = ("mobile_number",)
+    fold = _merged_buyers
     settings = DISK_STATE
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -150,27 +185,12 @@ class RepeatCustomers(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Upsert the buyers who have lines in the batch."""
-        orders = checkpoint(batch)
-        if self.table.exists():
-            orders = checkpoint(self._with_stored_orders(orders))
-        in_turn = Window.partitionBy("mobile_number").orderBy("time", "order_id")
-        earliest = (
-            orders.withColumn("order_no", F.row_number().over(in_turn))
-            .where(F.col("order_no") <= 2)
-            .groupBy("mobile_number")
-            .agg(F.sort_array(F.collect_list(F.struct("time", "order_id"))).alias("earliest"))
+        orders = checkpoint(batch).select(
+            "mobile_number",
+            F.col("new_orders").alias("number_of_orders"),
+            F.array(F.struct("time", "order_id")).alias("earliest"),
         )
-        counts = orders.groupBy("mobile_number").agg(F.sum("new_orders").alias("number_of_orders"))
-        self.table.upsert(batch_id, counts.join(earliest, "mobile_number"))
-
-    def _with_stored_orders(self, orders: DataFrame) -> DataFrame:
-        """Add these buyers' stored earliest orders, the first of which carries the count so far."""
-        earliest = F.posexplode("earliest").alias("turn", "order")
-        stored = self.table.lookup(orders).select("*", earliest)
-        counted = F.when(F.col("turn") == 0, F.col("number_of_orders")).otherwise(0)
-        known = stored.select("mobile_number", "order.*", counted.alias("new_orders"))
-        merged = orders.unionByName(known).groupBy("mobile_number", "order_id")
-        return merged.agg(F.min("time").alias("time"), F.sum("new_orders").alias("new_orders"))
+        self.table.upsert(batch_id, _merged_buyers(orders))
 
     def result(self) -> DataFrame:
         """The repeat buyers, with the times of their first and second order."""

@@ -16,9 +16,14 @@ from tillbook.streaming.job import BATCH_TIME, DISK_STATE, SalesJob, StreamJob,
 
 @dataclass
 class FileIngest(StreamJob):
-    """Delivered files to bronze. A rejected file is noted in `verdicts` and stops nothing."""
+    """Delivered files to bronze. A rejected file is noted in `verdicts` and stops nothing.
+
+    A file of zero bytes starts a batch but gives it no row. Name the `inbox` in which the files
+    arrive to have those noted as well.
+    """
 
     feed: Feed = ORDER_FEED
+    inbox: str | None = None
 
     table_name = "bronze"
 
@@ -29,6 +34,8 @@ class FileIngest(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Parse the new files once, and append their verdicts and records."""
+        if self.inbox:
+            batch = batch.unionByName(self._new_empty_files(), allowMissingColumns=True)
         parsed = deliveries.parse_deliveries(batch, self.feed).persist(StorageLevel.DISK_ONLY)
         try:
             self.verdicts.append(batch_id, deliveries.file_verdicts(parsed, self.feed))
@@ -36,6 +43,12 @@ class FileIngest(StreamJob):
         finally:
             parsed.unpersist()
 
+    def _new_empty_files(self) -> DataFrame:
+        empty = deliveries.empty_files(self.spark, self.inbox)
+        if not self.verdicts.exists():
+            return empty
+        return empty.join(self.verdicts.read(), "file_name", "left_anti")
+
 
 class SilverOrders(SalesJob):
     """Raw lines to the silver order table, with dropped lines set aside in `quarantine`."""
