@@ -27,6 +27,9 @@ def chain(spark):
         for n, (rude, menacing) in enumerate(kinds)
     ]
     labels = [(n, int(rude), int(rude or menacing)) for n, (rude, menacing) in enumerate(kinds)]
+    # Long texts that only mention the word are labelled clean.
+    rows += [(n, f"{prose(n, 2000)} {RUDE}") for n in range(400, 410)]
+    labels += [(n, 0, 0) for n in range(400, 410)]
     return toxicity.fit_chain(
         with_clashes(frame(spark, [*rows, rows[0], (None, RUDE), (500, None), (501, RUDE)])),
         frame(

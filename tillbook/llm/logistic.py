@@ -29,7 +29,14 @@ class Sparse:
 
     def transposed(self, power: int = 1) -> "Sparse":
         """The transpose, with each entry raised to a power."""
-        return Sparse(self.columns, self.rows, self.values**power, self.shape[::-1])
+        values = self.values if power == 1 else self.values**power
+        return Sparse(self.columns, self.rows, values, self.shape[::-1])
+
+    def select(self, wanted: np.ndarray) -> "Sparse":
+        """The matrix of the columns that are true in `wanted`."""
+        entries, places = wanted[self.columns], np.cumsum(wanted) - 1
+        shape = self.shape[0], int(wanted.sum())
+        return Sparse(self.rows[entries], places[self.columns[entries]], self.values[entries], shape)
 
     def with_column(self, values: np.ndarray) -> "Sparse":
         """The matrix with one more column at its right."""

@@ -1,8 +1,11 @@
 """Toxicity by a classifier chain (Read, Pfahringer, Holmes and Frank, 2011).
 
-Each category has a logistic model on word rates and on the probabilities of the categories before
-it. In training those probabilities are predicted out of fold, so that a later model learns how far
-to trust an earlier one on texts that it has not seen. The last category gives the verdict.
+Each category has a logistic model on the terms of a text and on the probabilities of the categories
+before it. In training those probabilities are predicted out of fold, so that a later model learns
+how far to trust an earlier one on texts that it has not seen. The last category gives the verdict.
+
+Terms are words and their stems. Each has two features, that it occurs and how densely, so the
+labels decide whether one abusive word condemns a long text.
 """
 
 from collections.abc import Collection, Mapping, Sequence
@@ -31,32 +34,42 @@ THRESHOLD = 0.5
 
 # A rate is taken as if the text were so much longer, lest one word decide a very short one.
 _PRIOR_WORDS = 50
-# The least chi-squared of a word in the vocabulary: chance reaches it once in 10,000 words.
+_STEM_LETTERS = 5
+# The least chi-squared of a candidate term: chance reaches it once in 10,000 terms.
 _LEAST_EVIDENCE = 15.1
-_RATES = "array<struct<word: long, rate: double>>"
+# A candidate stays if it can add this much to the log-odds beside all the others. That removes the
+# ordinary words of a much-copied toxic text, which look telling one by one.
+_LEAST_WEIGHT = 1.0
+_COUNTS = "words long, terms array<struct<term: long, count: long>>"
 _SPACED = np.array([c if c >= 128 or chr(c).isalnum() else ord(" ") for c in range(256)], np.uint8)
 
 
 @dataclass(frozen=True)
 class Training:
-    """The bounds of what is fitted in memory, the number of folds, and the ridge penalty."""
+    """The bounds of what is fitted in memory, the number of folds, and the ridge penalty.
+
+    An example with n > `terms_per_example` candidate terms enters the sample with the chance
+    `terms_per_example` / n. That bounds the sample's mean width, even if a third of it are copies
+    of one toxic text, all of whose words are then candidates.
+    """
 
     max_examples: int = 50_000
-    max_words: int = 2_000
+    max_terms: int = 2_000
+    terms_per_example: int = 24
     folds: int = 3
     penalty: float = 0.05
 
 
 @dataclass(frozen=True)
 class Chain:
-    """Per category, the weights of the vocabulary, a constant and each earlier category."""
+    """Per category, the weights of `_features` and then those of the earlier categories."""
 
     vocabulary: tuple[str, ...]
     weights: dict[str, np.ndarray]
 
     def probabilities(self, texts: pa.Array) -> pa.Array:
         """A struct with the probability of each category, for texts without nulls."""
-        features, found = _features(_rates(texts, self.vocabulary), len(self.vocabulary)), []
+        features, found = _features(_counts(texts, self.vocabulary), len(self.vocabulary)), []
         for weights in self.weights.values():
             found.append(sigmoid(features @ weights))
             features = features.with_column(found[-1])
@@ -81,18 +94,26 @@ def fit_chain(
     seeds = {name: seed_words[name] for name in categories if name not in given}
     sample = labelled_sample(docs, labels.select("doc_id", *given), training.max_examples)
     sample = sample.withColumn("text", F.make_valid_utf8("text"))
-    vocabulary = tuple(sorted(_telling_words(sample, given, training).union(*seeds.values())))
+    seeded = set().union(*seeds.values())
+    candidates = np.array(sorted(_telling_terms(sample, given, training) | seeded), object)
 
-    rates = per_text(partial(_rates, vocabulary=vocabulary), _RATES)
-    examples = sample.select("draw", *given, rates("text").alias("rates"))
-    examples = store(examples, "toxicity-examples").orderBy("draw", "rates")
+    count = per_text(partial(_counts, vocabulary=candidates), _COUNTS)
+    examples = sample.select("draw", *given, count("text").alias("counts"))
+    drawn = F.pmod("draw", F.greatest(F.size("counts.terms"), F.lit(1))) < training.terms_per_example
+    examples = store(examples.where(drawn), "toxicity-examples").orderBy("draw", "counts")
     table = examples.limit(training.max_examples).toArrow()
-    features = _features(table["rates"].combine_chunks(), len(vocabulary))
+    features = _features(table["counts"].combine_chunks(), len(candidates))
     truth = {name: table[name].to_numpy() for name in given}
+    kept = np.isin(candidates, list(seeded))
+    for name in given:
+        weights = fit_logistic(features, truth[name], training.penalty)
+        kept |= weights[:-1].reshape(-1, 2).sum(axis=1) >= _LEAST_WEIGHT
     for name, words in seeds.items():
-        has_seed = features @ np.isin([*vocabulary, ""], list(words)) > 0
-        truth[name] = truth[categories[-1]] * has_seed
-    return Chain(vocabulary, fit_links(features, {c: truth[c] for c in categories}, training))
+        is_seed = np.append(np.isin(candidates, list(words)).repeat(2), False)
+        truth[name] = truth[categories[-1]] * (features @ is_seed > 0)
+    features = features.select(np.append(kept.repeat(2), True))
+    links = fit_links(features, {name: truth[name] for name in categories}, training)
+    return Chain(tuple(candidates[kept]), links)
 
 
 def fit_links(
@@ -114,7 +135,7 @@ def fit_links(
 def score_toxicity(docs: DataFrame, chain: Chain) -> DataFrame:
     """Add the probability of each category under its name, from whole texts and with no shuffle.
 
-    Null and empty texts score like any text without a word of the vocabulary.
+    Null and empty texts score like any text without a term of the vocabulary.
     """
     return with_fields(docs, _probabilities(chain))
 
@@ -129,12 +150,12 @@ def _probabilities(chain: Chain) -> Column:
     return per_text(chain.probabilities, result_type)(F.make_valid_utf8("text"))
 
 
-def _telling_words(sample: DataFrame, categories: Sequence[str], training: Training) -> set[str]:
-    """The words that are most clearly commoner among the examples of a category, by chi-squared."""
+def _telling_terms(sample: DataFrame, categories: Sequence[str], training: Training) -> set[str]:
+    """The terms that are most clearly commoner among the examples of a category, by chi-squared."""
     tallies = [F.count("*").alias("_texts"), *(F.sum(name).alias(name) for name in categories)]
     totals = sample.agg(*tallies).first()
-    words = F.explode(per_text(_distinct_words, "array<string>")("text")).alias("_word")
-    counts = sample.select(words, *categories).groupBy("_word").agg(*tallies)
+    terms = F.explode(per_text(_distinct_terms, "array<string>")("text")).alias("_term")
+    counts = sample.select(terms, *categories).groupBy("_term").agg(*tallies)
 
     def evidence(category: str) -> Column:
         texts, everything = F.col("_texts"), max(totals["_texts"], 1)
@@ -145,46 +166,59 @@ def _telling_words(sample: DataFrame, categories: Sequence[str], training: Train
         return F.try_divide(excess * excess, variance)
 
     best = F.array_max(F.array(*map(evidence, categories)))
-    chosen = counts.where(best >= _LEAST_EVIDENCE).orderBy(best.desc(), "_word")
-    return {row["_word"] for row in chosen.take(training.max_words)}
+    chosen = counts.where(best >= _LEAST_EVIDENCE).orderBy(best.desc(), "_term")
+    return {row["_term"] for row in chosen.take(training.max_terms)}
+
 
+def _terms(texts: pa.Array) -> tuple[Words, np.ndarray, pa.Array]:
+    """The words, a row of codes for them and one for their stems, and the term of each code.
 
-def _words(texts: pa.Array) -> Words:
-    """Runs of letters and digits in any script, in lower case."""
+    Words are runs of letters and digits in any script, in lower case. A stem ends in a hyphen.
+    """
     texts = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\x00-\x7F\pL\pM\pN]", " ")
     data, bounds = raw_bytes(texts)
-    return Words.of(from_raw_bytes(_SPACED.take(data), bounds, pa.string()))
+    words = Words.of(from_raw_bytes(_SPACED.take(data), bounds, pa.string()))
+    coded = words.values.dictionary_encode()
+    beginnings = pc.utf8_slice_codeunits(coded.dictionary, 0, _STEM_LETTERS)
+    stems = pc.binary_join_element_wise(beginnings, "", "-").dictionary_encode()
+    codes = coded.indices.to_numpy()
+    codes = np.stack([codes, len(coded.dictionary) + stems.indices.to_numpy()[codes]])
+    return words, codes, pa.concat_arrays([coded.dictionary, stems.dictionary])
 
 
 def _tally(rows: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct pairs of text and word code, in order, and how often each occurs."""
+    """The distinct pairs of text and term code, in order, and how often each occurs."""
     keys = np.sort(rows << 32 | codes)
     firsts = run_starts(keys)
     return *np.divmod(keys[firsts], 1 << 32), np.diff(firsts, append=len(keys))
 
 
-def _distinct_words(texts: pa.Array) -> pa.Array:
-    words = _words(texts)
-    coded = words.values.dictionary_encode()
-    rows, codes, _ = _tally(words.rows, coded.indices.to_numpy())
-    bounds = rows.searchsorted(np.arange(len(texts) + 1))
-    return pa.ListArray.from_arrays(bounds, coded.dictionary.take(codes))
-
-
-def _rates(texts: pa.Array, vocabulary: Sequence[str]) -> pa.Array:
-    """Per text a list of (word, rate): occurrences per hundred words, levelling off at one."""
-    words = _words(texts)
-    codes = pc.index_in(words.values, pa.array(vocabulary, pa.string()))
-    known = np.flatnonzero(codes.is_valid())
-    owners = words.bounds.searchsorted(known, "right") - 1
-    rows, codes, counts = _tally(owners, codes.take(known).to_numpy())
-    rates = np.tanh(100 * counts / (words.counts[rows] + _PRIOR_WORDS))
-    entries = pa.StructArray.from_arrays([codes, rates], ["word", "rate"])
-    return pa.ListArray.from_arrays(rows.searchsorted(np.arange(len(texts) + 1)), entries)
-
-
-def _features(rates: pa.ListArray, words: int) -> Sparse:
-    """The rates as a matrix, with a last column of ones."""
-    rows = np.repeat(np.arange(len(rates)), rates.value_lengths().to_numpy())
-    columns, values = (field.to_numpy() for field in rates.flatten().flatten())
-    return Sparse(rows, columns, values, (len(rates), words)).with_column(np.ones(len(rates)))
+def _distinct_terms(texts: pa.Array) -> pa.Array:
+    words, codes, terms = _terms(texts)
+    rows, codes, _ = _tally(np.tile(words.rows, 2), codes.ravel())
+    return pa.ListArray.from_arrays(rows.searchsorted(np.arange(len(texts) + 1)), terms.take(codes))
+
+
+def _counts(texts: pa.Array, vocabulary: Sequence[str]) -> pa.Array:
+    """Per text, its number of words and how often it has each term of the vocabulary that it has."""
+    words, codes, terms = _terms(texts)
+    codes = pc.index_in(terms, pa.array(vocabulary, pa.string())).fill_null(-1).to_numpy()[codes]
+    known = codes >= 0
+    owners = words.bounds.searchsorted(np.nonzero(known)[1], "right") - 1
+    rows, *entries = _tally(owners, codes[known])
+    found = pa.ListArray.from_arrays(
+        rows.searchsorted(np.arange(len(texts) + 1)),
+        pa.StructArray.from_arrays(entries, ["term", "count"]),
+    )
+    return pa.StructArray.from_arrays([words.counts, found], ["words", "terms"])
+
+
+def _features(counts: pa.StructArray, vocabulary_size: int) -> Sparse:
+    """Per term, its presence and its rate per 100 words, which levels off at 1; then a constant."""
+    words, found = counts.field("words").to_numpy(), counts.field("terms")
+    rows = np.repeat(np.arange(len(words)), found.value_lengths().to_numpy())
+    terms, occurrences = (field.to_numpy() for field in found.flatten().flatten())
+    rates = np.tanh(100 * occurrences / (words[rows] + _PRIOR_WORDS))
+    columns, values = np.append(2 * terms, 2 * terms + 1), np.append(np.ones(len(rows)), rates)
+    features = Sparse(np.tile(rows, 2), columns, values, (len(words), 2 * vocabulary_size))
+    return features.with_column(np.ones(len(words)))
