@@ -1,5 +1,6 @@
 """Token ids for whole texts, from a file of the `tokenizers` library."""
 
+import os
 from collections.abc import Sequence
 from itertools import batched, chain
 
@@ -44,6 +45,8 @@ class Encoder:
         """The ids of texts without nulls, end to end, and the bounds between the texts."""
         state = self._per_worker.value
         if "tokenizer" not in state:
+            # Spark gives a task one core, where the library would start a thread for every core.
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             state.update(tokenizer=Tokenizer.from_str(state["definition"]), known={})
         if self.by_word:
             data, bounds = self._encode_words(texts, state["tokenizer"], state["known"])
