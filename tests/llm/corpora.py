@@ -26,7 +26,7 @@ ODD_TEXTS = (
     " \t\r\n\x0b\x0c",
     "one",
     "Two WORDS",
-    "  ÉCOLE İstanbul ΟΔΟΣ straße nbsp 中文 🙂 J̌ \x00nul \x1funit line  ",
+    "  ÉCOLE İstanbul ΟΔΟΣ straße\u00a0nbsp 中文 🙂 J\u030c \x00nul \x1funit\u2028line  ",
     "x" * 3000,
 )
 # Names that the operators use for their own columns.

@@ -22,7 +22,8 @@ def scattered(count, dimensions):
 def brute_force(rows, min_cosine):
     ids, vectors, labels = map(np.array, zip(*rows))
     norms = np.linalg.norm(vectors, axis=1)
-    linked = (vectors @ vectors.T / np.outer(norms, norms) >= min_cosine) & (labels == labels[:, None])
+    cosines = vectors @ vectors.T / np.outer(norms, norms)
+    linked = (cosines >= min_cosine) & (labels == labels[:, None])
     links = ids[np.argwhere(np.triu(linked, 1))]
     degrees, groups = Counter(links.ravel().tolist()), groups_of(ids.tolist(), links.tolist())
     return [(vec_id, degrees[vec_id], first, vec_id == first) for vec_id, first in groups.items()]

@@ -42,9 +42,11 @@ def test_restyled_licences_match_and_altered_ones_do_not(spark):
         ]
     cases += [
         (f"{prose(1, 30_000)}\nReleased under the MIT Licence\n{prose(2, 9)}", None, ["MIT"]),
-        ("Intro\n\nLicensed under\nCC BY-SA 4.0.\n \nAll rights reserved.", None, [
-            "CC-BY-SA-4.0", RIGHTS_RESERVED
-        ]),
+        (
+            "Intro\n\nLicensed under\nCC BY-SA 4.0.\n \nAll rights reserved.",
+            None,
+            ["CC-BY-SA-4.0", RIGHTS_RESERVED],
+        ),
         ("// SPDX-License-Identifier: MPL-2.0", "MPL-2.0", ["MPL-2.0"]),
         ("This work is not licensed under the MIT License.", None, []),
     ]

@@ -18,7 +18,7 @@ from tillbook.llm.hilbert import hilbert_keys
 from tillbook.llm.tokenizing import ID, Encoder
 
 FRAGMENTS = (
-    *"aIJZ09.,!*'<|> \t\n\x1c\x85  　̸́̇̌ΣÉİ中🙂",
+    *"aIJZ09.,!*'<|> \t\n\x1c\x85\u00a0\u2000\u3000\u0301\u0307\u030c\u0338ΣÉİ中🙂",
     *("'s", "'LL", "<|endoftext|>", "<|ENDOFTEXT|>"),
 )
 
@@ -37,7 +37,8 @@ def test_the_curve_visits_every_cell_by_single_steps(dimensions, bits):
 
 @pytest.mark.parametrize("name", [queries.TOKENIZER_FILE, "byte_bpe_50k.json"])
 def test_the_encoder_gives_the_ids_of_whole_texts(spark, name):
-    tokenizer, encoder = Tokenizer.from_file(tokenizer_path(name)), Encoder(spark, tokenizer_path(name))
+    path = tokenizer_path(name)
+    tokenizer, encoder = Tokenizer.from_file(path), Encoder(spark, path)
     assert encoder.by_word == (name == queries.TOKENIZER_FILE)
 
     @settings(max_examples=400, deadline=None, database=None)
@@ -60,7 +61,8 @@ def test_pieces_hold_each_id_once_and_fill_the_sequences(spark, tmp_path, many_p
     assert all(a.curve_key <= b.curve_key for a, b in pairwise(pieces))
 
     tokenizer, done = Tokenizer.from_file(tokenizer_path()), defaultdict(int)
-    ids = [np.array([*tokenizer.encode(t or "", add_special_tokens=False).ids, 2], ID) for t in texts]
+    encodings = tokenizer.encode_batch([text or "" for text in texts], add_special_tokens=False)
+    ids = [np.array([*encoding.ids, 2], ID) for encoding in encodings]
     for piece in pieces:
         own = ids[piece.doc_id]
         assert (piece.start, piece.doc_tokens) == (done[piece.doc_id], len(own))

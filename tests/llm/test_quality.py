@@ -74,8 +74,8 @@ def test_held_out_labels_have_no_influence(spark, tmp_path_factory):
 
     def scores(flip):
         labels = [(n, n % 2 ^ (flip and is_held_out(n))) for n in range(80)]
-        folder = write_corpus(tmp_path_factory.mktemp("q"), documents=enumerate(texts), labels=labels)
-        return queries.quality_scores(spark, folder)
+        tables = {"documents": enumerate(texts), "labels": labels}
+        return queries.quality_scores(spark, write_corpus(tmp_path_factory.mktemp("q"), **tables))
 
     assert_rows(scores(flip=True), scores(flip=False))
 
@@ -84,7 +84,8 @@ def test_the_sample_is_bounded_and_settles_odd_labels(spark):
     docs = frame(spark, [(n, str(n)) for n in range(50)])
     labels = [(1, 0), (1, 1), (2, None), (None, 1), (3, 0), (3, 0)]
     schema = "doc_id long, quality int"
-    assert_rows(labelled_sample(docs, frame(spark, labels, schema), 9).drop("draw"), [("1", 1), ("3", 0)])
+    sample = labelled_sample(docs, frame(spark, labels, schema), 9)
+    assert_rows(sample.drop("draw"), [("1", 1), ("3", 0)])
     assert labelled_sample(docs, frame(spark, [(n, 1) for n in range(50)], schema), 9).count() == 9
 
 

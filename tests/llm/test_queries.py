@@ -13,7 +13,11 @@ STATED = {
     queries.benchmark_decontamination: statements.BENCHMARK_HITS,
     queries.embedding_dedup: statements.VECTOR_GROUPS,
 }
-WITHOUT_PYTHON = (queries.license_scan, queries.rendezvous_shards, queries.benchmark_decontamination)
+WITHOUT_PYTHON = (
+    queries.license_scan,
+    queries.rendezvous_shards,
+    queries.benchmark_decontamination,
+)
 OTHERS = (
     queries.simhash_dedup,
     queries.toxicity_scores,

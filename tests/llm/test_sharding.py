@@ -26,7 +26,8 @@ def test_placement_matches_brute_force(spark, tmp_path, many_partitions):
         data = (text or "").encode()
         shard, grown = (plain_shard(str(doc_id).encode(), count) for count in (24, 25))
         assert grown in (shard, 24)
-        expected.append((doc_id, len(data) + 8, zlib.crc32(data), "key", shard, filled[shard], grown))
+        record = doc_id, len(data) + 8, zlib.crc32(data)
+        expected.append((*record, "key", shard, filled[shard], grown))
         filled[shard] += 1
     assert_rows(queries.rendezvous_shards(spark, write_corpus(tmp_path, documents=rows)), expected)
 

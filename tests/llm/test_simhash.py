@@ -46,7 +46,8 @@ def test_fingerprints_and_groups_match_brute_force(spark, tmp_path):
 def test_sharding_and_tiling_lose_no_link(spark, max_distance, shard_rows, slice_rows):
     draw = random.Random(3)
     # A third of the fingerprints agree in their lower half and so crowd the same shards.
-    prints = [draw.getrandbits(64) for _ in range(30)] + [n << 32 for n in range(0, 2**32, 2**25 + 9)]
+    prints = [draw.getrandbits(64) for _ in range(30)]
+    prints += [n << 32 for n in range(0, 2**32, 2**25 + 9)]
     for _ in range(270):
         flips = (8 * byte + draw.randrange(8) for byte in draw.sample(range(8), draw.randint(2, 4)))
         prints.append(draw.choice(prints) ^ sum(1 << bit for bit in flips))

@@ -87,7 +87,7 @@ def test_without_toxic_examples_nothing_is_dropped(spark, labels):
 
 
 def test_held_out_documents_are_judged_well(spark, large_corpus):
-    docs, labels = (read_corpus_table(spark, large_corpus, name) for name in ("documents", "labels"))
+    docs, labels = (read_corpus_table(spark, large_corpus, n) for n in ("documents", "labels"))
     held_out = F.col("doc_id") % 4 == 0
     learned = toxicity.fit_chain(docs, labels.where(~held_out))
     truth = labels.where(held_out).select("doc_id", F.col("toxic").alias("label"))

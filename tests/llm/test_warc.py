@@ -46,7 +46,8 @@ def test_copies_become_revisits_of_the_smallest_id(spark, tmp_path):
 
 
 def test_pages_survive_the_round_trip_in_standard_archives(spark, tmp_path):
-    plain = [*PAGES, PAGES[-1], (None, "http://example.org/ü", "é" * 50), (-1, "urn:big", "z" * 2**24)]
+    plain = [*PAGES, PAGES[-1], (None, "http://example.org/ü", "é" * 50)]
+    plain.append((-1, "urn:big", "z" * 2**24))
     unsafe = [(60, None, "a"), (61, "http://example.org/a b\r\nWARC-Type: x", "b")]
     pages, folder = with_clashes(frame(spark, plain + unsafe, TABLES["pages"])), str(tmp_path / "w")
     warc.write_archives(pages, folder, CRAWL, records_per_archive=9)
@@ -59,7 +60,8 @@ def test_pages_survive_the_round_trip_in_standard_archives(spark, tmp_path):
     for record in warc.read_records(spark, folder).drop("payload").collect():
         member = archives[Path(record.archive).name][record.offset :][: record.length]
         head = f"WARC/1.1\r\nWARC-Type: {record.record_type}\r\nWARC-Record-ID: {record.record_id}"
-        assert gzip.decompress(member).startswith(f"{head}\r\nWARC-Date: 2025-03-09T02:30:00Z".encode())
+        head += "\r\nWARC-Date: 2025-03-09T02:30:00Z"
+        assert gzip.decompress(member).startswith(head.encode())
     with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
         warc.write_archives(pages.limit(1), folder, CRAWL)
 
@@ -68,7 +70,8 @@ def test_damaged_archives_are_refused():
     # A record made up for the test, and corrupted on purpose in each way.
     record = (
         b"WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:a>\r\nWARC-Target-URI: a\r\n"
-        b"WARC-Date: 2025-01-01T00:00:00Z\r\n%bContent-Length: 20\r\n\r\nHTTP/1.1 200 OK\r\n\r\nx\r\n\r\n"
+        b"WARC-Date: 2025-01-01T00:00:00Z\r\n%bContent-Length: 20\r\n\r\n"
+        b"HTTP/1.1 200 OK\r\n\r\nx\r\n\r\n"
     )
     whole = gzip_member(record % b"")
     assert [capture["payload"] for capture in read_captures(memoryview(whole * 2))] == [b"x", b"x"]

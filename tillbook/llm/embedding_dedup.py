@@ -159,7 +159,8 @@ def _cells(units: np.ndarray, pivots: np.ndarray, radius: float) -> tuple[np.nda
     homes, nearest = distances.argmin(axis=1), distances.min(axis=1, keepdims=True)
     reachable = distances - nearest <= 2 * radius + _SLACK
     # In Euclidean space the boundary is a plane, and the distance to it is a tighter bound still.
-    reachable &= distances**2 - nearest**2 <= 2 * radius * _distances(pivots[homes], pivots) + _SLACK
+    between = _distances(pivots[homes], pivots)
+    reachable &= distances**2 - nearest**2 <= 2 * radius * between + _SLACK
     # Of two cells only one sends guests, so each pair meets once. Parity shares that out evenly.
     step = np.arange(len(pivots)) - homes[:, None]
     return homes, reachable & (step != 0) & ((step > 0) == (step % 2 == 0))

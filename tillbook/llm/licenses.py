@@ -43,12 +43,13 @@ SPELLINGS = {
     "wilful": "willful",
 }
 
+_SIGN = r"[^\p{L}\p{N}\n]"
 # A line that opens with a copyright claim. Wrapped clauses can open with the bare word too.
-_COPYRIGHT_LINE = r"[^\p{L}\p{N}\n]*(?:copyright[ \t:]*(?:\(c\)|©|\d{4}|[<\[{])|©|\(c\) *\d{4})[^\n]*"
-_LIST_NUMBER = r"[^\p{L}\p{N}\n]*+\d{1,2}[.)](?=[ \t]+\S)"
+_COPYRIGHT_LINE = _SIGN + r"*(?:copyright[ \t:]*(?:\(c\)|©|\d{4}|[<\[{])|©|\(c\) *\d{4})[^\n]*"
+_LIST_NUMBER = _SIGN + r"*+\d{1,2}[.)](?=[ \t]+\S)"
 _IGNORED = rf"\n(?:{_COPYRIGHT_LINE}|{_LIST_NUMBER})"
 # Whatever stands between words in a line, unless it is a single space already.
-_GAP = r"[^\p{L}\p{N}\n](?:[^\p{L}\p{N}\n]+|(?<! ))"
+_GAP = f"{_SIGN}(?:{_SIGN}+|(?<! ))"
 _SEPARATOR = "\0"
 
 
@@ -109,7 +110,8 @@ def _canonical_lines(text: Column) -> Column:
     """A text's lines as lower-case words with single spaces; empty where none are left."""
     lowered = F.concat(F.lit("\n"), F.lower(F.make_valid_utf8(text)))
     worded = F.replace(F.regexp_replace(lowered, _IGNORED, "\n"), F.lit("&"), F.lit(" and "))
-    return F.transform(F.split(F.regexp_replace(worded, _GAP, " "), "\n"), lambda line: F.trim(line))
+    lines = F.split(F.regexp_replace(worded, _GAP, " "), "\n")
+    return F.transform(lines, lambda line: F.trim(line))
 
 
 def _joined(lines: Column) -> Column:
@@ -119,7 +121,7 @@ def _joined(lines: Column) -> Column:
 def _parts(lines: Column) -> Column:
     """The lines with words and, if blank lines divide the text, its paragraphs."""
     blocks = F.split(F.array_join(lines, "\n"), "\n\n+")
-    paragraphs = F.transform(blocks, lambda block: F.trim(F.replace(block, F.lit("\n"), F.lit(" "))))
+    paragraphs = F.transform(blocks, lambda text: F.trim(F.replace(text, F.lit("\n"), F.lit(" "))))
     both = F.when(F.array_contains(lines, ""), F.array_union(lines, paragraphs)).otherwise(lines)
     return F.array_remove(both, "")
 

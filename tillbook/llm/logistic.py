@@ -35,8 +35,8 @@ class Sparse:
     def select(self, wanted: np.ndarray) -> "Sparse":
         """The matrix of the columns that are true in `wanted`."""
         entries, places = wanted[self.columns], np.cumsum(wanted) - 1
-        shape = self.shape[0], int(wanted.sum())
-        return Sparse(self.rows[entries], places[self.columns[entries]], self.values[entries], shape)
+        columns, shape = places[self.columns[entries]], (self.shape[0], int(wanted.sum()))
+        return Sparse(self.rows[entries], columns, self.values[entries], shape)
 
     def with_column(self, values: np.ndarray) -> "Sparse":
         """The matrix with one more column at its right."""

@@ -63,7 +63,8 @@ WITH texts AS (
     ], recursive := true)
     FROM split JOIN widths ON NOT is_item OR width = least(len(words), 10)
 ), hits AS (
-    SELECT doc.id, item.id::VARCHAR AS item_id, unnest(range(doc.place, doc.place + doc.width)) AS hit
+    SELECT doc.id, item.id::VARCHAR AS item_id,
+           unnest(range(doc.place, doc.place + doc.width)) AS hit
     FROM windows doc JOIN windows item USING (phrase)
     WHERE item.is_item AND NOT doc.is_item
 ), totals AS (

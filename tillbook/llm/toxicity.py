@@ -99,7 +99,8 @@ def fit_chain(
 
     count = per_text(partial(_counts, vocabulary=candidates), _COUNTS)
     examples = sample.select("draw", *given, count("text").alias("counts"))
-    drawn = F.pmod("draw", F.greatest(F.size("counts.terms"), F.lit(1))) < training.terms_per_example
+    width = F.greatest(F.size("counts.terms"), F.lit(1))
+    drawn = F.pmod("draw", width) < training.terms_per_example
     examples = store(examples.where(drawn), "toxicity-examples").orderBy("draw", "counts")
     table = examples.limit(training.max_examples).toArrow()
     features = _features(table["counts"].combine_chunks(), len(candidates))
@@ -200,7 +201,7 @@ def _distinct_terms(texts: pa.Array) -> pa.Array:
 
 
 def _counts(texts: pa.Array, vocabulary: Sequence[str]) -> pa.Array:
-    """Per text, its number of words and how often it has each term of the vocabulary that it has."""
+    """Per text, its number of words and the counts of the vocabulary terms in it."""
     words, codes, terms = _terms(texts)
     codes = pc.index_in(terms, pa.array(vocabulary, pa.string())).fill_null(-1).to_numpy()[codes]
     known = codes >= 0

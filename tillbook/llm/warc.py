@@ -72,7 +72,7 @@ def write_archives(
 
 
 def scan_archives(spark: SparkSession, path: str) -> DataFrame:
-    """The archives at a path as rows of (path, content). A task holds one, up to 2 GB, in memory."""
+    """The archives at a path as rows of (path, content). A row holds at most 2 GB."""
     reader = spark.read.format("binaryFile").option("pathGlobFilter", f"*{SUFFIX}")
     return reader.load(path).select("path", "content")
 
@@ -103,7 +103,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_pages(spark: SparkSession, path: str) -> DataFrame:
-    """Rows of (page_id, url, html). A revisit has its original's html, or null if that is absent."""
+    """Rows of (page_id, url, html). A revisit has its original's html, if that is there."""
     records = read_records(spark, path).withColumn("html", F.col("payload").cast("string"))
     is_response = F.col("record_type") == RESPONSE
     responses = records.where(is_response)
