@@ -65,7 +65,7 @@ def cleaned_lines(spark: SparkSession, rows: Iterable[dict]) -> DataFrame:
 
 
 def write_shop(folder: Path, **tables: Iterable[dict]) -> str:
-    """Write all five raw tables, empty unless given, and return the folder."""
+    """Write all raw tables, empty unless given, and return the folder."""
     folder.mkdir(exist_ok=True)
     for name in schema.TABLES:
         pq.write_table(arrow_table(name, tables.get(name, [])), folder / f"{name}.parquet")

@@ -102,7 +102,8 @@ def test_no_cross_joins_or_python(spark, small_shop, query):
 def test_lines_are_aggregated_before_their_first_shuffle(spark, small_shop, many_partitions, query):
     with recorded_plans(spark) as plans:
         query(spark, small_shop).collect()
-    first_stages = [stage for plan in plans for stage in plan.split("Exchange ") if PARSING in stage]
+    stages = (stage for plan in plans for stage in plan.split("Exchange "))
+    first_stages = [stage for stage in stages if PARSING in stage]
     assert first_stages and all("Aggregate" in stage.split(PARSING)[0] for stage in first_stages)
 
 

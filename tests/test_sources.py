@@ -241,7 +241,7 @@ def test_exports_that_cannot_be_used_raise(spark, tmp_path, splittable):
 
 
 @pytest.mark.parametrize("splittable", [False, True])
-@pytest.mark.parametrize("ending", ["", "<order_id>2</order_id>", "</order>", "</order>\n", "</ord"])
+@pytest.mark.parametrize("ending", ["", "<order_id>2", "</order>", "</order>\n", "</ord"])
 def test_an_export_that_was_cut_off_raises(spark, tmp_path, splittable, ending):
     whole = order_xml(line(str(n)) for n in range(3))
     (tmp_path / "whole.xml").write_text(whole)
@@ -263,7 +263,8 @@ def test_a_file_of_zero_bytes_gets_a_verdict(spark, tmp_path):
     (tmp_path / "empty 100%.xml").touch()
     delivered, feed = deliveries.read_deliveries(spark, str(tmp_path)), deliveries.ORDER_FEED
     verdicts = deliveries.file_verdicts(deliveries.parse_deliveries(delivered, feed), feed)
+    expected = {"good": "loaded", "empty": "malformed"}
     assert_rows(
         verdicts.where("delivered_at is not null").select("file_name", "status"),
-        [(f"file:{tmp_path}/good 100%.xml", "loaded"), (f"file:{tmp_path}/empty 100%.xml", "malformed")],
+        [(f"file:{tmp_path}/{name} 100%.xml", status) for name, status in expected.items()],
     )

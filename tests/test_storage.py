@@ -191,9 +191,9 @@ def test_restated_lines_equal_a_rebuild_and_stay_so(spark, awkward_shop, tmp_pat
     orders = SilverOrdersTable(spark, str(tmp_path / "orders"))
     customers.start_from(shop.customers)
     orders.append(0, shop.silver.silver_orders)
-    stored_files = []
+    updates, stored_files = shop.table("customer_updates"), []
     for batch_id in (1, 1, 2):
-        incremental.apply_customer_updates(customers, orders, batch_id, shop.table("customer_updates"))
+        incremental.apply_customer_updates(customers, orders, batch_id, updates)
         stored_files.append(set(orders.read().inputFiles()))
     current = enrichment.enrich_customers(customers.read(), RUN_TIME)
     rebuilt = enrichment.enrich_orders(shop.lines, current, RUN_TIME)
@@ -211,7 +211,8 @@ def test_compaction_leaves_one_file_for_each_small_month(spark, request, shop_na
 
 def test_compaction_meets_its_target_once_and_survives_a_stop(spark, tmp_path, monkeypatch):
     time, target = F.timestamp_seconds(F.col("id") * 250), 100_000
-    rows = spark.range(20_000).select(time.alias("order_date_time"), F.md5(time.cast("string")).alias("order_id"))
+    rows = spark.range(20_000).select(time, F.md5(time.cast("string")))
+    rows = rows.toDF("order_date_time", "order_id")
     table = SilverOrdersTable(spark, str(tmp_path))
     table.append(0, rows.withColumn("day", F.crc32("order_id") % 30), load_date="day")
     with monkeypatch.context() as patch, pytest.raises(OSError):

@@ -142,7 +142,8 @@ def test_a_small_batch_reads_only_the_stored_days_that_it_needs(spark, tmp_path,
     feeder.catch_up()
     feeder.land([line(time="1970-02-12T09:00", amount="1")])
     read = parts_read_by_next_batch(feeder, monkeypatch)
-    assert (read["recent_lines"], read["daily_spend"]) == ({"12"}, set(map(str, [*range(13, 40), 42])))
+    assert read["recent_lines"] == {"12"}
+    assert read["daily_spend"] == set(map(str, [*range(13, 40), 42]))
     assert_rows(job.result(), [("Ana Vel", 2 + 4 * 27 + 1)])
 
 

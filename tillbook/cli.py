@@ -175,7 +175,7 @@ def _parser() -> argparse.ArgumentParser:
     sources.add_argument("--splittable", action="store_true", help="bulk, and safe to cut up")
     metrics.add_argument("--kpis-only", action="store_true", help="leave out the further metrics")
     target.add_argument("--database", help="keep the SQL tables in this database of the catalog")
-    target.add_argument("--jdbc", type=Path, help="JSON file with the url and options of a database")
+    target.add_argument("--jdbc", type=Path, help="JSON file with a database's url and options")
 
     parser = argparse.ArgumentParser(prog="tillbook", description=__doc__)
     parser.add_argument("--rows", type=int, default=20, help="rows to show of each result")

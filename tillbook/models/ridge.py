@@ -20,7 +20,7 @@ ORDINARY_WIDTH = 16
 
 
 def fit_ridge(entries: DataFrame, labels: DataFrame, penalty: float) -> DataFrame:
-    """Rows of (feature, coefficient) that minimize squared errors plus `penalty` times their squares.
+    """The (feature, coefficient) that minimize squared errors plus `penalty` times their squares.
 
     `entries` are the stored non-zero (example, feature, value), and `labels` has the (example,
     label) of each. An example is only ever summed, never gathered, so it may hold any features.

@@ -50,7 +50,7 @@ def upsert_actions(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 def changed_numbers(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The numbers whose customers differ in names or regions, with how many `_customers` they had."""
+    """The numbers whose customers differ in name or region, and how many `_customers` each had."""
     details = ("mobile_number", "customer_name", "region")
     old, new = (
         customers.select(*details, F.lit(is_old).alias("is_old"))

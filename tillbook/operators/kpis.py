@@ -62,11 +62,13 @@ def name_numbers(per_number: DataFrame, customers: DataFrame) -> DataFrame:
 
 def repeat_customers(lines: DataFrame, customers: DataFrame) -> DataFrame:
     """The customers whose number placed more than one order, most orders first."""
-    repeating = (
-        lines.groupBy("mobile_number")
-        .agg(F.count_distinct("order_id").alias("number_of_orders"))
-        .where(F.col("number_of_orders") > 1)
-    )
+    orders = F.count_distinct("order_id").alias("number_of_orders")
+    return name_repeaters(lines.groupBy("mobile_number").agg(orders), customers)
+
+
+def name_repeaters(buyers: DataFrame, customers: DataFrame) -> DataFrame:
+    """`repeat_customers` from the `number_of_orders` of each mobile number."""
+    repeating = buyers.select("mobile_number", "number_of_orders").where("number_of_orders > 1")
     named = name_numbers(repeating, customers).select("customer_name", "number_of_orders")
     return named.orderBy(F.desc("number_of_orders"), "customer_name")
 
@@ -86,7 +88,7 @@ def monthly_trends(lines: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def orders_and_spend(lines: DataFrame) -> DataFrame:
-    """From one scan of cleaned lines, per month: a row for each order, and each number's `spend`."""
+    """From one scan of cleaned lines, per month: a row per order, and each number's `spend`."""
     by_order, by_number = ["month", "order_id"], ["month", "mobile_number"]
     return (
         lines.withColumn("month", utc_month(F.col("order_date_time")))
@@ -96,7 +98,7 @@ def orders_and_spend(lines: DataFrame) -> DataFrame:
 
 
 def weighted_months(summary: DataFrame, customers: DataFrame) -> DataFrame:
-    """The monthly KPI from `orders_and_spend`, with spend counted once per customer of its number."""
+    """The monthly KPI from `orders_and_spend`, counting spend once per customer of its number."""
     per_number = summary.groupBy("month", "mobile_number").agg(
         F.count("order_id").alias("orders"), F.sum("spend").alias("spend")
     )
@@ -106,10 +108,15 @@ def weighted_months(summary: DataFrame, customers: DataFrame) -> DataFrame:
 
 def regional_revenue(lines: DataFrame, customers: DataFrame) -> DataFrame:
     """Revenue per customer region, highest first. Lines without a customer drop out."""
+    return rank_regions(silver_totals(lines, customers, "region"))
+
+
+def rank_regions(totals: DataFrame) -> DataFrame:
+    """`regional_revenue` from any sums that have a `region` and a `revenue`."""
     return (
-        silver_totals(lines, customers, "region")
-        .where(F.col("region").isNotNull())
-        .select("region", F.col("revenue").alias("regional_revenue"))
+        totals.where(F.col("region").isNotNull())
+        .groupBy("region")
+        .agg(F.sum("revenue").alias("regional_revenue"))
         .orderBy(F.desc("regional_revenue"), "region")
     )
 
@@ -122,8 +129,8 @@ def recent_lines(lines: DataFrame, days: int = RECENT_DAYS, end: Column | None =
     time, back = F.col("order_date_time"), -timedelta(days=days)
     if not set(ORDER_MONTH) <= set(lines.columns):
         # The shift is part of the subquery, as only a bare subquery is pushed into the scan.
-        start = lines.agg(shifted(F.max(time), back)).scalar() if end is None else shifted(end, back)
-        return lines.where(time >= start)
+        latest_start = lines.agg(shifted(F.max(time), back)).scalar()
+        return lines.where(time >= (latest_start if end is None else shifted(end, back)))
     month = F.col("order_year") * 12 + F.col("order_month") - 1
     if end is None:
         newest = lines.where(month == lines.agg(F.max(month)).scalar())
@@ -151,14 +158,14 @@ def by_spend(leaders: DataFrame) -> DataFrame:
 
 
 def with_positions(spenders: DataFrame) -> DataFrame:
-    """Any number of named spenders in the order of `by_spend`, then of number and region, numbered."""
+    """Number any count of named spenders as `by_spend` orders them, then by number and region."""
     order = [F.desc("recent_spend"), F.asc_nulls_last("customer_name"), "mobile_number", "region"]
     numbered = over_slices(slice_groups(spenders, [], order), [], position=running_sum(F.lit(1)))
     return numbered.select("position", *spenders.columns).orderBy("position")
 
 
 def name_leaders(leaders: DataFrame, customers: DataFrame) -> DataFrame:
-    """`name_numbers` for the few rows of `top_numbers`, whose broadcast picks out their customers."""
+    """`name_numbers` for the few rows of `top_numbers`, which are broadcast to the customers."""
     leaders = checkpoint(leaders)
     theirs = customers.join(F.broadcast(leaders), "mobile_number", "left_semi")
     return name_numbers(leaders, checkpoint(theirs.select(*CUSTOMER_FIELDS)))

@@ -122,9 +122,9 @@ def describe_issues(results: DataFrame) -> DataFrame:
     """Add to `check_datasets` the count of valid numbers, each issue in words, and the verdict."""
     name, violations = F.col("check_name"), F.col("violation_count")
     failed, field = F.col("status") == FAIL, F.regexp_extract(name, "(.*)_completeness$", 1)
-    issue = F.when(field != "", F.format_string("%s has %d null values", field, violations)).when(
-        name == "customer_id_uniqueness", F.format_string("Found %d duplicate customer IDs", violations)
-    )
+    nulls = F.format_string("%s has %d null values", field, violations)
+    duplicates = F.format_string("Found %d duplicate customer IDs", violations)
+    issue = F.when(field != "", nulls).when(name == "customer_id_uniqueness", duplicates)
     any_failed = F.bool_or(failed).over(Window.partitionBy("dataset"))
     return results.withColumns(
         {

@@ -66,20 +66,27 @@ def silver_totals(lines: DataFrame, customers: DataFrame, *keys: str) -> DataFra
     per_number = times_copies(per_number, customers, ADDITIVE, by_region="region" in keys)
     if "mobile_number" in keys:
         return per_number.select(*keys, *ADDITIVE, "first_order", "last_order")
-    return per_number.groupBy(*keys).agg(
+    return roll_up(per_number, keys)
+
+
+def roll_up(sums: DataFrame, keys: Sequence[str], *further: Column) -> DataFrame:
+    """The measures of `sum_lines` by fewer keys, and any further aggregates."""
+    return sums.groupBy(*keys).agg(
         *(F.sum(name).alias(name) for name in ADDITIVE),
         F.min("first_order").alias("first_order"),
         F.max("last_order").alias("last_order"),
+        *further,
     )
 
 
-def sum_lines(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The measures of `silver_totals` over the given rows, each counted once."""
+def sum_lines(lines: DataFrame, keys: Sequence[str], *further: Column) -> DataFrame:
+    """The measures of `silver_totals` over the rows, each counted once, and any further ones."""
     return lines.groupBy(*keys).agg(
         F.count("*").alias("line_count"),
         F.sum("total_amount").alias("revenue"),
         F.min("order_date_time").alias("first_order"),
         F.max("order_date_time").alias("last_order"),
+        *further,
     )
 
 

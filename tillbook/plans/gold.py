@@ -10,21 +10,18 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators import kpis, products, reconciliation, reports, segments, trends
+from tillbook.operators import kpis, products, reconciliation, reports, segments, totals, trends
 from tillbook.operators.kpis import Kpis
 from tillbook.plans import silver
 from tillbook.session import run_together
-from tillbook.storage.scratch import checkpoint
+from tillbook.storage.scratch import checkpoint, materialize
 from tillbook.storage.snapshots import Snapshot, SnapshotDraft, SnapshotStore, run_id_of
 
 LAYER = "gold"
 
 Metric = Callable[[DataFrame, DataFrame], DataFrame]
 
-FURTHER_METRICS: dict[str, Metric] = {
-    "customer_segmentation": segments.customer_segmentation,
-    "product_analysis": products.product_analysis,
-}
+FURTHER_METRICS = ("customer_segmentation", "product_analysis", "seasonal_analysis")
 REPORT_WRITERS = (reports.write_text_report, reports.write_json_report)
 # The table that holds each dimension of the seasonal trends.
 SEASONAL_TABLES = {
@@ -60,28 +57,54 @@ def run_gold(
     def write_metric(name: str, metric: Metric) -> None:
         draft.write(name, metric(lines, customers))
 
-    metrics = {**(FURTHER_METRICS if further_metrics else {}), **own_metrics}
-    metric_jobs = [partial(write_metric, name, metric) for name, metric in metrics.items()]
+    metrics, jobs = dict(own_metrics), []
     if further_metrics:
-        metric_jobs.append(partial(_write_seasons, draft, lines, customers))
-    run_together(store.spark, partial(_write_kpis, draft, lines, customers), *metric_jobs)
+        metrics["product_analysis"] = products.product_analysis
+        jobs.append(partial(_write_seasons, draft, lines, customers))
+    jobs += (partial(write_metric, name, metric) for name, metric in metrics.items())
+    run_together(store.spark, partial(_write_kpis, draft, lines, customers, further_metrics), *jobs)
     return draft.commit(
         further_metrics=further_metrics,
         kpis_calculated=len(Kpis._fields),
-        additional_metrics_calculated=len(metric_jobs),
+        additional_metrics_calculated=further_metrics * len(FURTHER_METRICS) + len(own_metrics),
         reports_generated=len(REPORT_WRITERS),
     )
 
 
-def _write_kpis(draft: SnapshotDraft, lines: DataFrame, customers: DataFrame) -> None:
-    """Store the KPIs, then write the reports from the stored tables."""
-    tables = kpis.all_kpis(lines, customers)._asdict()
-    writes = (partial(draft.write, name, rows) for name, rows in tables.items())
-    stored = Kpis(*run_together(draft.spark, *writes))
-    run_together(
+def _write_kpis(
+    draft: SnapshotDraft, lines: DataFrame, customers: DataFrame, with_segments: bool
+) -> None:
+    """Store the KPIs, the reports made from them, and the segments if they are wanted.
+
+    One pass over the lines serves the repeat customers, the regions and the segments.
+    """
+    # Silver holds each line of a number under each of its regions, so all see all its orders.
+    orders = F.count_distinct("order_id").alias("number_of_orders")
+    per_region = totals.sum_lines(lines, ["mobile_number", "region"], orders)
+    per_region, monthly, top = run_together(
         draft.spark,
-        *(partial(write, stored, draft.folder, draft.run_time) for write in REPORT_WRITERS),
+        partial(materialize, per_region, "buyers"),
+        lambda: draft.write("monthly_trends", kpis.monthly_trends(lines, customers)),
+        lambda: draft.write("top_customers_30d", kpis.top_customers(lines, customers)),
     )
+    most_orders = F.max("number_of_orders").alias("number_of_orders")
+    buyers = totals.roll_up(per_region, ["mobile_number"], most_orders)
+
+    def write_reports() -> None:
+        repeating, regional = run_together(
+            draft.spark,
+            lambda: draft.write("repeat_customers", kpis.name_repeaters(buyers, customers)),
+            lambda: draft.write("regional_revenue", kpis.rank_regions(per_region)),
+        )
+        stored = Kpis(repeating, monthly, regional, top)
+        writes = (partial(write, stored, draft.folder, draft.run_time) for write in REPORT_WRITERS)
+        run_together(draft.spark, *writes)
+
+    def write_segments() -> None:
+        segmented = segments.segment_buyers(segments.lifetime_columns(buyers))
+        draft.write("customer_segmentation", kpis.name_numbers(segmented, customers))
+
+    run_together(draft.spark, write_reports, *([write_segments] if with_segments else []))
 
 
 def _write_seasons(draft: SnapshotDraft, lines: DataFrame, customers: DataFrame) -> None:

@@ -68,10 +68,10 @@ class SilverOrdersTable:
             self._batches.rearrange(rows.drop("_origin"), parts.__contains__)
 
     def restate(self, batch_id: int, before: DataFrame, after: DataFrame) -> DataFrame:
-        """Bring lines that were matched to the silver customers `before` in line with those `after`.
+        """Match the lines to the silver customers `after` in place of those `before`.
 
-        Only parts that hold a changed number are rewritten, and a batch is applied once. Returns the
-        lines of the changed numbers as they were before any matching.
+        Only parts that hold a changed number are rewritten, and a batch is applied once. Returns
+        the lines of the changed numbers as they were before any matching.
         """
         changed = broadcast_if_few(materialize(changed_numbers(before, after), "changed_numbers"))
         stored = self._batches.read_located(before=batch_id).drop(BATCH)
@@ -104,15 +104,17 @@ def _month() -> Column:
 
 def _unmatched(orders: DataFrame) -> DataFrame:
     """Undo the match with `_customers` customers, which made as many copies of every line."""
-    context = [f"{n}_customer" if f"{n}_customer" in orders.columns else n for n in CUSTOMER_CONTEXT]
+    names = ((name, f"{name}_customer") for name in CUSTOMER_CONTEXT)
+    context = [suffixed if suffixed in orders.columns else name for name, suffixed in names]
     own = orders.drop(*context, "_customers").columns
     repeats = F.call_function("div", F.count("*"), F.greatest(F.max("_customers"), F.lit(1)))
     # A flood of equal lines is unfolded in two steps, so that no array has to hold it.
-    first, last = F.col("_first"), F.col("_repeats")
+    first, total = F.col("_first"), F.col("_repeats")
+    last = F.least(first + _REPEATS_PER_ROW - 1, total)
     return (
         orders.groupBy(*map(named, own))
         .agg(repeats.alias("_repeats"))
-        .withColumn("_first", F.explode(F.sequence(F.lit(1), last, F.lit(_REPEATS_PER_ROW))))
-        .withColumn("_copy", F.explode(F.sequence(first, F.least(first + _REPEATS_PER_ROW - 1, last))))
+        .withColumn("_first", F.explode(F.sequence(F.lit(1), total, F.lit(_REPEATS_PER_ROW))))
+        .withColumn("_copy", F.explode(F.sequence(first, last)))
         .drop("_repeats", "_first", "_copy")
     )

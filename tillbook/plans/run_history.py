@@ -17,7 +17,8 @@ def bronze_as_of(
 ) -> Snapshot:
     """Store the raw rows that had been loaded by the run time as its bronze layer."""
     loaded = F.col("_ingestion_timestamp") <= instant(run_time)
-    return bronze.store_bronze(store, raw_customers.where(loaded), raw_lines.where(loaded), run_time)
+    customers, lines = raw_customers.where(loaded), raw_lines.where(loaded)
+    return bronze.store_bronze(store, customers, lines, run_time)
 
 
 def run_as_of(

@@ -100,7 +100,7 @@ def spread_lines(raw: DataFrame) -> DataFrame:
 
 
 def spread_customers(raw: DataFrame) -> DataFrame:
-    """Bronze customers with their extra fields as columns, under names that silver does not need."""
+    """The same as `spread_lines` for bronze customers."""
     return spread_extra_fields(raw, enrichment.customer_features())
 
 

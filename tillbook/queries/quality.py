@@ -33,7 +33,7 @@ def raw_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validation_issue_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All checks before and after cleaning, with their issues in words and each dataset's verdict."""
+    """All checks before and after cleaning, with issues in words and each dataset's verdict."""
     shop = Shop(spark, data_dir)
     stages = {
         "raw": raw_quality_checks(spark, data_dir),

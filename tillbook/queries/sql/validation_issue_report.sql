@@ -5,7 +5,8 @@ WITH checks AS (
 )
 SELECT replace(stage, 'clean', 'cleaned') AS stage, dataset, check_name, status, violation_count,
        total_records,
-       CASE WHEN check_name = 'mobile_format' THEN total_records - violation_count END AS valid_count,
+       CASE WHEN check_name = 'mobile_format' THEN total_records - violation_count END
+           AS valid_count,
        CASE WHEN status <> 'FAIL' THEN NULL
             WHEN check_name LIKE '%_completeness'
                 THEN check_name[:-14] || ' has ' || violation_count || ' null values'

@@ -100,7 +100,7 @@ class BatchTable:
         self._commit(record, batch_id, kept, rows, generation)
 
     def replace(self, batch_id: int, rows: DataFrame, parts: PartFilter = _every_part) -> None:
-        """Let a batch take the place of all stored parts or of some, unless it is loaded already."""
+        """Let a batch take the place of all or some stored parts, unless it is loaded already."""
         self.append(batch_id, rows, keep=lambda label: not parts(label))
 
     def rearrange(self, rows: DataFrame, parts: PartFilter) -> None:
@@ -147,7 +147,7 @@ class BatchTable:
 
     def _scan(self, record: _Record, loads: list[_Load]) -> DataFrame:
         schema = StructType.fromJson({"fields": record.fields})
-        paths = [f"{self._path(load.name)}/{PART}={label}" for load in loads for label in load.parts]
+        paths = [f"{self._path(load.name)}/{PART}={part}" for load in loads for part in load.parts]
         reader = self.spark.read.schema(StructType([*schema]).add("_load", "string"))
         reader = reader.option("basePath", self.folder) if paths else reader
         return reader.parquet(*paths).select(*map(named, schema.names))

@@ -64,7 +64,7 @@ def rename(spark: SparkSession, location: str, new_location: str) -> None:
 def write_json(
     spark: SparkSession, location: str, content: Any, approve: Callable[[], None] | None = None
 ) -> None:
-    """Write a new JSON file that appears whole or not at all; not if `approve` raises at the end."""
+    """Write a new JSON file that appears whole or, as when `approve` raises, not at all."""
     draft = f"{location.rsplit('/', 1)[0]}/.{unique_name()}"
     file_system, path = _resolve(spark, draft)
     stream = file_system.create(path, False)

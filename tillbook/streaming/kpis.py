@@ -149,7 +149,7 @@ class TopCustomers(SalesJob):
 
 
 def _merged_buyers(versions: DataFrame) -> DataFrame:
-    """One row per buyer from several: the sum of their counts and the two earliest of their orders."""
+    """One row per buyer from several: the sum of the counts and the two earliest orders."""
     orders = (
         versions.select("mobile_number", F.inline("earliest"))
         .groupBy("mobile_number", "order_id")

@@ -122,15 +122,13 @@ class FilesToGold(StreamJob):
         return materialize(cleaning.clean_orders(raw, now), "cleaned_lines")
 
     def _kpis(self, customers: DataFrame, top_customers: DataFrame) -> kpis.Kpis:
-        sales, orders, revenue = self._sales.read(), F.col("orders"), F.sum("revenue")
-        repeating = kpis.name_numbers(self._buyers.read().where(orders > 1), customers)
-        in_regions = sales.where(F.col("region").isNotNull() & (F.col("line_count") > 0))
+        sales, buyers = self._sales.read(), self._buyers.read()
         return kpis.Kpis(
-            repeating.select("customer_name", orders.alias("number_of_orders")),
+            kpis.name_repeaters(buyers.withColumnRenamed("orders", "number_of_orders"), customers),
             sales.groupBy("month").agg(
-                F.sum(orders).alias("total_orders"), revenue.alias("total_revenue")
+                F.sum("orders").alias("total_orders"), F.sum("revenue").alias("total_revenue")
             ),
-            in_regions.groupBy("region").agg(revenue.alias("regional_revenue")),
+            kpis.rank_regions(sales.where(F.col("line_count") > 0)),
             top_customers,
         )
 
