@@ -30,6 +30,15 @@ def test_scratch_tables_go_to_the_folder_that_the_session_names(spark, tmp_path)
     assert list(tmp_path.rglob("*.parquet"))
 
 
+def test_a_block_removes_only_the_passing_tables_that_it_made(spark):
+    earlier = scratch.materialize(spark.range(1), "earlier")
+    with scratch.passing_tables(spark):
+        step = scratch.materialize(earlier, "step")
+        result = scratch.materialize(step, "result", lasting=True)
+    assert earlier.count() == result.count() == 1
+    assert not any(files.exists(spark, file) for file in step.inputFiles())
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_a_shared_folder(master):
     session = Mock(sparkContext=Mock(master=master, getCheckpointDir=lambda: None), conf={})

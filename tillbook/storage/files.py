@@ -9,7 +9,7 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, location: str) -> tuple[Any, Any]:
+def resolve(spark: SparkSession, location: str) -> tuple[Any, Any]:
     """The Hadoop file system and path of a location."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
@@ -22,31 +22,31 @@ def unique_name() -> str:
 
 def absolute(spark: SparkSession, location: str) -> str:
     """The location as a full URI."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = resolve(spark, location)
     return file_system.makeQualified(path).toString()
 
 
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or folder at the location."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = resolve(spark, location)
     return file_system.exists(path)
 
 
 def modified_at(spark: SparkSession, location: str) -> datetime:
     """When the file was last written."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = resolve(spark, location)
     return datetime.fromtimestamp(file_system.getFileStatus(path).getModificationTime() / 1000, UTC)
 
 
 def size_of(spark: SparkSession, location: str) -> int:
     """The bytes of a file, or of all files in a folder."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = resolve(spark, location)
     return file_system.getContentSummary(path).getLength()
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's visible entries; none if the folder does not exist."""
-    file_system, path = _resolve(spark, folder)
+    file_system, path = resolve(spark, folder)
     if not file_system.exists(path):
         return []
     names = (entry.getPath().getName() for entry in file_system.listStatus(path))
@@ -55,8 +55,8 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def rename(spark: SparkSession, location: str, new_location: str) -> None:
     """Give a file a name that is not yet taken."""
-    file_system, path = _resolve(spark, location)
-    _, new_path = _resolve(spark, new_location)
+    file_system, path = resolve(spark, location)
+    _, new_path = resolve(spark, new_location)
     if file_system.exists(new_path) or not file_system.rename(path, new_path):
         raise FileExistsError(f"Could not create {new_location}")
 
@@ -66,7 +66,7 @@ def write_json(
 ) -> None:
     """Write a new JSON file that appears whole or, as when `approve` raises, not at all."""
     draft = f"{location.rsplit('/', 1)[0]}/.{unique_name()}"
-    file_system, path = _resolve(spark, draft)
+    file_system, path = resolve(spark, draft)
     stream = file_system.create(path, False)
     try:
         stream.write(json.dumps(content, indent=2).encode())
@@ -79,7 +79,7 @@ def write_json(
 
 def read_json(spark: SparkSession, location: str) -> Any:
     """The content of a small JSON file."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = resolve(spark, location)
     stream = file_system.open(path)
     try:
         return json.loads(stream.readAllBytes())

@@ -1,16 +1,21 @@
 """Intermediate results in the cluster's shared folder, where they survive the loss of executors."""
 
 import tempfile
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillbook.functions.text import named
-from tillbook.storage.files import list_names, unique_name
+from tillbook.storage.files import list_names, resolve, unique_name
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The folders that `materialize` has made in the innermost open `passing_tables` of this thread.
+_passing: ContextVar[list[str] | None] = ContextVar("passing", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in `spark.checkpoint.dir`. Only a local session may do without one."""
@@ -55,10 +60,28 @@ def read_table(spark: SparkSession, folder: str, schema: StructType) -> DataFram
     return spark.read.schema(schema).parquet(folder).select(*map(named, schema.names))
 
 
-def materialize(rows: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def materialize(
+    rows: DataFrame, purpose: str, partition_by: Sequence[str] = (), lasting: bool = False
+) -> DataFrame:
     """Compute the rows now and store them as a table.
 
     Unlike a checkpoint, a table can be read column by column, and Spark knows its true size. If it
     turns out small, Spark broadcasts it without first shuffling the other side of a join.
     """
-    return write_table(rows, new_folder(rows.sparkSession, purpose), partition_by)
+    folder = new_folder(rows.sparkSession, purpose)
+    table = write_table(rows, folder, partition_by)
+    if not lasting and (made := _passing.get()) is not None:
+        made.append(folder)
+    return table
+
+
+@contextmanager
+def passing_tables(spark: SparkSession) -> Iterator[None]:
+    """When the block ends, remove the tables that it materialized, except the `lasting` ones."""
+    token = _passing.set(made := [])
+    try:
+        yield
+    finally:
+        _passing.reset(token)
+        for file_system, path in (resolve(spark, folder) for folder in made):
+            file_system.delete(path, True)
