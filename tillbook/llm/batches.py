@@ -31,6 +31,8 @@ def per_text(compute: Callable[..., pa.Array], result_type: str) -> Callable[...
     def over_chunks(*columns: pa.Array) -> pa.Array:
         columns = (columns[0].fill_null(""), *columns[1:])
         parts = [compute(*(column[part] for column in columns)) for part in chunks(columns[0])]
+        # Arrow keeps what it has freed, and an idle worker would hold that through later stages.
+        pa.default_memory_pool().release_unused()
         return pa.concat_arrays(parts)
 
     # Declared so, or Spark would copy the call into a later filter and compute it twice.

@@ -6,13 +6,14 @@ from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from tillbook.llm.batches import Words, bounds_of, from_raw_bytes, raw_bytes
 
 ID = np.dtype("<u4")
-# How many words a Python worker remembers before it starts afresh; about 150 bytes each.
+# How many words a Python worker remembers; about 40 bytes each.
 REMEMBERED_WORDS = 1_000_000
 
 _IS_LETTER = np.array([code < 128 and chr(code).isalpha() for code in range(256)])
@@ -47,32 +48,45 @@ class Encoder:
         if "tokenizer" not in state:
             # Spark gives a task one core, where the library would start a thread for every core.
             os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-            state.update(tokenizer=Tokenizer.from_str(state["definition"]), known={})
+            state["tokenizer"] = Tokenizer.from_str(state["definition"])
+            state["memory"] = _Memory(state["tokenizer"])
         if self.by_word:
-            data, bounds = self._encode_words(texts, state["tokenizer"], state["known"])
+            data, bounds = self._encode_words(texts, state["memory"])
         else:
             data, bounds = raw_bytes(_encoded(state["tokenizer"], texts.to_pylist()))
         return data.view(ID), bounds // ID.itemsize
 
-    def _encode_words(
-        self, texts: pa.Array, tokenizer: Tokenizer, known: dict[str, bytes]
-    ) -> tuple[np.ndarray, np.ndarray]:
+    def _encode_words(self, texts: pa.Array, memory: "_Memory") -> tuple[np.ndarray, np.ndarray]:
         # Added tokens are matched before case is dropped, so their spelling has to stay.
         lowered = raw_bytes(texts)[0].tobytes().lower()
         has_added = any(token in lowered for token in self._added)
         words = Words.of(texts if has_added else _simplified(texts))
         coded = words.values.dictionary_encode()
-        spellings = coded.dictionary.to_numpy(zero_copy_only=False)
-        if len(known) > REMEMBERED_WORDS:
-            known.clear()
-        ids = np.fromiter(map(known.get, spellings), object, len(spellings))
-        new = np.flatnonzero(np.equal(ids, None))
-        ids[new] = _encoded(tokenizer, spellings[new]).to_numpy(zero_copy_only=False)
-        known.update(zip(spellings[new], ids[new]))
-        data, bounds = raw_bytes(pa.array(ids, pa.large_binary()).take(coded.indices))
+        data, bounds = raw_bytes(memory.ids_of(coded.dictionary).take(coded.indices))
         return data, bounds[words.bounds]
 
 
+class _Memory:
+    """The words that a worker has encoded so far, with their ids."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer = tokenizer
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
+
+    def ids_of(self, distinct: pa.Array) -> pa.Array:
+        """The ids of each of some distinct words."""
+        sought = pc.index_in(self._words, distinct)
+        places = np.full(len(distinct), -1)
+        places[sought.drop_null()] = np.flatnonzero(sought.is_valid())
+        new = distinct.filter(places < 0).cast(pa.string())
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        ids = pa.concat_arrays([self._ids, _encoded(self._tokenizer, new.to_pylist())])
+        # Frequent words tend to come first, so a full memory gives up its later half.
+        kept = len(ids) if len(ids) <= REMEMBERED_WORDS else REMEMBERED_WORDS // 2
+        self._words, self._ids = pa.concat_arrays([self._words, new])[:kept], ids[:kept]
+        return ids.take(places)
+
+
 def _encoded(tokenizer: Tokenizer, texts: Sequence[str]) -> pa.Array:
     """Each text's ids as one binary value."""
     ids = [
