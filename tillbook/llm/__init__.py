@@ -7,6 +7,8 @@ Unless it says otherwise, an operator on documents takes a table with an integer
 - Every input row gives one output row, so repeated rows stay repeated.
 - Other columns pass through. A result column replaces an input column of the same name.
 - An empty table gives an empty result with the full schema.
+
+Operators read their input more than once, so give them stored tables rather than costly plans.
 """
 
 import sys

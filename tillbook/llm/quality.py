@@ -3,7 +3,6 @@
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillbook.llm.additive_model import AdditiveModel, Boosting, fit_additive_model
 from tillbook.llm.batches import per_text

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.batches import Words, per_text, ranges, run_starts
-from tillbook.llm.tables import attach, doc_key, store, unused_name, with_component_ids
+from tillbook.llm.tables import doc_key, store, unused_name, with_component_ids
 from tillbook.scaling.forests import smallest_connected
 from tillbook.scaling.joins import skew_join
 from tillbook.scaling.tiles import tile
