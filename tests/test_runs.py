@@ -191,9 +191,9 @@ def test_a_run_that_fails_while_writing_resumes_without_its_sources(
 ):
     enrich_orders = enrichment.enrich_orders
 
-    def enrich_until_october(*arguments):
+    def enrich_until_october(*arguments, **options):
         fault = F.when(F.month("order_date_time") > 10, F.raise_error("made-up fault"))
-        return enrich_orders(*arguments).withColumn("fault", fault.cast("string"))
+        return enrich_orders(*arguments, **options).withColumn("fault", fault.cast("string"))
 
     with monkeypatch.context() as patch, pytest.raises(full_run.LayerFailed, match="silver"):
         patch.setattr(enrichment, "enrich_orders", enrich_until_october)

@@ -9,6 +9,7 @@ from tillbook.functions.dates import instant, utc_date, utc_hour, weekday_name
 from tillbook.functions.numbers import bucket, ratio
 from tillbook.functions.text import named, word_count
 from tillbook.scaling.joins import attach_all
+from tillbook.schema import ORDER_MONTH
 from tillbook.session import built_once
 
 ENRICHMENT_VERSION = "1.0"
@@ -100,15 +101,21 @@ def enrich_customers(customers: DataFrame, run_time: datetime) -> DataFrame:
 
 
 def enrich_orders(
-    lines: DataFrame, customers: DataFrame | None, run_time: datetime | Column
+    lines: DataFrame,
+    customers: DataFrame | None,
+    run_time: datetime | Column,
+    by_month: bool = False,
 ) -> DataFrame:
     """The silver order table, from cleaned lines and, if given, silver customers.
 
-    The derived columns are added after the join, so that only the narrow lines are shuffled.
+    `by_month` brings the lines of a month together, for storing them in few, large files. The
+    derived columns are added last, so that only the narrow lines are shuffled.
     """
     features = line_features()
     joined = lines if customers is None else add_customer_context(lines, customers)
     context = joined.columns[len(lines.columns) :]
-    enriched = joined.withColumns(features)
-    own = [name for name in enriched.columns if name not in context]
-    return stamp(enriched.select(*map(named, own), *context), run_time)
+    if by_month:
+        months = {name: features[name] for name in ORDER_MONTH}
+        joined = joined.withColumns(months).hint("rebalance", *ORDER_MONTH)
+    own = dict.fromkeys([*lines.columns, *features])
+    return stamp(joined.withColumns(features).select(*map(named, own), *context), run_time)

@@ -46,8 +46,8 @@ def run_silver_step(
     snapshot = run_silver(store, run_time)
     try:
         return SilverStep(snapshot, target and publish_silver(snapshot, target))
-    except Exception:
-        log.exception("Run %s: silver is stored but was not published", run_id_of(run_time))
+    except Exception as error:
+        log.error("Run %s: silver is stored but not published: %s", run_id_of(run_time), error)
         return SilverStep(snapshot)
 
 
@@ -106,7 +106,7 @@ def spread_customers(raw: DataFrame) -> DataFrame:
 
 def _write_enriched(draft: SnapshotDraft, customers: DataFrame, lines: DataFrame) -> SilverTables:
     stored = draft.write("customers", enrichment.enrich_customers(customers, draft.run_time))
-    orders = enrichment.enrich_orders(lines, stored, draft.run_time)
+    orders = enrichment.enrich_orders(lines, stored, draft.run_time, by_month=True)
     return SilverTables(stored, draft.write("orders", orders, ORDER_MONTH))
 
 

@@ -83,7 +83,10 @@ class Shop:
         return SilverTables(self.silver_customers, lines)
 
     def stored_sales(self) -> tuple[DataFrame, DataFrame]:
-        """Cleaned lines and customers, stored for a query that reads them more than once."""
+        """Cleaned lines and customers, stored for a query that reads them more than once.
+
+        Lines are loaded roughly in the order of time, so storing them by month needs no shuffle.
+        """
         months = {name: enrichment.calendar_features()[name] for name in ORDER_MONTH}
         lines, customers = self.lines.select(*kpis.KPI_INPUTS).withColumns(months), self.customers
         return tuple(

@@ -45,17 +45,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def write_table(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write the rows as a new Parquet table and return that table.
 
-    With `partition_by`, the rows are first regrouped so that each partition gets few, large files.
+    Each task writes a file to every partition that it has rows of, so bring those together first.
     """
-    grouped = rows.hint("rebalance", *partition_by) if partition_by else rows
-    grouped.write.partitionBy(*partition_by).parquet(folder)
+    rows.write.partitionBy(*partition_by).parquet(folder)
     if partition_by and not any("=" in name for name in list_names(rows.sparkSession, folder)):
         # No partition means no file, and other readers need one to learn the columns from.
         rows.limit(0).write.mode("append").parquet(folder)
-    return read_table(rows.sparkSession, folder, rows.schema)
+    return open_table(rows.sparkSession, folder, rows.schema)
 
 
-def read_table(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+def open_table(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """A Parquet table with its columns in the schema's order, partition columns included."""
     return spark.read.schema(schema).parquet(folder).select(*map(named, schema.names))
 

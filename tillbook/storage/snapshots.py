@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from tillbook.functions.dates import as_utc
 from tillbook.storage import files
-from tillbook.storage.scratch import read_table, write_table
+from tillbook.storage.scratch import open_table, write_table
 from tillbook.storage.sql_tables import StoredTable
 
 MANIFEST = "manifest.json"
@@ -60,7 +60,7 @@ class Snapshot:
 
     def table(self, name: str) -> DataFrame:
         """Read a table of the layer."""
-        return read_table(self.spark, *self.stored(name))
+        return open_table(self.spark, *self.stored(name))
 
 
 class SnapshotDraft:

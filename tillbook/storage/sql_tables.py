@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegerType, LongType, StructType
 
 from tillbook.storage import files
-from tillbook.storage.scratch import read_table
+from tillbook.storage.scratch import open_table
 
 # The databases that say RENAME TABLE where the others say ALTER TABLE ... RENAME.
 _RENAME_TABLE_URLS = ("jdbc:db2:", "jdbc:derby:")
@@ -55,7 +55,7 @@ class FolderTarget:
         """The rows of the table."""
         if (record := files.Journal(spark, f"{self.folder}/{name}").last()) is None:
             raise FileNotFoundError(f"No table {name} has been published to {self.folder}")
-        return read_table(spark, record["folder"], StructType.fromJson(record["schema"]))
+        return open_table(spark, record["folder"], StructType.fromJson(record["schema"]))
 
 
 @dataclass(frozen=True)
@@ -102,7 +102,7 @@ class JdbcTarget:
         Each task commits on its own, so one that is lost just after its commit runs again and
         inserts its rows twice. The row count reveals that, and the copy is then repeated.
         """
-        rows, staged = read_table(spark, *table), f"{name}_staged"
+        rows, staged = open_table(spark, *table), f"{name}_staged"
         writer = rows.write.options(
             batchsize=self.rows_per_insert, numPartitions=self.max_connections
         )
