@@ -104,6 +104,7 @@ def test_histories_are_in_order_across_archives_and_ranges(spark, tmp_path):
         last_html, last_time = last.get(url, (None, None))
         expected.append((page_id, seen[url], last_time, html != last_html))
         last[url] = html, f"{time:%Y%m%d%H%M%S}"
-    histories = capture_index.capture_histories(index).orderBy("index_order")
+    histories = capture_index.capture_histories(index).orderBy("index_position")
     found = histories.select("page_id", "capture_number", "previous_timestamp", "changed")
     assert found.collect() == expected
+    assert_rows(histories.select("index_position"), zip(range(1, len(rows) + 1)))

@@ -63,11 +63,12 @@ def capture_histories(index: DataFrame) -> DataFrame:
     """The rows of `merge_index` with their place in the history of their URL.
 
     `capture_number` counts from 1, `previous_timestamp` is null for the first capture, and
-    `changed` says that the payload is not the previous one. `index_order` rises over the whole
-    index, with gaps.
+    `changed` says that the payload is not the previous one. `index_position` numbers the whole
+    index from 1.
     """
+    whole = index.withColumn("everything", F.lit(True))
     histories = over_slices(
-        index,
+        over_slices(whole, ["everything"], index_position=running_sum(F.lit(1))),
         ["url_key"],
         capture_number=running_sum(F.lit(1)),
         previous=last_before(F.struct("timestamp", "payload_digest")),
@@ -76,8 +77,7 @@ def capture_histories(index: DataFrame) -> DataFrame:
     return (
         histories.withColumn("previous_timestamp", F.col("previous.timestamp"))
         .withColumn("changed", ~F.coalesce(same, F.lit(False)))
-        .withColumnRenamed(ROW, "index_order")
-        .drop("previous", SLICE)
+        .drop("everything", "previous", SLICE, ROW)
     )
 
 

@@ -57,6 +57,7 @@ def warc_capture_histories(spark: SparkSession, data_dir: str) -> DataFrame:
         "payload_digest",
         "record_type",
         "refers_to",
+        "index_position",
         "url_key",
         "timestamp",
         "capture_number",
