@@ -93,7 +93,7 @@ def fit_chain(
     given = [name for name in categories[:-1] if name in labels.columns] + [categories[-1]]
     seeds = {name: seed_words[name] for name in categories if name not in given}
     sample = labelled_sample(docs, labels.select("doc_id", *given), training.max_examples)
-    sample = sample.withColumn("text", F.make_valid_utf8("text"))
+    sample = store(sample.withColumn("text", F.make_valid_utf8("text")), "toxicity-sample")
     seeded = set().union(*seeds.values())
     candidates = np.array(sorted(_telling_terms(sample, given, training) | seeded), object)
 
