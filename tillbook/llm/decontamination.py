@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillbook.llm.phrase_index import build_index, find_phrases, word_count, words_of
 from tillbook.llm.tables import attach, doc_key, store, unused_name, whole_text
 from tillbook.scaling.joins import skew_join
+from tillbook.storage.scratch import passing_tables
 
 WINDOW_WORDS = 10
 
@@ -65,15 +66,20 @@ def _hits(
     docs: DataFrame, benchmark: DataFrame, window: int, slop: int, index: DataFrame | None
 ) -> DataFrame:
     """Rows of (doc_key, n_hit, item_ids) for the contaminated documents."""
-    windows = store(benchmark_windows(benchmark, window), "benchmark-windows")
-    matches = find_phrases(build_index(docs) if index is None else index, docs, windows, slop)
+    with passing_tables(docs.sparkSession):
+        windows = store(benchmark_windows(benchmark, window), "benchmark-windows")
+        matches = find_phrases(build_index(docs) if index is None else index, docs, windows, slop)
+        return store(_per_document(matches, windows), "benchmark-hits", lasting=True)
+
+
+def _per_document(matches: DataFrame, windows: DataFrame) -> DataFrame:
     covered = F.sequence("start", F.col("start") + F.size("words") - 1)
     # Occurrences are folded per phrase first, lest they multiply with the items that share it.
     per_phrase = matches.groupBy("doc_key", "words").agg(
         F.array_distinct(F.flatten(F.collect_set(covered))).alias("positions")
     )
     hit_words = F.size(F.array_distinct(F.flatten(F.collect_set("positions"))))
-    hits = (
+    return (
         skew_join(per_phrase, windows, "words")
         .groupBy("doc_key")
         .agg(
@@ -81,4 +87,3 @@ def _hits(
             F.sort_array(F.collect_set("item_id")).alias("item_ids"),
         )
     )
-    return store(hits, "benchmark-hits")

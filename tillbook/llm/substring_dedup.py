@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from tillbook.llm.batches import Words, chunks, per_text, ranges, run_starts
 from tillbook.llm.tables import attach, doc_key, store, unused_name, whole_text, with_fields
 from tillbook.scaling.joins import skew_join
+from tillbook.storage.scratch import passing_tables
 
 WINDOW_WORDS = 50
 LEVELS = 3
@@ -118,8 +119,9 @@ def doubling_lengths(window: int) -> list[int]:
 def _with_outcome(docs: DataFrame, name: str, window: int, levels: int) -> DataFrame:
     """Add a struct with the cut text and what was cut from it."""
     span = F.struct("start", (F.col("start") + F.col("windows") + window - 1).alias("end"))
-    found = repeated_windows(docs, window, levels)
-    spans = store(found.groupBy("doc_key").agg(F.collect_set(span).alias(name)), "repeated-spans")
+    with passing_tables(docs.sparkSession):
+        found = repeated_windows(docs, window, levels).groupBy("doc_key")
+        spans = store(found.agg(F.collect_set(span).alias(name)), "repeated-spans", lasting=True)
     cut = per_text(_cut_spans, _CLEANED)("text", F.col("text").isNull(), name)
     return attach(docs, doc_key(), spans).withColumn(name, cut)
 

@@ -20,10 +20,10 @@ _STEP_SETTINGS = {
 }
 
 
-def store(rows: DataFrame, purpose: str) -> DataFrame:
+def store(rows: DataFrame, purpose: str, lasting: bool = False) -> DataFrame:
     """Write a step to the shared folder, where it outlives executors, and free its shuffles."""
     with session_settings(rows.sparkSession, _STEP_SETTINGS):
-        return materialize(rows, purpose)
+        return materialize(rows, purpose, lasting=lasting)
 
 
 def whole_text() -> Column:
