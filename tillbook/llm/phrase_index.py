@@ -109,6 +109,8 @@ def _rarest_terms(index: DataFrame, phrases: DataFrame, lists: int) -> DataFrame
 
 def _intersect(index: DataFrame, probes: DataFrame, slop: int, lists: int) -> DataFrame:
     """The (phrase, doc_key, start) at which all of a phrase's probes have a posting."""
+    terms = F.array(*(f"probe_{rank}.term" for rank in range(lists)))
+    index = store(_postings_of(index, probes.select(F.explode(terms).alias("term"))), "lists")
     if slop:
         nearby = F.sequence(F.col("position") - slop, F.col("position") + slop)
         index = index.select("term", "doc_key", F.explode(nearby).alias("position"))
