@@ -22,7 +22,7 @@ from tillbook.llm import (
 from tillbook.llm.embedding_dedup import near_duplicate_vectors
 from tillbook.llm.licenses import scan_licenses
 from tillbook.llm.substring_dedup import remove_repeats
-from tillbook.llm.tables import whole_text
+from tillbook.llm.tables import store, whole_text
 from tillbook.storage.scratch import new_folder
 
 SHARDS = 24
@@ -87,7 +87,7 @@ def rendezvous_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit("key").alias("law"),
     )
     grown = sharding.shard_of(F.col("doc_id"), sharding.equal_shards(SHARDS + 1))
-    placed = sharding.assign_shards(records, sharding.equal_shards(SHARDS))
+    placed = sharding.assign_shards(store(records, "records"), sharding.equal_shards(SHARDS))
     return placed.withColumn("grown_shard", grown)
 
 
