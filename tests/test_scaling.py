@@ -166,6 +166,28 @@ def test_bundles_stay_exact_with_wide_baskets(spark, basket_sets, min_orders, mi
     assert_rows(baskets.frequent_bundles(lines, min_orders, min_support, wide_basket=3), expected)
 
 
+def test_a_product_in_every_basket_is_mined_by_many_tasks(spark, monkeypatch):
+    rng = random.Random(2)
+    products = [f"P{n:02d}" for n in range(20)]
+    basket_sets = [["BAG", *sorted(rng.sample(products, 3))] for _ in range(400)]
+    stored, store = defaultdict(list), baskets.materialize
+
+    def keep_plan(rows, purpose):
+        stored[purpose].append(rows)
+        return store(rows, purpose)
+
+    monkeypatch.setattr(baskets, "materialize", keep_plan)
+    found = baskets.frequent_bundles(basket_lines(spark, basket_sets))
+    counts = Counter(
+        bundle for basket in basket_sets for k in (2, 3, 4) for bundle in combinations(basket, k)
+    )
+    expected = [(bundle, n) for bundle, n in counts.items() if n >= 10]
+    assert_rows(found.select("skus", "order_count"), expected)
+    hot_paths = stored["bundle_paths"][0].where(F.col("skus")[0] == "BAG")
+    per_task = [n for _, n in rows_of(hot_paths.groupBy(F.spark_partition_id()).count())]
+    assert max(per_task) <= sum(per_task) / 3
+
+
 @pytest.mark.parametrize("days", [1, 5, 8])
 def test_daily_top_spenders_survive_the_pruning(spark, days):
     rng = random.Random(days)

@@ -13,12 +13,11 @@ from fractions import Fraction
 from functools import partial
 from typing import Self
 
-from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.numbers import or_zero, ratio
-from tillbook.scaling.joins import skew_join
+from tillbook.scaling.joins import skew_join, union_all
 from tillbook.storage.scratch import checkpoint, materialize
 
 WIDE_BASKET = 128
@@ -153,7 +152,7 @@ def frequent_bundles(
     """
     baskets = _Baskets.of(lines, wide_basket)
     needed = max(min_orders, math.ceil(min_support * baskets.count))
-    bundles = baskets.frequent_sets(baskets.products_in(needed), _fp_growth, needed, needed // 2)
+    bundles = baskets.frequent_sets(baskets.products_in(needed), _grow_sets, needed, needed // 2)
     return bundles.select(
         "skus",
         F.size("skus").alias("bundle_size"),
@@ -162,15 +161,43 @@ def frequent_bundles(
     )
 
 
-def _fp_growth(items: DataFrame, min_orders: int) -> DataFrame:
-    """Search for sets of two or more products."""
-    gathered = items.groupBy("order_id").agg(F.collect_list("sku_id").alias("items"))
-    gathered = materialize(gathered.where(F.size("items") > 1).select("items"), "bundles")
-    total = gathered.count()
-    if total < min_orders:
-        return items.sparkSession.createDataFrame([], "skus array<string>, order_count bigint")
-    # The miner takes the ceiling of support times total, which half an order less makes exact.
-    found = FPGrowth(minSupport=(min_orders - 0.5) / total).fit(gathered).freqItemsets
-    return found.where(F.size("items") > 1).select(
-        F.sort_array("items").alias("skus"), F.col("freq").alias("order_count")
+def _grow_sets(items: DataFrame, min_orders: int) -> DataFrame:
+    """Search for sets of two or more products, one size at a time.
+
+    A *path* says how many baskets hold the sorted `skus` and, of the later products that can still
+    join them, just those in `tail`. Paths are rows of a table, so those of a product that is in
+    every basket are spread over all tasks, and only their partial counts come together.
+    """
+    gathered = items.groupBy("order_id").agg(F.sort_array(F.collect_list("sku_id")).alias("tail"))
+    paths = gathered.withColumns({"skus": F.array().cast("array<string>"), "order_count": F.lit(1)})
+    found = []
+    while True:
+        paths = materialize(_advanced(paths), "bundle_paths")
+        counts = (
+            paths.withColumn("next", F.explode("tail"))
+            .groupBy("skus", "next")
+            .agg(F.sum("order_count").alias("order_count"))
+        )
+        frequent = materialize(counts.where(F.col("order_count") >= min_orders), "bundles")
+        found.append(frequent.select(_with_next(), "order_count"))
+        followers = frequent.groupBy("skus").agg(F.collect_list("next").alias("followers"))
+        followers = followers.where(F.size("followers") > 1)
+        if followers.isEmpty():
+            return union_all(found)
+        promising = F.sort_array(F.array_intersect("followers", "tail"))
+        paths = skew_join(paths, followers, "skus").withColumn("tail", promising)
+
+
+def _advanced(paths: DataFrame) -> DataFrame:
+    """Move each product of a tail in turn into `skus`, and fold the paths that become equal."""
+    later = F.slice("tail", F.col("place") + 2, F.size("tail")).alias("tail")
+    return (
+        paths.select("skus", "tail", "order_count", F.posexplode("tail").alias("place", "next"))
+        .where(F.col("place") < F.size("tail") - 1)
+        .groupBy(_with_next(), later)
+        .agg(F.sum("order_count").alias("order_count"))
     )
+
+
+def _with_next() -> Column:
+    return F.array_append("skus", F.col("next")).alias("skus")
