@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.phrase_index import build_index, find_phrases, word_count, words_of
-from tillbook.llm.tables import attach, doc_key, store, unused_name, whole_text
+from tillbook.llm.tables import attach, doc_identity, store, unused_name, whole_text
 from tillbook.scaling.joins import skew_join
 from tillbook.storage.scratch import passing_tables
 
@@ -45,7 +45,7 @@ def mark_contamination(
     # As a column of its own, the key spares callers who drop the texts their shuffle.
     key = unused_name(counted)
     marked = attach(
-        counted.withColumn(key, doc_key()),
+        counted.withColumn(key, doc_identity()),
         F.col(key),
         hits,
         {"n_hit": F.lit(0), "item_ids": F.array()},
@@ -58,14 +58,14 @@ def drop_contaminated(
 ) -> DataFrame:
     """The documents in which no benchmark window occurs, unchanged."""
     key = unused_name(docs)
-    hits = _hits(docs, benchmark, window, slop, None).select(F.col("doc_key").alias(key))
-    return docs.join(hits, doc_key() == F.col(key), "left_anti")
+    hits = _hits(docs, benchmark, window, slop, None).select(F.col("document").alias(key))
+    return docs.join(hits, doc_identity() == F.col(key), "left_anti")
 
 
 def _hits(
     docs: DataFrame, benchmark: DataFrame, window: int, slop: int, index: DataFrame | None
 ) -> DataFrame:
-    """Rows of (doc_key, n_hit, item_ids) for the contaminated documents."""
+    """Rows of (document, n_hit, item_ids) for the contaminated documents, by `doc_identity`."""
     with passing_tables(docs.sparkSession):
         windows = store(benchmark_windows(benchmark, window), "benchmark-windows")
         matches = find_phrases(build_index(docs) if index is None else index, docs, windows, slop)
@@ -75,13 +75,13 @@ def _hits(
 def _per_document(matches: DataFrame, windows: DataFrame) -> DataFrame:
     covered = F.sequence("start", F.col("start") + F.size("words") - 1)
     # Occurrences are folded per phrase first, lest they multiply with the items that share it.
-    per_phrase = matches.groupBy("doc_key", "words").agg(
+    per_phrase = matches.groupBy(doc_identity("doc_key").alias("document"), "words").agg(
         F.array_distinct(F.flatten(F.collect_set(covered))).alias("positions")
     )
     hit_words = F.size(F.array_distinct(F.flatten(F.collect_set("positions"))))
     return (
         skew_join(per_phrase, windows, "words")
-        .groupBy("doc_key")
+        .groupBy("document")
         .agg(
             hit_words.cast("long").alias("n_hit"),
             F.sort_array(F.collect_set("item_id")).alias("item_ids"),

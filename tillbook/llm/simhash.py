@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.batches import Words, per_text, ranges, run_starts
-from tillbook.llm.tables import doc_key, store, unused_name, with_component_ids
+from tillbook.llm.tables import doc_identity, doc_key, store, unused_name, with_component_ids
 from tillbook.scaling.forests import smallest_connected
 from tillbook.scaling.joins import skew_join
 from tillbook.scaling.tiles import tile
@@ -59,7 +59,7 @@ def near_duplicates(
         F.col("node").alias("fingerprint"),
         first["doc_id"].alias("component_id"),
         "doc_key",
-        (F.col("doc_key") == first["doc_key"]).alias("kept"),
+        (rank == first).alias("kept"),
     )
 
 
@@ -69,8 +69,8 @@ def drop_near_duplicates(
     """Keep exactly one row of each group of near duplicates: one with the smallest id."""
     key = unused_name(docs)
     kept = near_duplicates(docs, shingle_words, max_distance).where("kept")
-    kept = store(kept.select(F.col("doc_key").alias(key)).distinct(), "first-copies")
-    return docs.withColumn(key, doc_key()).dropDuplicates([key]).join(kept, key).drop(key)
+    kept = store(kept.select(doc_identity("doc_key").alias(key)).distinct(), "first-copies")
+    return docs.withColumn(key, doc_identity()).dropDuplicates([key]).join(kept, key).drop(key)
 
 
 def fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:

@@ -23,7 +23,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.batches import Words, chunks, per_text, ranges, run_starts
-from tillbook.llm.tables import attach, doc_key, store, unused_name, whole_text, with_fields
+from tillbook.llm.tables import (
+    attach,
+    doc_identity,
+    doc_key,
+    store,
+    unused_name,
+    whole_text,
+    with_fields,
+)
 from tillbook.scaling.joins import skew_join
 from tillbook.storage.scratch import passing_tables
 
@@ -101,10 +109,11 @@ def repeated_windows(docs: DataFrame, window: int, levels: int = LEVELS) -> Data
     full_name = F.struct(anchor, f"name_{window}")
     runs = store(_mark_copies(runs.withColumn("name", full_name)), "judged-runs")
     unsettled = _shared(runs.where(~F.col("is_copy")), anchor)
-    wanted = unsettled.groupBy("doc_key").agg(
+    document = doc_identity("doc_key").alias("document")
+    wanted = unsettled.groupBy(document).agg(
         F.collect_set(F.struct("start", "windows", anchor)).alias("runs")
     )
-    singles = skew_join(texts, wanted, "doc_key").mapInArrow(
+    singles = skew_join(texts.select("*", document), wanted, "document").mapInArrow(
         partial(_single_windows, lengths=lengths), f"{_PLACE}, {anchor} long, name_{window} long"
     )
     singles = _mark_copies(store(singles, f"repeats-{window}").withColumn("name", full_name))
@@ -119,11 +128,12 @@ def doubling_lengths(window: int) -> list[int]:
 def _with_outcome(docs: DataFrame, name: str, window: int, levels: int) -> DataFrame:
     """Add a struct with the cut text and what was cut from it."""
     span = F.struct("start", (F.col("start") + F.col("windows") + window - 1).alias("end"))
+    document = doc_identity("doc_key").alias("document")
     with passing_tables(docs.sparkSession):
-        found = repeated_windows(docs, window, levels).groupBy("doc_key")
+        found = repeated_windows(docs, window, levels).groupBy(document)
         spans = store(found.agg(F.collect_set(span).alias(name)), "repeated-spans", lasting=True)
     cut = per_text(_cut_spans, _CLEANED)("text", F.col("text").isNull(), name)
-    return attach(docs, doc_key(), spans).withColumn(name, cut)
+    return attach(docs, doc_identity(), spans).withColumn(name, cut)
 
 
 def _shared(runs: DataFrame, name: str) -> DataFrame:

@@ -36,6 +36,16 @@ def doc_key() -> Column:
     return F.xxhash64(F.col("doc_id").cast("long"), whole_text())
 
 
+def doc_identity(stored_key: str | None = None) -> Column:
+    """The id together with the `doc_key`, which is computed unless a column holds it already.
+
+    Among billions of documents some keys are equal by chance, so findings return to their
+    documents by this and never by the key alone.
+    """
+    key = F.col(stored_key) if stored_key else doc_key()
+    return F.struct(F.col("doc_id").cast("long").alias("id"), key.alias("key"))
+
+
 def unused_name(*tables: DataFrame) -> str:
     """A column name that none of the tables has."""
     return "_" * max(len(name) for rows in tables for name in rows.columns) + "new"
