@@ -71,6 +71,11 @@ def test_each_category_is_told_apart_anywhere_in_the_text(spark, chain):
     )
 
 
+def test_words_that_only_begin_like_abuse_are_harmless(spark, chain):
+    docs = frame(spark, [(1, "they grumble and grumble"), (2, "they whistle and whistle")])
+    assert toxicity.score_toxicity(docs, chain).select("toxic").distinct().count() == 1
+
+
 def test_odd_and_clean_rows_are_kept(spark, chain):
     clean = [*enumerate(ODD_TEXTS), (3, "one"), (None, "fine"), (9, f"{prose(5, 20_000)} {RUDE}")]
     docs = with_clashes(frame(spark, [*clean, (3, RUDE * 3), (None, MENACING * 3)]))

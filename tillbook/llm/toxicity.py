@@ -8,7 +8,7 @@ Terms are words and their stems. Each has two features, that it occurs and how d
 labels decide whether one abusive word condemns a long text.
 """
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -167,8 +167,22 @@ def _telling_terms(sample: DataFrame, categories: Sequence[str], training: Train
         return F.try_divide(excess * excess, variance)
 
     best = F.array_max(F.array(*map(evidence, categories)))
-    chosen = counts.where(best >= _LEAST_EVIDENCE).orderBy(best.desc(), "_term")
-    return {row["_term"] for row in chosen.take(training.max_terms)}
+    is_stem = F.col("_term").endswith("-")
+    ranked = counts.where(best >= _LEAST_EVIDENCE).orderBy(best.desc(), is_stem, "_term")
+    return set(_without_idle_stems(row["_term"] for row in ranked.take(training.max_terms)))
+
+
+def _without_idle_stems(ranked: Iterable[str]) -> Iterator[str]:
+    """Skip each stem that tells no more than one longer word with it does.
+
+    Such a stem would share that word's weight, and so count "worth" as half of "worthless".
+    """
+    outranked = set()
+    for term in ranked:
+        if term not in outranked:
+            yield term
+        if len(term) > _STEM_LETTERS:
+            outranked.add(f"{term[:_STEM_LETTERS]}-")
 
 
 def _terms(texts: pa.Array) -> tuple[Words, np.ndarray, pa.Array]:
