@@ -18,6 +18,17 @@ def sparse(matrix):
     return Sparse(*np.nonzero(matrix), matrix[np.nonzero(matrix)], matrix.shape)
 
 
+def taught(spark, clean, toxic):
+    labels = [(n, int(n >= len(clean))) for n in range(len(clean) + len(toxic))]
+    docs = frame(spark, enumerate([*clean, *toxic]))
+    return toxicity.fit_chain(docs, frame(spark, labels, "doc_id long, toxic int"))
+
+
+def assert_only_clean_are_kept(spark, chain, clean, toxic):
+    kept = toxicity.drop_toxic(frame(spark, enumerate([*clean, *toxic])), chain)
+    assert_rows(kept.select("doc_id"), zip(range(len(clean))))
+
+
 @pytest.fixture(scope="module")
 def chain(spark):
     draw = random.Random(1)
@@ -91,6 +102,37 @@ def test_without_toxic_examples_nothing_is_dropped(spark, labels):
     assert toxicity.drop_toxic(docs, untaught).count() == 2
 
 
+@pytest.mark.parametrize("changed_words", [0, 60])
+def test_copies_of_one_long_text_do_not_hide_other_abuse(spark, changed_words):
+    # The long text, its altered copies and the words of abuse are made up for the test.
+    abuse, copies = ["blarghoon", "fnordle", "quibnash"], []
+    for n in range(180):
+        changed = set(random.Random(n).sample(range(4000), changed_words))
+        copies.append(" ".join(f"c{n}x{k}" if k in changed else f"w{k}" for k in range(4000)))
+    others = [f"{prose(n, 60)} {f'{abuse[n % 3]} ' * 2}" for n in range(300, 360)]
+    learned = taught(spark, [prose(n, 60) for n in range(300)], [*copies, *others])
+    unseen = [f"{prose(900, 60)} {word} {word}" for word in abuse]
+    assert_only_clean_are_kept(spark, learned, [prose(901, 60), copies[0][:2000]], unseen)
+    assert not set(learned.vocabulary) & set(copies[0].split())
+
+
+def test_every_telling_term_is_learned_however_many_there_are(spark):
+    # Words of abuse made up for the test.
+    abuse, draw = [f"q{n:04}" for n in range(2400)], random.Random(2)
+    uses = [word for _ in range(8) for word in draw.sample(abuse, len(abuse))]
+    toxic = [" ".join(uses[n : n + 40]) for n in range(0, len(uses), 40)]
+    learned = taught(spark, [prose(n, 40) for n in range(2000)], toxic)
+    assert set(abuse) <= set(learned.vocabulary)
+    unseen = [" ".join(abuse[n : n + 40]) for n in range(0, len(abuse), 40)]
+    assert_only_clean_are_kept(spark, learned, [prose(9000, 40)], unseen)
+
+
+def test_near_copies_with_different_labels_stay_separate_examples(spark):
+    clean = [prose(n, 200) for n in range(20)]
+    learned = taught(spark, clean, [f"{text} {RUDE * 3}" for text in clean])
+    assert_only_clean_are_kept(spark, learned, [prose(90, 200)], [f"{prose(90, 200)} {RUDE * 3}"])
+
+
 def test_held_out_documents_are_judged_well(spark, large_corpus):
     docs, labels = (read_corpus_table(spark, large_corpus, n) for n in ("documents", "labels"))
     held_out = F.col("doc_id") % 4 == 0

@@ -1,13 +1,20 @@
 """Logistic regression on a sparse matrix of bounded size."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass, replace
+from functools import cached_property, partial
 
 import numpy as np
 
+from tillbook.llm.batches import run_starts
+
 _NEWTON_STEPS = 25
 _SOLVER_STEPS = 50
 _TOLERANCE = 1e-2
+_THREADS = 4
+# Up to so many entries, handing blocks to threads costs more than it saves.
+_SERIAL_SIZE = 500_000
 
 
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:
@@ -16,37 +23,87 @@ def sigmoid(log_odds: np.ndarray) -> np.ndarray:
 
 
 @dataclass(frozen=True)
-class Sparse:
-    """A matrix given by its non-zero entries."""
+class _Block:
+    """Some entries of a matrix, in 8 bytes each; `rows[i]` has those from `starts[i]` on."""
 
     rows: np.ndarray
+    starts: np.ndarray
     columns: np.ndarray
     values: np.ndarray
-    shape: tuple[int, int]
+
+    @classmethod
+    def of(cls, rows: np.ndarray, columns: np.ndarray, values: np.ndarray) -> "_Block":
+        order = np.argsort(rows, kind="stable")
+        starts = run_starts(rows[order])
+        columns, values = columns.astype(np.int32), values.astype(np.float32)
+        return cls(rows[order[starts]], starts, columns[order], values[order])
+
+    @cached_property
+    def transposed(self) -> "_Block":
+        rows = self.rows.repeat(np.diff(self.starts, append=len(self.values)))
+        return _Block.of(self.columns, rows, self.values)
+
+    def times(self, vector: np.ndarray) -> np.ndarray:
+        summands = vector.take(self.columns)
+        summands *= self.values
+        return np.add.reduceat(summands, self.starts)
+
+
+class Sparse:
+    """A matrix given by its non-zero entries.
+
+    They lie in blocks, which a matrix shares with those made from it. A product needs working
+    memory for one block per thread.
+    """
+
+    def __init__(
+        self, rows: np.ndarray, columns: np.ndarray, values: np.ndarray, shape: tuple[int, int]
+    ) -> None:
+        self._blocks, self.shape = [_Block.of(rows, columns, values)], shape
+
+    @classmethod
+    def _of_blocks(cls, blocks: Iterable[_Block], shape: tuple[int, int]) -> "Sparse":
+        matrix = cls.__new__(cls)
+        matrix._blocks, matrix.shape = list(blocks), shape
+        return matrix
+
+    @classmethod
+    def stacked(cls, parts: Iterable["Sparse"], width: int) -> "Sparse":
+        """Matrices of the given width, one below the other."""
+        blocks, height = [], 0
+        for part in parts:
+            blocks += [replace(block, rows=block.rows + height) for block in part._blocks]
+            height += part.shape[0]
+        return cls._of_blocks(blocks, (height, width))
+
+    @property
+    def size(self) -> int:
+        """The number of entries that are held."""
+        return sum(len(block.values) for block in self._blocks)
 
     def __matmul__(self, vector: np.ndarray) -> np.ndarray:
-        return np.bincount(self.rows, self.values * vector[self.columns], self.shape[0])
+        return self.times(vector)
+
+    def times(self, vector: np.ndarray, for_each: Callable[..., Iterable] = map) -> np.ndarray:
+        """The product with a vector. `for_each` maps over the blocks, and may do so in threads."""
+        product, vector = np.zeros(self.shape[0]), np.asarray(vector, np.float64)
+        sums = for_each(partial(_Block.times, vector=vector), self._blocks)
+        for block, part in zip(self._blocks, sums):
+            product[block.rows] += part
+        return product
 
     def transposed(self, power: int = 1) -> "Sparse":
         """The transpose, with each entry raised to a power."""
-        values = self.values if power == 1 else self.values**power
-        return Sparse(self.columns, self.rows, values, self.shape[::-1])
-
-    def select(self, wanted: np.ndarray) -> "Sparse":
-        """The matrix of the columns that are true in `wanted`."""
-        entries, places = wanted[self.columns], np.cumsum(wanted) - 1
-        columns, shape = places[self.columns[entries]], (self.shape[0], int(wanted.sum()))
-        return Sparse(self.rows[entries], columns, self.values[entries], shape)
+        blocks = [block.transposed for block in self._blocks]
+        if power != 1:
+            blocks = [replace(block, values=block.values**power) for block in blocks]
+        return self._of_blocks(blocks, self.shape[::-1])
 
     def with_column(self, values: np.ndarray) -> "Sparse":
         """The matrix with one more column at its right."""
         height, width = self.shape
-        return Sparse(
-            np.append(self.rows, np.arange(height)),
-            np.append(self.columns, np.full(height, width)),
-            np.append(self.values, values),
-            (height, width + 1),
-        )
+        column = _Block.of(np.arange(height), np.full(height, width), values)
+        return self._of_blocks([*self._blocks, column], (height, width + 1))
 
 
 def fit_logistic(
@@ -61,27 +118,29 @@ def fit_logistic(
     Newton's method, with each step found by conjugate gradients and halved until it helps.
     """
     across, squared = features.transposed(), features.transposed(power=2)
-
-    def loss(weights: np.ndarray) -> float:
-        log_odds = features @ weights
-        misfit = np.logaddexp(0, log_odds) - labels * log_odds
-        return np.sum(used * misfit) + penalty / 2 * weights @ weights
-
-    weights = np.zeros(features.shape[1]) if start is None else start
-    current = loss(weights)
-    for _ in range(_NEWTON_STEPS):
-        fitted = sigmoid(features @ weights)
-        curvature = used * fitted * (1 - fitted)
-        step = _solve(
-            lambda vector: across @ (curvature * (features @ vector)) + penalty * vector,
-            diagonal=squared @ curvature + penalty,
-            target=across @ (used * (labels - fitted)) - penalty * weights,
-        )
-        while (lower := loss(weights + step)) > current:
-            step /= 2
-        weights, gain, current = weights + step, current - lower, lower
-        if gain < _TOLERANCE:
-            break
+    with ThreadPoolExecutor(_THREADS) as pool:
+        times = partial(Sparse.times, for_each=pool.map if features.size > _SERIAL_SIZE else map)
+
+        def loss(weights: np.ndarray) -> float:
+            log_odds = times(features, weights)
+            misfit = np.logaddexp(0, log_odds) - labels * log_odds
+            return np.sum(used * misfit) + penalty / 2 * weights @ weights
+
+        weights = np.zeros(features.shape[1]) if start is None else start
+        current = loss(weights)
+        for _ in range(_NEWTON_STEPS):
+            fitted = sigmoid(times(features, weights))
+            curvature = used * fitted * (1 - fitted)
+            step = _solve(
+                lambda move: times(across, curvature * times(features, move)) + penalty * move,
+                diagonal=times(squared, curvature) + penalty,
+                target=times(across, used * (labels - fitted)) - penalty * weights,
+            )
+            while (lower := loss(weights + step)) > current:
+                step /= 2
+            weights, gain, current = weights + step, current - lower, lower
+            if gain < _TOLERANCE:
+                break
     return weights
 
 

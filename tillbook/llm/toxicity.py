@@ -15,12 +15,14 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.batches import Words, from_raw_bytes, per_text, raw_bytes, run_starts
 from tillbook.llm.logistic import Sparse, fit_logistic, sigmoid
 from tillbook.llm.tables import labelled_sample, store, with_fields
+from tillbook.scaling.forests import smallest_connected
 
 CATEGORIES = ("insult", "contempt", "threat", "toxic")
 # Common English abuse by kind. It sorts toxic examples into categories that nobody has labelled;
@@ -37,25 +39,19 @@ _PRIOR_WORDS = 50
 _STEM_LETTERS = 5
 # The least chi-squared of a candidate term: chance reaches it once in 10,000 terms.
 _LEAST_EVIDENCE = 15.1
-# A candidate stays if it can add this much to the log-odds beside all the others. That removes the
-# ordinary words of a much-copied toxic text, which look telling one by one.
-_LEAST_WEIGHT = 1.0
-_COUNTS = "words long, terms array<struct<term: long, count: long>>"
+# Texts are near copies if they share this much of their word pairs, as their MinHashes estimate it.
+_LEAST_OVERLAP = 0.8
+_MULTIPLIERS = np.array([xxhash.xxh64_intdigest(b"", seed) | 1 for seed in range(64)], np.uint64)
+_BLOCK_ROWS = 2048
+_COUNTS = "words long, terms array<struct<term: int, count: int>>"
 _SPACED = np.array([c if c >= 128 or chr(c).isalnum() else ord(" ") for c in range(256)], np.uint8)
 
 
 @dataclass(frozen=True)
 class Training:
-    """The bounds of what is fitted in memory, the number of folds, and the ridge penalty.
-
-    An example with n > `terms_per_example` candidate terms enters the sample with the chance
-    `terms_per_example` / n. That bounds the sample's mean width, even if a third of it are copies
-    of one toxic text, all of whose words are then candidates.
-    """
+    """The bound of the sample that is fitted in memory, the folds, and the ridge penalty."""
 
     max_examples: int = 50_000
-    max_terms: int = 2_000
-    terms_per_example: int = 24
     folds: int = 3
     penalty: float = 0.05
 
@@ -88,33 +84,20 @@ def fit_chain(
     The last category must be a column. Any other that is not holds for the examples of the last
     one that contain one of its `seed_words`. Spark picks the vocabulary and counts it in a bounded
     sample of labelled rows, see `labelled_sample`; the models are fitted to those counts in
-    memory. Without examples, every probability is one half.
+    memory. Equal and near-equal texts with the same labels are one example, and the vocabulary
+    has no upper size. Without examples, every probability is one half.
     """
     given = [name for name in categories[:-1] if name in labels.columns] + [categories[-1]]
     seeds = {name: seed_words[name] for name in categories if name not in given}
     sample = labelled_sample(docs, labels.select("doc_id", *given), training.max_examples)
-    sample = store(sample.withColumn("text", F.make_valid_utf8("text")), "toxicity-sample")
-    seeded = set().union(*seeds.values())
-    candidates = np.array(sorted(_telling_terms(sample, given, training) | seeded), object)
-
-    count = per_text(partial(_counts, vocabulary=candidates), _COUNTS)
-    examples = sample.select("draw", *given, count("text").alias("counts"))
-    width = F.greatest(F.size("counts.terms"), F.lit(1))
-    drawn = F.pmod("draw", width) < training.terms_per_example
-    examples = store(examples.where(drawn), "toxicity-examples").orderBy("draw", "counts")
-    table = examples.limit(training.max_examples).toArrow()
-    features = _features(table["counts"].combine_chunks(), len(candidates))
-    truth = {name: table[name].to_numpy() for name in given}
-    kept = np.isin(candidates, list(seeded))
-    for name in given:
-        weights = fit_logistic(features, truth[name], training.penalty)
-        kept |= weights[:-1].reshape(-1, 2).sum(axis=1) >= _LEAST_WEIGHT
+    sample = _without_copies(sample, given, training)
+    vocabulary = np.array(sorted(_telling_terms(sample, given).union(*seeds.values())), object)
+    features, truth = _examples(sample, given, vocabulary)
     for name, words in seeds.items():
-        is_seed = np.append(np.isin(candidates, list(words)).repeat(2), False)
+        is_seed = np.append(np.isin(vocabulary, list(words)).repeat(2), False)
         truth[name] = truth[categories[-1]] * (features @ is_seed > 0)
-    features = features.select(np.append(kept.repeat(2), True))
     links = fit_links(features, {name: truth[name] for name in categories}, training)
-    return Chain(tuple(candidates[kept]), links)
+    return Chain(tuple(vocabulary), links)
 
 
 def fit_links(
@@ -151,8 +134,71 @@ def _probabilities(chain: Chain) -> Column:
     return per_text(chain.probabilities, result_type)(F.make_valid_utf8("text"))
 
 
-def _telling_terms(sample: DataFrame, categories: Sequence[str], training: Training) -> set[str]:
-    """The terms that are most clearly commoner among the examples of a category, by chi-squared."""
+def _without_copies(sample: DataFrame, categories: Sequence[str], training: Training) -> DataFrame:
+    """One row, with a `draw` of its own, per group of near-equal texts that are labelled alike.
+
+    Counted one by one, copies of a toxic text would make all its ordinary words look telling.
+    Near-equal texts with different labels stay apart, since what differs is what tells.
+    """
+    texts = sample.select(F.make_valid_utf8("text").alias("text"), *categories).distinct()
+    texts = store(texts.withColumn("draw", F.xxhash64("text", *categories)), "toxicity-sample")
+    sketch = per_text(_min_hashes, "binary")("text").alias("sketch")
+    sketches = texts.select("draw", F.xxhash64(*categories).alias("labels"), sketch)
+    sketches = store(sketches, "toxicity-sketches").orderBy("draw")
+    table = sketches.limit(training.max_examples).toArrow()
+    if not len(table):
+        return texts
+    firsts = _first_copies(table["sketch"].combine_chunks(), table["labels"].to_numpy())
+    kept = sample.sparkSession.createDataFrame(table.select(["draw"]).take(firsts))
+    return texts.join(F.broadcast(kept), "draw", "left_semi")
+
+
+def _min_hashes(texts: pa.Array) -> pa.Array:
+    """Per text, 16 bits of each of the MinHashes (Broder, 1997) of its pairs of adjacent words."""
+    words, codes, terms = _terms(texts)
+    spellings = terms.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, spellings), np.uint64, len(terms))[codes[0]]
+    worded = words.counts > 0
+    starts, previous = words.bounds[:-1][worded], np.roll(hashes, 1)
+    previous[starts] = 0
+    pairs = previous * _MULTIPLIERS[0] ^ hashes
+    sketches = np.zeros((len(texts), len(_MULTIPLIERS)), np.uint16)
+    for place, multiplier in enumerate(_MULTIPLIERS):
+        sketches[worded, place] = np.minimum.reduceat(pairs * multiplier, starts)
+    return pa.array([sketch.tobytes() for sketch in sketches], pa.binary())
+
+
+def _first_copies(sketches: pa.Array, labels: np.ndarray) -> np.ndarray:
+    """The first row of each group that near-equal sketches with equal labels connect.
+
+    Four MinHashes make a band, and a row is compared with the first row that shares each band.
+    """
+    hashes = raw_bytes(sketches)[0].view(np.uint16).reshape(len(labels), -1)
+    links = []
+    for band in hashes.view(np.int64).T:
+        _, firsts, bucket_of = np.unique(band ^ labels, return_index=True, return_inverse=True)
+        first = firsts[bucket_of]
+        overlap = (hashes == hashes[first]).mean(axis=1)
+        copies = np.flatnonzero((overlap >= _LEAST_OVERLAP) & (labels == labels[first]))
+        links.append([copies, first[copies]])
+    return np.unique(smallest_connected(*np.hstack(links), len(labels)))
+
+
+def _examples(
+    sample: DataFrame, categories: Sequence[str], vocabulary: Sequence[str]
+) -> tuple[Sparse, dict[str, np.ndarray]]:
+    """The features and labels of all rows of the sample, in the order of their draws."""
+    count, size = per_text(partial(_counts, vocabulary=vocabulary), _COUNTS), len(vocabulary)
+    examples = sample.select("draw", *categories, count("text").alias("counts"))
+    table = store(examples, "toxicity-examples").toArrow().sort_by("draw")
+    pa.default_memory_pool().release_unused()
+    parts = (_features(batch["counts"], size) for batch in table.to_batches(_BLOCK_ROWS))
+    truth = {name: table[name].to_numpy() for name in categories}
+    return Sparse.stacked(parts, 2 * size + 1), truth
+
+
+def _telling_terms(sample: DataFrame, categories: Sequence[str]) -> set[str]:
+    """All terms that are clearly commoner among the examples of a category, by chi-squared."""
     tallies = [F.count("*").alias("_texts"), *(F.sum(name).alias(name) for name in categories)]
     totals = sample.agg(*tallies).first()
     terms = F.explode(per_text(_distinct_terms, "array<string>")("text")).alias("_term")
@@ -169,7 +215,7 @@ def _telling_terms(sample: DataFrame, categories: Sequence[str], training: Train
     best = F.array_max(F.array(*map(evidence, categories)))
     is_stem = F.col("_term").endswith("-")
     ranked = counts.where(best >= _LEAST_EVIDENCE).orderBy(best.desc(), is_stem, "_term")
-    return set(_without_idle_stems(row["_term"] for row in ranked.take(training.max_terms)))
+    return set(_without_idle_stems(row["_term"] for row in ranked.collect()))
 
 
 def _without_idle_stems(ranked: Iterable[str]) -> Iterator[str]:
@@ -223,7 +269,7 @@ def _counts(texts: pa.Array, vocabulary: Sequence[str]) -> pa.Array:
     rows, *entries = _tally(owners, codes[known])
     found = pa.ListArray.from_arrays(
         rows.searchsorted(np.arange(len(texts) + 1)),
-        pa.StructArray.from_arrays(entries, ["term", "count"]),
+        pa.StructArray.from_arrays([part.astype(np.int32) for part in entries], ["term", "count"]),
     )
     return pa.StructArray.from_arrays([words.counts, found], ["words", "terms"])
 
