@@ -1,5 +1,7 @@
 import hashlib
+import re
 import textwrap
+from importlib.resources import files
 
 from pyspark.sql import functions as F
 
@@ -56,6 +58,25 @@ def test_restyled_licences_match_and_altered_ones_do_not(spark):
     assert_rows(found.drop("canonical_sha256"), [(case[0], *case[2:]) for case in cases])
 
 
+def test_long_licences_match_as_entire_texts(spark):
+    names = ("Apache-2.0", "CC0-1.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0")
+    folder = files("tillbook.llm") / "license_texts"
+    texts = {name: (folder / f"{name}.txt").read_text("utf-8") for name in names}
+    apache = texts["Apache-2.0"]
+    cases = [
+        (apache.replace("[yyyy] [name of copyright owner]", "2021 Ana Vel"), "Apache-2.0"),
+        (apache.partition("APPENDIX")[0], "Apache-2.0"),
+        (texts["LGPL-3.0"] + texts["GPL-3.0"], "LGPL-3.0"),
+    ]
+    for name, text in texts.items():
+        # The restyled and the altered licences are made up for the test.
+        restyled = re.sub(r"icense\b", "icence", textwrap.indent(text, "# ")).upper()
+        cases += [(text, name), (restyled, name), (f"{text} Never for profit.", None)]
+    found = scan_licenses(frame(spark, enumerate(text for text, _ in cases)))
+    expected = [(n, name, [name] if name else []) for n, (_, name) in enumerate(cases)]
+    assert_rows(found.drop("canonical_sha256"), expected)
+
+
 def test_an_own_catalogue_replaces_the_default(spark):
     known = [("B", "Use freely"), ("A", "use, FREELY!"), ("C", ""), ("D", None), (None, "other")]
     docs = frame(spark, [(1, "Use\nfreely."), (2, None), (3, "Other")])

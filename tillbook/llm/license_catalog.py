@@ -1,9 +1,11 @@
 """Public licence texts and notices under their SPDX identifiers, as the default for scans.
 
-Only short texts are built in. Pass further ones, such as the SPDX licence list, to the scan.
+Short texts stand here and long ones in `license_texts`. AGPL-3.0, the Unlicense and the CC-BY
+family are known by their notices only. Pass further texts, such as the SPDX list, to the scan.
 """
 
 from collections.abc import Iterator
+from importlib.resources import files
 from itertools import product
 
 _MIT = """
@@ -85,6 +87,8 @@ FULL_TEXTS = {
 }
 RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
 
+_LONG_IDS = ("Apache-2.0", "CC0-1.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0")
+_END_OF_TERMS = "END OF TERMS AND CONDITIONS"
 _RESERVATION = "All rights reserved."
 _NAMES = {
     "0BSD": ("BSD Zero Clause License", "Zero-Clause BSD"),
@@ -119,6 +123,7 @@ _ARTICLES = ("", "a", "the", "the terms of the")
 def known_texts() -> Iterator[tuple[str, str]]:
     """Pairs of (license_id, text): full texts with and without a title, and one-line notices."""
     yield RIGHTS_RESERVED, _RESERVATION
+    yield from _long_texts()
     for license_id, long_names in _names().items():
         names = (license_id, f"{license_id} License", *long_names)
         yield license_id, f"SPDX-License-Identifier: {license_id}"
@@ -130,6 +135,20 @@ def known_texts() -> Iterator[tuple[str, str]]:
                 yield license_id, f"{title}\n{reservation}\n{FULL_TEXTS[license_id]}"
 
 
+def _long_texts() -> Iterator[tuple[str, str]]:
+    """Each long licence entire, and without the advice on applying it that follows its terms."""
+    folder = files("tillbook.llm") / "license_texts"
+    texts = {name: (folder / f"{name}.txt").read_text("utf-8") for name in _LONG_IDS}
+    for license_id, text in texts.items():
+        yield license_id, text
+        terms, end, _ = text.partition(_END_OF_TERMS)
+        if end:
+            yield license_id, terms
+            yield license_id, terms + end
+    # This licence only adds permissions to the GPL, and often comes with it in one file.
+    yield "LGPL-3.0", f"{texts['LGPL-3.0']}\n{texts['GPL-3.0']}"
+
+
 def _names() -> dict[str, tuple[str, ...]]:
     names = dict(_NAMES)
     for family, (name, versions) in _GNU_FAMILIES.items():
