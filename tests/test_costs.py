@@ -55,3 +55,23 @@ def test_a_group_of_a_thousand_names_is_shuffled_only_a_few_times(spark):
     pairs = similarity.close_text_pairs(table, "key", "text")
     assert 0 < shuffled_rows(pairs) <= 3 * len(rows)
     assert_rows(pairs, [("ana", "ana vel", "ana vell", 1)])
+
+
+def test_steps_of_the_price_fit_shuffle_no_examples_and_equal_the_joins(spark, monkeypatch):
+    entries = [(1, "a", 2.0), (1, "b", 1.0), (2, "a", 1.0), (3, "b", 3.0)]
+    entries = spark.createDataFrame(entries, "example int, feature string, value double")
+    labels = spark.createDataFrame([(1, 45.0), (2, 10.0), (3, 75.0)], "example int, label double")
+    with recorded_plans(spark) as plans:
+        gathered = dict(rows_of(ridge.fit_ridge(entries, labels, 0.01)))
+    assert sum("hashpartitioning(example" in plan for plan in plans) == 1
+    assert gathered == pytest.approx({"a": 10, "b": 25}, rel=0.01)
+    monkeypatch.setattr(ridge, "BROADCAST_ROWS", 0)
+    assert dict(rows_of(ridge.fit_ridge(entries, labels, 0.01))) == pytest.approx(gathered)
+
+
+def test_huge_and_ordinary_orders_count_a_repeated_line_once(spark, monkeypatch):
+    monkeypatch.setattr(prices, "TASK_ORDER_LINES", 3)
+    rows = [*[line("big")] * 4, line("big", count="2"), *[line("small")] * 2]
+    lines = cleaned_lines(spark, rows)
+    contents = prices.order_contents(lines, order_headers(lines))
+    assert_rows(contents, [("big", "P1", 3), ("small", "P1", 1)])

@@ -9,7 +9,6 @@ from tillbook.operators.orders import ORDER_COLUMNS, order_headers
 from tillbook.operators.quality import MIN_UNIT_PRICE
 from tillbook.operators.totals import UNMATCHED
 from tillbook.scaling.joins import skew_join, without_match
-from tillbook.session import run_together
 from tillbook.storage.scratch import checkpoint, materialize
 
 # A buyer's own habit counts as much as their region's once it rests on this many orders.
@@ -65,12 +64,9 @@ def _orders_with_baskets(screened: DataFrame) -> DataFrame:
     is_kept = F.col("reason").isNull()
     lines = screened.where(is_kept)
     gaps = screened.where(~is_kept | (F.coalesce("sku_id", F.lit("")) == ""))
-    whole_baskets = without_match(order_contents(lines), gaps, "order_id")
-    contents, headers = run_together(
-        screened.sparkSession,
-        lambda: materialize(whole_baskets, "contents"),
-        lambda: materialize(order_headers(lines).select(*ORDER_COLUMNS), "orders"),
-    )
+    counted = materialize(order_headers(lines).select(*ORDER_COLUMNS, "line_count"), "orders")
+    whole_baskets = without_match(order_contents(lines, counted), gaps, "order_id")
+    contents, headers = materialize(whole_baskets, "contents"), counted.drop("line_count")
     orders = headers.join(_basket_worth(contents, headers), "order_id", "left")
     return checkpoint(orders.withColumns({name: F.log(column) for name, column in _HABITS.items()}))
 

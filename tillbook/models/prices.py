@@ -9,18 +9,34 @@ from tillbook.schema import ORDER_FIELDS
 from tillbook.storage.scratch import materialize
 
 PRICE_PENALTY = 0.01
+# An order with more lines than this, such as a catch-all, is not brought together in one task.
+TASK_ORDER_LINES = 100_000
 
 
-def order_contents(lines: DataFrame) -> DataFrame:
-    """The `units` of each product in each order. A line that was sent again counts once."""
+def order_contents(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """The `units` of each product in each order. A line that was sent again counts once.
+
+    One shuffle by order serves both aggregates. The `line_count` in the stored `headers` tells
+    which orders are too large for that.
+    """
+
+    def units(part: DataFrame) -> DataFrame:
+        once = part.select(*ORDER_FIELDS).distinct()
+        return once.groupBy("order_id", "sku_id").agg(F.sum("sku_count").alias("units"))
+
     identified = lines.where((F.col("order_id") != "") & (F.col("sku_id") != ""))
-    once = identified.select(*ORDER_FIELDS).distinct()
-    return once.groupBy("order_id", "sku_id").agg(F.sum("sku_count").alias("units"))
+    huge = F.broadcast(headers.where(F.col("line_count") > TASK_ORDER_LINES).select("order_id"))
+    # An order's lines compress so well that adaptive execution would give a task too many.
+    tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordinary = identified.join(huge, "order_id", "left_anti").repartition(tasks, "order_id")
+    return units(ordinary).union(units(identified.join(huge, "order_id", "left_semi")))
 
 
 def price_estimates(lines: DataFrame, penalty: float = PRICE_PENALTY) -> DataFrame:
     """Per product of the cleaned lines: its orders, its units and its learned `unit_price`."""
-    return fit_prices(materialize(order_contents(lines), "contents"), order_headers(lines), penalty)
+    headers = order_headers(lines).select("order_id", "order_amount", "line_count")
+    headers = materialize(headers, "orders")
+    return fit_prices(materialize(order_contents(lines, headers), "contents"), headers, penalty)
 
 
 def fit_prices(

@@ -1,11 +1,18 @@
 """Sparse ridge regression by preconditioned conjugate gradients, with the model in a table.
 
-Every vector of the method is a column of a table with one row per feature, and only sums over
-that table leave the cluster. A fit takes about fifteen steps. Spark ML's solver holds the model in
-one place and scales features by their variance, so it needs hundreds of steps once a single
-example, such as a catch-all order, dwarfs all others.
+Every vector of the method is a column of a table with one row per feature. Only sums over that
+table leave the cluster, and the current direction while it is small enough to broadcast. A fit
+takes about fifteen steps. Spark ML's solver holds the model in one place and scales features by
+their variance, so it needs hundreds of steps once a single example, such as a catch-all order,
+dwarfs all others.
 """
 
+from collections.abc import Callable, Iterator
+from functools import partial
+from itertools import accumulate
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,22 +24,65 @@ TOLERANCE = 2e-4
 QUIET_STEPS = 4
 # Examples with more features than this count less in the preconditioner.
 ORDINARY_WIDTH = 16
+# So many numbers of a dense vector take the room of one row of a broadcast table.
+_NUMBERS_PER_ROW = 8
+# `monotonically_increasing_id` counts the rows of a partition in so many low bits.
+_ROW_BITS = 33
 
 
 def fit_ridge(entries: DataFrame, labels: DataFrame, penalty: float) -> DataFrame:
     """The (feature, coefficient) that minimize squared errors plus `penalty` times their squares.
 
     `entries` are the stored non-zero (example, feature, value), and `labels` has the (example,
-    label) of each. An example is only ever summed, never gathered, so it may hold any features.
+    label) of each. While a vector can be broadcast, the entries are gathered by example once, and
+    no step shuffles them; an example is then no larger than that vector. With more features than
+    that, examples are only ever summed, through joins.
     """
-    model = materialize(_starting_point(entries, labels, penalty), "ridge")
+    slots, size = _numbered_features(entries)
+    if size > _NUMBERS_PER_ROW * BROADCAST_ROWS:
+        widths = entries.groupBy("example").agg(F.count("*").alias("width"))
+        labelled = skew_join(entries, widths.join(labels, "example"), "example")
+        return _solve(labelled, partial(_joined_product, entries), penalty)
+
+    examples = materialize(
+        skew_join(entries, F.broadcast(slots) if size <= BROADCAST_ROWS else slots, "feature")
+        .groupBy("example")
+        .agg(F.collect_list(F.struct(F.col("slot").alias("feature"), "value")).alias("terms"))
+        .join(labels, "example")
+        .drop("example"),
+        "examples",
+    )
+    labelled = examples.select("label", F.size("terms").alias("width"), "terms")
+    labelled = labelled.select("label", "width", F.inline("terms"))
+    fitted = _solve(labelled, partial(_gathered_product, examples, size), penalty)
+    return slots.join(fitted.toDF("slot", "coefficient"), "slot").drop("slot")
+
+
+def _numbered_features(entries: DataFrame) -> tuple[DataFrame, int]:
+    """Each feature with a `slot`, gapless from 0, and how many there are."""
+    features = entries.select("feature").distinct()
+    features = materialize(features.withColumn("id", F.monotonically_increasing_id()), "features")
+    partition = F.shiftright("id", _ROW_BITS).cast("int")
+    counts = dict(features.groupBy(partition).count().collect())
+    starts = [0, *accumulate(counts.get(n, 0) for n in range(max(counts, default=0) + 1))]
+    slot = F.lit(starts)[partition] + F.col("id") % 2**_ROW_BITS
+    return features.select("feature", slot.alias("slot")), starts[-1]
+
+
+def _solve(
+    labelled: DataFrame, multiply: Callable[[DataFrame], DataFrame], penalty: float
+) -> DataFrame:
+    """`multiply` turns (feature, direction) into (feature, product), which is X'X times it."""
+    model = materialize(_starting_point(labelled, penalty), "ridge")
     size, loss = model.agg(F.count("*"), F.sum("loss")).first()
     residual, direction, image = map(F.col, ("residual", "direction", "image"))
     # For each step so far, its direction times its image.
     curvatures: list[float] = []
     gains: list[float] = []
     while len(gains) < size:
-        model = materialize(_with_image(model, entries, penalty, size <= BROADCAST_ROWS), "ridge")
+        product = multiply(model.select("feature", direction))
+        product = F.broadcast(product) if size <= BROADCAST_ROWS else product
+        model = materialize(_with_image(model, product, penalty), "ridge")
         images = [F.col("images")[step] / F.col("scale") for step in range(len(gains) + 1)]
         (squares, slope, curvature), before, change = model.agg(
             _sums(residual * residual, residual * direction, direction * image),
@@ -55,19 +105,14 @@ def fit_ridge(entries: DataFrame, labels: DataFrame, penalty: float) -> DataFram
     return model.select("feature", "coefficient")
 
 
-def _starting_point(entries: DataFrame, labels: DataFrame, penalty: float) -> DataFrame:
+def _starting_point(labelled: DataFrame, penalty: float) -> DataFrame:
     """With all coefficients at 0: each feature's residual, its scale, and its part of the loss."""
     width, label, value = map(F.col, ("width", "label", "value"))
-    examples = entries.groupBy("example").agg(F.count("*").alias("width")).join(labels, "example")
     damping = F.greatest(width / ORDINARY_WIDTH, F.lit(1.0)) ** 2
-    features = (
-        skew_join(entries, examples, "example")
-        .groupBy("feature")
-        .agg(
-            F.sum(value * label).alias("residual"),
-            (F.sum((value / damping) ** 2) + penalty).alias("scale"),
-            F.sum(label**2 / width).alias("loss"),
-        )
+    features = labelled.groupBy("feature").agg(
+        F.sum(value * label).alias("residual"),
+        (F.sum((value / damping) ** 2) + penalty).alias("scale"),
+        F.sum(label**2 / width).alias("loss"),
     )
     return features.withColumns(
         {
@@ -78,26 +123,54 @@ def _starting_point(entries: DataFrame, labels: DataFrame, penalty: float) -> Da
     )
 
 
-def _with_image(model: DataFrame, entries: DataFrame, penalty: float, is_small: bool) -> DataFrame:
-    """Add (X'X + penalty) times the direction, without forming X'X or pairing any features."""
-    direction, value = F.col("direction"), F.col("value")
-    vector = model.select("feature", direction)
+def _gathered_product(examples: DataFrame, size: int, vector: DataFrame) -> DataFrame:
+    """X'X times a small vector in one scan, of which only each task's sums are shuffled."""
+    given, direction = vector.toArrow(), np.zeros(size)
+    direction[given["feature"].to_numpy()] = given["direction"].to_numpy()
+
+    def task_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(size)
+        for batch in batches:
+            slots, values = (lists.flatten().to_numpy() for lists in batch.columns)
+            rows = np.repeat(np.arange(len(batch)), batch[0].value_lengths().to_numpy())
+            predictions = np.bincount(rows, values * direction[slots])
+            np.add.at(sums, slots, values * predictions[rows])
+        touched = np.flatnonzero(sums)
+        yield pa.record_batch({"feature": touched, "product": sums[touched]})
+
+    return (
+        examples.select("terms.feature", "terms.value")
+        .mapInArrow(task_sums, "feature long, product double")
+        .groupBy("feature")
+        .agg(F.sum("product").alias("product"))
+    )
+
+
+def _joined_product(entries: DataFrame, vector: DataFrame) -> DataFrame:
+    """X'X times a vector of any size, without forming X'X or pairing any features."""
+    value = F.col("value")
     predictions = (
-        skew_join(entries, F.broadcast(vector) if is_small else vector, "feature")
+        skew_join(entries, vector, "feature")
         .groupBy("example")
-        .agg(F.sum(value * direction).alias("prediction"))
+        .agg(F.sum(value * F.col("direction")).alias("prediction"))
     )
-    product = (
+    return (
         skew_join(entries, predictions, "example")
         .groupBy("feature")
         .agg(F.sum(value * F.col("prediction")).alias("product"))
     )
-    image = F.col("product") + penalty * direction
+
+
+def _with_image(model: DataFrame, product: DataFrame, penalty: float) -> DataFrame:
+    """Add (X'X + penalty) times the direction."""
+    direction = F.col("direction")
+    image = F.coalesce("product", F.lit(0.0)) + penalty * direction
     history = {
         "directions": F.array_append("directions", direction),
         "images": F.array_append("images", image),
     }
-    return model.join(product, "feature").withColumns({"image": image, **history}).drop("product")
+    joined = model.join(product, "feature", "left")
+    return joined.withColumns({"image": image, **history}).drop("product")
 
 
 def _step(model: DataFrame, length: float, overlaps: list[float]) -> DataFrame:
