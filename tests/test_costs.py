@@ -75,3 +75,10 @@ def test_huge_and_ordinary_orders_count_a_repeated_line_once(spark, monkeypatch)
     lines = cleaned_lines(spark, rows)
     contents = prices.order_contents(lines, order_headers(lines))
     assert_rows(contents, [("big", "P1", 3), ("small", "P1", 1)])
+
+
+def test_anomaly_scores_keep_no_uncompressed_copy_of_the_orders(spark, monkeypatch):
+    screened = cleaning.screen_lines(raw_table(spark, "raw_order_lines", [line()]), RUN_TIME)
+    monkeypatch.setattr(type(screened), "checkpoint", Mock(side_effect=AssertionError))
+    scores = anomalies.order_anomaly_scores(screened, cleaned_customers(spark, [customer()]))
+    assert_rows(scores.select("order_id", "is_anomaly"), [("O1", False)])

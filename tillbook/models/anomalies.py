@@ -9,7 +9,7 @@ from tillbook.operators.orders import ORDER_COLUMNS, order_headers
 from tillbook.operators.quality import MIN_UNIT_PRICE
 from tillbook.operators.totals import UNMATCHED
 from tillbook.scaling.joins import skew_join, without_match
-from tillbook.storage.scratch import checkpoint, materialize
+from tillbook.storage.scratch import materialize
 
 # A buyer's own habit counts as much as their region's once it rests on this many orders.
 TRUSTED_ORDERS = 3
@@ -39,13 +39,14 @@ def order_anomaly_scores(screened: DataFrame, customers: DataFrame, limit: float
         "price": F.log((F.col("order_amount") + cushion) / (F.col("expected_amount") + cushion)),
         **{name: F.col(name) - _usual(name) for name in _HABITS},
     }
-    compared = checkpoint(
+    compared = materialize(
         skew_join(orders, _buyer_habits(orders, customers), "mobile_number").select(
             *ORDER_COLUMNS,
             "expected_amount",
             F.exp(_usual("spend")).alias("usual_amount"),
             *(deviation.alias(name) for name, deviation in deviations.items()),
-        )
+        ),
+        "deviations",
     )
     signs = _robust_z_scores(compared, list(deviations))
     score = F.sqrt(sum(or_zero(z) ** 2 for z in signs.values()))
@@ -68,7 +69,8 @@ def _orders_with_baskets(screened: DataFrame) -> DataFrame:
     whole_baskets = without_match(order_contents(lines, counted), gaps, "order_id")
     contents, headers = materialize(whole_baskets, "contents"), counted.drop("line_count")
     orders = headers.join(_basket_worth(contents, headers), "order_id", "left")
-    return checkpoint(orders.withColumns({name: F.log(column) for name, column in _HABITS.items()}))
+    habits = {name: F.log(column) for name, column in _HABITS.items()}
+    return materialize(orders, "baskets").withColumns(habits)
 
 
 def _basket_worth(contents: DataFrame, headers: DataFrame) -> DataFrame:
@@ -88,14 +90,15 @@ def _basket_worth(contents: DataFrame, headers: DataFrame) -> DataFrame:
 def _buyer_habits(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Per number and habit: the sum and count over its orders, and the mean buyer of its region."""
     regions = customers.groupBy("mobile_number").agg(F.min("region").alias("region"))
-    buyers = checkpoint(
+    buyers = materialize(
         orders.groupBy("mobile_number")
         .agg(
             *(F.sum(name).alias(f"{name}_sum") for name in _HABITS),
             *(F.count(name).alias(f"{name}_count") for name in _HABITS),
         )
         .join(regions, "mobile_number", "left")
-        .fillna(UNMATCHED, ["region"])
+        .fillna(UNMATCHED, ["region"]),
+        "habits",
     )
     means = (F.avg(F.try_divide(f"{n}_sum", f"{n}_count")).alias(f"{n}_regional") for n in _HABITS)
     # One row for each of the five regions and for unmatched numbers.
