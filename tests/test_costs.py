@@ -82,3 +82,10 @@ def test_anomaly_scores_keep_no_uncompressed_copy_of_the_orders(spark, monkeypat
     monkeypatch.setattr(type(screened), "checkpoint", Mock(side_effect=AssertionError))
     scores = anomalies.order_anomaly_scores(screened, cleaned_customers(spark, [customer()]))
     assert_rows(scores.select("order_id", "is_anomaly"), [("O1", False)])
+
+
+def test_silver_is_built_without_sorting_the_lines_of_a_number(spark, small_shop):
+    shop = Shop(spark, small_shop)
+    with recorded_plans(spark) as plans:
+        silver.build_silver(shop.new_store(), shop.raw_customers, shop.raw_lines, RUN_TIME, False)
+    assert "SortMergeJoin" not in "".join(plans)
