@@ -89,3 +89,12 @@ def test_silver_is_built_without_sorting_the_lines_of_a_number(spark, small_shop
     with recorded_plans(spark) as plans:
         silver.build_silver(shop.new_store(), shop.raw_customers, shop.raw_lines, RUN_TIME, False)
     assert "SortMergeJoin" not in "".join(plans)
+
+
+def test_a_past_run_is_stored_compactly_after_one_shuffle_of_its_lines(spark, small_shop):
+    shop = Shop(spark, small_shop)
+    with recorded_plans(spark) as plans:
+        run = run_history.run_as_of(shop.new_store(), shop.raw_customers, shop.raw_lines, RUN_TIME)
+    assert "REBALANCE" not in "".join(plans)
+    assert all(file.endswith(".zstd.parquet") for file in run.table("orders").inputFiles())
+    assert_rows(run.table("orders"), shop.silver.silver_orders)
