@@ -102,3 +102,7 @@ def test_a_past_run_is_stored_compactly_after_one_shuffle_of_its_lines(spark, sm
 
 def test_monthly_trends_in_sql_do_not_sort_the_lines_of_a_number(spark, small_shop):
     assert_lines_meet_customers_unsorted(kpis.sql_monthly_trends(spark, small_shop))
+
+
+def test_repeat_customers_in_sql_do_not_sort_the_lines_of_a_number(spark, small_shop):
+    assert_lines_meet_customers_unsorted(kpis.sql_repeat_customers(spark, small_shop))
