@@ -106,3 +106,7 @@ def test_monthly_trends_in_sql_do_not_sort_the_lines_of_a_number(spark, small_sh
 
 def test_repeat_customers_in_sql_do_not_sort_the_lines_of_a_number(spark, small_shop):
     assert_lines_meet_customers_unsorted(kpis.sql_repeat_customers(spark, small_shop))
+
+
+def test_the_cube_does_not_sort_the_lines_of_a_number(spark, small_shop):
+    assert_lines_meet_customers_unsorted(sales.revenue_cube(spark, small_shop))
