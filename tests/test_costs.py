@@ -110,3 +110,12 @@ def test_repeat_customers_in_sql_do_not_sort_the_lines_of_a_number(spark, small_
 
 def test_the_cube_does_not_sort_the_lines_of_a_number(spark, small_shop):
     assert_lines_meet_customers_unsorted(sales.revenue_cube(spark, small_shop))
+
+
+def test_compaction_gives_each_new_file_its_own_task(spark, tmp_path):
+    time = F.timestamp_seconds(F.col("id") * 86_400).alias("order_date_time")
+    table = SilverOrdersTable(spark, str(tmp_path))
+    table.append(0, spark.range(730).select(time, F.lit(1).alias("day")), load_date="day")
+    table.compact()
+    tasks = Counter(re.search(r"/part-(\d+)", file)[1] for file in table.read().inputFiles())
+    assert list(tasks.values()) == [1] * 24
