@@ -119,3 +119,8 @@ def test_compaction_gives_each_new_file_its_own_task(spark, tmp_path):
     table.compact()
     tasks = Counter(re.search(r"/part-(\d+)", file)[1] for file in table.read().inputFiles())
     assert list(tasks.values()) == [1] * 24
+
+
+def test_activity_summaries_join_without_sorting_the_lines_of_a_number(spark, small_shop):
+    shop = Shop(spark, small_shop)
+    assert_lines_meet_customers_unsorted(sketches.activity_summaries(shop.lines, shop.customers))
