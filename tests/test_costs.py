@@ -124,3 +124,7 @@ def test_compaction_gives_each_new_file_its_own_task(spark, tmp_path):
 def test_activity_summaries_join_without_sorting_the_lines_of_a_number(spark, small_shop):
     shop = Shop(spark, small_shop)
     assert_lines_meet_customers_unsorted(sketches.activity_summaries(shop.lines, shop.customers))
+
+
+def test_adding_customers_does_not_sort_the_lines_of_a_number(spark, small_shop):
+    assert_lines_meet_customers_unsorted(steps.join_order_customer(spark, small_shop))
