@@ -128,3 +128,7 @@ def test_activity_summaries_join_without_sorting_the_lines_of_a_number(spark, sm
 
 def test_adding_customers_does_not_sort_the_lines_of_a_number(spark, small_shop):
     assert_lines_meet_customers_unsorted(steps.join_order_customer(spark, small_shop))
+
+
+def test_silver_orders_do_not_sort_the_lines_of_a_number(spark, small_shop):
+    assert_lines_meet_customers_unsorted(Shop(spark, small_shop).silver.silver_orders)
