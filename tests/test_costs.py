@@ -132,3 +132,25 @@ def test_adding_customers_does_not_sort_the_lines_of_a_number(spark, small_shop)
 
 def test_silver_orders_do_not_sort_the_lines_of_a_number(spark, small_shop):
     assert_lines_meet_customers_unsorted(Shop(spark, small_shop).silver.silver_orders)
+
+
+@pytest.mark.parametrize("bitmap_words", [1, 2**20])
+def test_restating_shuffles_few_lines_of_other_numbers(spark, tmp_path, monkeypatch, bitmap_words):
+    monkeypatch.setattr(joins, "BITMAP_WORDS", bitmap_words)
+    lines = cleaned_lines(spark, [line(f"O{n}", str(n)) for n in range(1000)])
+    before, after = (
+        enrichment.enrich_customers(cleaned_customers(spark, [customer(mobile=number)]), RUN_TIME)
+        for number in "12"
+    )
+    table = SilverOrdersTable(spark, str(tmp_path))
+    table.append(0, enrichment.enrich_orders(lines, before, RUN_TIME, by_month=True), arranged=True)
+    replace, moved = BatchTable.replace, []
+
+    def measured(batches, batch_id, rows, *arguments, **options):
+        moved.append(shuffled_rows(rows))
+        replace(batches, batch_id, rows, *arguments, **options)
+
+    monkeypatch.setattr(BatchTable, "replace", measured)
+    table.restate(1, before, after)
+    assert 0 < moved[0] < 100
+    assert_rows(table.read(), enrichment.enrich_orders(lines, after, RUN_TIME))
