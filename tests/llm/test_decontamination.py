@@ -80,3 +80,13 @@ def test_only_contaminated_rows_are_dropped(spark):
     kept = drop_contaminated(with_clashes(frame(spark, rows)), benchmark)
     assert_clashes_survive(kept)
     assert_rows(kept.select("doc_id", "text"), rows[1:])
+
+
+def test_words_are_split_at_every_separator_without_pattern_matching(spark):
+    texts = [*(f"{chr(code)}Ab{chr(code) * 2}cD" for code in range(256)), "", "  ", "İK 🌼"]
+    text = F.col("text")
+    split = frame(spark, enumerate(texts)).select(
+        "doc_id", phrase_index.words_of(text), phrase_index.word_count(text)
+    )
+    assert_rows(split, [(n, words(own), len(words(own))) for n, own in enumerate(texts)])
+    assert "regexp" not in split._jdf.queryExecution().analyzed().toString()

@@ -17,17 +17,24 @@ from tillbook.scaling.joins import broadcast_if_few, skew_join
 # How many of a phrase's terms, from the rarest on, have their lists intersected.
 LISTS = 3
 
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+_SEPARATORS = "".join(chr(code) for code in range(128) if not chr(code).isalnum())
 
 
 def word_count(text: Column) -> Column:
     """How many words a text has."""
-    return F.regexp_count(text, F.lit(_WORD))
+    return F.array_size(words_of(text))
 
 
 def words_of(text: Column) -> Column:
-    """The words of a text as the index knows them."""
-    return _raw_words(F.translate(text, ascii_uppercase, ascii_lowercase))
+    """The words of a text as the index knows them.
+
+    One pass folds the case and turns every separator into a space. Splitting at a single character
+    needs no pattern matching, which would cost several times as much per word.
+    """
+    plain = F.translate(
+        text, ascii_uppercase + _SEPARATORS, ascii_lowercase + " " * len(_SEPARATORS)
+    )
+    return F.array_remove(F.split(plain, " "), "")
 
 
 def build_index(docs: DataFrame) -> DataFrame:
@@ -36,9 +43,9 @@ def build_index(docs: DataFrame) -> DataFrame:
     A term is the 64-bit hash of a word, and positions count from 0.
     """
     words = docs.select(doc_key().alias("doc_key"), "text").select(
-        "doc_key", F.posexplode(_raw_words(F.col("text"))).alias("position", "word")
+        "doc_key", F.posexplode(words_of(F.col("text"))).alias("position", "word")
     )
-    postings = words.select(_term(F.col("word")).alias("term"), "doc_key", "position")
+    postings = words.select(F.xxhash64("word").alias("term"), "doc_key", "position")
     return store(postings.sortWithinPartitions("term"), "postings")
 
 
@@ -76,17 +83,6 @@ def find_phrases(
     return checked.select("doc_id", "doc_key", F.inline(found))
 
 
-def _raw_words(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(_WORD), 0)
-
-
-def _term(word: Column) -> Column:
-    """`lower` is far quicker than `translate`, but folds only A-Z just where all is ASCII."""
-    is_ascii = F.octet_length(word) == F.length(word)
-    slowly = F.translate(word, ascii_uppercase, ascii_lowercase)
-    return F.xxhash64(F.when(is_ascii, F.lower(word)).otherwise(slowly))
-
-
 def _postings_of(index: DataFrame, terms: DataFrame) -> DataFrame:
     return index.join(broadcast_if_few(terms.select("term").distinct()), "term", "left_semi")
 
@@ -94,7 +90,7 @@ def _postings_of(index: DataFrame, terms: DataFrame) -> DataFrame:
 def _rarest_terms(index: DataFrame, phrases: DataFrame, lists: int) -> DataFrame:
     """Per phrase, `probe_0` and on: its (term, offset) by rarity. A short one repeats its last."""
     terms = phrases.select("phrase", F.posexplode("words").alias("offset", "word"))
-    terms = terms.select("phrase", _term(F.col("word")).alias("term"), "offset")
+    terms = terms.select("phrase", F.xxhash64("word").alias("term"), "offset")
     lengths = _postings_of(index, terms).groupBy("term").agg(F.count("*").alias("length"))
     probe = F.struct(F.coalesce("length", F.lit(0)), F.struct("term", "offset").alias("probe"))
     ranked = (
