@@ -30,6 +30,17 @@ def test_attach_all_equals_a_left_join_even_with_empty_shards(spark, monkeypatch
     assert_rows(joins.attach_all(rows, details, "key", "id", shard_rows=1), expected)
 
 
+@pytest.mark.parametrize("spread_by", ["n", "*"])
+def test_attach_all_equals_a_left_join_whichever_keys_are_busy(spark, spread_by):
+    rows = spark.createDataFrame(enumerate([*"aaabcdez", None] * 20), "n int, key string")
+    details = spark.createDataFrame(
+        [(n, key, n % 2 or None) for n, key in enumerate("a" * 20 + "bbbcccdddey")],
+        "id int, key string, detail int",
+    )
+    found = joins.attach_all(rows, details, "key", "id", 1, list("abeyz"), spread_by)
+    assert_rows(found, rows.join(details, "key", "left").select("n", "key", "detail"))
+
+
 def test_sliced_functions_equal_plain_windows(spark):
     rng = random.Random(1)
     groups = ["hot"] * 12 + [None] * 4 + list("abcdxyz")
