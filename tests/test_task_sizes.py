@@ -49,3 +49,9 @@ def test_monthly_trends_in_sql_count_a_busy_number_in_many_tasks(spark, busy_sho
     _, expected = ask_duckdb(busy_shop, statement("monthly_trends"))
     assert_rows(kpis.sql_monthly_trends(spark, busy_shop), expected)
     assert_counter_is_spread(*counted_lines)
+
+
+def test_repeat_customers_in_sql_count_a_busy_number_in_many_tasks(spark, busy_shop, counted_lines):
+    _, expected = ask_duckdb(busy_shop, statement("sql_repeat_customers"))
+    assert_rows(kpis.sql_repeat_customers(spark, busy_shop), expected)
+    assert_counter_is_spread(*counted_lines)
