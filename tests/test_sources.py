@@ -215,6 +215,13 @@ def test_one_xml_file_is_read_by_many_tasks(spark, tiny_splits, tmp_path):
     assert_rows(bronze.select("order_id", "_xml_order_index"), [(str(n), n) for n in range(300)])
 
 
+def test_records_are_stored_compactly_while_they_are_numbered(spark, tmp_path):
+    (tmp_path / "orders.xml").write_text(order_xml(line(str(n)) for n in range(3)))
+    bronze = exports.load_order_export(spark, str(tmp_path), RUN_TIME, splittable=True)
+    stored = [file for file in bronze.inputFiles() if "/scan-" in file]
+    assert stored and all(file.endswith(".zstd.parquet") for file in stored)
+
+
 @pytest.mark.parametrize("splittable", [False, True])
 def test_xml_export_reads_tags_as_text(spark, tmp_path, splittable):
     path = tmp_path / "orders.xml"
