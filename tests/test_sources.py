@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 
 from tests.comparison import assert_rows
+from tests.plans import recorded_plans
 from tests.shops import RUN_TIME, delivery, line, order_xml, write_shop
 from tests.unpacking import delivered_customers, delivered_lines
 from tillbook.queries import ingestion
@@ -265,6 +266,21 @@ def test_a_split_export_may_have_any_tags_and_files_without_records(spark, tmp_p
     assert [row.asDict() for row in scanned.collect()] == [record]
 
 
+def test_only_the_ends_of_an_export_are_searched_for_its_root(spark, tmp_path):
+    (tmp_path / "orders.xml").write_text(order_xml(line(str(n)) for n in range(3)))
+    with recorded_plans(spark) as plans:
+        assert exports.scan_xml(spark, str(tmp_path)).count() == 3
+    per_record = next(plan for plan in plans if "is_whole" in plan).rpartition("Exchange ")[2]
+    assert "FileScan text" in per_record and "DOCTYPE" not in per_record
+
+
+def test_tags_that_only_later_records_have_are_found(spark, tmp_path):
+    (tmp_path / "one.xml").write_text(order_xml([{"a": 1}, {"b": 2, "c": 3}]))
+    (tmp_path / "two.xml").write_text(order_xml([{"d": 4}]))
+    expected = [("1", None, None, None), (None, "2", "3", None), (None, None, None, "4")]
+    assert_rows(exports.scan_xml(spark, str(tmp_path), splittable=True), expected)
+
+
 def test_a_file_of_zero_bytes_gets_a_verdict(spark, tmp_path):
     (tmp_path / "good 100%.xml").write_text(order_xml([line()]))
     (tmp_path / "empty 100%.xml").touch()
