@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tests.comparison import ask_duckdb, assert_rows, rows_of
 from tests.shops import customer, line, write_shop
 from tillbook.operators.sql_kpis import run_sql
-from tillbook.queries import kpis
+from tillbook.queries import estimates, kpis
 from tillbook.queries.sql import statement
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -55,3 +55,22 @@ def test_repeat_customers_in_sql_count_a_busy_number_in_many_tasks(spark, busy_s
     _, expected = ask_duckdb(busy_shop, statement("sql_repeat_customers"))
     assert_rows(kpis.sql_repeat_customers(spark, busy_shop), expected)
     assert_counter_is_spread(*counted_lines)
+
+
+def tasks_that_fell_back_to_sorting(spark) -> int:
+    """Over all aggregates of the statement that ran last."""
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    store = spark._jsparkSession.sharedState().statusStore()
+    run = store.executionsList().last()
+    as_java = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+    ids = {m.accumulatorId() for m in as_java(run.metrics()) if "sort fallback" in m.name()}
+    values = as_java(store.executionMetrics(run.executionId()).toList())
+    counts = [int(pair._2()) for pair in values if pair._1() in ids]
+    assert counts
+    return sum(counts)
+
+
+def test_years_of_activity_are_sketched_without_sorting_the_lines(spark, busy_shop):
+    active = estimates.approx_active_customers(spark, busy_shop)
+    assert tasks_that_fell_back_to_sorting(spark) == 0
+    assert_rows(active.where("period = 'ALL' and region = 'ALL'").select("line_count"), [(40_000,)])

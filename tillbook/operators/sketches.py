@@ -7,9 +7,13 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import utc_month
 from tillbook.operators.totals import ALL, COPIES, UNMATCHED, weighted_lines
+from tillbook.session import session_settings
+from tillbook.storage.scratch import write_table
 
 # 2^14 registers: 16 kB per sketch and a standard error of 0.8%.
 DISTINCT_PRECISION = 14
+# The summaries that a task may fill at once: 56 years of six regions, in at most 134 MB.
+OPEN_SUMMARIES = 4096
 # A frequent-items sketch of this size is off by less than 0.03% of all rows.
 TRACKED_KEYS = 10_000
 # The sketches of all scan tasks are merged in two levels, so that no task receives them all.
@@ -36,6 +40,18 @@ def activity_summaries(lines: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
+def store_summaries(summaries: DataFrame, folder: str) -> DataFrame:
+    """Compute `activity_summaries` into a new table, in memory that does not grow with the lines.
+
+    Left alone, a task fills the sketches of only 128 groups, which is less than two years, and
+    then sorts all its remaining lines, those of the busiest number included. The few summaries are
+    stored in order, since estimates depend slightly on the order in which sketches are combined.
+    """
+    room = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": str(OPEN_SUMMARIES)}
+    with session_settings(summaries.sparkSession, room):
+        return write_table(summaries.sortWithinPartitions("month", "region"), folder)
+
+
 def active_customers(summaries: DataFrame) -> DataFrame:
     """Distinct buyers and orders per month, year and all time, from `activity_summaries` alone."""
     periods = F.array("month", F.substring("month", 1, 4), F.lit(ALL))

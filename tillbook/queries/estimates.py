@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators import orders, segments, sketches
 from tillbook.queries.shop import Shop
-from tillbook.storage.scratch import new_folder, write_table
+from tillbook.storage.scratch import new_folder
 
 
 def approx_customer_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,7 +17,8 @@ def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct buyers and orders per region and period, from stored monthly sketches."""
     shop = Shop(spark, data_dir)
     summaries = sketches.activity_summaries(shop.lines, shop.customers)
-    return sketches.active_customers(write_table(summaries, new_folder(spark, "activity")))
+    stored = sketches.store_summaries(summaries, new_folder(spark, "activity"))
+    return sketches.active_customers(stored)
 
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
