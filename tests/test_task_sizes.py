@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tests.comparison import ask_duckdb, assert_rows, rows_of
 from tests.shops import customer, line, write_shop
 from tillbook.operators.sql_kpis import run_sql
-from tillbook.queries import estimates, kpis
+from tillbook.queries import estimates, kpis, steps
 from tillbook.queries.sql import statement
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -74,3 +74,9 @@ def test_years_of_activity_are_sketched_without_sorting_the_lines(spark, busy_sh
     active = estimates.approx_active_customers(spark, busy_shop)
     assert tasks_that_fell_back_to_sorting(spark) == 0
     assert_rows(active.where("period = 'ALL' and region = 'ALL'").select("line_count"), [(40_000,)])
+
+
+def test_a_busy_number_meets_its_customer_in_many_tasks(spark, busy_shop):
+    joined = steps.join_order_customer(spark, busy_shop)
+    assert_rows(joined, ask_duckdb(busy_shop, statement("join_order_customer"))[1])
+    assert_counter_is_spread(joined)

@@ -167,7 +167,7 @@ def enrichment_stamp(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_order_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cleaned line with the name and region of every customer of its number."""
     shop = Shop(spark, data_dir)
-    return enrichment.add_customer_context(shop.lines, shop.customers)
+    return enrichment.add_customer_context(shop.lines, shop.customers, shop.busy_numbers)
 
 
 def join_label_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
