@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tests.comparison import ask_duckdb, assert_rows, rows_of
 from tests.shops import customer, line, write_shop
 from tillbook.operators.sql_kpis import run_sql
-from tillbook.queries import estimates, kpis, steps
+from tillbook.queries import estimates, kpis, silver, steps
 from tillbook.queries.sql import statement
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -80,3 +80,9 @@ def test_a_busy_number_meets_its_customer_in_many_tasks(spark, busy_shop):
     joined = steps.join_order_customer(spark, busy_shop)
     assert_rows(joined, ask_duckdb(busy_shop, statement("join_order_customer"))[1])
     assert_counter_is_spread(joined)
+
+
+def test_the_silver_lines_of_a_busy_number_are_built_by_many_tasks(spark, busy_shop):
+    lines = silver.silver_orders(spark, busy_shop)
+    assert_rows(lines, ask_duckdb(busy_shop, statement("silver_orders"))[1])
+    assert_counter_is_spread(lines)
