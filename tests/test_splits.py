@@ -8,7 +8,7 @@ import pytest
 from tests.comparison import ask_duckdb, assert_rows
 from tests.shops import arrow_table, customer, line, write_shop
 from tillbook import schema
-from tillbook.queries import kpis
+from tillbook.queries import kpis, silver
 from tillbook.queries.sql import statement
 from tillbook.session import session_settings
 
@@ -54,6 +54,13 @@ def test_repeat_customers_in_sql_shuffle_few_lines_in_each_task(spark, shop_in_f
     assert_rows(repeat, ask_duckdb(shop_in_files, statement("sql_repeat_customers"))[1])
 
 
+def test_silver_orders_hold_few_lines_and_customers_in_each_task(spark, shop_in_files):
+    lines = silver.silver_orders(spark, shop_in_files)
+    assert files_per_task(lines, "raw_order_lines") == [2] * 6
+    assert set(files_per_task(lines, "raw_customers")) == {2}
+    assert_rows(lines, ask_duckdb(shop_in_files, statement("silver_orders"))[1])
+
+
 @pytest.mark.parametrize(("size", "files"), [("8m", 1), ("1g", 2)])
 def test_splits_only_shrink_and_the_callers_session_is_kept(spark, shop_in_files, size, files):
     with session_settings(spark, {SPLIT_SIZE: size}):
